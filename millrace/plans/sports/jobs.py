@@ -61,7 +61,7 @@ def load_videos(lake: Lake, warehouse: Warehouse) -> DataFrame:
             lake.spark,
             lambda: warehouse.replace_table("videos", nested_from_json(accepted, typed.schema)),
             lambda: warehouse.export_csv("videos", accepted),
-            lambda: warehouse.report_rejects("videos", union_all([nested_to_json(incomplete), malformed])),
+            lambda: warehouse.report_rejects("videos", incomplete, malformed),
         )[0]
 
 

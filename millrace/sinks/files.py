@@ -1,8 +1,11 @@
 """CSV and JSON writers. Each replaces the earlier output in its folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.reshape import union_all
 from millrace.sources.files import CSV_DIALECT, TIMESTAMP_FORMAT
 
 
@@ -27,7 +30,11 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
     rows.write.json(path, mode="overwrite", timestampFormat=TIMESTAMP_FORMAT, ignoreNullFields=False)
 
 
-def write_rejects(rejected: DataFrame, path: str) -> None:
-    """Write rows that have a ``reason`` as JSON lines of the form ``{"reason": ..., "record": {...}}``."""
-    record = F.struct(*[name for name in rejected.columns if name != "reason"])
-    write_json_lines(rejected.select("reason", record.alias("record")), path)
+def write_rejects(rejected: Sequence[DataFrame], path: str) -> None:
+    """Write rows of any shapes that have a ``reason`` as JSON lines ``{"reason": ..., "record": {...}}``."""
+
+    def packed(rows: DataFrame) -> DataFrame:
+        record = F.struct(*[name for name in rows.columns if name != "reason"])
+        return rows.select("reason", F.to_variant_object(record).alias("record"))
+
+    write_json_lines(union_all([packed(rows) for rows in rejected]), path)

@@ -82,6 +82,6 @@ class Warehouse:
         write_json_lines(rows, path)
         return read_json_lines(self.spark, path, rows.schema)
 
-    def report_rejects(self, name: str, rejected: DataFrame) -> None:
+    def report_rejects(self, name: str, *rejected: DataFrame) -> None:
         """Write the rejected records of a dataset with their reasons."""
         write_rejects(rejected, self.path("rejects", name))

@@ -26,6 +26,13 @@ SNIPPETS = {
     "files": "(SELECT file_id, landed_at, {{json body}} AS doc FROM lake_files WHERE feed = '?')",
     "messages": "(SELECT * FROM {{rows decoded_messages}} WHERE topic = '?')",
     "each": "unnest({{list ?}}) WITH ORDINALITY",
+    "word_list_score": (
+        "coalesce(list_avg("
+        "[1 FOR word IN ['great', 'good', 'awesome', 'amazing', 'excellent', 'love', 'best', 'fantastic'] "
+        "IF contains(lower(?), word)] || "
+        "[-1 FOR word IN ['bad', 'terrible', 'worst', 'hate', 'awful', 'poor', 'disappointing'] "
+        "IF contains(lower(?), word)]), 0)"
+    ),
 }
 
 
@@ -41,12 +48,22 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """One self-contained ``SELECT``, to be run with the time zone set to UTC."""
-    return _expand(_files()[name].read_text(encoding="utf-8"))
+    parts: dict[str, str] = {}
+    _include(name, parts)
+    common_tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
+    return f"WITH {common_tables}\nSELECT * FROM {name}"
+
+
+def _include(name: str, parts: dict[str, str]) -> str:
+    """Add a statement to ``parts``, after those that it reads, and return its name."""
+    if name not in parts:
+        parts[name] = _expand(_files()[name].read_text(encoding="utf-8"), parts)
+    return name
 
 
-def _expand(text: str) -> str:
+def _expand(text: str, parts: dict[str, str]) -> str:
     def replacement(placeholder: re.Match[str]) -> str:
         kind, argument = placeholder.groups()
-        return f"(\n{statement(argument)})" if kind == "rows" else _expand(SNIPPETS[kind].replace("?", argument))
+        return _include(argument, parts) if kind == "rows" else _expand(SNIPPETS[kind].replace("?", argument), parts)
 
     return _PLACEHOLDER.sub(replacement, text)
