@@ -23,6 +23,8 @@ def compute_once(rows: DataFrame, name: str, value: Column | None = None) -> Dat
 
 def drop_incomplete(rows: DataFrame, *columns: str) -> DataFrame:
     """Drop rows with a null in any of these costly columns, evaluating them once; see ``compute_once``."""
+    if len(columns) == 1:
+        return compute_once(rows, *columns).dropna(subset=list(columns))
     together = compute_once(rows, "_required", F.struct(*columns))
     unpacked = together.withColumns({name: F.col(f"_required.{name}") for name in columns})
     return unpacked.drop("_required").dropna(subset=list(columns))
@@ -55,15 +57,21 @@ def lift_fields(rows: DataFrame, *structs: str) -> DataFrame:
     return lifted.toDF(*names)
 
 
+def explode_numbered(rows: DataFrame, items: str, index: str) -> DataFrame:
+    """Repeat each row per element of the list ``items``, which the element replaces; ``index`` counts from 0."""
+    # Spark guards a plain explode with a filter, which would compute the list a second time.
+    others = [name for name in rows.columns if name != items]
+    return rows.select(*others, F.posexplode_outer(items).alias(index, items)).dropna(subset=index)
+
+
 def zip_lists(rows: DataFrame, kept: Sequence[str], lists: Mapping[str, ColumnOrName]) -> DataFrame:
     """Turn parallel lists into one row per element of the first, numbered by ``record_index`` from 0.
 
     A list that is null or too short gives nulls.
     """
     leading, *others = lists
-    named = rows.select(*kept, *[as_column(items).alias(name) for name, items in lists.items()])
-    exploded = named.select(*kept, F.posexplode(leading).alias("record_index", leading), *others)
-    return exploded.withColumns({name: F.get(name, "record_index") for name in others})
+    exploded = explode_numbered(project(rows, *kept, **lists), leading, "record_index")
+    return project(exploded, *kept, "record_index", leading, **{name: F.get(name, "record_index") for name in others})
 
 
 def stack_lists(rows: DataFrame, kept: Sequence[str], label: str, lists: Mapping[str, Column]) -> DataFrame:

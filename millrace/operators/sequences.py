@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from millrace.functions import as_column
+from millrace.functions.nested import bind
 from millrace.operators.joins import join_null_safe
 from millrace.operators.ranking import Order
 
@@ -49,12 +50,15 @@ def _draw_cuts(candidates: DataFrame) -> tuple[Column, int]:
 
 def _range_index(key: Column, cuts: Column, length: int) -> Column:
     """How many cuts lie strictly before ``key``, by binary search. A cut is the last row of its range."""
+    steps = F.lit([2**power for power in reversed(range(max(length.bit_length(), 1)))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1)["key"] < key, passed + step).otherwise(passed)
+    def search(wanted: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1)["key"] < wanted, passed + step).otherwise(passed)
 
-    steps = [2**power for power in reversed(range(max(length.bit_length(), 1)))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return bind(key, search)
 
 
 def with_previous(rows: DataFrame, value: str, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:

@@ -3,13 +3,15 @@
 A rule is a column that holds the reason for rejecting a row, and null if the row passes.
 """
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import first_filled, is_filled
+from millrace.functions.text import is_filled
 from millrace.operators.reshape import compute_once
 from millrace.sources.documents import is_json
 
@@ -23,8 +25,9 @@ class Checked(NamedTuple):
 
 def rule(problem: str, fails: Callable[[Column], Column], *columns: str) -> Column:
     """Reject rows where any of the columns ``fails``, as ``problem: a, b`` naming all that do."""
-    failing = F.concat_ws(", ", *[F.when(fails(F.col(name)), name) for name in columns])
-    return F.concat(F.lit(f"{problem}: "), first_filled(failing))
+    failures = {name: fails(F.col(name)) for name in columns}
+    names = F.concat_ws(", ", *[F.when(failed, name) for name, failed in failures.items()])
+    return F.when(reduce(operator.or_, failures.values()), F.concat(F.lit(f"{problem}: "), names))
 
 
 def required(*columns: str) -> Column:

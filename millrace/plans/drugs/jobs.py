@@ -42,7 +42,7 @@ def load_drug_reports(
 
     table = warehouse.table("drug_reports", partition_by="receivedate")
     export = f"drug_reports/{first_day or 'start'}_to_{last_day or 'end'}"
-    with cached(tables.unique_reports(raw)) as reports:
+    with cached(tables.without_copies(tables.labelled_reports(raw))) as reports:
         run_together(
             lake.spark,
             lambda: warehouse.export_json(export, reports),

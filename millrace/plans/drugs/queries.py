@@ -8,8 +8,8 @@ from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import raw_table
 
 
-def _reports(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.labelled_reports(raw_table(spark, lake_dir, "drug_reports"))
+def _reports(spark: SparkSession, lake_dir: str, *nested_fields: str) -> DataFrame:
+    return tables.labelled_reports(raw_table(spark, lake_dir, "drug_reports"), nested_fields)
 
 
 def _directory(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -39,30 +39,30 @@ def drug_recall_merge(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def drug_exposure_view(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every reported drug with its directory entry and recalls; also the view ``drug_exposures``."""
-    unique = tables.unique_reports(raw_table(spark, lake_dir, "drug_reports"))
+    unique = tables.without_copies(_reports(spark, lake_dir, *tables.DRUG_USE, "drugcharacterizationdesc"))
     return jobs.create_exposure_view(unique, _directory(spark, lake_dir), _recalls(spark, lake_dir))
 
 
 def drug_top_makers_monthly(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The three most reported manufacturers of each month."""
-    return reports.top_makers_by_month(_reports(spark, lake_dir), _directory(spark, lake_dir))
+    return reports.top_makers_by_month(_reports(spark, lake_dir, "product_ndc"), _directory(spark, lake_dir))
 
 
 def drug_serious_demographics(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The fifty patient groups with the most serious reports."""
-    return reports.serious_demographics(_reports(spark, lake_dir))
+    return reports.serious_demographics(_reports(spark, lake_dir, "medicinalproduct"))
 
 
 def drug_recalled_death_rate(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Gravely recalled products whose reports most often involve a death."""
-    return reports.recalled_death_rates(_reports(spark, lake_dir), _recalls(spark, lake_dir))
+    return reports.recalled_death_rates(_reports(spark, lake_dir, *tables.DRUG_USE), _recalls(spark, lake_dir))
 
 
 def drug_top_reaction_per_indication(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The leading reaction for each reason that a drug was taken."""
-    return reports.top_reaction_per_indication(_reports(spark, lake_dir))
+    return reports.top_reaction_per_indication(_reports(spark, lake_dir, "drugindication", "reactionmeddrapt"))
 
 
 def drug_off_label_serious(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Serious reports of off-label use per manufacturer, product and age group."""
-    return reports.serious_off_label_use(_reports(spark, lake_dir), _directory(spark, lake_dir))
+    return reports.serious_off_label_use(_reports(spark, lake_dir, *tables.DRUG_USE), _directory(spark, lake_dir))

@@ -1,16 +1,18 @@
 """Who and what adverse event reports name most.
 
-All counts are of distinct reports, so ``reports`` may hold copies and need not be shuffled to remove them.
+All counts are of distinct reports, so ``reports`` may hold copies.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.aggregates import row_count
 from millrace.functions.dates import year_month
 from millrace.functions.numbers import percent
 from millrace.operators.joins import join_null_safe
 from millrace.operators.ranking import top_per_group
-from millrace.plans.drugs.tables import reported_drugs
+from millrace.operators.reshape import project
+from millrace.plans.drugs.tables import reported_drugs, without_copies
 from millrace.storage import materialize
 
 YES = 1
@@ -73,7 +75,7 @@ def recalled_death_rates(
         mentions.drop("product_ndc")
         .distinct()
         .groupBy(*use)
-        .agg(F.count("*").alias("total_events"), F.count_if(F.col("seriousnessdeath") == YES).alias("death_events"))
+        .agg(row_count("total_events"), F.count_if(F.col("seriousnessdeath") == YES).alias("death_events"))
     )
     ended_recalls = (
         mentions.select(*use, "product_ndc")
@@ -92,13 +94,21 @@ def recalled_death_rates(
 
 def top_reaction_per_indication(reports: DataFrame) -> DataFrame:
     """For each known reason to take a drug, the reaction that shares the most reports with it."""
+    mentioned = project(
+        reports,
+        "safetyreportid",
+        indications=F.array_distinct("drugsinfo.drugindication"),
+        reactions=F.array_distinct("reaction.reactionmeddrapt"),
+    )
+    # With copies removed first, pairs are counted in the task that forms them and are never shuffled.
     counts = (
-        reports.withColumn("drug_use_category", F.explode(F.array_distinct("drugsinfo.drugindication")))
+        without_copies(mentioned)
+        .select(F.explode("indications").alias("drug_use_category"), "reactions")
         .where(F.col("drug_use_category") != UNKNOWN_INDICATION)
-        .withColumn("reported_reaction", F.explode(F.array_distinct("reaction.reactionmeddrapt")))
+        .select("drug_use_category", F.explode("reactions").alias("reported_reaction"))
         .dropna(subset="reported_reaction")
         .groupBy("drug_use_category", "reported_reaction")
-        .agg(_report_count())
+        .agg(row_count("report_count"))
     )
     return top_per_group(counts, ["drug_use_category"], [F.desc("report_count"), "reported_reaction"], 1)
 

@@ -1,5 +1,6 @@
 """Labelled adverse event reports, the product directory, recalls, and the view that joins them."""
 
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from millrace.functions.labels import code_label
 from millrace.functions.nested import or_no_items
 from millrace.functions.parsing import parse_compact_date, parse_number, parse_whole
 from millrace.operators.merges import first_of_each_key
-from millrace.operators.reshape import compute_once, lift_fields, project
+from millrace.operators.reshape import drop_incomplete, explode_numbered, lift_fields, project
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import compact_day, each, text, then
 from millrace.sources.files import with_path_parts
@@ -53,6 +54,27 @@ SERIOUSNESS = (
     "seriousnesscongenitalanomali",
 )
 
+# How each field of a report's reactions and drugs is made from the raw list.
+_REACTION_FIELDS = {
+    "reactionmeddrapt": lambda: F.col("reaction.reactionmeddrapt"),
+    "reactionoutcome": lambda: F.transform("reaction.reactionoutcome", parse_whole),
+    "reactionoutcomedesc": lambda: F.transform("reaction.reactionoutcome", lambda code: code_label(code, OUTCOMES)),
+}
+_DRUG_FIELDS = {
+    "drugcharacterization": lambda: F.transform("drug.drugcharacterization", parse_whole),
+    "drugcharacterizationdesc": lambda: F.transform(
+        "drug.drugcharacterization", lambda code: code_label(code, DRUG_ROLES)
+    ),
+    "medicinalproduct": lambda: F.col("drug.medicinalproduct"),
+    "product_ndc": lambda: F.transform("drug.openfda.product_ndc", lambda codes: F.get(codes, 0)),
+    "drugindication": lambda: F.col("drug.drugindication"),
+    "drugdosageform": lambda: F.col("drug.drugdosageform"),
+    "activesubstancename": lambda: F.col("drug.activesubstance.activesubstancename"),
+}
+
+# The fields of a drug that say what was taken and why.
+DRUG_USE = ("product_ndc", "medicinalproduct", "drugindication")
+
 # Landed files lie at SCHEME://BUCKET/FOLDER/raw/yyyy/MM/dd/NAME.json.
 PATH_PARTS = {"folder": r"\A\w+://[^/]*/([^/]+)/", "file_date": r"/raw/(\d{4}/\d\d/\d\d)/"}
 
@@ -113,53 +135,39 @@ RECALLS = MergedTable(
 )
 
 
-def _labelled_reaction(reaction: Column) -> Column:
-    return F.struct(
-        reaction["reactionmeddrapt"].alias("reactionmeddrapt"),
-        parse_whole(reaction["reactionoutcome"]).alias("reactionoutcome"),
-        code_label(reaction["reactionoutcome"], OUTCOMES).alias("reactionoutcomedesc"),
-    )
+def _labelled_list(fields: Mapping[str, Callable[[], Column]], wanted: Collection[str] | None) -> Column:
+    """A list of structs, zipped from one list per field so that only the wanted fields are read."""
+    names = [name for name in fields if wanted is None or name in wanted] or list(fields)[:1]
+    return or_no_items(F.arrays_zip(*[fields[name]().alias(name) for name in names]))
 
 
-def _labelled_drug(drug: Column) -> Column:
-    return F.struct(
-        parse_whole(drug["drugcharacterization"]).alias("drugcharacterization"),
-        code_label(drug["drugcharacterization"], DRUG_ROLES).alias("drugcharacterizationdesc"),
-        drug["medicinalproduct"].alias("medicinalproduct"),
-        F.get(drug["openfda"]["product_ndc"], 0).alias("product_ndc"),
-        drug["drugindication"].alias("drugindication"),
-        drug["drugdosageform"].alias("drugdosageform"),
-        drug["activesubstance"]["activesubstancename"].alias("activesubstancename"),
-    )
-
-
-def labelled_reports(raw_reports: DataFrame) -> DataFrame:
+def labelled_reports(raw_reports: DataFrame, nested_fields: Collection[str] | None = None) -> DataFrame:
     """Reports with a real receive date, typed and labelled. Copies of a report all stay.
 
-    Reactions and drugs are relabelled inside their lists, so nothing is shuffled.
+    Reactions and drugs are relabelled inside their lists, so nothing is shuffled. Spark cannot drop unused
+    fields from a computed list; ``nested_fields`` narrows the two lists to those that a caller needs.
     """
-    reports = lift_fields(raw_reports, "primarysource", "patient")
-    dated = compute_once(reports, "receivedate", parse_compact_date("receivedate"))
-    return project(
-        dated.dropna(subset="receivedate"),
+    labelled = project(
+        lift_fields(raw_reports, "primarysource", "patient"),
         "safetyreportid",
-        "receivedate",
-        "occurcountry",
-        "reportercountry",
+        receivedate=parse_compact_date("receivedate"),
+        occurcountry="occurcountry",
+        reportercountry="reportercountry",
         reporterqualification=code_label("qualification", QUALIFICATIONS),
         **{name: parse_whole(name) for name in SERIOUSNESS},
         patientonsetage=parse_whole("patientonsetage"),
         patientagegroup=code_label("patientagegroup", AGE_GROUPS),
         patientsex=code_label("patientsex", SEXES),
         patientweight=parse_number("patientweight"),
-        reaction=or_no_items(F.transform("reaction", _labelled_reaction)),
-        drugsinfo=or_no_items(F.transform("drug", _labelled_drug)),
+        reaction=_labelled_list(_REACTION_FIELDS, nested_fields),
+        drugsinfo=_labelled_list(_DRUG_FIELDS, nested_fields),
     )
+    return drop_incomplete(labelled, "receivedate")
 
 
-def unique_reports(raw_reports: DataFrame) -> DataFrame:
-    """``labelled_reports`` with one row per report."""
-    return labelled_reports(raw_reports).dropDuplicates(["safetyreportid"])
+def without_copies(reports: DataFrame) -> DataFrame:
+    """One row per report."""
+    return reports.dropDuplicates(["safetyreportid"])
 
 
 def file_records(files: DataFrame, *targets: MergedTable, keep_empty: bool = False) -> DataFrame:
@@ -176,13 +184,9 @@ def merged(files: DataFrame, target: MergedTable) -> DataFrame:
 
 def reported_drugs(reports: DataFrame) -> DataFrame:
     """One row per drug of each report, with the report's columns and ``drug_position`` from 1."""
-    drugs = reports.select("*", F.posexplode_outer("drugsinfo").alias("drug_position", "drug"))
-    return (
-        drugs.dropna(subset="drug_position")
-        .withColumn("drug_position", F.col("drug_position").cast("bigint") + 1)
-        .select("*", "drug.*")
-        .drop("drug", "drugsinfo", "reaction")
-    )
+    drugs = explode_numbered(reports, "drugsinfo", "index")
+    position = (F.col("index").cast("bigint") + 1).alias("drug_position")
+    return drugs.select("*", position, "drugsinfo.*").drop("index", "drugsinfo", "reaction")
 
 
 def exposures(reports: DataFrame, directory: DataFrame, recalls: DataFrame) -> DataFrame:

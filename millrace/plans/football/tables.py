@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.nested import entries_as_list, or_no_items
 from millrace.functions.text import first_filled
 from millrace.operators.ranking import newest_per_key
-from millrace.operators.reshape import project
+from millrace.operators.reshape import drop_incomplete, project
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import Field, day, each, flag, identifier, keyed, record, text, then, whole
 
@@ -100,7 +100,7 @@ def club_seasons(files: DataFrame) -> DataFrame:
 
     regular = F.filter("lineups", lambda lineup: lineup["played"] >= MAIN_FORMATION_GAMES)
     main = F.array_min(F.transform(regular, rank))
-    identified = read_records(files, CLUB_STATS).dropna(subset=list(SEASON_KEYS))
+    identified = drop_incomplete(read_records(files, CLUB_STATS), *SEASON_KEYS)
     return project(
         newest_per_key(identified, SEASON_KEYS, FILE_ORDER),
         *SEASON_KEYS,
@@ -119,7 +119,7 @@ def club_seasons(files: DataFrame) -> DataFrame:
 
 def matches(files: DataFrame) -> DataFrame:
     """One row per match, from its newest record."""
-    identified = read_records(files, MATCHES).dropna(subset="match_id")
+    identified = drop_incomplete(read_records(files, MATCHES), "match_id")
     return newest_per_key(identified, ["match_id"], FILE_ORDER).select(*MATCHES.fields)
 
 

@@ -9,7 +9,7 @@ from millrace.functions.dates import on_day
 from millrace.functions.numbers import percent_change
 from millrace.operators.joins import member_join
 from millrace.operators.ranking import newest_per_key, top_per_group
-from millrace.operators.reshape import project
+from millrace.operators.reshape import compute_once, project
 from millrace.operators.summaries import count_by
 
 
@@ -21,7 +21,11 @@ def _yesterdays_bars(bars: DataFrame, today: date) -> DataFrame:
 
 
 def _yesterdays_news(headlines: DataFrame, today: date) -> DataFrame:
-    return headlines.where(F.to_date("published_at") == today - timedelta(1))
+    return headlines.where(on_day("published_at", today - timedelta(1)))
+
+
+def _todays_searches(searches: DataFrame, today: date) -> DataFrame:
+    return compute_once(searches, "start_date").where(on_day("start_date", today))
 
 
 def coverage_and_moves(headlines: DataFrame, bars: DataFrame, today: date, count: int = 10) -> DataFrame:
@@ -57,7 +61,7 @@ def _rank_by(measure: str) -> Column:
 
 def searches_by_sector(searches: DataFrame, bars: DataFrame, today: date) -> DataFrame:
     """Today's searches, each with every stock of a sector among its categories, ignoring case."""
-    todays = searches.where(on_day("start_date", today)).select("file_id", "query", "categories")
+    todays = _todays_searches(searches, today).select("file_id", "query", "categories")
     stocks = project(
         _yesterdays_bars(bars, today), "ticker", stock_category="category", percent_change="percent_change"
     )
@@ -68,7 +72,8 @@ def searches_by_sector(searches: DataFrame, bars: DataFrame, today: date) -> Dat
 def shortest_search(searches: DataFrame, today: date) -> DataFrame:
     """The search that trended for the shortest time today; ties go to the earlier start."""
     return (
-        searches.where(on_day("start_date", today) & F.col("time_active_minutes").isNotNull())
+        _todays_searches(searches, today)
+        .dropna(subset="time_active_minutes")
         .select("query", "categories", "time_active_minutes", "search_volume", "start_date")
         .orderBy("time_active_minutes", "start_date", "query", "search_volume", "categories")
         .limit(1)

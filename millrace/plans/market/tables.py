@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.nested import or_no_items
 from millrace.operators.ranking import newest_per_key
-from millrace.operators.reshape import project
+from millrace.operators.reshape import drop_incomplete, project
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import each, epoch, instant, number, text, then, whole
 
@@ -66,7 +66,7 @@ def _with_sector(rows: DataFrame, watched: DataFrame) -> DataFrame:
 
 def stock_bars(files: DataFrame, watched: DataFrame) -> DataFrame:
     """The first bar of every file that has a ticker and a time, with its sector."""
-    bars = read_records(files, STOCKS).dropna(subset=["ticker", "date"])
+    bars = drop_incomplete(read_records(files, STOCKS), "ticker", "date")
     return project(
         _with_sector(bars, watched),
         "file_id",
@@ -79,7 +79,7 @@ def stock_bars(files: DataFrame, watched: DataFrame) -> DataFrame:
 
 def headlines(files: DataFrame, watched: DataFrame) -> DataFrame:
     """Every article that has a company, a ticker, a title and a time, with its sector."""
-    articles = read_records(files, COMPANY_NEWS).dropna(subset=["company", "ticker", "title", "published_at"])
+    articles = drop_incomplete(read_records(files, COMPANY_NEWS), "company", "ticker", "title", "published_at")
     return _with_sector(articles, watched).select("file_id", *COMPANY_NEWS.fields, "category")
 
 

@@ -115,7 +115,8 @@ def load_video_links(lake: Lake, warehouse: Warehouse) -> DataFrame:
 
 
 def _load_interest(name: str, feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame:
-    return _store(warehouse, name, searches.interest(searches.of_kind(lake.table("trend_pulls"), feed)))
+    with cached(searches.raw_scores(searches.of_kind(lake.table("trend_pulls"), feed))) as scores:
+        return _store(warehouse, name, searches.interest(scores))
 
 
 _load_search_trends = partial(_load_interest, "search_trends", searches.OVER_TIME)

@@ -8,9 +8,9 @@ from millrace.functions.text import is_filled
 from millrace.operators.reshape import project, stack_lists
 from millrace.operators.validation import Checked, readable, required, rule, validate
 from millrace.sources.documents import Feed, read_records
-from millrace.sources.fields import each, keyed, raw, record, text
+from millrace.sources.fields import each, keyed, members, raw, record, text
 
-_SCORES = keyed("", raw(), skip=("date", "geoName", "isPartial"))
+_SCORES = members(skip=("date", "geoName", "isPartial"))
 _QUERY = record(related_query=text("query"), value=raw("value"))
 
 OVER_TIME = Feed("over_time", records="", fields={"date": raw("date"), "scores": _SCORES})
@@ -22,10 +22,15 @@ RELATED = Feed(
 )
 
 
-def interest(pulls: DataFrame) -> Checked:
-    """One row per pull, date or region, and keyword. A region's score is dated by its pull."""
+def raw_scores(pulls: DataFrame) -> DataFrame:
+    """One row of unchecked text per pull, date or region, and keyword."""
     elements = read_records(pulls, OVER_TIME, BY_REGION, route_by="kind")
     scores = elements.select("*", F.explode_outer("scores").alias("keyword", "score")).drop("scores")
+    return scores.withColumn("score", F.col("score").try_cast("string"))
+
+
+def interest(scores: DataFrame) -> Checked:
+    """The ``raw_scores`` that are whole numbers, typed. A region's score is dated by its pull."""
     over_time = F.col("kind") == OVER_TIME.name
     valid, rejected = validate(
         scores,

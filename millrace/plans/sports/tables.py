@@ -61,7 +61,7 @@ class SportsTables:
     @cached_property
     def interest(self) -> DataFrame:
         """One row per search score."""
-        return searches.interest(self.lake.table("trend_pulls")).accepted
+        return searches.interest(searches.raw_scores(self.lake.table("trend_pulls"))).accepted
 
 
 def mean_score(days: Column) -> Column:

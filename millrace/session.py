@@ -14,11 +14,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Applied unless the session says otherwise: split a hot join key even if that costs another shuffle, and
-# size the partitions of cached results by their data.
+# Tuning that is applied unless the session has chosen otherwise.
 PREFERRED_SETTINGS = {
+    # Split a hot join key even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of cached results by their data.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A compressed megabyte of raw answers is a lot of parsing, so idle cores are worth smaller tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -26,12 +30,19 @@ def configure(spark: SparkSession) -> SparkSession:
     """Give an existing session the settings that the library relies on."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
+    # By default Spark starts a task for every folder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(core_count(spark), 8))}
+    for key, value in (PREFERRED_SETTINGS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the session can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = (
@@ -46,16 +57,16 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use a tuning value inside the block, unless the session has chosen its own."""
-    if spark.conf.get(key, None) is not None:
+def retuned(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Use another value for one of the preferred settings inside the block, unless the session has its own."""
+    if spark.conf.get(key, None) != PREFERRED_SETTINGS[key]:
         yield
         return
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        spark.conf.set(key, PREFERRED_SETTINGS[key])
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

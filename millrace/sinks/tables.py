@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.operators.merges import absent_rows
-from millrace.session import default_setting
+from millrace.session import retuned
 from millrace.storage import cached, exists, hadoop_path
 
 BATCH = "batch"
@@ -100,15 +100,18 @@ class Table:
             self.replace_partitions(merge(rows.limit(0), rows))
             return
         staging = f"{self.path}.staging/{BATCH}={batch}"
-        staged_in_this_run = not exists(self.spark, f"{staging}/_SUCCESS")
-        if staged_in_this_run:
+        left_behind = exists(self.spark, staging)
+        if left_behind and exists(self.spark, f"{staging}/_SUCCESS"):
+            # A stream with state commits that state only when its batch is read.
+            rows.write.format("noop").mode("append").save()
+        else:
             with cached(rows):
                 stored = self.read(rows.schema).where(self.partitions_of(rows))
                 merge(stored, rows).write.parquet(staging, mode="overwrite")
         self.replace_partitions(self.spark.read.schema(rows.schema).parquet(staging))
-        if staged_in_this_run:
-            file_system, location = hadoop_path(self.spark, staging)
-            file_system.delete(location, True)
+        if not left_behind:
+            file_system, made_here = hadoop_path(self.spark, staging)
+            file_system.delete(made_here, True)
 
     def _write(self, rows: DataFrame, path: str, mode: str, overwrite_scope: str = "static") -> None:
         if self.partition_by is None:
@@ -120,5 +123,5 @@ class Table:
         arranged = arranged.sortWithinPartitions(self.partition_by, *self.cluster_by)
         writer = arranged.write.option("partitionOverwriteMode", overwrite_scope)
         # Small partitions cost by the file, not by the byte, so they must not be pooled in one task.
-        with default_setting(rows.sparkSession, _SMALLEST_TASK, "1k"):
+        with retuned(rows.sparkSession, _SMALLEST_TASK, "1k"):
             writer.parquet(path, mode=mode, partitionBy=self.partition_by)

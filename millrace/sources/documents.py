@@ -3,19 +3,21 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
 from millrace.functions.labels import first_match
-from millrace.operators.reshape import compute_once
+from millrace.operators.reshape import compute_once, explode_numbered
 from millrace.sources.fields import Field, Node
 
 # The columns that order the records of landed files from oldest to newest.
 FILE_ORDER = ("landed_at", "file_id", "record_index")
 
 _PARSED = "_parsed"
+_RECORD = "_record"
 _END_MARK = "millrace: end of document"
 
 
@@ -49,14 +51,14 @@ def is_json(text: ColumnOrName) -> Column:
     return _is_complete(_parse(text))
 
 
-def parse_documents(rows: DataFrame, column: str = "body") -> tuple[DataFrame, Node]:
-    """Parse a text column once per row and add ``readable``, which says whether it is valid JSON.
+def parse_documents(rows: DataFrame) -> tuple[DataFrame, Node, Column]:
+    """Parse the ``body`` of each row once.
 
-    Returns the rows and the root of their documents, which is meaningful for readable rows only.
+    Returns the rows, the root of their documents, and whether a document is valid JSON. The root is
+    meaningful only where it is.
     """
     parsed = F.col(_PARSED)
-    rows = compute_once(rows, _PARSED, _parse(column)).withColumn("readable", _is_complete(parsed))
-    return rows, Node(parsed, "$[0]")
+    return compute_once(rows, _PARSED, _parse("body")), Node(parsed, "$[0]"), _is_complete(parsed)
 
 
 def of_feeds(documents: DataFrame, *feeds: Feed, route_by: str = "feed") -> DataFrame:
@@ -77,14 +79,17 @@ def read_records(
     elements gives one row with a null ``record_index``, and ``readable`` and ``is_record`` are added.
     """
     carried = [name for name in documents.columns if name != "body"]
-    header, elements, fields = _feed_columns(feeds, route_by)
-    parsed, _ = parse_documents(of_feeds(documents, *feeds, route_by=route_by))
+    reader = _reader(feeds, route_by)
+    parsed = compute_once(of_feeds(documents, *feeds, route_by=route_by), _PARSED, reader.parsed)
+    if reader.header:
+        parsed = parsed.withColumns(reader.header)
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    records = parsed.withColumns(header).select("*", explode(elements).alias("record_index", "_record"))
-    records = records.withColumn("is_record", Node(F.col("_record")).is_object())
+    records = parsed.select("*", explode(reader.elements).alias("record_index", _RECORD))
     if keep_empty:
-        return records.select(*carried, "readable", "is_record", "record_index", *header, *fields)
-    return records.where("is_record").select(*carried, "record_index", *header, *fields)
+        carried += [reader.readable.alias("readable"), reader.is_record.alias("is_record")]
+    else:
+        records = records.where(reader.is_record)
+    return records.select(*carried, "record_index", *reader.header, *reader.fields)
 
 
 def read_fields_only(documents: DataFrame, feed: Feed) -> DataFrame:
@@ -94,9 +99,7 @@ def read_fields_only(documents: DataFrame, feed: Feed) -> DataFrame:
 
 def with_inner_records(records: DataFrame, inner: str) -> DataFrame:
     """Replace a list of structs by one row per element, with its fields and ``inner_index`` from 0."""
-    # Spark would guard a plain explode with a filter that reads the list a second time.
-    exploded = records.select("*", F.posexplode_outer(inner).alias("inner_index", "_inner")).drop(inner)
-    return exploded.dropna(subset="inner_index").select("*", "_inner.*").drop("_inner")
+    return explode_numbered(records, inner, "inner_index").select("*", f"{inner}.*").drop(inner)
 
 
 def starts_document() -> Column:
@@ -116,10 +119,20 @@ def intake_counts(records: DataFrame, by: str, usable: ColumnOrName = "is_record
     )
 
 
+class _Reader(NamedTuple):
+    """The column expressions that read a set of feeds."""
+
+    parsed: Column
+    readable: Column
+    header: dict[str, Column]
+    elements: Column
+    is_record: Column
+    fields: list[Column]
+
+
 @cache
-def _feed_columns(feeds: tuple[Feed, ...], route_by: str) -> tuple[dict[str, Column], Column, list[Column]]:
-    """The header columns, the list of records and the record columns, built once per set of feeds."""
-    root, record = Node(F.col(_PARSED), "$[0]"), Node(F.col("_record"))
+def _reader(feeds: tuple[Feed, ...], route_by: str) -> _Reader:
+    root, record = Node(F.col(_PARSED), "$[0]"), Node(F.col(_RECORD))
 
     def by_feed(choices: Mapping[str, Column]) -> Column:
         if len(feeds) == 1:
@@ -138,7 +151,13 @@ def _feed_columns(feeds: tuple[Feed, ...], route_by: str) -> tuple[dict[str, Col
             return F.array(root.get("variant"))
         return root.at(records).get("array<variant>") if isinstance(records, str) else records(root)
 
-    header = columns(root, {feed.name: feed.header for feed in feeds})
-    records = F.when(F.col("readable"), by_feed({feed.name: elements(feed.records) for feed in feeds}))
+    readable = _is_complete(root.value)
     fields = columns(record, {feed.name: feed.fields for feed in feeds})
-    return header, records, [value.alias(name) for name, value in fields.items()]
+    return _Reader(
+        parsed=_parse("body"),
+        readable=readable,
+        header=columns(root, {feed.name: feed.header for feed in feeds}),
+        elements=F.when(readable, by_feed({feed.name: elements(feed.records) for feed in feeds})),
+        is_record=record.is_object(),
+        fields=[value.alias(name) for name, value in fields.items()],
+    )

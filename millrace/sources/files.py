@@ -45,10 +45,10 @@ def read_json_rows(
     spark: SparkSession, path: Paths, schema: str, rows_at: str = ""
 ) -> tuple[DataFrame, DataFrame]:
     """The list at ``rows_at`` of each JSON file as rows, and the paths of the files that are not JSON."""
-    files, root = parse_documents(read_whole_files(spark, path))
+    files, root, readable = parse_documents(read_whole_files(spark, path))
     rows = root.at(rows_at).get(f"array<{StructType.fromDDL(schema).simpleString()}>")
-    skipped = files.where(~F.col("readable")).select("file_path")
-    return files.where("readable").select(F.inline(F.array_compact(rows))), skipped
+    skipped = files.where(~readable).select("file_path")
+    return files.where(readable).select(F.inline(F.array_compact(rows))), skipped
 
 
 def read_json_lines(spark: SparkSession, path: Paths, schema: Schema) -> DataFrame:

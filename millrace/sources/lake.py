@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.session import configure
-from millrace.storage import is_folder
+from millrace.session import configure, core_count
+from millrace.storage import is_folder, stored_bytes
 
 SCHEMAS = {
     "ridership_hours": """
@@ -59,6 +59,11 @@ SCHEMAS = {
         event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string""",
 }
 
+# Tables whose rows are whole documents, which cost far more to parse than to read or move.
+DOCUMENT_TABLES = ("drug_files", "lake_files", "topic_messages", "trend_pulls", "weather_pulls")
+SPREAD_FROM_BYTES = 4 * 1024 * 1024
+FULL_TASK_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -81,15 +86,34 @@ class Lake:
 
     def table(self, name: str, *, skip_corrupt_files: bool = False) -> DataFrame:
         """All files of a raw table, read with its declared schema."""
-        reader = self.spark.read.schema(SCHEMAS[name]).option("ignoreCorruptFiles", skip_corrupt_files)
-        return reader.parquet(self.path(name))
+        stored = self._read(name, skip_corrupt_files)
+        return self._spread(stored) if self._needs_spreading(name, stored) else stored
 
     def stream(self, name: str) -> DataFrame:
         """A raw table as a stream that takes at most ``files_per_batch`` new files at a time."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.files_per_batch)
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         path = self.path(name)
-        return reader.parquet(path if is_folder(self.spark, path) else f"{self.root}/{{{name}}}.parquet")
+        rows = reader.parquet(path if is_folder(self.spark, path) else f"{self.root}/{{{name}}}.parquet")
+        return self._spread(rows) if self._needs_spreading(name, self._read(name)) else rows
+
+    def _read(self, name: str, skip_corrupt_files: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(SCHEMAS[name]).option("ignoreCorruptFiles", skip_corrupt_files)
+        return reader.parquet(self.path(name))
+
+    def _needs_spreading(self, name: str, stored: DataFrame) -> bool:
+        """Whether a few scan tasks would parse a table's documents while the other cores stand idle.
+
+        A table that fills the cluster by itself is never shuffled for this.
+        """
+        cores = core_count(self.spark)
+        if name not in DOCUMENT_TABLES or len(stored.inputFiles()) >= cores:
+            return False
+        return SPREAD_FROM_BYTES <= stored_bytes(self.spark, self.path(name)) < cores * FULL_TASK_BYTES
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        # Filters pass below the shuffle, so only the documents of the wanted feeds move.
+        return rows.repartition(core_count(self.spark))
 
 
 def raw_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:

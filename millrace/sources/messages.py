@@ -15,7 +15,7 @@ MESSAGE_ORDER = ("publish_time", "message_id", "record_index")
 
 def decode_payload(payload: Column) -> Column:
     """The text inside a payload; null unless it is standard base64 of valid UTF-8."""
-    is_base64 = (F.octet_length(payload) % 4 == 0) & has_form(payload, "[A-Za-z0-9+/]++={0,2}")
+    is_base64 = (F.octet_length(payload) % 4 == 0) & has_form(payload, r"(?:\p{Alnum}++|[+/])++={0,2}")
     return F.when(is_base64, F.try_validate_utf8(F.unbase64(payload).cast("string")))
 
 

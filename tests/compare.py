@@ -21,6 +21,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in table.to_pylist()), key=_order)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def stated(name: str, lake_dir: str | Path) -> pa.Table:
     """What DuckDB makes of a named statement over a lake."""
     with duckdb.connect() as connection:

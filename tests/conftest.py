@@ -14,7 +14,11 @@ from tests.lakes import SmallLake
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.shuffle.partitions": "8",
+    }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -3,13 +3,14 @@
 import base64
 import json
 import os
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,18 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def arrow_rows(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """Rows under a schema. Columns that a dict leaves out are null."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, columns)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A small DataFrame."""
+    return spark.createDataFrame(arrow_rows(schema, rows), StructType.fromDDL(schema))
+
+
 def as_text(document: object) -> str | None:
     """A document as JSON, unless it is text or None already."""
     return document if document is None or isinstance(document, str) else json.dumps(document)
@@ -49,7 +62,7 @@ class SmallLake:
 
     def land(self, table: str, *rows: dict) -> None:
         """Add rows to a raw table. Columns that a row leaves out are null."""
-        self.land_table(table, pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))))
+        self.land_table(table, arrow_rows(SCHEMAS[table], rows))
 
     def land_table(self, table: str, rows: pa.Table) -> None:
         """Add a file to a raw table, stamped later than all before it."""
