@@ -13,7 +13,7 @@ Schema = StructType | str
 
 # RFC 4180 quoting and timestamps to the microsecond, for reading and writing alike.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-CSV_DIALECT = {"header": "true", "escape": '"'}
+CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Spark reads both a bare empty cell and "" as null unless the null marker is some other text. No file
 # holds this marker; setting it only keeps the two apart.
