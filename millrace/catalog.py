@@ -1,38 +1,69 @@
-"""Find the queries and jobs of all subjects by name."""
+"""Find the tables, jobs and queries of all subjects by name."""
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from millrace import plans
+from millrace.datasets import Dataset
 
 Runnable = Callable[..., DataFrame]
 
 
-def _find(module_name: str, leading_parameters: list[str]) -> dict[str, Runnable]:
-    found = {}
-    for subject in pkgutil.iter_modules(plans.__path__):
-        if not subject.ispkg:
-            continue
-        module = import_module(f"{plans.__name__}.{subject.name}.{module_name}")
-        for name, member in vars(module).items():
-            is_own = inspect.isfunction(member) and member.__module__ == module.__name__
-            if is_own and name[0] != "_" and list(inspect.signature(member).parameters)[:2] == leading_parameters:
-                found[name] = member
-    return found
+def subjects() -> list[str]:
+    """The names of all subjects."""
+    return [module.name for module in pkgutil.iter_modules(plans.__path__) if module.ispkg]
 
 
-def queries() -> dict[str, Runnable]:
-    """Every function of a session and a lake folder that returns a result."""
-    return _find("queries", ["spark", "lake_dir"])
+def _module(subject: str, part: str) -> ModuleType:
+    return import_module(f"{plans.__name__}.{subject}.{part}")
+
+
+def _members(part: str) -> Iterator[tuple[ModuleType, object]]:
+    for subject in subjects():
+        module = _module(subject, part)
+        yield from ((module, member) for name, member in vars(module).items() if not name.startswith("_"))
+
+
+def _functions(part: str, parameter: str) -> dict[str, Runnable]:
+    return {
+        member.__name__: member
+        for module, member in _members(part)
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and parameter in inspect.signature(member).parameters
+    }
+
+
+def datasets() -> dict[str, Dataset]:
+    """Every declared table and view."""
+    return {member.name: member for _, member in _members("tables") if isinstance(member, Dataset)}
 
 
 def jobs() -> dict[str, Runnable]:
     """Every function of a lake and a warehouse that loads something."""
-    return _find("jobs", ["lake", "warehouse"])
+    return _functions("jobs", "lake")
+
+
+def routine_jobs(subject: str) -> Sequence[Runnable]:
+    """The jobs that together bring all of a subject's tables up to date. None depends on another."""
+    if subject not in subjects():
+        raise ValueError(f"Unknown subject {subject!r}; choose from {', '.join(subjects())}.")
+    return _module(subject, "jobs").ROUTINE
+
+
+def queries() -> dict[str, Runnable]:
+    """Every function of a session and a folder that returns a result. All of them run on a lake."""
+    return _functions("queries", "spark")
+
+
+def reports() -> dict[str, Runnable]:
+    """The queries that also run on a loaded warehouse."""
+    return _functions("queries", "data_dir")
 
 
 def subject_of(runnable: Runnable) -> str:

@@ -1,4 +1,4 @@
-"""The command line: list, run and export the library's jobs and queries.
+"""The command line: list and run jobs, and show or export the results of queries and SQL.
 
 The keyword arguments of a job or query become its options.
 """
@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from millrace import catalog
-from millrace.runs import has_failures
+from millrace import catalog, operations
+from millrace.runs import SUCCESS, outcomes_in
 from millrace.session import start_session
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
@@ -42,53 +42,80 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         parser.add_argument(flag, default=option.default, help="default: %(default)s", **form)
 
 
+def _bind(parser: argparse.ArgumentParser, runnable: catalog.Runnable) -> None:
+    parser.description = inspect.getdoc(runnable)
+    parser.set_defaults(runnable=runnable)
+    for option in _options(runnable):
+        _add_option(parser, option)
+
+
 def _add_runnables(
     command: argparse.ArgumentParser, runnables: dict[str, catalog.Runnable], shared: argparse.ArgumentParser
 ) -> None:
     names = command.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, runnable in runnables.items():
-        parser = names.add_parser(name, parents=[shared], description=inspect.getdoc(runnable))
-        parser.set_defaults(runnable=runnable)
-        for option in _options(runnable):
-            _add_option(parser, option)
+        _bind(names.add_parser(name, parents=[shared]), runnable)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--lake", required=True, help="folder of the raw tables")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
     job = argparse.ArgumentParser(add_help=False, parents=[common])
+    job.add_argument("--lake", required=True, help="folder of the raw tables")
     job.add_argument("--warehouse", required=True, help="folder for tables, exports and checkpoints")
     job.add_argument("--files-per-batch", type=int, default=Lake.files_per_batch, help="intake of a stream")
     job.add_argument("--refresh-every", help="keep a stream running, as in '15 minutes'")
 
     query = argparse.ArgumentParser(add_help=False, parents=[common])
-    query.add_argument("--warehouse", help="store the result here under the query's name instead of showing it")
+    query.add_argument("--data", required=True, help="a lake or, for reports and SQL, a loaded warehouse")
+    query.add_argument("--output", help="store the result under this folder instead of showing it")
     query.add_argument("--format", choices=_WRITERS, default="parquet", help="how to store the result")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list all jobs and queries")
-    _add_runnables(commands.add_parser("run", help="run a job into a warehouse"), catalog.jobs(), job)
+    commands.add_parser("list", help="list all tables, jobs and queries")
+    _bind(commands.add_parser("refresh", parents=[job], help="bring a warehouse up to date"), operations.refresh)
+    _add_runnables(commands.add_parser("run", help="run one job into a warehouse"), catalog.jobs(), job)
     _add_runnables(commands.add_parser("query", help="show or store a query's result"), catalog.queries(), query)
+    sql = commands.add_parser("sql", parents=[query], help="run Spark SQL over the tables and views")
+    sql.add_argument("statement")
+    sql.add_argument("--name", default="sql_result", help="what to call the stored result")
     return parser
 
 
 def _print_catalog() -> None:
+    print("Tables and views:")
+    for name, declared in catalog.datasets().items():
+        print(f"  {name:<24}{declared.summary}")
     for title, runnables in {"Jobs": catalog.jobs(), "Queries": catalog.queries()}.items():
         print(f"{title}:")
         for name, runnable in runnables.items():
             print(f"  {catalog.subject_of(runnable):<12}{name:<34}{catalog.summary_of(runnable)}")
 
 
-def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
-    if arguments.warehouse:
-        _WRITERS[arguments.format](Warehouse(result.sparkSession, arguments.warehouse), arguments.name, result)
+def _chosen_options(arguments: argparse.Namespace) -> dict[str, object]:
+    return {option.name: getattr(arguments, option.name) for option in _options(arguments.runnable)}
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> int:
+    if arguments.output:
+        _WRITERS[arguments.format](Warehouse(result.sparkSession, arguments.output), arguments.name, result)
     else:
         result.show(arguments.rows, truncate=60)
+    return 0
+
+
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    lake = Lake(spark, arguments.lake, arguments.files_per_batch)
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.refresh_every)
+    result = arguments.runnable(lake, warehouse, **_chosen_options(arguments))
+    outcomes = outcomes_in(result)
+    for outcome in outcomes:
+        print(f"{outcome.dataset:<28}{outcome.status:<9}{outcome.rows_written:>12} rows{outcome.seconds:>9.1f} s")
+    return int(any(outcome.status != SUCCESS for outcome in outcomes))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -99,10 +126,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = start_session(arguments.master)
-    options = {option.name: getattr(arguments, option.name) for option in _options(arguments.runnable)}
+    if arguments.command == "sql":
+        return _deliver(operations.sql(spark, arguments.data, arguments.statement), arguments)
     if arguments.command == "query":
-        _deliver(arguments.runnable(spark, arguments.lake, **options), arguments)
-        return 0
-    lake = Lake(spark, arguments.lake, arguments.files_per_batch)
-    result = arguments.runnable(lake, Warehouse(spark, arguments.warehouse, arguments.refresh_every), **options)
-    return 1 if has_failures(result) else 0
+        return _deliver(arguments.runnable(spark, arguments.data, **_chosen_options(arguments)), arguments)
+    return _run_job(spark, arguments)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
 from millrace.operators.ranking import oldest_per_key
-from millrace.operators.reshape import union_all
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -75,22 +74,31 @@ def either_key_join(
 ) -> DataFrame:
     """Pair rows that agree on all ``keys`` and on at least one ``(left, right)`` alternative, once each.
 
-    There is one join per alternative, which leaves out the pairs of earlier ones. With ``totals``, the
-    right side is first reduced to those aggregates per value of the columns that the join looks at, so
-    that a crowded key meets one row. A left row then gets partial totals to combine.
+    Each side is repeated per key that it could match on, so a single join finds all pairs, and a pair counts
+    only under the first right key on which it agrees. With ``totals``, the right side is first reduced to
+    those aggregates, so that a crowded key meets one row. A left row then gets partial totals to combine.
     """
-    parts = []
-    for index, (left_key, right_key) in enumerate(alternatives):
-        earlier = alternatives[:index]
-        looked_at = dict.fromkeys([*keys, right_key, *[theirs for _, theirs in earlier]])
-        side = right.groupBy(*looked_at).agg(*totals) if totals else right
-        pairs = left.withColumn("_key", F.col(left_key)).join(
-            side.withColumn("_key", F.col(right_key)), ["_key", *keys]
-        )
-        for ours, theirs in earlier:
-            pairs = pairs.where(~(F.col(ours) == F.col(theirs)).eqNullSafe(True))
-        parts.append(pairs.drop("_key"))
-    return union_all(parts)
+    partners: dict[str, list[Column]] = {}
+    for ours, theirs in alternatives:
+        partners.setdefault(theirs, []).append(F.col(ours))
+    turns = list(enumerate(partners))
+
+    def offer(turn: int, value: Column) -> Column:
+        return F.struct(F.lit(turn).alias("_turn"), value.alias("_key"))
+
+    def offering(rows: DataFrame, offers: list[Column]) -> DataFrame:
+        return rows.select("*", F.inline(F.array_distinct(F.array(*offers))))
+
+    ours = offering(left, [offer(turn, value) for turn, name in turns for value in partners[name]])
+    theirs = offering(right, [offer(turn, F.col(name)) for turn, name in turns])
+    earlier = {f"_earlier_{name}": F.when(F.col("_turn") > turn, F.col(name)) for turn, name in turns[:-1]}
+    theirs = theirs.withColumns(earlier)
+    if totals:
+        theirs = theirs.groupBy("_key", "_turn", *keys, *earlier).agg(*totals)
+    pairs = ours.join(theirs, ["_key", "_turn", *keys])
+    for _, name in turns[:-1]:
+        pairs = pairs.where(~F.col(f"_earlier_{name}").isin(*partners[name]).eqNullSafe(True))
+    return pairs.drop("_key", "_turn", *earlier)
 
 
 def nearest_join(

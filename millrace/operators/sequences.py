@@ -9,14 +9,14 @@ time, so pass a stored or materialized table.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from millrace.functions import as_column
-from millrace.functions.nested import bind
 from millrace.operators.joins import join_null_safe
 from millrace.operators.ranking import Order
 
@@ -34,31 +34,43 @@ def _sort_key(order: Order) -> Column:
     return F.struct(*[as_column(part).alias(f"part_{index}") for index, part in enumerate(order)])
 
 
-def _draw_cuts(candidates: DataFrame) -> tuple[Column, int]:
-    """Evenly spaced rows of ``candidates`` as a sorted, constant list, and its length.
+@dataclass(frozen=True)
+class _Cuts:
+    """The last row of each range but the last, ascending by ``key``, as JSON texts.
 
-    The length depends on the number of shuffle partitions, not on the number of rows.
+    Their number depends on the number of shuffle partitions, not on the number of rows.
     """
-    ranges = RANGES_PER_TASK * int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(candidates.count(), 1))
-    sample = F.sort_array(F.collect_list(F.struct("*")))
-    spaced = F.filter(sample, lambda _, index: (index + 1) % SAMPLES_PER_RANGE == 0)
-    drawn = candidates.sample(fraction, seed=0).agg(F.to_json(spaced, _EXACT_TIMES), F.size(spaced))
-    cuts, length = drawn.collect()[0]
-    return F.from_json(F.lit(cuts), ArrayType(candidates.schema), _EXACT_TIMES), length
 
+    rows: list[str]
+    schema: StructType
 
-def _range_index(key: Column, cuts: Column, length: int) -> Column:
-    """How many cuts lie strictly before ``key``, by binary search. A cut is the last row of its range."""
-    steps = F.lit([2**power for power in reversed(range(max(length.bit_length(), 1)))])
+    @classmethod
+    def draw(cls, candidates: DataFrame) -> "_Cuts":
+        """Evenly spaced rows of ``candidates``."""
+        ranges = RANGES_PER_TASK * int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(candidates.count(), 1))
+        sample = F.sort_array(F.collect_list(F.struct("*")))
+        spaced = F.filter(sample, lambda _, index: index % SAMPLES_PER_RANGE == 0)
+        texts = F.transform(spaced, lambda cut: F.to_json(cut, _EXACT_TIMES))
+        return cls(candidates.sample(fraction, seed=0).agg(texts).collect()[0][0], candidates.schema)
 
-    def search(wanted: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1)["key"] < wanted, passed + step).otherwise(passed)
+    def at(self, index: Column, chosen: slice = slice(None)) -> Column:
+        """The cut at ``index`` among the ``chosen`` ones, or null."""
+        listed = F.lit(f"[{','.join(self.rows[chosen])}]")
+        return F.get(F.from_json(listed, ArrayType(self.schema), _EXACT_TIMES), index)
 
-        return F.aggregate(steps, F.lit(0), advance)
 
-    return bind(key, search)
+def _with_range(rows: DataFrame, key: Column, cuts: _Cuts) -> DataFrame:
+    """Add ``_range``: how many cuts lie strictly before ``key``.
+
+    This is a binary search that finds one bit per step. Spark compiles such steps, but would interpret a loop.
+    """
+    found = F.col("_range")
+    rows = rows.withColumns({"_key": key, "_range": F.lit(0)})
+    for bit in reversed(range(len(cuts.rows).bit_length())):
+        middle = cuts.at(found, slice(2**bit - 1, None, 2 ** (bit + 1)))
+        rows = rows.withColumn("_range", 2 * found + F.when(middle["key"] < F.col("_key"), 1).otherwise(0))
+    return rows.drop("_key")
 
 
 def with_previous(rows: DataFrame, value: str, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
@@ -70,11 +82,11 @@ def with_previous(rows: DataFrame, value: str, name: str, order: Order, by: Sequ
     key = _sort_key([*by, *order])
     group = _sort_key(by) if by else F.lit(0)
     handed_on = F.struct(group.alias("group"), F.col(value).alias("value"))
-    cuts, length = _draw_cuts(rows.select(key.alias("key"), handed_on.alias("row")))
+    cuts = _Cuts.draw(rows.select(key.alias("key"), handed_on.alias("row")))
     within_range = F.lag(handed_on).over(Window.partitionBy("_range").orderBy(*by, *order))
-    before = F.coalesce(within_range, F.get(cuts, F.col("_range") - 1)["row"])
+    before = F.coalesce(within_range, cuts.at(F.col("_range") - 1)["row"])
     return (
-        rows.withColumn("_range", _range_index(key, cuts, length))
+        _with_range(rows, key, cuts)
         .withColumn("_before", before)
         .withColumn(name, F.when(F.col("_before.group") == group, F.col("_before.value")))
         .drop("_range", "_before")
@@ -84,10 +96,10 @@ def with_previous(rows: DataFrame, value: str, name: str, order: Order, by: Sequ
 def with_row_number(rows: DataFrame, name: str, order: Order) -> DataFrame:
     """Add ``name``: each row's place in ``order`` over the whole table, counted from 0."""
     key = _sort_key(order)
-    cuts, length = _draw_cuts(rows.select(key.alias("key")))
-    ranged = rows.withColumn("_range", _range_index(key, cuts, length))
+    cuts = _Cuts.draw(rows.select(key.alias("key")))
+    ranged = _with_range(rows, key, cuts)
     sizes = dict(ranged.groupBy("_range").count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(length)), initial=0))
+    starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts.rows))), initial=0))
     start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), "_range")
     within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return ranged.withColumn(name, start + within_range - 1).drop("_range")

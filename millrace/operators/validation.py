@@ -45,8 +45,17 @@ def valid_json(*columns: str) -> Column:
     return rule("invalid JSON", lambda text: text.isNotNull() & ~is_json(text), *columns)
 
 
-def validate(rows: DataFrame, *rules: Column) -> Checked:
-    """Apply the rules in order. The first one that a row fails gives its reason."""
-    judged = compute_once(rows, "reason", F.coalesce(*rules))
+def judge(rows: DataFrame, *rules: Column) -> DataFrame:
+    """Add the ``reason`` of the first rule that each row fails, or null."""
+    return compute_once(rows, "reason", F.coalesce(*rules))
+
+
+def split_judged(judged: DataFrame) -> Checked:
+    """The two sides of the result of ``judge``."""
     passed = F.col("reason").isNull()
     return Checked(judged.where(passed).drop("reason"), judged.where(~passed))
+
+
+def validate(rows: DataFrame, *rules: Column) -> Checked:
+    """Apply the rules in order. The first one that a row fails gives its reason."""
+    return split_judged(judge(rows, *rules))

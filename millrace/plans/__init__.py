@@ -1,9 +1,10 @@
 """Jobs and reports, with one package per subject. Every package has the same parts:
 
-``tables``   raw rows to typed tables, as functions from DataFrame to DataFrame;
-``reports``  analyses of those tables, which work just as well on their stored copies;
-``jobs``     loads, as functions of a ``Lake`` and a ``Warehouse`` that return their main table;
-``queries``  every load and report as a function of a session and a lake folder;
+``tables``   the subject's tables and views, each a function from raw rows to typed ones;
+``reports``  analyses of those tables, as functions from DataFrames to a DataFrame;
+``jobs``     loads, as functions of a ``Lake`` and a ``Warehouse``; ``ROUTINE`` lists those that fill all tables;
+``queries``  every load and report as a function of a session and a folder. A ``lake_dir`` is a lake, and
+             a ``data_dir`` is a lake or a loaded warehouse;
 ``sql/``     the same results stated in DuckDB SQL, as an independent check.
 """
 
@@ -24,13 +25,3 @@ Job = Callable[[Lake, Warehouse], DataFrame]
 def run_in_scratch(job: Job, spark: SparkSession, lake_dir: str) -> DataFrame:
     """Run a job over the whole lake into a new scratch warehouse, and return the table it stored."""
     return job(Lake(spark, lake_dir), Warehouse.scratch(spark))
-
-
-def landed_files(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The files of all feeds."""
-    return Lake(spark, lake_dir).table("lake_files")
-
-
-def topic_messages(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The messages of all topics."""
-    return Lake(spark, lake_dir).table("topic_messages")

@@ -11,7 +11,7 @@ from millrace.plans.books import tables
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.documents import intake_counts
-from millrace.sources.lake import Lake
+from millrace.sources.lake import MESSAGES, Lake
 from millrace.sources.messages import MESSAGE_ORDER
 from millrace.storage import cached
 from millrace.streaming.runner import run_stream
@@ -36,10 +36,10 @@ def stream_books(
     """
     if topic not in TOPICS:
         raise ValueError(f"Unknown book topic {topic!r}; choose from {', '.join(TOPICS)}.")
-    spec, name = TOPICS[topic], f"book_{topic}"
+    spec = TOPICS[topic]
     keys = keys or spec.keys
-    table = warehouse.table(name, "ingest_date" if "ingest_date" in keys else None, cluster_by=("isbn13",))
-    counts = warehouse.table(f"{name}_counts")
+    table = warehouse.table(spec.name, "ingest_date" if "ingest_date" in keys else None, cluster_by=("isbn13",))
+    counts = warehouse.table(f"{spec.name}_counts")
     merge = partial(
         upsert, keys=keys, order=MESSAGE_ORDER, update_columns=update_columns, insert_columns=insert_columns
     )
@@ -52,6 +52,14 @@ def stream_books(
                 lambda: counts.append_batch(intake_counts(items, "topic", F.isnotnull("isbn13")), batch),
             )
 
-    stream = tables.items(lake.stream("topic_messages"), spec, keep_empty=True)
-    run_stream(stream, warehouse, name, store)
+    stream = tables.items(lake.stream(MESSAGES), spec, keep_empty=True)
+    run_stream(stream, warehouse, spec.name, store)
     return table.read(stream.select(*spec.columns).schema)
+
+
+def stream_all_books(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Upsert the new messages of all three book topics, and return the bestsellers."""
+    return run_together(lake.spark, *[partial(stream_books, lake, warehouse, topic=topic) for topic in TOPICS])[0]
+
+
+ROUTINE = (stream_all_books,)

@@ -1,17 +1,16 @@
-"""Book loads and reports over a lake."""
+"""Book loads and reports."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import run_in_scratch, topic_messages
+from millrace.plans import run_in_scratch
 from millrace.plans.books import jobs, reports, tables
+from millrace.sources.lake import MESSAGES, raw_table
 
 
-def _tables(spark: SparkSession, lake_dir: str) -> list[DataFrame]:
-    """The bestsellers, volumes and editions."""
-    messages = topic_messages(spark, lake_dir)
-    return [tables.current(messages, table) for table in (tables.BESTSELLERS, tables.VOLUMES, tables.EDITIONS)]
+def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [table.read(spark, data_dir) for table in (tables.bestsellers, tables.volumes, tables.editions)]
 
 
 def bestseller_stream_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -31,35 +30,34 @@ def book_edition_stream_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def bestseller_isbn_list(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The ISBNs to look up in the catalogues."""
-    return tables.listed_isbns(topic_messages(spark, lake_dir))
+    return tables.listed_isbns(raw_table(spark, lake_dir, MESSAGES))
 
 
-def bestseller_profiles(spark: SparkSession, lake_dir: str) -> DataFrame:
+def bestseller_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bestseller entry with what both catalogues know of the book."""
-    return reports.profiles(*_tables(spark, lake_dir))
+    return reports.profiles(*_tables(spark, data_dir))
 
 
-def bestseller_availability(spark: SparkSession, lake_dir: str) -> DataFrame:
+def bestseller_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred newest bestseller entries on sale, with their terms of sale and access."""
-    bestsellers, volumes, _ = _tables(spark, lake_dir)
-    return reports.availability(bestsellers, volumes)
+    return reports.availability(tables.bestsellers.read(spark, data_dir), tables.volumes.read(spark, data_dir))
 
 
-def emerging_authors(spark: SparkSession, lake_dir: str) -> DataFrame:
+def emerging_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's debut on the lists beside their latest catalogued works."""
-    return reports.debuts(*_tables(spark, lake_dir))
+    return reports.debuts(*_tables(spark, data_dir))
 
 
-def top_rated_fiction(spark: SparkSession, lake_dir: str, *, genre: str = "fiction") -> DataFrame:
+def top_rated_fiction(spark: SparkSession, data_dir: str, *, genre: str = "fiction") -> DataFrame:
     """The hundred best-rated books of a genre, with their record on the lists."""
-    return reports.top_rated(*_tables(spark, lake_dir), genre)
+    return reports.top_rated(*_tables(spark, data_dir), genre)
 
 
-def book_length_success(spark: SparkSession, lake_dir: str) -> DataFrame:
+def book_length_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time on the lists and ratings by book length."""
-    return reports.success_by_length(*_tables(spark, lake_dir))
+    return reports.success_by_length(*_tables(spark, data_dir))
 
 
-def book_newcomers_vs_veterans(spark: SparkSession, lake_dir: str) -> DataFrame:
+def book_newcomers_vs_veterans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating and length of each category's three newest entries against the rest."""
-    return reports.newcomers_against_veterans(bestseller_profiles(spark, lake_dir))
+    return reports.newcomers_against_veterans(bestseller_profiles(spark, data_dir))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import Dataset
 from millrace.functions.nested import first_where, null_if_no_items
 from millrace.functions.text import first_filled, is_filled
 from millrace.operators.ranking import newest_per_key
@@ -24,6 +25,7 @@ from millrace.sources.fields import (
     unmapped_json,
     whole,
 )
+from millrace.sources.lake import MESSAGES
 from millrace.sources.messages import MESSAGE_ORDER, read_message_records
 
 ISBN_LENGTH = 13
@@ -37,6 +39,11 @@ class BookTable:
     keys: tuple[str, ...]
     details: tuple[str, ...] = ()
 
+    @property
+    def name(self) -> str:
+        """The table's name in a warehouse."""
+        return f"book_{self.topic.name}"
+
     @property
     def columns(self) -> list[str]:
         """The keys and the main columns."""
@@ -165,10 +172,16 @@ def storable(table_items: DataFrame, table: BookTable) -> DataFrame:
     return table_items.dropna(subset="isbn13").select(*table.columns, *table.details, *MESSAGE_ORDER)
 
 
-def current(messages: DataFrame, table: BookTable) -> DataFrame:
-    """What the table holds once all messages have been upserted."""
-    rows = storable(items(messages, table), table)
-    return newest_per_key(rows, table.keys, MESSAGE_ORDER).drop(*MESSAGE_ORDER)
+def _upserted(table: BookTable, summary: str) -> Dataset:
+    def newest_items(messages: DataFrame) -> DataFrame:
+        return newest_per_key(storable(items(messages, table), table), table.keys, MESSAGE_ORDER)
+
+    return Dataset(table.name, newest_items, [MESSAGES], summary, "ingest_date", cluster_by=("isbn13",))
+
+
+bestsellers = _upserted(BESTSELLERS, "One row per book, list, date, rank and day of ingest.")
+volumes = _upserted(VOLUMES, "The retail catalogue, with one row per book and day of ingest.")
+editions = _upserted(EDITIONS, "The library catalogue, with one row per book and day of ingest.")
 
 
 def listed_isbns(messages: DataFrame) -> DataFrame:

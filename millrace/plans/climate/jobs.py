@@ -1,40 +1,34 @@
-"""The stream that routes climate messages to their tables, and the city view."""
+"""The stream that routes climate messages to their tables, and the load of the cities' countries."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from millrace.loads import replace_tables
 from millrace.operators.reshape import union_all
 from millrace.plans.climate import tables
 from millrace.sinks.warehouse import Warehouse
-from millrace.sources.lake import Lake
+from millrace.sources.lake import MESSAGES, Lake
 from millrace.streaming.deliveries import once_each
 from millrace.streaming.runner import route_batch, run_stream
 
-CITY_VIEW = "climate_cities"
-
 
 def stream_climate(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Append each new message once to the weather, air quality or GDP table; return all readings.
 
     Undecodable messages and unknown types are passed over.
     """
-    readings = {
-        warehouse.table("city_weather"): tables.weather,
-        warehouse.table("city_air_quality"): tables.air_quality,
-    }
-    routes = {**readings, warehouse.table("gdp"): tables.gdp_values}
-
-    def store(typed: DataFrame, batch: int) -> None:
-        route_batch(typed, batch, routes)
-
-    stream = tables.typed_messages(lake.stream("topic_messages"))
+    readings = (tables.weather, tables.air_quality)
+    store = partial(route_batch, routes={kind.table(warehouse): kind for kind in (*readings, tables.gdp_values)})
+    stream = tables.typed_messages(lake.stream(MESSAGES))
     ledger = warehouse.table("climate_seen_messages")
     run_stream(stream, warehouse, "climate", once_each(store, ledger, "message_id", "publish_time"))
-    return union_all([table.read(pick(stream).schema) for table, pick in readings.items()])
+    return union_all([kind.table(warehouse).read(kind(stream).schema) for kind in readings])
+
+
+def load_city_countries(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Replace the table that gives each city its country."""
+    return replace_tables(lake, warehouse, tables.countries)[0]
 
 
-def create_city_view(typed: DataFrame, files: DataFrame) -> DataFrame:
-    """Offer each city's latest weather, air and GDP to SQL as ``climate_cities``."""
-    growth = tables.gdp_growth(tables.gdp_values(typed))
-    view = tables.cities(tables.weather(typed), tables.air_quality(typed), growth, tables.countries(files))
-    view.createOrReplaceTempView(CITY_VIEW)
-    return view
+ROUTINE = (stream_climate, load_city_countries)

@@ -1,10 +1,9 @@
-"""City climate loads and reports over a lake."""
+"""City climate loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch, topic_messages
+from millrace.plans import run_in_scratch
 from millrace.plans.climate import jobs, reports, tables
-from millrace.storage import materialize
 
 
 def climate_stream_routing(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -12,27 +11,26 @@ def climate_stream_routing(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.stream_climate, spark, lake_dir).drop("pm25")
 
 
-def gdp_growth(spark: SparkSession, lake_dir: str) -> DataFrame:
+def gdp_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's GDP and its growth per year."""
-    return tables.gdp_growth(tables.gdp_values(tables.typed_messages(topic_messages(spark, lake_dir))))
+    return tables.gdp_growth.read(spark, data_dir)
 
 
-def climate_city_view(spark: SparkSession, lake_dir: str) -> DataFrame:
+def climate_city_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest weather, air and GDP, and its kind of growth; also the view ``climate_cities``."""
-    typed = materialize(tables.typed_messages(topic_messages(spark, lake_dir)))
-    return jobs.create_city_view(typed, landed_files(spark, lake_dir))
+    return tables.cities.as_view(tables.cities.read(spark, data_dir))
 
 
-def humidity_vs_air_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
+def humidity_vs_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air quality in humid cities against the others."""
-    return reports.air_by_humidity(climate_city_view(spark, lake_dir))
+    return reports.air_by_humidity(tables.cities.read(spark, data_dir))
 
 
-def temperature_vs_gdp(spark: SparkSession, lake_dir: str) -> DataFrame:
+def temperature_vs_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """GDP by how warm cities are."""
-    return reports.gdp_by_temperature(climate_city_view(spark, lake_dir))
+    return reports.gdp_by_temperature(tables.cities.read(spark, data_dir))
 
 
-def clean_growth_cities(spark: SparkSession, lake_dir: str) -> DataFrame:
+def clean_growth_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cities that best combine good air with a growing economy."""
-    return reports.fastest_clean_growth(climate_city_view(spark, lake_dir))
+    return reports.fastest_clean_growth(tables.cities.read(spark, data_dir))

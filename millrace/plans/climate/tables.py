@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.labels import bucket, first_match, indicator
 from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import project
 from millrace.operators.series import with_growth
-from millrace.sources.documents import FILE_ORDER, Feed, read_records, with_inner_records
+from millrace.sources.documents import FILE_ORDER, Feed, of_feeds, read_records, with_inner_records
 from millrace.sources.fields import each, epoch, number, record, text, whole
+from millrace.sources.lake import FILES, MESSAGES
 from millrace.sources.messages import read_message_records
 
 # Upper bounds of the classes: degrees Celsius (excluded), and air quality index (included).
@@ -49,10 +51,17 @@ def typed_messages(messages: DataFrame) -> DataFrame:
     return read_message_records(messages, CLIMATE)
 
 
+@dataset("climate_messages", MESSAGES)
+def _unique_messages(messages: DataFrame) -> DataFrame:
+    """The ``typed_messages`` without redeliveries."""
+    return typed_messages(of_feeds(messages, CLIMATE, route_by="topic").dropDuplicates(["message_id"]))
+
+
 def _of_type(typed: DataFrame, reading_type: str) -> DataFrame:
     return typed.where(F.col("reading_type") == reading_type)
 
 
+@dataset("city_weather", _unique_messages)
 def weather(typed: DataFrame) -> DataFrame:
     """Weather readings, classed by temperature and flagged for high humidity."""
     return project(
@@ -63,18 +72,21 @@ def weather(typed: DataFrame) -> DataFrame:
     )
 
 
+@dataset("city_air_quality", _unique_messages)
 def air_quality(typed: DataFrame) -> DataFrame:
     """Air quality readings, classed by their index."""
     readings = _of_type(typed, "air_quality").select("message_id", "reading_type", "air_quality.*")
     return readings.withColumn("aqi_category", bucket("aqi", AIR_CLASSES, "Hazardous"))
 
 
+@dataset("gdp", _unique_messages)
 def gdp_values(typed: DataFrame) -> DataFrame:
     """Every published GDP value that names a country and a year, corrections included."""
     lists = _of_type(typed, "gdp").select("publish_time", "message_id", "gdp")
     return with_inner_records(lists, "gdp").dropna(subset=["country", "year"])
 
 
+@dataset("gdp_growth", gdp_values)
 def gdp_growth(values: DataFrame) -> DataFrame:
     """The newest value per country and year, and its growth in percent over the last known earlier one."""
     years = newest_per_key(values, ["country", "year"], ["publish_time", "message_id", "inner_index"])
@@ -92,11 +104,13 @@ def _growth_class() -> Column:
     return first_match(rules, "Unsustainable Growth")
 
 
+@dataset("city_countries", FILES)
 def countries(files: DataFrame) -> DataFrame:
     """The newest country of each city."""
     return newest_per_key(read_records(files, CITIES), ["city"], FILE_ORDER).select(*CITIES.fields)
 
 
+@dataset("climate_cities", weather, air_quality, gdp_growth, countries)
 def cities(weather_rows: DataFrame, air_rows: DataFrame, growth: DataFrame, places: DataFrame) -> DataFrame:
     """Each city with weather: its latest weather and air, and its country's latest known GDP."""
 

@@ -1,16 +1,21 @@
-"""The load of the incident table."""
+"""Loads of the incident and county tables."""
 
 from pyspark.sql import DataFrame
 
+from millrace.loads import append_new_files, replace_tables
 from millrace.plans.crime import tables
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
-from millrace.streaming.runner import run_stream
 
 
 def stream_incidents(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Append the incidents of newly landed files from all three sources to one table."""
-    table = warehouse.table("incidents", partition_by="incident_date", cluster_by=("city", "location"))
-    incidents = tables.incidents(lake.stream("lake_files"))
-    run_stream(incidents, warehouse, "incidents", table.append_batch)
-    return table.read(incidents.schema)
+    return append_new_files(lake, warehouse, tables.incidents, *tables.INCIDENT_FEEDS)
+
+
+def load_counties(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Replace the county crime and population tables from their CSV shards, and return the first."""
+    return replace_tables(lake, warehouse, tables.county_crime, tables.county_people)[0]
+
+
+ROUTINE = (stream_incidents, load_counties)

@@ -1,47 +1,42 @@
-"""Crime loads and reports over a lake."""
+"""Crime loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch
+from millrace.plans import run_in_scratch
 from millrace.plans.crime import jobs, reports, tables
 
 
-def _incidents(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.incidents(landed_files(spark, lake_dir))
-
-
 def incidents_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The incident table after streaming the files of all three sources."""
     return run_in_scratch(jobs.stream_incidents, spark, lake_dir)
 
 
-def incident_top_locations(spark: SparkSession, lake_dir: str) -> DataFrame:
+def incident_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's five worst-hit places."""
-    return reports.top_locations(_incidents(spark, lake_dir))
+    return reports.top_locations(tables.incidents.read(spark, data_dir))
 
 
-def incident_city_vs_national(spark: SparkSession, lake_dir: str) -> DataFrame:
+def incident_city_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly incidents in the two cities against the national source."""
-    return reports.cities_against_nation(_incidents(spark, lake_dir))
+    return reports.cities_against_nation(tables.incidents.read(spark, data_dir))
 
 
-def incidents_by_month(spark: SparkSession, lake_dir: str) -> DataFrame:
+def incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per city and month from 2020 to 2024."""
-    return reports.by_month(_incidents(spark, lake_dir))
+    return reports.by_month(tables.incidents.read(spark, data_dir))
 
 
-def incidents_by_day_type(spark: SparkSession, lake_dir: str) -> DataFrame:
+def incidents_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday and weekend incidents per city."""
-    return reports.by_day_type(_incidents(spark, lake_dir))
+    return reports.by_day_type(tables.incidents.read(spark, data_dir))
 
 
-def national_incident_types(spark: SparkSession, lake_dir: str) -> DataFrame:
+def national_incident_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common kinds of incident in the national source."""
-    return reports.national_types(_incidents(spark, lake_dir))
+    return reports.national_types(tables.incidents.read(spark, data_dir))
 
 
-def county_crime_rates(spark: SparkSession, lake_dir: str, *, year: int = 2018) -> DataFrame:
+def county_crime_rates(spark: SparkSession, data_dir: str, *, year: int = 2018) -> DataFrame:
     """Crimes per inhabitant in each county in one year."""
-    files = landed_files(spark, lake_dir)
-    people = tables.county_figures(files, tables.COUNTY_PEOPLE, year)
-    return reports.crime_rates(people, tables.county_figures(files, tables.COUNTY_CRIME, year))
+    people = tables.county_people.read(spark, data_dir)
+    return reports.crime_rates(people, tables.county_crime.read(spark, data_dir), year)

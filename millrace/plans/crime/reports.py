@@ -57,7 +57,8 @@ def national_types(incidents: DataFrame, count: int = 10) -> DataFrame:
     return most_frequent(incidents.where(F.col("city") == NATIONAL), ["description"], "incident_count", count)
 
 
-def crime_rates(people: DataFrame, crime: DataFrame) -> DataFrame:
-    """Crimes per inhabitant in the counties that both tables have. An unknown count adds nothing."""
-    totals = project(people.join(crime, "county"), "county", "population", total_crime=row_sum(*CRIMES))
+def crime_rates(people: DataFrame, crime: DataFrame, year: int) -> DataFrame:
+    """A year's crimes per inhabitant in the counties that both tables have. An unknown count adds nothing."""
+    counties = people.join(crime, ["county", "year"]).where(F.col("year") == year)
+    totals = project(counties, "county", "population", total_crime=row_sum(*CRIMES))
     return totals.withColumn("crime_rate", F.try_divide("total_crime", "population"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.labels import code_label
 from millrace.functions.numbers import first_nonzero
 from millrace.functions.parsing import date_from_parts, parse_clock_time, parse_whole
@@ -12,6 +13,7 @@ from millrace.operators.reshape import project
 from millrace.sources.csv_documents import CsvFeed, read_csv_records
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import day, identifier, instant, number, parsed, raw, text, then, whole
+from millrace.sources.lake import FILES
 
 NATIONAL = "National"
 
@@ -69,6 +71,7 @@ INCIDENT_FEEDS = (
 )
 
 
+@dataset("incidents", FILES, partition_by="incident_date", cluster_by=("city", "location"))
 def incidents(files: DataFrame) -> DataFrame:
     """Every incident record, repeats included. A coordinate of 0 stands for unknown and becomes null.
 
@@ -84,8 +87,20 @@ def incidents(files: DataFrame) -> DataFrame:
     )
 
 
-def county_figures(files: DataFrame, feed: CsvFeed, year: int) -> DataFrame:
-    """Each county's newest row for ``year`` among all shards of a feed, with its figures as numbers."""
-    rows = read_csv_records(files, feed).where((parse_whole("year") == year) & F.col("county").isNotNull())
-    figures = {name: parse_whole(name) for name in feed.named_columns if name not in ("county", "year")}
-    return project(newest_per_key(rows, ["county"], FILE_ORDER), "county", **figures)
+def _county_figures(files: DataFrame, feed: CsvFeed) -> DataFrame:
+    """The newest row per county and year among all shards of a feed, with its figures as numbers."""
+    figures = {name: parse_whole(name) for name in feed.named_columns if name != "county"}
+    rows = read_csv_records(files, feed).withColumns(figures).dropna(subset=["county", "year"])
+    return newest_per_key(rows, ["county", "year"], FILE_ORDER).select(*feed.named_columns)
+
+
+@dataset("county_people", FILES)
+def county_people(files: DataFrame) -> DataFrame:
+    """The population per county and year."""
+    return _county_figures(files, COUNTY_PEOPLE)
+
+
+@dataset("county_crime", FILES)
+def county_crime(files: DataFrame) -> DataFrame:
+    """The number of each kind of crime per county and year."""
+    return _county_figures(files, COUNTY_CRIME)

@@ -3,21 +3,24 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from millrace.operators.reshape import union_all
+from millrace.loads import append_new_files
 from millrace.plans.culture import tables
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
-from millrace.storage import cached
 
 
 def append_culture_works(lake: Lake, warehouse: Warehouse, *, first_year: int = tables.FIRST_YEAR) -> DataFrame:
-    """Append landed works to the table of their kind, and return the three tables as one."""
-    with cached(tables.works(lake.table("lake_files"), first_year)) as works:
-        appends = [
-            partial(warehouse.append_table, f"culture_{kind}", works.where(F.col("kind") == kind))
-            for kind in tables.KINDS.values()
-        ]
-        return union_all(run_together(lake.spark, *appends))
+    """Append newly landed works to the table of their kind, and return the three tables as one."""
+    append = partial(append_new_files, lake, warehouse, first_year=first_year)
+    stored = run_together(
+        lake.spark,
+        lambda: append(tables.books, tables.LIBRARY_WORKS),
+        lambda: append(tables.artworks, tables.ARTWORKS),
+        lambda: append(tables.music, tables.RECORDINGS),
+    )
+    return tables.works(*stored)
+
+
+ROUTINE = (append_culture_works,)

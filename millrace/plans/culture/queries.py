@@ -1,35 +1,31 @@
-"""Culture loads and reports over a lake."""
+"""Culture loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch
+from millrace.plans import run_in_scratch
 from millrace.plans.culture import jobs, reports, tables
 
 
-def _works(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.works(landed_files(spark, lake_dir))
-
-
 def culture_works_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The loaded books, artworks and music from 1950 on."""
     return run_in_scratch(jobs.append_culture_works, spark, lake_dir)
 
 
-def creator_combinations(spark: SparkSession, lake_dir: str, *, year: int = 2020) -> DataFrame:
+def creator_combinations(spark: SparkSession, data_dir: str, *, year: int = 2020) -> DataFrame:
     """A year's ten most productive trios of an author, a visual artist and a musician."""
-    return reports.top_combinations(_works(spark, lake_dir), year)
+    return reports.top_combinations(tables.works.read(spark, data_dir), year)
 
 
-def cross_medium_names(spark: SparkSession, lake_dir: str) -> DataFrame:
+def cross_medium_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that create in two media."""
-    return reports.cross_medium_names(_works(spark, lake_dir))
+    return reports.cross_medium_names(tables.works.read(spark, data_dir))
 
 
-def culture_year_output(spark: SparkSession, lake_dir: str) -> DataFrame:
+def culture_year_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books, artworks and music per year."""
-    return reports.output_by_year(_works(spark, lake_dir))
+    return reports.output_by_year(tables.works.read(spark, data_dir))
 
 
-def books_of_busy_years(spark: SparkSession, lake_dir: str) -> DataFrame:
+def books_of_busy_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten books that appeared amid the most art and music."""
-    return reports.books_of_busy_years(_works(spark, lake_dir))
+    return reports.books_of_busy_years(tables.works.read(spark, data_dir))

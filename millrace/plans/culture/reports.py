@@ -68,7 +68,7 @@ def output_by_year(works: DataFrame) -> DataFrame:
     media = count_by(drop_incomplete(works, "year"), ["year", "kind", "medium"], "works")
     by_use = F.struct((-F.col("works")).alias("rank"), "medium")
     years = media.groupBy("year").agg(
-        *[or_zero(sum_if(_is_kind(kind), "works")).alias(f"{kind}_count") for kind in KINDS.values()],
+        *[or_zero(sum_if(_is_kind(kind), "works")).alias(f"{kind}_count") for kind in KINDS],
         F.sum("works").alias("total_works"),
         F.min(F.when(_is_kind(ARTWORK), by_use))["medium"].alias("top_medium"),
     )

@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.labels import code_label
+from millrace.datasets import dataset
 from millrace.functions.parsing import parse_whole
-from millrace.operators.reshape import compute_once
-from millrace.sources.documents import Feed, read_records
+from millrace.operators.reshape import compute_once, union_all
+from millrace.sources.documents import Feed, read_fields_only
 from millrace.sources.fields import identifier, parsed, text, whole
+from millrace.sources.lake import FILES
 
 FIRST_YEAR = 1950
 
 BOOK, ARTWORK, MUSIC = "book", "artwork", "music"
-KINDS = {"library_works": BOOK, "artworks": ARTWORK, "recordings": MUSIC}
+KINDS = (BOOK, ARTWORK, MUSIC)
 
 
 def _leading_year(date_text: Column) -> Column:
@@ -20,45 +21,68 @@ def _leading_year(date_text: Column) -> Column:
 
 
 # ``finished`` decides whether a work is recent enough. Only an artwork's differs from its ``year``.
-FEEDS = (
-    Feed(
-        "library_works",
-        records="docs",
-        fields={
-            "work_id": text("key"),
-            "title": text("title"),
-            "creator": text("author_name[0]"),
-            "year": whole("first_publish_year"),
-            "finished": whole("first_publish_year"),
-        },
-    ),
-    Feed(
-        "artworks",
-        records="",
-        fields={
-            "work_id": identifier("objectID"),
-            "title": text("title"),
-            "creator": text("artistDisplayName"),
-            "year": whole("objectDate"),
-            "finished": whole("objectEndDate"),
-            "medium": text("medium"),
-        },
-    ),
-    Feed(
-        "recordings",
-        records="tracks.items",
-        fields={
-            "work_id": identifier("id"),
-            "title": text("name"),
-            "creator": text("artists[0].name"),
-            "year": parsed("album.release_date", _leading_year),
-            "finished": parsed("album.release_date", _leading_year),
-        },
-    ),
+LIBRARY_WORKS = Feed(
+    "library_works",
+    records="docs",
+    fields={
+        "work_id": text("key"),
+        "title": text("title"),
+        "creator": text("author_name[0]"),
+        "year": whole("first_publish_year"),
+        "finished": whole("first_publish_year"),
+    },
 )
 
+ARTWORKS = Feed(
+    "artworks",
+    records="",
+    fields={
+        "work_id": identifier("objectID"),
+        "title": text("title"),
+        "creator": text("artistDisplayName"),
+        "year": whole("objectDate"),
+        "finished": whole("objectEndDate"),
+        "medium": text("medium"),
+    },
+)
+
+RECORDINGS = Feed(
+    "recordings",
+    records="tracks.items",
+    fields={
+        "work_id": identifier("id"),
+        "title": text("name"),
+        "creator": text("artists[0].name"),
+        "year": parsed("album.release_date", _leading_year),
+        "finished": parsed("album.release_date", _leading_year),
+    },
+)
+
+
+def _recent(files: DataFrame, feed: Feed, kind: str, first_year: int) -> DataFrame:
+    recent = compute_once(read_fields_only(files, feed), "finished").where(F.col("finished") >= first_year)
+    return recent.select(F.lit(kind).alias("kind"), "*").drop("finished")
+
+
+@dataset("culture_books", FILES)
+def books(files: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Books first published in ``first_year`` or later, repeats included."""
+    return _recent(files, LIBRARY_WORKS, BOOK, first_year)
+
+
+@dataset("culture_artworks", FILES)
+def artworks(files: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Artworks finished in ``first_year`` or later, repeats included."""
+    return _recent(files, ARTWORKS, ARTWORK, first_year)
+
+
+@dataset("culture_music", FILES)
+def music(files: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Recordings released in ``first_year`` or later, repeats included."""
+    return _recent(files, RECORDINGS, MUSIC, first_year)
+
 
-def works(files: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
-    """Every work finished in ``first_year`` or later, repeats included, with its ``kind``."""
-    recent = compute_once(read_records(files, *FEEDS), "finished").where(F.col("finished") >= first_year)
-    return recent.select(code_label("feed", KINDS).alias("kind"), "work_id", "title", "creator", "year", "medium")
+@dataset("culture_works", books, artworks, music)
+def works(*kinds: DataFrame) -> DataFrame:
+    """Books, artworks and music together, told apart by ``kind``."""
+    return union_all(kinds)

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.plans.drugs import tables
@@ -14,7 +14,13 @@ from millrace.sources.files import read_json_rows
 from millrace.sources.lake import SCHEMAS, Lake
 from millrace.storage import cached
 
-EXPOSURE_VIEW = "drug_exposures"
+
+def _received(first_day: date | None, last_day: date | None, form: str) -> Column:
+    """Whether a ``receivedate`` written in ``form`` lies between the days that are given."""
+    received = F.col("receivedate")
+    not_early = received >= first_day.strftime(form) if first_day else F.lit(True)
+    not_late = received <= last_day.strftime(form) if last_day else F.lit(True)
+    return not_early & not_late
 
 
 def load_drug_reports(
@@ -35,20 +41,14 @@ def load_drug_reports(
     else:
         raw = lake.table("drug_reports", skip_corrupt_files=True)
     last_day = last_day or first_day
-    if first_day:
-        raw = raw.where(F.col("receivedate") >= f"{first_day:%Y%m%d}")
-    if last_day:
-        raw = raw.where(F.col("receivedate") <= f"{last_day:%Y%m%d}")
-
-    table = warehouse.table("drug_reports", partition_by="receivedate")
-    export = f"drug_reports/{first_day or 'start'}_to_{last_day or 'end'}"
-    with cached(tables.without_copies(tables.labelled_reports(raw))) as reports:
-        run_together(
-            lake.spark,
-            lambda: warehouse.export_json(export, reports),
-            lambda: table.replace_partitions(reports),
-        )
-    return table.read(reports.schema)
+    reports = tables.adverse_events(raw.where(_received(first_day, last_day, "%Y%m%d")))
+    table = tables.adverse_events.table(warehouse)
+    table.replace_partitions(reports)
+
+    stored = table.read(reports.schema)
+    export = f"adverse_events/{first_day or 'start'}_to_{last_day or 'end'}"
+    warehouse.export_json(export, stored.where(_received(first_day, last_day, "%Y-%m-%d")))
+    return stored
 
 
 def merge_files(files: DataFrame, warehouse: Warehouse, *targets: tables.MergedTable) -> list[DataFrame]:
@@ -65,7 +65,7 @@ def merge_files(files: DataFrame, warehouse: Warehouse, *targets: tables.MergedT
         return table.read(rows.schema).drop(*FILE_ORDER)
 
     with cached(tables.file_records(files, *targets, keep_empty=True)) as records:
-        count_files = partial(warehouse.append_table, "drug_file_counts", intake_counts(records, "folder"))
+        count_files = partial(warehouse.table("drug_file_counts").append, intake_counts(records, "folder"))
         merges = [partial(merge, records, target) for target in targets]
         return run_together(warehouse.spark, count_files, *merges)[1:]
 
@@ -90,8 +90,4 @@ def merge_drug_files(
     return directory
 
 
-def create_exposure_view(reports: DataFrame, directory: DataFrame, recalls: DataFrame) -> DataFrame:
-    """Offer reported drugs with their directory entries and recalls to SQL as ``drug_exposures``."""
-    view = tables.exposures(reports, directory, recalls)
-    view.createOrReplaceTempView(EXPOSURE_VIEW)
-    return view
+ROUTINE = (load_drug_reports, merge_drug_files)

@@ -1,4 +1,4 @@
-"""Drug safety loads and reports over a lake."""
+"""Drug safety loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,16 +8,8 @@ from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import raw_table
 
 
-def _reports(spark: SparkSession, lake_dir: str, *nested_fields: str) -> DataFrame:
-    return tables.labelled_reports(raw_table(spark, lake_dir, "drug_reports"), nested_fields)
-
-
-def _directory(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.merged(raw_table(spark, lake_dir, "drug_files"), tables.DIRECTORY)
-
-
-def _recalls(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.merged(raw_table(spark, lake_dir, "drug_files"), tables.RECALLS)
+def _reports(spark: SparkSession, data_dir: str, *nested_fields: str, keep_copies: bool = False) -> DataFrame:
+    return tables.adverse_events.read(spark, data_dir, nested_fields=nested_fields, keep_copies=keep_copies)
 
 
 def drug_reports_day_load(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -37,32 +29,36 @@ def drug_recall_merge(spark: SparkSession, lake_dir: str) -> DataFrame:
     return jobs.merge_files(files, Warehouse.scratch(spark), tables.RECALLS)[0]
 
 
-def drug_exposure_view(spark: SparkSession, lake_dir: str) -> DataFrame:
+def drug_exposure_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported drug with its directory entry and recalls; also the view ``drug_exposures``."""
-    unique = tables.without_copies(_reports(spark, lake_dir, *tables.DRUG_USE, "drugcharacterizationdesc"))
-    return jobs.create_exposure_view(unique, _directory(spark, lake_dir), _recalls(spark, lake_dir))
+    events = _reports(spark, data_dir, *tables.DRUG_USE, "drugcharacterizationdesc")
+    view = tables.exposures(events, tables.directory.read(spark, data_dir), tables.recalls.read(spark, data_dir))
+    return tables.exposures.as_view(view)
 
 
-def drug_top_makers_monthly(spark: SparkSession, lake_dir: str) -> DataFrame:
+def drug_top_makers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most reported manufacturers of each month."""
-    return reports.top_makers_by_month(_reports(spark, lake_dir, "product_ndc"), _directory(spark, lake_dir))
+    events = _reports(spark, data_dir, "product_ndc", keep_copies=True)
+    return reports.top_makers_by_month(events, tables.directory.read(spark, data_dir))
 
 
-def drug_serious_demographics(spark: SparkSession, lake_dir: str) -> DataFrame:
+def drug_serious_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty patient groups with the most serious reports."""
-    return reports.serious_demographics(_reports(spark, lake_dir, "medicinalproduct"))
+    return reports.serious_demographics(_reports(spark, data_dir, "medicinalproduct", keep_copies=True))
 
 
-def drug_recalled_death_rate(spark: SparkSession, lake_dir: str) -> DataFrame:
+def drug_recalled_death_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gravely recalled products whose reports most often involve a death."""
-    return reports.recalled_death_rates(_reports(spark, lake_dir, *tables.DRUG_USE), _recalls(spark, lake_dir))
+    events = _reports(spark, data_dir, *tables.DRUG_USE, keep_copies=True)
+    return reports.recalled_death_rates(events, tables.recalls.read(spark, data_dir))
 
 
-def drug_top_reaction_per_indication(spark: SparkSession, lake_dir: str) -> DataFrame:
+def drug_top_reaction_per_indication(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading reaction for each reason that a drug was taken."""
-    return reports.top_reaction_per_indication(_reports(spark, lake_dir, "drugindication", "reactionmeddrapt"))
+    return reports.top_reaction_per_indication(_reports(spark, data_dir, "drugindication", "reactionmeddrapt"))
 
 
-def drug_off_label_serious(spark: SparkSession, lake_dir: str) -> DataFrame:
+def drug_off_label_serious(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serious reports of off-label use per manufacturer, product and age group."""
-    return reports.serious_off_label_use(_reports(spark, lake_dir, *tables.DRUG_USE), _directory(spark, lake_dir))
+    events = _reports(spark, data_dir, *tables.DRUG_USE, keep_copies=True)
+    return reports.serious_off_label_use(events, tables.directory.read(spark, data_dir))

@@ -1,6 +1,6 @@
 """Who and what adverse event reports name most.
 
-All counts are of distinct reports, so ``reports`` may hold copies.
+All counts are of distinct reports, so ``reports`` may hold copies unless a function says otherwise.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from millrace.functions.numbers import percent
 from millrace.operators.joins import join_null_safe
 from millrace.operators.ranking import top_per_group
 from millrace.operators.reshape import project
-from millrace.plans.drugs.tables import reported_drugs, without_copies
+from millrace.plans.drugs.tables import reported_drugs
 from millrace.storage import materialize
 
 YES = 1
@@ -93,17 +93,17 @@ def recalled_death_rates(
 
 
 def top_reaction_per_indication(reports: DataFrame) -> DataFrame:
-    """For each known reason to take a drug, the reaction that shares the most reports with it."""
+    """For each known reason to take a drug, the reaction that shares the most reports with it.
+
+    ``reports`` must hold no copies. Pairs are then counted in the task that forms them, and are never shuffled.
+    """
     mentioned = project(
         reports,
-        "safetyreportid",
         indications=F.array_distinct("drugsinfo.drugindication"),
         reactions=F.array_distinct("reaction.reactionmeddrapt"),
     )
-    # With copies removed first, pairs are counted in the task that forms them and are never shuffled.
     counts = (
-        without_copies(mentioned)
-        .select(F.explode("indications").alias("drug_use_category"), "reactions")
+        mentioned.select(F.explode("indications").alias("drug_use_category"), "reactions")
         .where(F.col("drug_use_category") != UNKNOWN_INDICATION)
         .select("drug_use_category", F.explode("reactions").alias("reported_reaction"))
         .dropna(subset="reported_reaction")

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.labels import code_label
 from millrace.functions.nested import or_no_items
 from millrace.functions.parsing import parse_compact_date, parse_number, parse_whole
 from millrace.operators.merges import first_of_each_key
 from millrace.operators.reshape import drop_incomplete, explode_numbered, lift_fields, project
+from millrace.sources.copies import without_copies
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import compact_day, each, text, then
 from millrace.sources.files import with_path_parts
@@ -165,9 +167,16 @@ def labelled_reports(raw_reports: DataFrame, nested_fields: Collection[str] | No
     return drop_incomplete(labelled, "receivedate")
 
 
-def without_copies(reports: DataFrame) -> DataFrame:
-    """One row per report."""
-    return reports.dropDuplicates(["safetyreportid"])
+@dataset("adverse_events", "drug_reports", partition_by="receivedate")
+def adverse_events(
+    raw_reports: DataFrame, nested_fields: Collection[str] | None = None, keep_copies: bool = False
+) -> DataFrame:
+    """One typed and labelled row per adverse event report.
+
+    A caller that counts distinct reports anyway can save the search for copies with ``keep_copies``.
+    """
+    unique = raw_reports if keep_copies else without_copies(raw_reports, "safetyreportid")
+    return labelled_reports(unique, nested_fields)
 
 
 def file_records(files: DataFrame, *targets: MergedTable, keep_empty: bool = False) -> DataFrame:
@@ -177,9 +186,22 @@ def file_records(files: DataFrame, *targets: MergedTable, keep_empty: bool = Fal
     return read_records(dated, *[target.feed for target in targets], route_by="folder", keep_empty=keep_empty)
 
 
-def merged(files: DataFrame, target: MergedTable) -> DataFrame:
+def _merged(files: DataFrame, target: MergedTable) -> DataFrame:
     """What the target holds once all files have been merged into it, oldest first."""
-    return first_of_each_key(file_records(files, target), target.keys, FILE_ORDER).select(*target.columns)
+    records = file_records(files, target).select(*target.columns, *FILE_ORDER)
+    return first_of_each_key(records, target.keys, FILE_ORDER)
+
+
+@dataset(DIRECTORY.name, "drug_files")
+def directory(files: DataFrame) -> DataFrame:
+    """The first landed record of each product."""
+    return _merged(files, DIRECTORY)
+
+
+@dataset(RECALLS.name, "drug_files")
+def recalls(files: DataFrame) -> DataFrame:
+    """The first landed record of each product and recall date."""
+    return _merged(files, RECALLS)
 
 
 def reported_drugs(reports: DataFrame) -> DataFrame:
@@ -189,14 +211,13 @@ def reported_drugs(reports: DataFrame) -> DataFrame:
     return drugs.select("*", position, "drugsinfo.*").drop("index", "drugsinfo", "reaction")
 
 
-def exposures(reports: DataFrame, directory: DataFrame, recalls: DataFrame) -> DataFrame:
+@dataset("drug_exposures", adverse_events, directory, recalls)
+def exposures(reports: DataFrame, listed: DataFrame, recalled: DataFrame) -> DataFrame:
     """Every reported drug with its directory entry, once per recall of it or once if it has none.
 
     The two product tables are joined first, so the far larger reports go through a single join.
     """
-    products = directory.dropna(subset="product_ndc").join(
-        recalls.dropna(subset="product_ndc"), "product_ndc", "full"
-    )
+    products = listed.dropna(subset="product_ndc").join(recalled.dropna(subset="product_ndc"), "product_ndc", "full")
     return (
         reported_drugs(reports)
         .join(products, "product_ndc", "left")

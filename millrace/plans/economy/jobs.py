@@ -1,33 +1,30 @@
 """Loads of the price and labor tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from millrace.loads import replace_tables
 from millrace.plans.economy import reports, tables
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
-from millrace.storage import cached
 
 
 def load_asset_prices(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the stock, coin and index tables and their CSV exports; return prices per month."""
-    files = lake.table("lake_files")
-    stocks, coins, index = run_together(
-        lake.spark,
-        lambda: warehouse.replace_through_csv("stock_prices", tables.stock_prices(files)),
-        lambda: warehouse.replace_through_csv("coin_prices", tables.coin_prices(files)),
-        lambda: warehouse.replace_through_csv("price_index", tables.price_index(files)),
+    stocks, coins, index = replace_tables(
+        lake, warehouse, tables.stock_prices, tables.coin_prices, tables.price_index, through=Warehouse.export_csv
     )
     return reports.monthly_against_inflation(tables.asset_prices(stocks, coins), index)
 
 
 def load_labor_series(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the employment, price and unemployment tables; return them lined up by period."""
-    with cached(tables.labor_values(lake.table("lake_files"))) as values:
-        stored = run_together(
-            lake.spark,
-            lambda: warehouse.replace_table("employment", tables.employment(values)),
-            lambda: warehouse.replace_table("consumer_prices", tables.consumer_prices(values)),
-            lambda: warehouse.replace_table("unemployment", tables.unemployment(values)),
-        )
-    return reports.labor_indicators(*stored)
+    (values,) = replace_tables(lake, warehouse, tables.labor_values)
+    indicators = (tables.employment, tables.consumer_prices, tables.unemployment)
+    loads = [partial(indicator.replace, warehouse, indicator(values)) for indicator in indicators]
+    return reports.labor_indicators(*run_together(lake.spark, *loads))
+
+
+ROUTINE = (load_asset_prices, load_labor_series)

@@ -1,16 +1,11 @@
-"""Economy loads and reports over a lake."""
+"""Economy loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch
+from millrace.plans import run_in_scratch
 from millrace.plans.economy import jobs, reports, tables
 
 
-def _prices(spark: SparkSession, lake_dir: str) -> DataFrame:
-    files = landed_files(spark, lake_dir)
-    return tables.asset_prices(tables.stock_prices(files), tables.coin_prices(files))
-
-
 def asset_prices_vs_inflation(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each loaded stock's and coin's monthly prices beside the price index."""
     return run_in_scratch(jobs.load_asset_prices, spark, lake_dir)
@@ -21,23 +16,24 @@ def labor_indicators_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.load_labor_series, spark, lake_dir)
 
 
-def asset_prices_with_index(spark: SparkSession, lake_dir: str) -> DataFrame:
+def asset_prices_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock close and coin price beside its month's price index."""
-    return reports.prices_with_index(_prices(spark, lake_dir), tables.price_index(landed_files(spark, lake_dir)))
+    prices = tables.asset_prices.read(spark, data_dir)
+    return reports.prices_with_index(prices, tables.price_index.read(spark, data_dir))
 
 
-def stock_daily_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
+def stock_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's move from open to close per trading day."""
-    return reports.daily_changes(tables.stock_prices(landed_files(spark, lake_dir)))
+    return reports.daily_changes(tables.stock_prices.read(spark, data_dir))
 
 
-def stock_highest_closes(spark: SparkSession, lake_dir: str) -> DataFrame:
+def stock_highest_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's record close."""
-    return reports.highest_closes(tables.stock_prices(landed_files(spark, lake_dir)))
+    return reports.highest_closes(tables.stock_prices.read(spark, data_dir))
 
 
 def stocks_vs_coins_monthly(
-    spark: SparkSession, lake_dir: str, *, ticker: str | None = None, coin: str | None = None
+    spark: SparkSession, data_dir: str, *, ticker: str | None = None, coin: str | None = None
 ) -> DataFrame:
     """Mean stock and coin prices side by side per month."""
-    return reports.stocks_against_coins(_prices(spark, lake_dir), ticker, coin)
+    return reports.stocks_against_coins(tables.asset_prices.read(spark, data_dir), ticker, coin)

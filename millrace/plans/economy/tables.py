@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.dates import year_month
 from millrace.functions.labels import code_label
 from millrace.functions.parsing import parse_instant, parse_number, parse_whole
@@ -11,6 +12,7 @@ from millrace.operators.reshape import drop_incomplete, project, union_all
 from millrace.sources.csv_documents import CsvFeed, read_csv_records
 from millrace.sources.documents import FILE_ORDER, Feed, read_records, with_inner_records
 from millrace.sources.fields import day, each, epoch, number, record, text, whole
+from millrace.sources.lake import FILES
 
 # Ids of the labor series, and the industries that employment series stand for.
 PRICE_SERIES = "CPI0"
@@ -50,6 +52,7 @@ LABOR_SERIES = Feed(
 )
 
 
+@dataset("stock_prices", FILES)
 def stock_prices(files: DataFrame) -> DataFrame:
     """One row per ticker and instant. ``price`` is the close."""
     rows = project(
@@ -65,6 +68,7 @@ def stock_prices(files: DataFrame) -> DataFrame:
     return newest_per_key(complete, ["symbol", "priced_at"], FILE_ORDER).drop(*FILE_ORDER)
 
 
+@dataset("coin_prices", FILES)
 def coin_prices(files: DataFrame) -> DataFrame:
     """One row per coin and instant."""
     columns = ["symbol", "priced_at", "price"]
@@ -72,6 +76,7 @@ def coin_prices(files: DataFrame) -> DataFrame:
     return newest_per_key(prices, ["symbol", "priced_at"], [*FILE_ORDER, "inner_index"]).select(*columns)
 
 
+@dataset("asset_prices", stock_prices, coin_prices)
 def asset_prices(stocks: DataFrame, coins: DataFrame) -> DataFrame:
     """Stock and coin prices in one table, told apart by ``asset_type``, with their ``month``."""
     parts = [
@@ -81,6 +86,7 @@ def asset_prices(stocks: DataFrame, coins: DataFrame) -> DataFrame:
     return union_all(parts).withColumn("month", year_month("priced_at"))
 
 
+@dataset("price_index", FILES)
 def price_index(files: DataFrame) -> DataFrame:
     """One consumer price index value per month. A missing-value marker never replaces a number."""
     values = drop_incomplete(read_records(files, PRICE_INDEX), *PRICE_INDEX.fields)
@@ -88,6 +94,7 @@ def price_index(files: DataFrame) -> DataFrame:
     return newest_per_key(monthly, ["month"], FILE_ORDER).select("month", *PRICE_INDEX.fields)
 
 
+@dataset("labor_values", FILES)
 def labor_values(files: DataFrame) -> DataFrame:
     """One value per labor series, year and period."""
     keys = ["series_id", "year", "period"]
@@ -95,17 +102,20 @@ def labor_values(files: DataFrame) -> DataFrame:
     return newest_per_key(values, keys, [*FILE_ORDER, "inner_index"]).select(*keys, "month", "value")
 
 
+@dataset("consumer_prices", labor_values)
 def consumer_prices(values: DataFrame) -> DataFrame:
     """The price series of ``labor_values``."""
     return project(values.where(F.col("series_id") == PRICE_SERIES), "year", "period", "month", cpi_value="value")
 
 
+@dataset("unemployment", labor_values)
 def unemployment(values: DataFrame) -> DataFrame:
     """The unemployment rate series of ``labor_values``."""
     rates = values.where(F.col("series_id") == UNEMPLOYMENT_SERIES)
     return project(rates, "year", "period", unemployment_rate="value")
 
 
+@dataset("employment", labor_values)
 def employment(values: DataFrame) -> DataFrame:
     """The employment series of ``labor_values``, each named by its industry."""
     return project(

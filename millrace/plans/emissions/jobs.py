@@ -1,31 +1,21 @@
 """The load of the emission tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
+from millrace.loads import replace_tables
 from millrace.plans.emissions import tables
-from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
-from millrace.sources.documents import Feed, read_fields_only
 from millrace.sources.lake import Lake
 
-SUMMARY_VIEW = "state_fuel_summary"
-
 
 def load_emissions(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Flatten the three feeds to CSV and replace their tables from it, with inferred column types.
 
     Returns the summary by fuel, which is also offered to SQL as ``state_fuel_summary``.
     """
-    files = lake.table("lake_files")
+    feeds = (tables.fuel_emissions, tables.carbon, tables.state_weather)
+    emissions, _, _ = replace_tables(lake, warehouse, *feeds, through=Warehouse.export_inferred_csv)
+    return tables.fuel_summary.as_view(tables.fuel_summary(emissions))
 
-    def load(feed: Feed) -> DataFrame:
-        exported = warehouse.export_inferred_csv(feed.name, read_fields_only(files, feed))
-        return warehouse.replace_table(feed.name, exported)
 
-    feeds = (tables.FUEL_EMISSIONS, tables.CARBON, tables.STATE_WEATHER)
-    fuel_emissions, _, _ = run_together(lake.spark, *[partial(load, feed) for feed in feeds])
-    summary = tables.fuel_summary(fuel_emissions)
-    summary.createOrReplaceTempView(SUMMARY_VIEW)
-    return summary
+ROUTINE = (load_emissions,)

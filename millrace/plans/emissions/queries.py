@@ -1,18 +1,13 @@
-"""Emission loads and reports over a lake."""
+"""Emission loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch
+from millrace.plans import run_in_scratch
 from millrace.plans.emissions import jobs, reports, tables
-from millrace.sources.documents import read_records
 
 
-def _summary(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.fuel_summary(read_records(landed_files(spark, lake_dir), tables.FUEL_EMISSIONS))
-
-
-def _carbon_and_weather(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return read_records(landed_files(spark, lake_dir), tables.CARBON, tables.STATE_WEATHER)
+def _carbon_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.carbon.read(spark, data_dir), tables.state_weather.read(spark, data_dir)
 
 
 def emissions_fuel_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -20,21 +15,21 @@ def emissions_fuel_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.load_emissions, spark, lake_dir)
 
 
-def top_coal_states_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
+def top_coal_states_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly coal emissions of the five states that have emitted most from coal."""
-    return reports.top_coal_trend(_summary(spark, lake_dir))
+    return reports.top_coal_trend(tables.fuel_summary.read(spark, data_dir))
 
 
-def highest_coal_shares(spark: SparkSession, lake_dir: str) -> DataFrame:
+def highest_coal_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten state-years that depended most on coal."""
-    return reports.highest_coal_shares(_summary(spark, lake_dir))
+    return reports.highest_coal_shares(tables.fuel_summary.read(spark, data_dir))
 
 
-def carbon_intensity_by_state(spark: SparkSession, lake_dir: str) -> DataFrame:
+def carbon_intensity_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's carbon per megawatt hour, against the national mean and beside its weather."""
-    return reports.carbon_intensity(_carbon_and_weather(spark, lake_dir))
+    return reports.carbon_intensity(*_carbon_and_weather(spark, data_dir))
 
 
-def clear_weather_carbon(spark: SparkSession, lake_dir: str) -> DataFrame:
+def clear_weather_carbon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's mean carbon estimate beside how often its sky was clear."""
-    return reports.carbon_under_clear_skies(_carbon_and_weather(spark, lake_dir))
+    return reports.carbon_under_clear_skies(*_carbon_and_weather(spark, data_dir))

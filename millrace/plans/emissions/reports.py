@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import pooled_mean
 from millrace.operators.ranking import highest_rounded
-from millrace.operators.reshape import project
+from millrace.operators.reshape import project, union_all
 from millrace.operators.summaries import with_overall
-from millrace.plans.emissions.tables import CARBON, STATE_WEATHER
 from millrace.storage import materialize
 
 
@@ -28,10 +27,11 @@ def highest_coal_shares(summary: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def _per_state(records: DataFrame) -> DataFrame:
+def _per_state(carbon: DataFrame, weather: DataFrame) -> DataFrame:
     """Figures of both feeds per state in lower case, from one aggregation so that neither multiplies."""
     intensity = F.try_divide("carbon_kg", "electricity_mwh")
-    in_both = F.bool_or(F.col("feed") == CARBON.name) & F.bool_or(F.col("feed") == STATE_WEATHER.name)
+    records = union_all([project(carbon, "*", is_carbon=F.lit(True)), project(weather, "*", is_carbon=F.lit(False))])
+    in_both = F.bool_or("is_carbon") & ~F.bool_and("is_carbon")
     return records.groupBy(F.lower("state").alias("state")).agg(
         (in_both & (F.count("state") > 0)).alias("in_both"),
         F.sum(intensity).alias("intensity_total"),
@@ -42,12 +42,12 @@ def _per_state(records: DataFrame) -> DataFrame:
     )
 
 
-def carbon_intensity(records: DataFrame) -> DataFrame:
-    """Carbon per megawatt hour against the national mean, from the records of carbon and state weather."""
+def carbon_intensity(carbon: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each state's carbon per megawatt hour against the national mean, beside its weather."""
     national = pooled_mean("intensity_total", "intensity_count")
     own = F.try_divide("intensity_total", "intensity_count")
     return project(
-        with_overall(materialize(_per_state(records)), national_avg=national).where("in_both"),
+        with_overall(materialize(_per_state(carbon, weather)), national_avg=national).where("in_both"),
         "state",
         kg_per_mwh=own,
         national_avg="national_avg",
@@ -57,6 +57,6 @@ def carbon_intensity(records: DataFrame) -> DataFrame:
     )
 
 
-def carbon_under_clear_skies(records: DataFrame) -> DataFrame:
+def carbon_under_clear_skies(carbon: DataFrame, weather: DataFrame) -> DataFrame:
     """Each state's mean carbon estimate beside its number of clear weather readings."""
-    return _per_state(records).where("in_both").select("state", "clear_readings", "avg_carbon_kg")
+    return _per_state(carbon, weather).where("in_both").select("state", "clear_readings", "avg_carbon_kg")

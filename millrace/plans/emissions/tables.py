@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset, feed_dataset
 from millrace.functions.numbers import percent
 from millrace.operators.summaries import spread_sums
 from millrace.sources.documents import Feed
@@ -45,9 +46,14 @@ STATE_WEATHER = Feed(
     },
 )
 
+fuel_emissions = feed_dataset(FUEL_EMISSIONS, "Kilotons of CO2 per state, year and fuel.")
+carbon = feed_dataset(CARBON, "Estimates of the carbon behind an amount of electricity in a state.")
+state_weather = feed_dataset(STATE_WEATHER, "Weather readings per state.")
 
-def fuel_summary(fuel_emissions: DataFrame) -> DataFrame:
+
+@dataset("state_fuel_summary", fuel_emissions)
+def fuel_summary(emissions: DataFrame) -> DataFrame:
     """Kilotons of CO2 per state and year, by fuel and in total, with coal's share in percent."""
-    summary = spread_sums(fuel_emissions, ["state", "year"], F.lower("fuel"), "kilotons", FUELS, "total_emissions")
+    summary = spread_sums(emissions, ["state", "year"], F.lower("fuel"), "kilotons", FUELS, "total_emissions")
     share = F.when(F.col("total_emissions") > 0, percent("coal_emissions", "total_emissions"))
     return summary.withColumn("coal_percent", share)

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from millrace.loads import replace_tables
 from millrace.plans.environment import tables
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
@@ -13,19 +14,27 @@ from millrace.sources.lake import Lake
 
 def load_hourly_conditions(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Create or replace the weather and air quality tables, and the table that has both side by side."""
-    hours = warehouse.replace_table("hourly_conditions", tables.hourly_conditions(lake.table("weather_pulls")))
+    (hours,) = replace_tables(lake, warehouse, tables.hourly_conditions)
 
-    def store(name: str, feed: str) -> None:
-        warehouse.table(name).replace(hours.where(f"has_{feed}").select(*tables.PLACE_AND_TIME, *tables.MEASURES[feed]))
+    def of_feed(feed: str) -> DataFrame:
+        return hours.where(f"has_{feed}").select(*tables.PLACE_AND_TIME, *tables.MEASURES[feed])
 
-    run_together(lake.spark, lambda: store("hourly_weather", "weather"), lambda: store("air_quality", "air"))
+    run_together(
+        lake.spark,
+        lambda: tables.hourly_weather.replace(warehouse, of_feed("weather")),
+        lambda: tables.hourly_air_quality.replace(warehouse, of_feed("air")),
+    )
     return hours
 
 
 def load_streamflow(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Create or replace the table of river gauge readings."""
-    readings = tables.gauge_readings(lake.table("lake_files"))
-    return warehouse.replace_table("streamflow", tables.with_previous_flow(readings))
+    """Create or replace the table of river gauge readings; return each with the one before it."""
+    return tables.flow_changes(*replace_tables(lake, warehouse, tables.gauge_readings))
+
+
+def load_disasters(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Create or replace the table of reported disasters."""
+    return replace_tables(lake, warehouse, tables.disasters)[0]
 
 
 def export_disaster_weather(lake: Lake, warehouse: Warehouse, *, allow_empty: bool = False) -> DataFrame:
@@ -33,10 +42,11 @@ def export_disaster_weather(lake: Lake, warehouse: Warehouse, *, allow_empty: bo
 
     A run without any row fails unless ``allow_empty`` is set, since it points to a broken feed.
     """
-    weather = tables.feed_hours(lake.table("weather_pulls"), "weather")
-    rows = tables.with_nearest_weather(tables.disasters(lake.table("lake_files")), weather)
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    exported = warehouse.export_json("disaster_weather", rows, run)
+    exported = warehouse.export_json("disaster_weather", tables.disaster_weather.derive(lake), run)
     if not allow_empty and exported.isEmpty():
         raise RuntimeError("No landed file holds a disaster with a readable place and time.")
     return exported
+
+
+ROUTINE = (load_hourly_conditions, load_streamflow, load_disasters)

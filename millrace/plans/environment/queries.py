@@ -1,34 +1,14 @@
-"""Environment loads and reports over a lake."""
+"""Environment loads and reports."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch
+from millrace.plans import run_in_scratch
 from millrace.plans.environment import jobs, reports, tables
 from millrace.sources.lake import raw_table
 
 
-def _conditions(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.hourly_conditions(raw_table(spark, lake_dir, "weather_pulls"))
-
-
-def _hours(spark: SparkSession, lake_dir: str, feed: str) -> DataFrame:
-    return tables.feed_hours(raw_table(spark, lake_dir, "weather_pulls"), feed)
-
-
-def _readings(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.gauge_readings(landed_files(spark, lake_dir))
-
-
-def _disasters(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.disasters(landed_files(spark, lake_dir))
-
-
-def _disaster_weather(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.with_nearest_weather(_disasters(spark, lake_dir), _hours(spark, lake_dir, "weather"))
-
-
 def hourly_conditions_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The loaded weather and air quality per place and hour."""
     return run_in_scratch(jobs.load_hourly_conditions, spark, lake_dir)
@@ -44,55 +24,56 @@ def disaster_nearest_weather(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(partial(jobs.export_disaster_weather, allow_empty=True), spark, lake_dir)
 
 
-def streamflow_largest_rises(spark: SparkSession, lake_dir: str) -> DataFrame:
+def streamflow_largest_rises(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sharpest rises of a river between two readings."""
-    return reports.largest_rises(tables.with_previous_flow(_readings(spark, lake_dir)))
+    return reports.largest_rises(tables.flow_changes.read(spark, data_dir))
 
 
-def wet_polluted_hours(spark: SparkSession, lake_dir: str) -> DataFrame:
+def wet_polluted_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """River flow in hours of heavy rain and polluted air."""
-    flow = tables.with_previous_flow(_readings(spark, lake_dir))
-    return reports.wet_and_polluted(_conditions(spark, lake_dir), flow)
+    flow = tables.flow_changes.read(spark, data_dir)
+    return reports.wet_and_polluted(tables.hourly_conditions.read(spark, data_dir), flow)
 
 
-def rain_vs_streamflow(spark: SparkSession, lake_dir: str) -> DataFrame:
+def rain_vs_streamflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rain beside the current and the previous river flow at each gauge."""
-    return reports.rain_and_flow(_hours(spark, lake_dir, "weather"), _readings(spark, lake_dir))
+    weather = tables.hourly_weather.read(spark, data_dir)
+    return reports.rain_and_flow(weather, tables.gauge_readings.read(spark, data_dir))
 
 
-def worst_air_days(spark: SparkSession, lake_dir: str) -> DataFrame:
+def worst_air_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's five days with the worst air, and their weather."""
-    return reports.worst_days(_conditions(spark, lake_dir))
+    return reports.worst_days(tables.hourly_conditions.read(spark, data_dir))
 
 
-def worst_air_hours(spark: SparkSession, lake_dir: str) -> DataFrame:
+def worst_air_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hours of the day with the worst air."""
-    return reports.worst_hours(_hours(spark, lake_dir, "air"))
+    return reports.worst_hours(tables.hourly_air_quality.read(spark, data_dir))
 
 
-def disasters_by_place(spark: SparkSession, lake_dir: str) -> DataFrame:
+def disasters_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten places with the most disasters."""
-    return reports.most_hit_places(_disasters(spark, lake_dir))
+    return reports.most_hit_places(tables.disasters.read(spark, data_dir))
 
 
-def disasters_by_month(spark: SparkSession, lake_dir: str) -> DataFrame:
+def disasters_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disasters per month."""
-    return reports.disasters_per_month(_disasters(spark, lake_dir))
+    return reports.disasters_per_month(tables.disasters.read(spark, data_dir))
 
 
-def disaster_mean_weather(spark: SparkSession, lake_dir: str) -> DataFrame:
+def disaster_mean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean weather over all disasters."""
-    return reports.mean_disaster_weather(_disaster_weather(spark, lake_dir))
+    return reports.mean_disaster_weather(tables.disaster_weather.read(spark, data_dir))
 
 
-def disaster_wind_by_type(spark: SparkSession, lake_dir: str) -> DataFrame:
+def disaster_wind_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind speeds per type of disaster."""
-    return reports.wind_by_type(_disaster_weather(spark, lake_dir))
+    return reports.wind_by_type(tables.disaster_weather.read(spark, data_dir))
 
 
-def disaster_strongest_gusts(spark: SparkSession, lake_dir: str) -> DataFrame:
+def disaster_strongest_gusts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five disasters with the strongest gusts."""
-    return reports.strongest_gusts(_disaster_weather(spark, lake_dir))
+    return reports.strongest_gusts(tables.disaster_weather.read(spark, data_dir))
 
 
 def global_previous_reading(spark: SparkSession, lake_dir: str) -> DataFrame:

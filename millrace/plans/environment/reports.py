@@ -9,7 +9,8 @@ from millrace.functions.numbers import percent_change
 from millrace.operators.ranking import highest_rounded, top_per_group
 from millrace.operators.sequences import with_previous
 from millrace.operators.summaries import count_by, most_frequent
-from millrace.plans.environment.tables import PLACE, PLACE_AND_TIME, with_previous_flow
+from millrace.plans.environment.tables import PLACE, PLACE_AND_TIME, flow_changes
+from millrace.sources.copies import place_in_files
 
 # Rain in mm per hour, and fine particles in micrograms per cubic metre.
 HEAVY_RAIN = 2
@@ -38,7 +39,7 @@ def rain_and_flow(weather: DataFrame, readings: DataFrame) -> DataFrame:
     """Rain and river flow in the hours that have both, with the site's flow in the last such hour."""
     measures = ["precipitation_mm", "streamflow_cfs"]
     both = readings.join(weather, list(PLACE_AND_TIME)).dropna(subset=measures)
-    return with_previous_flow(both.select("site_id", "observed_at", *measures))
+    return flow_changes(both.select("site_id", "observed_at", *measures))
 
 
 def worst_days(conditions: DataFrame, count: int = 5) -> DataFrame:
@@ -105,8 +106,8 @@ def changes_along_series(readings: DataFrame) -> DataFrame:
     so that even a great many of them are spread over tasks.
     """
     order = ["ts", "event_id", "value"]
-    place_in_files = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_copy")
+    copy = place_in_files().alias("_copy")
     finite = readings.where(F.col("ts").isNotNull() & (F.abs("value") < float("inf")))
-    series = with_previous(finite.select(*order, place_in_files), "value", "previous_value", [*order, "_copy"])
+    series = with_previous(finite.select(*order, copy), "value", "previous_value", [*order, "_copy"])
     change = percent_change("previous_value", "value").alias("percent_change")
     return series.select("event_id", "ts", "value", "previous_value", change)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.parsing import ISO_DATE, parse_instant
 from millrace.operators.joins import nearest_join
 from millrace.operators.ranking import newest_per_key
@@ -12,6 +13,7 @@ from millrace.operators.reshape import compute_once, drop_incomplete, project, z
 from millrace.operators.sequences import with_previous
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import identifier, instant, number, text
+from millrace.sources.lake import FILES
 from millrace.storage import materialize
 
 PLACE = ("latitude", "longitude")
@@ -67,14 +69,27 @@ def _entries(pulls: DataFrame, feeds: Mapping[str, Mapping[str, str]]) -> DataFr
     return compute_once(hours, "observed_at", observed_at).dropna(subset="observed_at")
 
 
-def feed_hours(pulls: DataFrame, feed: str) -> DataFrame:
+def _feed_hours(pulls: DataFrame, feed: str) -> DataFrame:
     """The ``weather`` or the ``air`` per place and hour. Pulls overlap, and the newest entry wins whole."""
     entries = _entries(pulls, {feed: MEASURES[feed]})
     return newest_per_key(entries, PLACE_AND_TIME, _PULL_ORDER).select(*PLACE_AND_TIME, *MEASURES[feed])
 
 
+@dataset("hourly_weather", "weather_pulls")
+def hourly_weather(pulls: DataFrame) -> DataFrame:
+    """The weather per place and hour."""
+    return _feed_hours(pulls, "weather")
+
+
+@dataset("hourly_air_quality", "weather_pulls")
+def hourly_air_quality(pulls: DataFrame) -> DataFrame:
+    """Fine particles and ozone per place and hour."""
+    return _feed_hours(pulls, "air")
+
+
+@dataset("hourly_conditions", "weather_pulls")
 def hourly_conditions(pulls: DataFrame) -> DataFrame:
-    """Both ``feed_hours`` side by side, in one shuffle and without a join."""
+    """Weather and air quality side by side per place and hour, from one shuffle and without a join."""
 
     def newest(feed: str) -> Column:
         return F.max(F.when(F.col("feed") == feed, F.struct(*_PULL_ORDER, *MEASURES[feed]))).alias(feed)
@@ -87,6 +102,7 @@ def hourly_conditions(pulls: DataFrame) -> DataFrame:
     )
 
 
+@dataset("streamflow", FILES)
 def gauge_readings(files: DataFrame) -> DataFrame:
     """One reading per site and instant; the newest wins whole."""
     key = ["site_id", "observed_at"]
@@ -94,11 +110,13 @@ def gauge_readings(files: DataFrame) -> DataFrame:
     return newest_per_key(readings, key, FILE_ORDER).select(*key, "site_name", *PLACE, "streamflow_cfs")
 
 
-def with_previous_flow(readings: DataFrame) -> DataFrame:
-    """Add ``previous_cfs``, the flow in the site's preceding row, however long the site's history is."""
+@dataset("streamflow_changes", gauge_readings)
+def flow_changes(readings: DataFrame) -> DataFrame:
+    """Readings with ``previous_cfs``, the flow in the site's preceding row, however long the site's history is."""
     return with_previous(materialize(readings), "streamflow_cfs", "previous_cfs", ["observed_at"], ["site_id"])
 
 
+@dataset("disasters", FILES)
 def disasters(files: DataFrame) -> DataFrame:
     """Every disaster with a place and a time, repeats included, with its ``position`` in its file from 1."""
     located = drop_incomplete(read_records(files, DISASTERS), "lat", "lng", "occurred_at")
@@ -106,8 +124,9 @@ def disasters(files: DataFrame) -> DataFrame:
     return located.select("file_id", position, *DISASTERS.fields)
 
 
-def with_nearest_weather(events: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add the weather at exactly each disaster's place in the nearest hour of its day or the next."""
+@dataset("disaster_weather", disasters, hourly_weather)
+def disaster_weather(events: DataFrame, weather: DataFrame) -> DataFrame:
+    """Disasters with the weather at exactly their place, in the nearest hour of their day or the next."""
     measures = {name: name for name in MEASURES["weather"]}
     hours = project(weather, lat="latitude", lng="longitude", weather_at="observed_at", **measures)
     times = ("occurred_at", "weather_at")

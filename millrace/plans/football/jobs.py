@@ -2,23 +2,20 @@
 
 from pyspark.sql import DataFrame
 
+from millrace.loads import append_new_files, replace_tables
 from millrace.plans.football import tables
-from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
 
 
 def load_clubs_and_matches(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the club season and match tables by way of CSV, in which nested sections are JSON text."""
-    files = lake.table("lake_files")
-    return run_together(
-        lake.spark,
-        lambda: warehouse.replace_through_csv("club_seasons", tables.club_seasons(files)),
-        lambda: warehouse.replace_through_csv("matches", tables.matches(files)),
-    )[0]
+    return replace_tables(lake, warehouse, tables.club_seasons, tables.matches, through=Warehouse.export_csv)[0]
 
 
 def append_betting_events(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Append one row per landed betting event, and return the quotes of all stored events."""
-    events = tables.betting_events(lake.table("lake_files"))
-    return tables.quotes(warehouse.append_table("betting_events", events))
+    """Append one row per newly landed betting event, and return the quotes of all stored events."""
+    return tables.quotes(append_new_files(lake, warehouse, tables.betting_events, tables.MATCH_ODDS))
+
+
+ROUTINE = (load_clubs_and_matches, append_betting_events)

@@ -1,16 +1,12 @@
-"""Football loads and reports over a lake."""
+"""Football loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch
+from millrace.plans import run_in_scratch
 from millrace.plans.football import jobs, reports, tables
 from millrace.plans.football.reports import SEASON
 
 
-def _clubs(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.club_seasons(landed_files(spark, lake_dir))
-
-
 def club_season_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The loaded table of each club's season, with goals and cards by stretch of the match."""
     return run_in_scratch(jobs.load_clubs_and_matches, spark, lake_dir).drop(*tables.SEASON_DETAILS)
@@ -21,27 +17,27 @@ def match_odds_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.append_betting_events, spark, lake_dir)
 
 
-def club_duel_win_rate(spark: SparkSession, lake_dir: str) -> DataFrame:
+def club_duel_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's share of duels won per season."""
-    return reports.duel_win_rates(tables.betting_events(landed_files(spark, lake_dir)))
+    return reports.duel_win_rates(tables.betting_events.read(spark, data_dir))
 
 
-def late_goals_by_win_quartile(spark: SparkSession, lake_dir: str, *, season: int = SEASON) -> DataFrame:
+def late_goals_by_win_quartile(spark: SparkSession, data_dir: str, *, season: int = SEASON) -> DataFrame:
     """How much the best and the worst clubs of each league rely on late goals."""
-    return reports.late_goals_by_quartile(_clubs(spark, lake_dir), season)
+    return reports.late_goals_by_quartile(tables.club_seasons.read(spark, data_dir), season)
 
 
-def strong_attack_vs_strong_defence(spark: SparkSession, lake_dir: str, *, season: int = SEASON) -> DataFrame:
+def strong_attack_vs_strong_defence(spark: SparkSession, data_dir: str, *, season: int = SEASON) -> DataFrame:
     """Goals per match when a league's best attacks host its best defences."""
-    matches = tables.matches(landed_files(spark, lake_dir))
-    return reports.attack_against_defence(_clubs(spark, lake_dir), matches, season)
+    matches = tables.matches.read(spark, data_dir)
+    return reports.attack_against_defence(tables.club_seasons.read(spark, data_dir), matches, season)
 
 
-def top_clubs_by_wins(spark: SparkSession, lake_dir: str, *, season: int = SEASON) -> DataFrame:
+def top_clubs_by_wins(spark: SparkSession, data_dir: str, *, season: int = SEASON) -> DataFrame:
     """The five clubs with the most wins in each league."""
-    return reports.top_clubs(_clubs(spark, lake_dir), season)
+    return reports.top_clubs(tables.club_seasons.read(spark, data_dir), season)
 
 
-def club_main_formations(spark: SparkSession, lake_dir: str, *, season: int = SEASON) -> DataFrame:
+def club_main_formations(spark: SparkSession, data_dir: str, *, season: int = SEASON) -> DataFrame:
     """Each club's main formation, how often it was used, and the club's share of wins."""
-    return reports.main_formations(_clubs(spark, lake_dir), season)
+    return reports.main_formations(tables.club_seasons.read(spark, data_dir), season)

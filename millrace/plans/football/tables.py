@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.nested import entries_as_list, or_no_items
 from millrace.functions.text import first_filled
 from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import drop_incomplete, project
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import Field, day, each, flag, identifier, keyed, record, text, then, whole
+from millrace.sources.lake import FILES
 
 # A formation is a club's main one only if it was played this often.
 MAIN_FORMATION_GAMES = 10
@@ -92,6 +94,7 @@ MATCH_ODDS = Feed(
 )
 
 
+@dataset("club_seasons", FILES)
 def club_seasons(files: DataFrame) -> DataFrame:
     """One row per league, season and club, from its newest file."""
 
@@ -117,17 +120,20 @@ def club_seasons(files: DataFrame) -> DataFrame:
     )
 
 
+@dataset("matches", FILES)
 def matches(files: DataFrame) -> DataFrame:
     """One row per match, from its newest record."""
     identified = drop_incomplete(read_records(files, MATCHES), "match_id")
     return newest_per_key(identified, ["match_id"], FILE_ORDER).select(*MATCHES.fields)
 
 
+@dataset("betting_events", FILES)
 def betting_events(files: DataFrame) -> DataFrame:
     """Every landed event, repeats included, with lists of its markets, players and player statistics."""
     return read_records(files, MATCH_ODDS).drop("feed")
 
 
+@dataset("betting_quotes", betting_events)
 def quotes(events: DataFrame) -> DataFrame:
     """One row per event, market and bookmaker. A market without bookmakers gives one row of nulls."""
     event = ["file_id", "event_id", "league_id"]

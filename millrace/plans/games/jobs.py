@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from millrace.loads import replace_tables
 from millrace.plans.games import tables
-from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
 
 
 def load_game_catalog(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Export deals, cards and characters as CSV, replace their tables, and return the deals."""
-    files = lake.table("lake_files")
-    return run_together(
-        lake.spark,
-        lambda: warehouse.replace_through_csv("game_deals", tables.deals(files)),
-        lambda: warehouse.replace_through_csv("game_cards", tables.cards(files)),
-        lambda: warehouse.replace_through_csv("game_characters", tables.characters(files)),
-    )[0]
+    catalog = (tables.deals, tables.cards, tables.characters)
+    return replace_tables(lake, warehouse, *catalog, through=Warehouse.export_csv)[0]
+
+
+ROUTINE = (load_game_catalog,)

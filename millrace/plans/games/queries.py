@@ -1,8 +1,8 @@
-"""Game loads and reports over a lake."""
+"""Game loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch
+from millrace.plans import run_in_scratch
 from millrace.plans.games import jobs, reports, tables
 
 
@@ -11,26 +11,26 @@ def game_catalog_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.load_game_catalog, spark, lake_dir)
 
 
-def best_value_deals(spark: SparkSession, lake_dir: str) -> DataFrame:
+def best_value_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five deals that best combine savings and rating."""
-    return reports.best_value(tables.deals(landed_files(spark, lake_dir)))
+    return reports.best_value(tables.deals.read(spark, data_dir))
 
 
-def deals_by_store(spark: SparkSession, lake_dir: str) -> DataFrame:
+def deals_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many deals each store offers."""
-    return reports.deals_per_store(tables.deals(landed_files(spark, lake_dir)))
+    return reports.deals_per_store(tables.deals.read(spark, data_dir))
 
 
-def cards_by_rarity(spark: SparkSession, lake_dir: str) -> DataFrame:
+def cards_by_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cards there are of each rarity."""
-    return reports.cards_per_rarity(tables.cards(landed_files(spark, lake_dir)))
+    return reports.cards_per_rarity(tables.cards.read(spark, data_dir))
 
 
-def card_mean_strength(spark: SparkSession, lake_dir: str) -> DataFrame:
+def card_mean_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean power and toughness of cards with fixed values."""
-    return reports.mean_strength(tables.cards(landed_files(spark, lake_dir)))
+    return reports.mean_strength(tables.cards.read(spark, data_dir))
 
 
-def crossover_characters(spark: SparkSession, lake_dir: str) -> DataFrame:
+def crossover_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters that are in both a show and a video game."""
-    return reports.in_shows_and_games(tables.characters(landed_files(spark, lake_dir)))
+    return reports.in_shows_and_games(tables.characters.read(spark, data_dir))

@@ -5,9 +5,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.text import joined
 from millrace.sources.documents import Feed, read_fields_only
 from millrace.sources.fields import Field, each, identifier, number, text, then, whole
+from millrace.sources.lake import FILES
 
 MONEY = "decimal(5,2)"
 
@@ -54,17 +56,20 @@ CHARACTERS = Feed(
 )
 
 
+@dataset("game_deals", FILES)
 def deals(files: DataFrame) -> DataFrame:
     """Deals with a ``value_score``: the percent saved, weighted by the game's rating out of 100."""
     score = F.col("savings") * F.col("rating") * Decimal("0.01")
     return read_fields_only(files, DEALS).withColumn("value_score", score.try_cast("decimal(9,2)"))
 
 
+@dataset("game_cards", FILES)
 def cards(files: DataFrame) -> DataFrame:
     """Cards with their colors as one text."""
     return read_fields_only(files, CARDS)
 
 
+@dataset("game_characters", FILES)
 def characters(files: DataFrame) -> DataFrame:
     """Characters with their films, shows and games as one text each."""
     return read_fields_only(files, CHARACTERS)

@@ -9,12 +9,10 @@ from millrace.plans.hiring.tables import BOARDS, postings
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.documents import of_feeds
-from millrace.sources.lake import Lake
+from millrace.sources.lake import FILES, Lake
 from millrace.storage import cached
 from millrace.streaming.runner import run_stream
 
-TABLE = "job_postings"
-
 _LOADED_BY_HAND = "job_files_loaded_by_hand"
 _FILE_IDS = "file_id bigint"
 
@@ -25,11 +23,11 @@ def _store(warehouse: Warehouse, files: DataFrame, batch: int | str) -> None:
             partial(warehouse.export_json, board.name, rows.where(F.col("source") == board.name), batch)
             for board in BOARDS
         ]
-        run_together(files.sparkSession, partial(warehouse.table(TABLE).append_batch, rows, batch), *exports)
+        run_together(files.sparkSession, partial(postings.table(warehouse).append_batch, rows, batch), *exports)
 
 
 def _stored(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(TABLE).read(postings(lake.table("lake_files")).schema)
+    return postings.table(warehouse).read(postings.derive(lake).schema)
 
 
 def stream_job_postings(lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -39,14 +37,14 @@ def stream_job_postings(lake: Lake, warehouse: Warehouse) -> DataFrame:
         loaded = warehouse.table(_LOADED_BY_HAND).read(_FILE_IDS)
         _store(warehouse, files.join(loaded, "file_id", "left_anti"), batch)
 
-    run_stream(of_feeds(lake.stream("lake_files"), *BOARDS), warehouse, TABLE, store)
+    run_stream(of_feeds(lake.stream(FILES), *BOARDS), warehouse, postings.name, store)
     return _stored(lake, warehouse)
 
 
 def load_job_file(lake: Lake, warehouse: Warehouse, *, file_id: int) -> DataFrame:
     """Load one landed file by hand while the stream is stopped, and return its stored postings."""
     is_chosen = F.col("file_id") == file_id
-    file = of_feeds(lake.table("lake_files"), *BOARDS).where(is_chosen)
+    file = of_feeds(lake.table(FILES), *BOARDS).where(is_chosen)
     if file.isEmpty():
         raise ValueError(f"No job board has landed a file with id {file_id}.")
     if _stored(lake, warehouse).where(is_chosen).isEmpty():
@@ -54,3 +52,6 @@ def load_job_file(lake: Lake, warehouse: Warehouse, *, file_id: int) -> DataFram
         warehouse.table(_LOADED_BY_HAND).append_batch(file.select("file_id"), batch)
         _store(warehouse, file, batch)
     return _stored(lake, warehouse).where(is_chosen)
+
+
+ROUTINE = (stream_job_postings,)

@@ -1,44 +1,40 @@
-"""Hiring loads and reports over a lake."""
+"""Hiring loads and reports."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import REPORT_DATE, landed_files, run_in_scratch
+from millrace.plans import REPORT_DATE, run_in_scratch
 from millrace.plans.hiring import jobs, reports, tables
 
 REPORT_MONTH = f"{REPORT_DATE:%Y-%m}"
 
 
-def _postings(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.postings(landed_files(spark, lake_dir))
-
-
 def job_postings_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The postings table after streaming the files of all three boards."""
     return run_in_scratch(jobs.stream_job_postings, spark, lake_dir).drop("file_id")
 
 
-def job_monthly_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
+def job_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings and advertised pay per company, board, category and month."""
-    return reports.monthly_trend(_postings(spark, lake_dir))
+    return reports.monthly_trend(tables.postings.read(spark, data_dir))
 
 
-def job_top_companies(spark: SparkSession, lake_dir: str, *, month: str = REPORT_MONTH) -> DataFrame:
+def job_top_companies(spark: SparkSession, data_dir: str, *, month: str = REPORT_MONTH) -> DataFrame:
     """The ten companies that hire most in each category in a month."""
-    return reports.top_companies(_postings(spark, lake_dir), month)
+    return reports.top_companies(tables.postings.read(spark, data_dir), month)
 
 
-def job_companies_this_week(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def job_companies_this_week(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """The companies that posted jobs in the last week."""
-    return reports.companies_this_week(_postings(spark, lake_dir), today)
+    return reports.companies_this_week(tables.postings.read(spark, data_dir), today)
 
 
-def job_boards_this_month(spark: SparkSession, lake_dir: str, *, month: str = REPORT_MONTH) -> DataFrame:
+def job_boards_this_month(spark: SparkSession, data_dir: str, *, month: str = REPORT_MONTH) -> DataFrame:
     """How many postings each board carried in a month."""
-    return reports.boards_in_month(_postings(spark, lake_dir), month)
+    return reports.boards_in_month(tables.postings.read(spark, data_dir), month)
 
 
-def job_salary_ranges(spark: SparkSession, lake_dir: str) -> DataFrame:
+def job_salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of starting salaries per category and type of job."""
-    return reports.salary_ranges(_postings(spark, lake_dir))
+    return reports.salary_ranges(tables.postings.read(spark, data_dir))

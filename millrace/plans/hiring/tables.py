@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from millrace.datasets import dataset
 from millrace.functions.text import money_range_text
 from millrace.sources.documents import Feed, read_records
 from millrace.sources.fields import text, whole
+from millrace.sources.lake import FILES
 
 BOARDS = (
     Feed(
@@ -50,6 +52,7 @@ BOARDS = (
 )
 
 
+@dataset("job_postings", FILES)
 def postings(files: DataFrame) -> DataFrame:
     """Every posting, repeats included, with its ``file_id`` and its board as ``source``."""
     records = read_records(files, *BOARDS).withColumnRenamed("feed", "source")

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.plans.intake import reports
+from millrace.plans.intake import reports, tables
 from millrace.sinks.tables import Table
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.files import read_whole_files, with_path_parts
-from millrace.sources.lake import SCHEMAS, Lake
+from millrace.sources.lake import FILES, MESSAGES, SCHEMAS, Lake
 from millrace.sources.messages import decode_messages
 from millrace.streaming.deliveries import once_each
 from millrace.streaming.runner import route_batch, run_stream
@@ -18,34 +18,28 @@ from millrace.streaming.runner import route_batch, run_stream
 def land_files(lake: Lake, warehouse: Warehouse, *, folder: str) -> DataFrame:
     """Add the files at ``folder/<feed>/<name>`` to the lake, unless it already has them unchanged."""
     files = with_path_parts(read_whole_files(lake.spark, folder), {"feed": r"/([^/]+)/[^/]+\z"})
-    table = Table(lake.spark, lake.path("lake_files"), cluster_by=("feed",))
+    table = Table(lake.spark, lake.path(FILES), cluster_by=("feed",))
     new = files.join(table.read("file_id bigint"), "file_id", "left_anti")
     table.append(new.select("file_id", "feed", "landed_at", "body"))
-    return warehouse.replace_table("feed_health", reports.json_feed_health(table.read(SCHEMAS["lake_files"])))
+    return warehouse.replace_table("feed_health", reports.json_feed_health(table.read(SCHEMAS[FILES])))
 
 
 def check_csv_files(lake: Lake, warehouse: Warehouse, *, newest_only: bool = False) -> DataFrame:
     """Check all landed CSV files, or the newest of each feed, and write the findings as JSON."""
-    findings = reports.csv_conformity(lake.table("lake_files"), newest_only=newest_only)
+    findings = reports.csv_conformity(lake.table(FILES), newest_only=newest_only)
     return warehouse.export_json("csv_conformity", findings)
 
 
-def _decoded(messages: DataFrame) -> DataFrame:
-    return messages.where(F.isnull("reason")).select("message_id", "topic", "publish_time", "body")
-
-
-def _undecodable(messages: DataFrame) -> DataFrame:
-    return messages.where(F.isnotnull("reason")).select("message_id", "topic", "publish_time", "payload", "reason")
-
-
 def stream_dead_letters(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Store each new message once: decoded under its topic, or as a dead letter with its reason."""
-    dead_letters = warehouse.table("dead_letters")
-    routes = {warehouse.table("decoded_messages", partition_by="topic"): _decoded, dead_letters: _undecodable}
+    routes = {target.table(warehouse): target for target in (tables.decoded, tables.dead_letters)}
     ledger = warehouse.table("dead_letters_seen_messages")
     store = once_each(partial(route_batch, routes=routes), ledger, "message_id", "publish_time")
-    messages = decode_messages(lake.stream("topic_messages"))
+    messages = decode_messages(lake.stream(MESSAGES))
     # Only one of payload and body is stored, so only that one is shuffled.
     slim = messages.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
     run_stream(slim, warehouse, "dead_letters", store)
-    return dead_letters.read(_undecodable(messages).schema)
+    return tables.dead_letters.table(warehouse).read(tables.dead_letters(messages).schema)
+
+
+ROUTINE = (check_csv_files, stream_dead_letters)

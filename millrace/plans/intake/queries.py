@@ -1,9 +1,10 @@
-"""Intake checks over a lake."""
+"""Intake checks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch
+from millrace.plans import run_in_scratch
 from millrace.plans.intake import jobs, reports
+from millrace.sources.lake import FILES, raw_table
 
 
 def message_dead_letters(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -13,9 +14,9 @@ def message_dead_letters(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def csv_conformity_report(spark: SparkSession, lake_dir: str, *, newest_only: bool = False) -> DataFrame:
     """Whether each landed CSV file has the expected columns, some rows and all its ids."""
-    return reports.csv_conformity(landed_files(spark, lake_dir), newest_only=newest_only)
+    return reports.csv_conformity(raw_table(spark, lake_dir, FILES), newest_only=newest_only)
 
 
 def json_feed_health(spark: SparkSession, lake_dir: str) -> DataFrame:
     """How many files of each JSON feed are empty or unreadable, and how fresh the feed is."""
-    return reports.json_feed_health(landed_files(spark, lake_dir))
+    return reports.json_feed_health(raw_table(spark, lake_dir, FILES))

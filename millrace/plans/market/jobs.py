@@ -1,47 +1,31 @@
 """Streams that append newly landed market files to their tables, by way of JSON lines."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
+from millrace.loads import append_new_files, replace_tables
 from millrace.plans.market import tables
 from millrace.sinks.warehouse import Warehouse
-from millrace.sources.documents import Feed, of_feeds
 from millrace.sources.lake import Lake
-from millrace.streaming.runner import run_stream
-
-
-def _stream_feed(
-    lake: Lake, warehouse: Warehouse, name: str, feed: Feed, clean: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    table = warehouse.table(name)
-
-    def store(files: DataFrame, batch: int) -> None:
-        table.append_batch(warehouse.export_json(name, clean(files), batch), batch)
-
-    run_stream(of_feeds(lake.stream("lake_files"), feed), warehouse, name, store)
-    return table.read(clean(lake.table("lake_files")).schema)
-
-
-def _sectors(lake: Lake) -> DataFrame:
-    """The watch list as it stands now. Each batch asks again, so that changes to it take effect."""
-    return tables.sectors(lake.table("lake_files"))
 
 
 def stream_stock_bars(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Append newly landed daily bars, tagged with their sector, to the stock table."""
-    return _stream_feed(
-        lake, warehouse, "market_stocks", tables.STOCKS, lambda files: tables.stock_bars(files, _sectors(lake))
-    )
+    return append_new_files(lake, warehouse, tables.stock_bars, tables.STOCKS, through=Warehouse.export_json)
 
 
 def stream_company_news(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Append newly landed headlines, tagged with their sector, to the news table."""
-    return _stream_feed(
-        lake, warehouse, "market_news", tables.COMPANY_NEWS, lambda files: tables.headlines(files, _sectors(lake))
-    )
+    return append_new_files(lake, warehouse, tables.headlines, tables.COMPANY_NEWS, through=Warehouse.export_json)
 
 
 def stream_hot_searches(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Append newly landed trending searches to the search table."""
-    return _stream_feed(lake, warehouse, "market_searches", tables.HOT_SEARCHES, tables.searches)
+    return append_new_files(lake, warehouse, tables.searches, tables.HOT_SEARCHES, through=Warehouse.export_json)
+
+
+def load_sectors(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Replace the table of watched tickers and their sectors."""
+    return replace_tables(lake, warehouse, tables.sectors)[0]
+
+
+ROUTINE = (stream_stock_bars, stream_company_news, stream_hot_searches, load_sectors)

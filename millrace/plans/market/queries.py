@@ -1,25 +1,15 @@
-"""Market loads and reports over a lake."""
+"""Market loads and reports."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import REPORT_DATE, landed_files, run_in_scratch
+from millrace.plans import REPORT_DATE, run_in_scratch
 from millrace.plans.market import jobs, reports, tables
 
 
-def _bars(spark: SparkSession, lake_dir: str) -> DataFrame:
-    files = landed_files(spark, lake_dir)
-    return tables.stock_bars(files, tables.sectors(files))
-
-
-def _headlines(spark: SparkSession, lake_dir: str) -> DataFrame:
-    files = landed_files(spark, lake_dir)
-    return tables.headlines(files, tables.sectors(files))
-
-
-def _searches(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.searches(landed_files(spark, lake_dir))
+def _news_and_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.headlines.read(spark, data_dir), tables.stock_bars.read(spark, data_dir)
 
 
 def market_stocks_load(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -37,26 +27,27 @@ def market_searches_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.stream_hot_searches, spark, lake_dir)
 
 
-def news_coverage_vs_volatility(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def news_coverage_vs_volatility(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """Yesterday's ten most covered companies and how their prices moved."""
-    return reports.coverage_and_moves(_headlines(spark, lake_dir), _bars(spark, lake_dir), today)
+    return reports.coverage_and_moves(*_news_and_bars(spark, data_dir), today)
 
 
-def sector_rank_mismatch(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def sector_rank_mismatch(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """Where a sector's coverage and its performance were out of step yesterday."""
-    return reports.rank_mismatch(_headlines(spark, lake_dir), _bars(spark, lake_dir), today)
+    return reports.rank_mismatch(*_news_and_bars(spark, data_dir), today)
 
 
-def search_sector_matches(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def search_sector_matches(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """Today's trending searches beside the price moves of stocks in their sectors."""
-    return reports.searches_by_sector(_searches(spark, lake_dir), _bars(spark, lake_dir), today)
+    searches = tables.searches.read(spark, data_dir)
+    return reports.searches_by_sector(searches, tables.stock_bars.read(spark, data_dir), today)
 
 
-def shortest_search_today(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def shortest_search_today(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """Today's most short-lived trending search."""
-    return reports.shortest_search(_searches(spark, lake_dir), today)
+    return reports.shortest_search(tables.searches.read(spark, data_dir), today)
 
 
-def top_source_per_sector(spark: SparkSession, lake_dir: str) -> DataFrame:
+def top_source_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news outlet that covers each sector most."""
-    return reports.top_sources(_headlines(spark, lake_dir))
+    return reports.top_sources(tables.headlines.read(spark, data_dir))

@@ -1,13 +1,15 @@
-"""Stock bars, company headlines and trending searches. The functions take tables and streams alike."""
+"""Stock bars, company headlines and trending searches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.nested import or_no_items
 from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import drop_incomplete, project
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import each, epoch, instant, number, text, then, whole
+from millrace.sources.lake import FILES
 
 UNWATCHED_SECTOR = "Other"
 
@@ -55,6 +57,7 @@ HOT_SEARCHES = Feed(
 )
 
 
+@dataset("market_sectors", FILES)
 def sectors(files: DataFrame) -> DataFrame:
     """The newest category of each watched ticker."""
     return newest_per_key(read_records(files, SECTORS), ["ticker"], FILE_ORDER).select(*SECTORS.fields)
@@ -64,6 +67,7 @@ def _with_sector(rows: DataFrame, watched: DataFrame) -> DataFrame:
     return rows.join(watched, "ticker", "left").fillna({"category": UNWATCHED_SECTOR})
 
 
+@dataset("market_stocks", FILES, sectors)
 def stock_bars(files: DataFrame, watched: DataFrame) -> DataFrame:
     """The first bar of every file that has a ticker and a time, with its sector."""
     bars = drop_incomplete(read_records(files, STOCKS), "ticker", "date")
@@ -77,12 +81,14 @@ def stock_bars(files: DataFrame, watched: DataFrame) -> DataFrame:
     )
 
 
+@dataset("market_news", FILES, sectors)
 def headlines(files: DataFrame, watched: DataFrame) -> DataFrame:
     """Every article that has a company, a ticker, a title and a time, with its sector."""
     articles = drop_incomplete(read_records(files, COMPANY_NEWS), "company", "ticker", "title", "published_at")
     return _with_sector(articles, watched).select("file_id", *COMPANY_NEWS.fields, "category")
 
 
+@dataset("market_searches", FILES)
 def searches(files: DataFrame) -> DataFrame:
     """Every trending search. A bad field is null, or an empty list, and never costs the row."""
     return read_records(files, HOT_SEARCHES).select("file_id", *HOT_SEARCHES.fields)

@@ -21,7 +21,7 @@ def export_ridership(
 ) -> DataFrame:
     """Write one borough's riders per day as CSV, replacing the earlier export."""
     days = tables.daily_ridership(lake.table("ridership_hours"), borough, start)
-    return warehouse.export_csv("ridership_daily", days, single_file=single_file)
+    return warehouse.export_csv(tables.daily_ridership.name, days, single_file=single_file)
 
 
 def export_traffic(
@@ -33,7 +33,7 @@ def export_traffic(
 ) -> DataFrame:
     """Write one borough's vehicles per day as CSV in date order, replacing the earlier export."""
     days = tables.daily_traffic(lake.table("traffic_counts"), borough, first_year)
-    return warehouse.export_csv("traffic_daily", days.orderBy("date"))
+    return warehouse.export_csv(tables.daily_traffic.name, days.orderBy("date"))
 
 
 def load_mobility(lake: Lake, warehouse: Warehouse, *, ridership_shards: str | None = None) -> DataFrame:
@@ -46,14 +46,17 @@ def load_mobility(lake: Lake, warehouse: Warehouse, *, ridership_shards: str | N
     def load_ridership() -> DataFrame:
         if ridership_shards is None:
             export_ridership(lake, warehouse)
-        path = ridership_shards or warehouse.path("csv", "ridership_daily")
+        path = ridership_shards or warehouse.path("csv", tables.daily_ridership.name)
         shards = read_csv(lake.spark, path, f"date date, ridership {tables.EXACT_COUNT}")
-        return warehouse.replace_table("ridership", tables.sum_ridership_by_date(shards))
+        return tables.daily_ridership.replace(warehouse, tables.sum_ridership_by_date(shards))
 
     stored = run_together(
         lake.spark,
         load_ridership,
-        lambda: warehouse.replace_table("traffic", export_traffic(lake, warehouse)),
-        lambda: warehouse.replace_table("daily_weather", tables.daily_weather(lake.table("lake_files"))),
+        lambda: tables.daily_traffic.replace(warehouse, export_traffic(lake, warehouse)),
+        lambda: tables.daily_weather.replace(warehouse, tables.daily_weather.derive(lake)),
     )
     return tables.mobility_days(*stored)
+
+
+ROUTINE = (load_mobility,)

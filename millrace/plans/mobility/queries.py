@@ -1,26 +1,9 @@
-"""Mobility loads and reports over a lake."""
+"""Mobility loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch
+from millrace.plans import run_in_scratch
 from millrace.plans.mobility import jobs, reports, tables
-from millrace.sources.lake import raw_table
-
-
-def _ridership(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.daily_ridership(raw_table(spark, lake_dir, "ridership_hours"))
-
-
-def _traffic(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.daily_traffic(raw_table(spark, lake_dir, "traffic_counts"))
-
-
-def _weather(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.daily_weather(landed_files(spark, lake_dir))
-
-
-def _daily_tables(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return _ridership(spark, lake_dir), _traffic(spark, lake_dir), _weather(spark, lake_dir)
 
 
 def ridership_daily_load(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -38,26 +21,28 @@ def mobility_warehouse_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.load_mobility, spark, lake_dir)
 
 
-def ridership_lowest_decile_days(spark: SparkSession, lake_dir: str) -> DataFrame:
+def ridership_lowest_decile_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quietest tenth of days, with their weather."""
-    return reports.quietest_days(_ridership(spark, lake_dir), _weather(spark, lake_dir))
+    ridership = tables.daily_ridership.read(spark, data_dir)
+    return reports.quietest_days(ridership, tables.daily_weather.read(spark, data_dir))
 
 
-def mobility_by_weather_code(spark: SparkSession, lake_dir: str) -> DataFrame:
+def mobility_by_weather_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ridership and traffic under each weather code."""
-    return reports.by_weather_code(tables.mobility_days(*_daily_tables(spark, lake_dir)))
+    return reports.by_weather_code(tables.mobility_days.read(spark, data_dir))
 
 
-def mobility_sunny_vs_other(spark: SparkSession, lake_dir: str) -> DataFrame:
+def mobility_sunny_vs_other(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ridership and traffic on sunny days and on all others."""
-    return reports.sunny_against_other(*_daily_tables(spark, lake_dir))
+    daily = (tables.daily_ridership, tables.daily_traffic, tables.daily_weather)
+    return reports.sunny_against_other(*[table.read(spark, data_dir) for table in daily])
 
 
-def ridership_by_month_day_type(spark: SparkSession, lake_dir: str) -> DataFrame:
+def ridership_by_month_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday and weekend riders per month of the year."""
-    return reports.by_month_and_day_type(_ridership(spark, lake_dir))
+    return reports.by_month_and_day_type(tables.daily_ridership.read(spark, data_dir))
 
 
-def busiest_traffic_days(spark: SparkSession, lake_dir: str) -> DataFrame:
+def busiest_traffic_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten days with the most road traffic, with their weather."""
-    return reports.busiest_days(_traffic(spark, lake_dir), _weather(spark, lake_dir))
+    return reports.busiest_days(tables.daily_traffic.read(spark, data_dir), tables.daily_weather.read(spark, data_dir))

@@ -5,11 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.parsing import ISO_DATE, date_from_parts, parse_instant, parse_number, parse_whole
 from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import compute_once, zip_lists
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import day, each, number, whole
+from millrace.sources.lake import FILES
 
 BOROUGH = "Manhattan"
 RIDERSHIP_START = datetime(2023, 1, 1)
@@ -38,6 +40,7 @@ def sum_ridership_by_date(counts: DataFrame) -> DataFrame:
     return counts.dropna(subset="date").groupBy("date").agg(total)
 
 
+@dataset("daily_ridership", "ridership_hours")
 def daily_ridership(hours: DataFrame, borough: str = BOROUGH, start: datetime = RIDERSHIP_START) -> DataFrame:
     """Riders per day in exactly that borough, over the hours after ``start``.
 
@@ -56,6 +59,7 @@ def daily_ridership(hours: DataFrame, borough: str = BOROUGH, start: datetime =
     return sum_ridership_by_date(compute_once(per_hour, "date", date))
 
 
+@dataset("daily_traffic", "traffic_counts")
 def daily_traffic(counts: DataFrame, borough: str = BOROUGH, first_year: int = TRAFFIC_FIRST_YEAR) -> DataFrame:
     """Vehicles per real date from ``first_year`` on in a borough, whose name is compared ignoring case."""
     per_spelling = (
@@ -67,6 +71,7 @@ def daily_traffic(counts: DataFrame, borough: str = BOROUGH, first_year: int = T
     return dated.where(F.year("date") >= first_year).groupBy("date").agg(F.sum("vol").alias("vol"))
 
 
+@dataset("daily_weather", FILES)
 def daily_weather(files: DataFrame) -> DataFrame:
     """One row per date. Files overlap, and the newest entry wins whole."""
     lists = {name: name for name in DAILY_WEATHER.fields}
@@ -74,6 +79,7 @@ def daily_weather(files: DataFrame) -> DataFrame:
     return newest_per_key(entries.dropna(subset="date"), ["date"], FILE_ORDER).select(*lists)
 
 
+@dataset("mobility_days", daily_ridership, daily_traffic, daily_weather)
 def mobility_days(ridership: DataFrame, traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per date that any of the three daily tables has."""
     days = ridership.join(traffic, "date", "full").join(

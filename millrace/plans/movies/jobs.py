@@ -1,22 +1,17 @@
 """The load of the two movie tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from millrace.operators.reshape import union_all
+from millrace.loads import replace_tables
 from millrace.plans.movies import tables
-from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
 
 
 def load_movies(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Export cleaned movies as JSON lines, replace each group's table from them, and return both."""
-    cleaned = warehouse.export_json("movies", tables.movies(lake.table("topic_messages"), lake.table("lake_files")))
-    loads = [
-        partial(warehouse.replace_table, name, cleaned.where(F.col("movie_group") == group))
-        for name, group in tables.GROUPS.items()
-    ]
-    return union_all(run_together(lake.spark, *loads))
+    groups = replace_tables(lake, warehouse, tables.now_playing, tables.top_rated, through=Warehouse.export_json)
+    return tables.movies(*groups)
+
+
+ROUTINE = (load_movies,)

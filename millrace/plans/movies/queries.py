@@ -1,37 +1,33 @@
-"""Movie loads and reports over a lake."""
+"""Movie loads and reports."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import REPORT_DATE, landed_files, run_in_scratch, topic_messages
+from millrace.plans import REPORT_DATE, run_in_scratch
 from millrace.plans.movies import jobs, reports, tables
 
 
-def _movies(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.movies(topic_messages(spark, lake_dir), landed_files(spark, lake_dir))
-
-
 def movies_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The loaded current and top-rated movies."""
     return run_in_scratch(jobs.load_movies, spark, lake_dir)
 
 
-def movie_genre_mix(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def movie_genre_mix(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """How the genres of current movies differ from those of top-rated ones."""
-    return reports.genre_mix(_movies(spark, lake_dir), today)
+    return reports.genre_mix(tables.movies.read(spark, data_dir), today)
 
 
-def movie_box_office_vs_rating(spark: SparkSession, lake_dir: str) -> DataFrame:
+def movie_box_office_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takings beside ratings for current movies."""
-    return reports.takings_and_ratings(_movies(spark, lake_dir))
+    return reports.takings_and_ratings(tables.movies.read(spark, data_dir))
 
 
-def movie_streaming_reach(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def movie_streaming_reach(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """The mean number of platforms that carry a recent movie."""
-    return reports.streaming_reach(_movies(spark, lake_dir), today)
+    return reports.streaming_reach(tables.movies.read(spark, data_dir), today)
 
 
-def movie_rating_by_decade(spark: SparkSession, lake_dir: str) -> DataFrame:
+def movie_rating_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings of top-rated movies per decade."""
-    return reports.ratings_by_decade(_movies(spark, lake_dir))
+    return reports.ratings_by_decade(tables.movies.read(spark, data_dir))

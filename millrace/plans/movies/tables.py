@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.labels import code_label
+from millrace.datasets import dataset
 from millrace.functions.nested import or_no_items
 from millrace.functions.parsing import parse_money
 from millrace.operators.joins import translate_list
 from millrace.operators.ranking import newest_per_key
-from millrace.operators.reshape import drop_incomplete
+from millrace.operators.reshape import drop_incomplete, union_all
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import day, each, identifier, number, parsed, record, text, then, whole
+from millrace.sources.lake import FILES, MESSAGES
 from millrace.sources.messages import MESSAGE_ORDER, read_message_records
 
 NOW_PLAYING = "Now Playing"
 TOP_RATED = "Top Rated"
 
-# The group of the movies in each topic. A group's table is named after its topic.
-GROUPS = {"movies_now": NOW_PLAYING, "movies_top": TOP_RATED}
-
 _SOURCE = record(source_id=whole("id"), source_name=text("name"), type=text("type"), region=text("region"))
 _MOVIE = {
     "movie_id": lambda movie: F.coalesce(identifier("tmdb_id")(movie), identifier("movie_id")(movie)),
@@ -30,16 +28,35 @@ _MOVIE = {
     "awards": text("awards"),
     "streaming_sources": then(each("sources", _SOURCE), or_no_items),
 }
-TOPICS = tuple(Feed(topic, records="", fields=_MOVIE) for topic in GROUPS)
+
+# The topic of each group of movies.
+TOPICS = {NOW_PLAYING: Feed("movies_now", "", _MOVIE), TOP_RATED: Feed("movies_top", "", _MOVIE)}
 
 GENRES = Feed("genres", records="genres", fields={"genre_id": whole("id"), "genre": text("name")})
 
 
-def movies(messages: DataFrame, files: DataFrame) -> DataFrame:
-    """The newest version of each movie per group. Genres keep their order; unknown ids are dropped."""
-    key = ["movie_group", "movie_id"]
-    records = drop_incomplete(read_message_records(messages, *TOPICS), "movie_id")
-    grouped = records.withColumn("movie_group", code_label("topic", GROUPS))
-    newest = newest_per_key(grouped, key, MESSAGE_ORDER).select("movie_group", *_MOVIE)
+def _group(messages: DataFrame, files: DataFrame, group: str) -> DataFrame:
+    """The newest version of each movie of a group. Genres keep their order; unknown ids are dropped."""
+    records = drop_incomplete(read_message_records(messages, TOPICS[group]), "movie_id")
+    newest = newest_per_key(records, ["movie_id"], MESSAGE_ORDER).select(*_MOVIE)
     names = newest_per_key(read_records(files, GENRES), ["genre_id"], FILE_ORDER)
-    return translate_list(newest, "genres", key, names, "genre_id", "genre")
+    named = translate_list(newest, "genres", ["movie_id"], names, "genre_id", "genre")
+    return named.select(F.lit(group).alias("movie_group"), "*")
+
+
+@dataset("movies_now", MESSAGES, FILES)
+def now_playing(messages: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per movie that is in cinemas."""
+    return _group(messages, files, NOW_PLAYING)
+
+
+@dataset("movies_top", MESSAGES, FILES)
+def top_rated(messages: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per top-rated movie."""
+    return _group(messages, files, TOP_RATED)
+
+
+@dataset("movies", now_playing, top_rated)
+def movies(*groups: DataFrame) -> DataFrame:
+    """Both groups of movies, told apart by ``movie_group``."""
+    return union_all(groups)

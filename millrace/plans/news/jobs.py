@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.sentiment import NEWS_MODEL
+from millrace.loads import append_new_files, replace_tables
 from millrace.plans.news import tables
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
 
 
 def append_news_articles(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Export the cleaned articles as CSV, and append that CSV with inferred types to the article table."""
-    articles = tables.articles(lake.table("lake_files"))
-    return warehouse.append_table("news_articles", warehouse.export_inferred_csv("news_articles", articles))
+    """Export newly landed articles as CSV, and append that CSV with inferred types to the article table."""
+    return append_new_files(lake, warehouse, tables.articles, *tables.SERVICES, through=Warehouse.export_inferred_csv)
 
 
 def score_news_articles(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the table of cleaned articles scored by the graded sentiment model."""
-    scored = tables.with_sentiment(tables.articles(lake.table("lake_files")), NEWS_MODEL.score)
-    return warehouse.replace_table("news_polarity", scored)
+    return replace_tables(lake, warehouse, tables.polarity)[0]
+
+
+ROUTINE = (append_news_articles, score_news_articles)

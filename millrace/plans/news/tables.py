@@ -4,10 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
-from millrace.functions.sentiment import word_list_score
+from millrace.datasets import dataset
+from millrace.functions.sentiment import NEWS_MODEL, word_list_score
 from millrace.functions.text import plain_words
 from millrace.sources.documents import Feed, read_records
 from millrace.sources.fields import instant, text
+from millrace.sources.lake import FILES
 
 TEXTS = ("title", "description")
 
@@ -23,12 +25,25 @@ SERVICES = (
 )
 
 
+@dataset("news_articles", FILES)
 def articles(files: DataFrame) -> DataFrame:
     """Every article, repeats included, with its service as ``source`` and its text as plain words."""
     records = read_records(files, *SERVICES).withColumnRenamed("feed", "source")
     return records.select("source", *[plain_words(part).alias(part) for part in TEXTS], "published_at")
 
 
-def with_sentiment(rows: DataFrame, score: Callable[[str], Column] = word_list_score) -> DataFrame:
+def with_sentiment(rows: DataFrame, score: Callable[[str], Column]) -> DataFrame:
     """Add ``title_sentiment`` and ``description_sentiment`` by a scoring function."""
     return rows.withColumns({f"{part}_sentiment": score(part) for part in TEXTS})
+
+
+@dataset("news_sentiment", articles)
+def sentiment(rows: DataFrame) -> DataFrame:
+    """Articles scored by the positive and negative words that they contain."""
+    return with_sentiment(rows, word_list_score)
+
+
+@dataset("news_polarity", articles)
+def polarity(rows: DataFrame) -> DataFrame:
+    """Articles scored by the graded model, which heeds emphasis and negation."""
+    return with_sentiment(rows, NEWS_MODEL.score)

@@ -1,7 +1,10 @@
 """Loads of the food and exercise tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from millrace.loads import append_new_files
 from millrace.plans.nutrition import tables
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
@@ -9,19 +12,20 @@ from millrace.sources.lake import Lake
 
 
 def append_foods(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Append foods and food logs to their tables by way of CSV, and export the terms to look up."""
-    files = lake.table("lake_files")
+    """Append new foods and food logs to their tables by way of CSV, and export the terms to look up."""
+    append = partial(append_new_files, lake, warehouse, through=Warehouse.export_csv)
+    foods, _ = run_together(
+        lake.spark, lambda: append(tables.foods, tables.FOODS), lambda: append(tables.food_logs, tables.FOOD_LOGS)
+    )
+    warehouse.export_csv("food_lookup_terms", foods.select("lookup_term").dropna().distinct())
+    return foods
 
-    def load_foods() -> DataFrame:
-        foods = warehouse.append_through_csv("foods", tables.foods(files))
-        warehouse.export_csv("food_lookup_terms", foods.select("lookup_term").dropna().distinct())
-        return foods
 
-    return run_together(
-        lake.spark, load_foods, lambda: warehouse.append_through_csv("food_logs", tables.food_logs(files))
-    )[0]
+def append_exercises(lake: Lake, warehouse: Warehouse, *, language: int = tables.ENGLISH) -> DataFrame:
+    """Append newly landed exercises in one language to their table by way of CSV."""
+    return append_new_files(
+        lake, warehouse, tables.exercises, tables.EXERCISES, through=Warehouse.export_csv, language=language
+    )
 
 
-def append_exercises(lake: Lake, warehouse: Warehouse, *, language: int = tables.ENGLISH) -> DataFrame:
-    """Append exercises in one language to their table by way of CSV."""
-    return warehouse.append_through_csv("exercises", tables.exercises(lake.table("lake_files"), language))
+ROUTINE = (append_foods, append_exercises)

@@ -1,8 +1,8 @@
-"""Nutrition loads and reports over a lake."""
+"""Nutrition loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch
+from millrace.plans import run_in_scratch
 from millrace.plans.nutrition import jobs, reports
 from millrace.plans.nutrition.tables import exercises, food_logs, foods
 
@@ -17,31 +17,30 @@ def exercises_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.append_exercises, spark, lake_dir)
 
 
-def food_log_matches(spark: SparkSession, lake_dir: str) -> DataFrame:
+def food_log_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Protein-rich logged foods with the catalogue foods that their names contain."""
-    files = landed_files(spark, lake_dir)
-    return reports.protein_log_matches(food_logs(files), foods(files))
+    return reports.protein_log_matches(food_logs.read(spark, data_dir), foods.read(spark, data_dir))
 
 
-def protein_per_calorie_foods(spark: SparkSession, lake_dir: str) -> DataFrame:
+def protein_per_calorie_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five logged foods that give the most protein per calorie."""
-    return reports.protein_per_calorie(food_logs(landed_files(spark, lake_dir)))
+    return reports.protein_per_calorie(food_logs.read(spark, data_dir))
 
 
-def exercises_by_equipment(spark: SparkSession, lake_dir: str) -> DataFrame:
+def exercises_by_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most needed sets of equipment."""
-    return reports.common_equipment(exercises(landed_files(spark, lake_dir)))
+    return reports.common_equipment(exercises.read(spark, data_dir))
 
 
 def exercise_food_pairs(
-    spark: SparkSession, lake_dir: str, *, category: str = "arms", ingredient: str = "chicken"
+    spark: SparkSession, data_dir: str, *, category: str = "arms", ingredient: str = "chicken"
 ) -> DataFrame:
     """Ten suggestions of an exercise with a dish."""
-    files = landed_files(spark, lake_dir)
-    return reports.exercises_with_foods(exercises(files), foods(files), category, ingredient)
+    sides = [table.read(spark, data_dir) for table in (exercises, foods)]
+    return reports.exercises_with_foods(*sides, category, ingredient)
 
 
-def meal_workout_pairs(spark: SparkSession, lake_dir: str, *, equipment: str = "dumbbell") -> DataFrame:
+def meal_workout_pairs(spark: SparkSession, data_dir: str, *, equipment: str = "dumbbell") -> DataFrame:
     """Ten suggestions of a logged catalogue food with an exercise for the equipment at hand."""
-    files = landed_files(spark, lake_dir)
-    return reports.meals_with_workouts(food_logs(files), foods(files), exercises(files), equipment)
+    sides = [table.read(spark, data_dir) for table in (food_logs, foods, exercises)]
+    return reports.meals_with_workouts(*sides, equipment)

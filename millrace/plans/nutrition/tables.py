@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.nested import first_where, named_value
 from millrace.functions.text import joined, short_phrase
 from millrace.operators.reshape import project
 from millrace.sources.documents import Feed, read_fields_only
 from millrace.sources.fields import each, number, record, text, then, whole
+from millrace.sources.lake import FILES
 
 # Each nutrient's column and its name in the catalogue.
 NUTRIENTS = {
@@ -55,6 +57,7 @@ EXERCISES = Feed(
 )
 
 
+@dataset("foods", FILES)
 def foods(files: DataFrame) -> DataFrame:
     """Foods with a column per nutrient, of which the last mention wins, and a term to look them up by."""
     return project(
@@ -67,11 +70,13 @@ def foods(files: DataFrame) -> DataFrame:
     )
 
 
+@dataset("food_logs", FILES)
 def food_logs(files: DataFrame) -> DataFrame:
     """Logged foods with their calories and protein."""
     return read_fields_only(files, FOOD_LOGS)
 
 
+@dataset("exercises", FILES)
 def exercises(files: DataFrame, language: int = ENGLISH) -> DataFrame:
     """Exercises in one language. An untranslated one is named after its category."""
     wanted = first_where("translations", lambda translation: translation["language"] == language)

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import row_count
+from millrace.loads import replace_tables
 from millrace.operators.merges import upsert
 from millrace.plans.songs import tables
 from millrace.sinks.warehouse import Warehouse
-from millrace.sources.lake import Lake
+from millrace.sources.lake import MESSAGES, Lake
 from millrace.streaming.runner import run_stream
 from millrace.streaming.windows import once_per_period, tumbling
 
 
 def export_chart_dataset(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Write chart tracks merged with lyrics and city weather as JSON lines."""
-    return warehouse.export_json("chart_dataset", tables.chart_dataset(lake.table("lake_files")))
+    """Replace the track, city and lyrics tables, and write their merged records as JSON lines."""
+    sources = replace_tables(lake, warehouse, tables.chart_tracks, tables.chart_cities, tables.lyrics_previews)
+    return warehouse.export_json(tables.chart_dataset.name, tables.chart_dataset(*sources))
 
 
 def stream_song_plays(lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -25,10 +27,10 @@ def stream_song_plays(lake: Lake, warehouse: Warehouse) -> DataFrame:
     Repeats are recognized against the table, not against state with a watermark, so an older message
     that comes late still takes the place of a younger one.
     """
-    table = warehouse.table("song_plays", partition_by="play_date")
+    table = tables.plays.table(warehouse)
     merge = partial(upsert, keys=tables.PLAY_KEYS, order=tables.PLAY_ORDER, keep_oldest=True)
-    plays = tables.announced_plays(lake.stream("topic_messages")).withColumn("play_date", F.to_date("minute"))
-    run_stream(plays, warehouse, "song_plays", partial(table.merge_batch, merge=merge))
+    plays = tables.announced_plays(lake.stream(MESSAGES))
+    run_stream(plays, warehouse, tables.plays.name, partial(table.merge_batch, merge=merge))
     return table.read(plays.schema).drop("play_date", *tables.PLAY_KEY_ONLY)
 
 
@@ -39,10 +41,13 @@ def stream_hourly_plays(lake: Lake, warehouse: Warehouse, *, lateness: str | Non
     ``"10 minutes"``, to bound that state at the price of ignoring later messages.
     """
     table = warehouse.table("song_hourly_plays", partition_by="play_month")
-    announced = tables.announced_plays(lake.stream("topic_messages"))
+    announced = tables.announced_plays(lake.stream(MESSAGES))
     plays = once_per_period(announced, ["song_title", "artist", "city"], "ingested_at", "minute", lateness)
     hours = tumbling(plays, ["city"], "period_start", "1 hour", row_count("play_count"))
     store = partial(table.merge_batch, merge=partial(upsert, keys=["city", "window_start"], order=["play_count"]))
     by_month = hours.withColumn("play_month", F.trunc("window_start", "month"))
     run_stream(by_month, warehouse, "song_hourly_plays", store, output_mode="update")
     return table.read(hours.schema)
+
+
+ROUTINE = (export_chart_dataset, stream_song_plays)

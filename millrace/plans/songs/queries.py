@@ -1,14 +1,9 @@
-"""Song loads and reports over a lake."""
+"""Song loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch, topic_messages
+from millrace.plans import run_in_scratch
 from millrace.plans.songs import jobs, reports, tables
-from millrace.sources.documents import read_records
-
-
-def _plays(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.plays(topic_messages(spark, lake_dir))
 
 
 def song_dataset_build(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -26,41 +21,41 @@ def song_hourly_plays_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.stream_hourly_plays, spark, lake_dir)
 
 
-def songs_by_weather(spark: SparkSession, lake_dir: str) -> DataFrame:
+def songs_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, variety and the favourite song under each kind of weather."""
-    return reports.by_weather(_plays(spark, lake_dir))
+    return reports.by_weather(tables.plays.read(spark, data_dir))
 
 
-def most_played_songs(spark: SparkSession, lake_dir: str) -> DataFrame:
+def most_played_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played songs."""
-    return reports.most_played(_plays(spark, lake_dir))
+    return reports.most_played(tables.plays.read(spark, data_dir))
 
 
-def cold_weather_songs(spark: SparkSession, lake_dir: str, *, below: float = reports.COLD_BELOW) -> DataFrame:
+def cold_weather_songs(spark: SparkSession, data_dir: str, *, below: float = reports.COLD_BELOW) -> DataFrame:
     """The songs played in the cold."""
-    return reports.played_in_the_cold(_plays(spark, lake_dir), below)
+    return reports.played_in_the_cold(tables.plays.read(spark, data_dir), below)
 
 
-def songs_under_weather(spark: SparkSession, lake_dir: str, *, weather: str = reports.CLOUDY) -> DataFrame:
+def songs_under_weather(spark: SparkSession, data_dir: str, *, weather: str = reports.CLOUDY) -> DataFrame:
     """The songs played under one kind of weather, clouds by default."""
-    return reports.played_under(_plays(spark, lake_dir), weather)
+    return reports.played_under(tables.plays.read(spark, data_dir), weather)
 
 
-def weather_with_repeat_plays(spark: SparkSession, lake_dir: str) -> DataFrame:
+def weather_with_repeat_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of weather under which songs get played again."""
-    return reports.weather_with_repeats(_plays(spark, lake_dir))
+    return reports.weather_with_repeats(tables.plays.read(spark, data_dir))
 
 
-def most_listened_tracks(spark: SparkSession, lake_dir: str) -> DataFrame:
+def most_listened_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five chart entries with the most listeners."""
-    return reports.most_listened(read_records(landed_files(spark, lake_dir), tables.CHART_TRACKS))
+    return reports.most_listened(tables.chart_tracks.read(spark, data_dir))
 
 
-def gloomy_weather_tracks(spark: SparkSession, lake_dir: str) -> DataFrame:
+def gloomy_weather_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart tracks that were dealt a cold or cloudy city."""
-    return reports.gloomy_tracks(tables.chart_dataset(landed_files(spark, lake_dir)))
+    return reports.gloomy_tracks(tables.chart_dataset.read(spark, data_dir))
 
 
-def tracks_by_weather(spark: SparkSession, lake_dir: str) -> DataFrame:
+def tracks_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart tracks per kind of weather in their cities."""
-    return reports.tracks_per_weather(tables.chart_dataset(landed_files(spark, lake_dir)))
+    return reports.tracks_per_weather(tables.chart_dataset.read(spark, data_dir))

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import row_count
 from millrace.operators.summaries import count_by, most_frequent
+from millrace.plans.songs.tables import SONG
 
 COLD_BELOW = 50.0
 CLOUDY = "Clouds"
 
-_SONG = ("song_title", "artist")
-
 
 def by_weather(plays: DataFrame) -> DataFrame:
     """Plays, distinct songs and the most played song per kind of weather; ties go by title and artist."""
-    songs = count_by(plays, ["weather_main", *_SONG], "plays")
-    top = F.min(F.struct((-F.col("plays")).alias("rank"), *_SONG))
+    songs = count_by(plays, ["weather_main", *SONG], "plays")
+    top = F.min(F.struct((-F.col("plays")).alias("rank"), *SONG))
     return songs.groupBy("weather_main").agg(
         F.sum("plays").alias("play_count"),
         row_count("unique_songs"),
@@ -27,35 +26,35 @@ def by_weather(plays: DataFrame) -> DataFrame:
 
 def most_played(plays: DataFrame, count: int = 5) -> DataFrame:
     """The songs with the most plays. Plays that agree in time, city and weather count once."""
-    distinct = plays.select(*_SONG, "city", "temperature", "weather_main", "ingested_at").distinct()
-    return most_frequent(distinct, _SONG, "play_count", count)
+    distinct = plays.select(*SONG, "city", "temperature", "weather_main", "ingested_at").distinct()
+    return most_frequent(distinct, SONG, "play_count", count)
 
 
 def played_in_the_cold(plays: DataFrame, below: float = COLD_BELOW) -> DataFrame:
     """The distinct songs, cities and conditions of plays below a temperature."""
     cold = plays.where(F.col("temperature") < below)
-    return cold.select(*_SONG, "city", "temperature", "weather_main").distinct()
+    return cold.select(*SONG, "city", "temperature", "weather_main").distinct()
 
 
 def played_under(plays: DataFrame, weather: str = CLOUDY) -> DataFrame:
     """The distinct songs, cities and temperatures of plays under one kind of weather."""
-    return plays.where(F.col("weather_main") == weather).select(*_SONG, "city", "temperature").distinct()
+    return plays.where(F.col("weather_main") == weather).select(*SONG, "city", "temperature").distinct()
 
 
 def weather_with_repeats(plays: DataFrame) -> DataFrame:
     """The kinds of weather under which some song was played more than once, with how many were."""
-    repeated = count_by(plays, ["weather_main", *_SONG], "plays").where(F.col("plays") > 1)
+    repeated = count_by(plays, ["weather_main", *SONG], "plays").where(F.col("plays") > 1)
     return count_by(repeated, ["weather_main"], "repeated_songs")
 
 
 def most_listened(tracks: DataFrame, count: int = 5) -> DataFrame:
     """The chart entries with the most listeners."""
-    return tracks.select(*_SONG, "listeners").orderBy(F.desc("listeners"), *_SONG).limit(count)
+    return tracks.select(*SONG, "listeners").orderBy(F.desc("listeners"), *SONG).limit(count)
 
 
 def gloomy_tracks(dataset: DataFrame, below: float = COLD_BELOW, weather: str = CLOUDY) -> DataFrame:
     """Chart tracks whose city is colder than ``below`` or has weather that contains ``weather``."""
-    marked = dataset.select("track_number", *_SONG, "city", "temperature_f", "weather_main").withColumns(
+    marked = dataset.select("track_number", *SONG, "city", "temperature_f", "weather_main").withColumns(
         {
             "is_cold": (F.col("temperature_f") < below).eqNullSafe(True),
             "is_overcast": F.lower("weather_main").contains(weather.lower()).eqNullSafe(True),

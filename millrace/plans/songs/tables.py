@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.labels import code_label, keyword_label
 from millrace.functions.text import is_filled, leading_lines
 from millrace.operators.merges import own_key_if_incomplete
 from millrace.operators.ranking import newest_per_key, oldest_per_key
 from millrace.operators.reshape import drop_incomplete, project
 from millrace.operators.sequences import deal_in_turn, with_row_number
-from millrace.session import run_together
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import Node, number, raw, text, whole
+from millrace.sources.lake import FILES, MESSAGES
 from millrace.sources.messages import read_message_records
 from millrace.storage import materialize
 
@@ -40,9 +41,11 @@ WEATHER_MOODS = {
 PAGE_PHRASES = ("translation", "contributor", "read more", "lyrics", "embed", "you might also like")
 NO_PREVIEW = "Lyrics preview unavailable."
 
+SONG = ("song_title", "artist")
+
 # A play is stored once per key, from its oldest message. The last two columns serve only as keys.
 PLAY_KEY_ONLY = ("minute", "unmatched_message_id")
-PLAY_KEYS = ("song_title", "artist", "city", *PLAY_KEY_ONLY)
+PLAY_KEYS = (*SONG, "city", *PLAY_KEY_ONLY)
 PLAY_ORDER = ("ingested_at", "message_id")
 
 
@@ -94,32 +97,47 @@ def announced_plays(messages: DataFrame) -> DataFrame:
         temperature="temperature",
         song_mood=F.when(is_filled("lyrics_preview"), lyrics_mood).otherwise("Unknown"),
         weather_mood=code_label("weather_main", WEATHER_MOODS, "Neutral"),
+        play_date=F.to_date("publish_time"),
         minute=F.date_trunc("minute", "publish_time"),
         unmatched_message_id=own_key_if_incomplete(["artist", "city"], F.col("message_id")),
     )
 
 
+@dataset("song_plays", MESSAGES, partition_by="play_date")
 def plays(messages: DataFrame) -> DataFrame:
     """The first play of each song, artist and city in every clock minute."""
-    return oldest_per_key(announced_plays(messages), PLAY_KEYS, PLAY_ORDER).drop(*PLAY_KEY_ONLY)
+    return oldest_per_key(announced_plays(messages), PLAY_KEYS, PLAY_ORDER)
 
 
 def _newest(files: DataFrame, feed: Feed, *keys: str) -> DataFrame:
     return newest_per_key(drop_incomplete(read_records(files, feed), *keys), keys, FILE_ORDER).select(*feed.fields)
 
 
-def chart_dataset(files: DataFrame) -> DataFrame:
+@dataset("chart_tracks", FILES)
+def chart_tracks(files: DataFrame) -> DataFrame:
+    """Every chart entry, repeats included, with the columns that order it by landing."""
+    return read_records(files, CHART_TRACKS).drop("feed")
+
+
+@dataset("chart_cities", FILES)
+def chart_cities(files: DataFrame) -> DataFrame:
+    """The newest weather of each city."""
+    return _newest(files, CITY_WEATHER, "city")
+
+
+@dataset("lyrics_previews", FILES)
+def lyrics_previews(files: DataFrame) -> DataFrame:
+    """The first three sung lines of each song's newest lyrics."""
+    return project(_newest(files, LYRICS, *SONG), *SONG, lyrics_preview=leading_lines("lyrics", 3, PAGE_PHRASES))
+
+
+@dataset("chart_dataset", chart_tracks, chart_cities, lyrics_previews)
+def chart_dataset(tracks: DataFrame, cities: DataFrame, previews: DataFrame) -> DataFrame:
     """Every chart track, numbered from the oldest, with a lyrics preview and a city dealt out in turn."""
-    tracks, cities = run_together(
-        files.sparkSession,
-        lambda: with_row_number(materialize(read_records(files, CHART_TRACKS)), "track_number", FILE_ORDER),
-        lambda: materialize(_newest(files, CITY_WEATHER, "city")),
-    )
-    song = ["song_title", "artist"]
-    previews = project(_newest(files, LYRICS, *song), *song, lyrics_preview=leading_lines("lyrics", 3, PAGE_PHRASES))
+    numbered = with_row_number(materialize(tracks), "track_number", FILE_ORDER)
     return (
-        deal_in_turn(tracks, "track_number", cities, ["city"])
-        .join(previews, song, "left")
+        deal_in_turn(numbered, "track_number", materialize(cities), ["city"])
+        .join(previews, list(SONG), "left")
         .fillna({"lyrics_preview": NO_PREVIEW})
         .select("track_number", *CHART_TRACKS.fields, *CITY_WEATHER.fields, "lyrics_preview")
     )

@@ -5,70 +5,61 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from millrace.datasets import Dataset
 from millrace.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS
+from millrace.loads import replace_tables
 from millrace.operators.merges import upsert
-from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import nested_from_json, nested_to_json, union_all
-from millrace.operators.validation import Checked, required, valid_json, validate
+from millrace.operators.validation import Checked, judge, required, split_judged, valid_json, validate
 from millrace.plans.sports import fixtures, links, searches, tables, videos
 from millrace.runs import attempt, summarize
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.documents import Feed
-from millrace.sources.lake import Lake
-from millrace.storage import cached
+from millrace.sources.lake import FILES, Lake
+from millrace.storage import cached, materialize
 from millrace.streaming.runner import run_stream
 
 
-def _store(
-    warehouse: Warehouse,
-    name: str,
-    checked: Checked,
-    *,
-    csv: bool = False,
-    partition_by: str | None = None,
-    cluster_by: Sequence[str] = (),
-) -> DataFrame:
+def _store(warehouse: Warehouse, target: Dataset, checked: Checked, *, csv: bool = False) -> DataFrame:
     """Replace a dataset's table and rejects and, if asked, its CSV export; return the stored table."""
-    writes = [
-        partial(warehouse.replace_table, name, checked.accepted, partition_by, cluster_by),
-        partial(warehouse.report_rejects, name, checked.rejected),
-    ]
-    if not csv:
-        return run_together(warehouse.spark, *writes)[0]
-    with cached(checked.accepted):
-        return run_together(warehouse.spark, *writes, partial(warehouse.export_csv, name, checked.accepted))[0]
+    stored, _ = run_together(
+        warehouse.spark,
+        lambda: target.replace(warehouse, checked.accepted),
+        lambda: warehouse.report_rejects(target.name, checked.rejected),
+    )
+    if csv:
+        warehouse.export_csv(target.name, stored)
+    return stored
 
 
 def load_sport_events(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the event table and its CSV export."""
-    checked = fixtures.events(lake.table("sport_events"))
-    cluster_by = ("league_id", "home_team_id", "away_team_id")
-    return _store(warehouse, "sport_events", checked, csv=True, partition_by="event_date", cluster_by=cluster_by)
+    return _store(warehouse, tables.sport_events, fixtures.events(lake.table("sport_events")), csv=True)
 
 
 def load_sport_teams(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the team table and its CSV export."""
-    return _store(warehouse, "sport_teams", fixtures.teams(lake.table("lake_files")), csv=True)
+    return _store(warehouse, tables.sport_teams, fixtures.teams(lake.table(FILES)), csv=True)
 
 
 def load_videos(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the video table and its CSV export, in which tag lists are checked JSON text."""
+    target = tables.video_catalog
     typed, incomplete = videos.videos(lake.table("video_snapshots"))
-    with cached(nested_to_json(typed)) as flat:
-        accepted, malformed = validate(flat, valid_json("tags", "sports_tags"))
+    with cached(judge(nested_to_json(typed), valid_json("tags", "sports_tags"))) as judged:
+        accepted, malformed = split_judged(judged)
         return run_together(
             lake.spark,
-            lambda: warehouse.replace_table("videos", nested_from_json(accepted, typed.schema)),
-            lambda: warehouse.export_csv("videos", accepted),
-            lambda: warehouse.report_rejects("videos", incomplete, malformed),
+            lambda: target.replace(warehouse, nested_from_json(accepted, typed.schema)),
+            lambda: warehouse.export_csv(target.name, accepted),
+            lambda: warehouse.report_rejects(target.name, incomplete, malformed),
         )[0]
 
 
 def load_video_metrics(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the table of daily video metrics."""
-    checked = videos.metrics(lake.table("video_snapshots"))
-    return _store(warehouse, "video_metrics", checked, partition_by="snapshot_date", cluster_by=("video_id",))
+    return _store(warehouse, tables.video_metrics, videos.metrics(lake.table("video_snapshots")))
 
 
 def keep_video_metrics(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -102,25 +93,26 @@ def load_comments(
     positive: Sequence[str] = POSITIVE_WORDS,
     negative: Sequence[str] = NEGATIVE_WORDS,
 ) -> DataFrame:
-    """Score all comments with the two word lists and export them as CSV, author and text included."""
-    return warehouse.export_csv("comments", videos.comments(lake.table("video_comments"), positive, negative))
+    """Score all comments with the two word lists and replace the comment table and its CSV export."""
+    stored = tables.comments.replace(warehouse, videos.comments(lake.table("video_comments"), positive, negative))
+    warehouse.export_csv(tables.comments.name, stored)
+    return stored
 
 
 def load_video_links(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the table of links from videos to teams and events, and its form as lists per video."""
-    sports = tables.SportsTables(lake)
-    stored = warehouse.replace_table("video_links", links.title_links(sports.videos, sports.teams, sports.events))
+    (stored,) = replace_tables(lake, warehouse, tables.video_links)
     warehouse.replace_table("video_link_lists", links.link_lists(stored))
     return stored
 
 
-def _load_interest(name: str, feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame:
-    with cached(searches.raw_scores(searches.of_kind(lake.table("trend_pulls"), feed))) as scores:
-        return _store(warehouse, name, searches.interest(scores))
+def _load_interest(target: Dataset, feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    with cached(searches.judged_scores(lake.table("trend_pulls"), feed)) as judged:
+        return _store(warehouse, target, searches.interest(judged))
 
 
-_load_search_trends = partial(_load_interest, "search_trends", searches.OVER_TIME)
-_load_regional_interest = partial(_load_interest, "regional_interest", searches.BY_REGION)
+_load_search_trends = partial(_load_interest, tables.search_trends, searches.OVER_TIME)
+_load_regional_interest = partial(_load_interest, tables.regional_interest, searches.BY_REGION)
 
 
 def load_search_interest(lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -130,29 +122,23 @@ def load_search_interest(lake: Lake, warehouse: Warehouse) -> DataFrame:
 
 
 def load_related_queries(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Export the top and rising related searches as CSV."""
-    return warehouse.export_csv("related_queries", searches.related_queries(lake.table("trend_pulls")))
+    """Export the top and rising related searches as CSV, and replace their table."""
+    return replace_tables(lake, warehouse, tables.related_queries, through=Warehouse.export_csv)[0]
 
 
-def _store_integrated(warehouse: Warehouse, *sources: DataFrame) -> DataFrame:
-    with cached(tables.integrated_events(*sources)) as rows:
-        checked = validate(rows, required("event_id", "event_name", "event_date"))
-        return _store(warehouse, "integrated_events", checked, partition_by="event_date")
+def _store_integrated(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    checked = validate(materialize(events), required("event_id", "event_name", "event_date"))
+    return _store(warehouse, tables.integrated_events, checked)
 
 
 def load_integrated_events(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the table of events with their videos and search interest, straight from the lake."""
-    sports = tables.SportsTables(lake)
-    return _store_integrated(warehouse, sports.events, sports.videos, sports.latest_metrics, sports.interest)
+    return _store_integrated(warehouse, tables.integrated_events.derive(lake))
 
 
 def _integrate_stored(_: Lake, warehouse: Warehouse) -> DataFrame:
-    events, all_videos, metrics, trends = run_together(
-        warehouse.spark,
-        *[warehouse.table(name).read for name in ("sport_events", "videos", "video_metrics", "search_trends")],
-    )
-    latest = newest_per_key(metrics, ["video_id"], ["snapshot_date"])
-    return _store_integrated(warehouse, events, all_videos, latest, trends)
+    reads = [partial(source.read, warehouse.spark, warehouse.root) for source in tables.integrated_events.inputs]
+    return _store_integrated(warehouse, tables.integrated_events(*run_together(warehouse.spark, *reads)))
 
 
 # The datasets that each step writes. Integration reads the stored output of the other steps.
@@ -185,3 +171,6 @@ def run_sports_media(lake: Lake, warehouse: Warehouse, *, steps: Sequence[str] =
         inputs = [outcome for outcome in outcomes if outcome.dataset in INTEGRATION_INPUTS]
         outcomes.append(attempt("integrated_events", partial(_integrate_stored, lake, warehouse), inputs))
     return warehouse.export_json("sports_run_summary", summarize(lake.spark, outcomes))
+
+
+ROUTINE = (run_sports_media, load_video_links)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from millrace.operators.joins import either_key_join, with_days_around
 from millrace.operators.reshape import project, union_all
 from millrace.operators.substrings import match_patterns, pattern_of
-from millrace.plans.sports.searches import OVER_TIME, of_kind
 from millrace.storage import materialize
 
 _SCORE_MATCHES = [
@@ -56,7 +55,7 @@ def link_lists(links: DataFrame) -> DataFrame:
     return links.groupBy("video_id").agg(targets("team"), targets("event"))
 
 
-def daily_scores(events: DataFrame, interest: DataFrame, days: tuple[int, int]) -> DataFrame:
+def daily_scores(events: DataFrame, trends: DataFrame, days: tuple[int, int]) -> DataFrame:
     """Total, count and peak of the scores for an event or either of its teams, per day within ``days``.
 
     ``day`` counts from the event. A score that matches in several ways counts once.
@@ -66,11 +65,8 @@ def daily_scores(events: DataFrame, interest: DataFrame, days: tuple[int, int])
         F.sum("score_count").alias("score_count"),
         F.max("peak_score").alias("peak_score"),
     ]
-    scores = of_kind(interest, OVER_TIME).withColumns(
-        {"score_total": F.col("interest_score"), "score_count": F.lit(1), "peak_score": F.col("interest_score")}
-    )
-    per_subject = materialize(scores.groupBy("related_event_id", "related_team_id", "date").agg(*totals))
+    scores = project(trends, "*", score_total="interest_score", score_count=F.lit(1), peak_score="interest_score")
     event_days = with_days_around(events, "event_date", days, "date")
-    matched = either_key_join(event_days, per_subject, _SCORE_MATCHES, ["date"], totals)
+    matched = either_key_join(event_days, scores, _SCORE_MATCHES, ["date"], totals)
     day = F.datediff("date", "event_date").cast("bigint").alias("day")
-    return matched.groupBy("event_id", "matchup", "date", day).agg(*totals)
+    return matched.groupBy("event_id", "date", day).agg(*totals)

@@ -1,15 +1,19 @@
-"""Sports media loads and reports over a lake."""
+"""Sports media loads and reports."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.datasets import Dataset
 from millrace.plans import REPORT_DATE, run_in_scratch
-from millrace.plans.sports import jobs, reports
+from millrace.plans.sports import jobs, reports, tables
 from millrace.plans.sports.fixtures import EVENT_DETAILS
-from millrace.plans.sports.tables import INTEGRATED_DETAILS, SportsTables
 from millrace.plans.sports.videos import COMMENT_DETAILS, VIDEO_DETAILS
-from millrace.sources.lake import Lake
+
+
+def _read(sources: Sequence[Dataset], spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [source.read(spark, data_dir) for source in sources]
 
 
 def sport_events_load(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -59,7 +63,7 @@ def related_queries_load(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def event_integrated_table(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The loaded table of events, each scored by its videos and the searches around it."""
-    return run_in_scratch(jobs.load_integrated_events, spark, lake_dir).drop(*INTEGRATED_DETAILS)
+    return run_in_scratch(jobs.load_integrated_events, spark, lake_dir).drop(*tables.INTEGRATED_DETAILS)
 
 
 def sports_run_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -67,36 +71,36 @@ def sports_run_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.run_sports_media, spark, lake_dir)
 
 
-def event_impact_ranking(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def event_impact_ranking(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """The fifty recent events that drew the most searches, views and engagement."""
-    sports = SportsTables(Lake(spark, lake_dir))
-    return reports.event_impact(sports.events, sports.videos, sports.latest_metrics, sports.interest, today)
+    sources = (tables.sport_events, tables.video_catalog, tables.latest_video_metrics, tables.search_trends)
+    return reports.event_impact(*_read(sources, spark, data_dir), today)
 
 
-def team_regional_affinity(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def team_regional_affinity(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """Each team's following per region, against its home market."""
-    sports = SportsTables(Lake(spark, lake_dir))
-    return reports.regional_affinity(sports.teams, sports.videos, sports.metrics, sports.interest, today)
+    sources = (tables.sport_teams, tables.video_catalog, tables.video_metrics, tables.regional_interest)
+    return reports.regional_affinity(*_read(sources, spark, data_dir), today)
 
 
-def content_type_performance(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def content_type_performance(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """How each kind of video does after each kind of game."""
-    sports = SportsTables(Lake(spark, lake_dir))
-    return reports.content_performance(sports.events, sports.videos, sports.latest_metrics, today)
+    sources = (tables.sport_events, tables.video_catalog, tables.latest_video_metrics)
+    return reports.content_performance(*_read(sources, spark, data_dir), today)
 
 
-def event_interest_decay(spark: SparkSession, lake_dir: str) -> DataFrame:
+def event_interest_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast searches and views fade after each event."""
-    sports = SportsTables(Lake(spark, lake_dir))
-    return reports.interest_decay(sports.events, sports.videos, sports.metrics, sports.interest)
+    sources = (tables.sport_events, tables.video_catalog, tables.video_metrics, tables.search_trends)
+    return reports.interest_decay(*_read(sources, spark, data_dir))
 
 
-def event_comment_sentiment(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def event_comment_sentiment(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """Volume and mood of the comments on each recent event's videos."""
-    sports = SportsTables(Lake(spark, lake_dir))
-    return reports.comment_mood(sports.events, sports.videos, sports.comments, today)
+    sources = (tables.sport_events, tables.video_catalog, tables.comments)
+    return reports.comment_mood(*_read(sources, spark, data_dir), today)
 
 
-def comment_sentiment_quartiles(spark: SparkSession, lake_dir: str) -> DataFrame:
+def comment_sentiment_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of comment sentiment per video and day."""
-    return reports.sentiment_quartiles(SportsTables(Lake(spark, lake_dir)).comments)
+    return reports.sentiment_quartiles(tables.comments.read(spark, data_dir))

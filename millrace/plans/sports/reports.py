@@ -16,7 +16,6 @@ from millrace.operators.series import half_life, value_on_day
 from millrace.operators.substrings import contains_join
 from millrace.operators.summaries import count_by
 from millrace.plans.sports import links
-from millrace.plans.sports.searches import BY_REGION, of_kind
 from millrace.plans.sports.tables import WEEK_AROUND, mean_score
 from millrace.session import run_together
 from millrace.storage import materialize
@@ -44,11 +43,8 @@ def event_impact(
     """The recent events with the highest blend of peak searches, first-week views and engagement."""
     winner = _by_result(F.col("home_team_name"), F.col("away_team_name")).alias("winner")
     events = links.with_matchup(events.where(in_last_days("event_date", RECENT_DAYS, today)), winner)
-    filmed, scores = run_together(
-        events.sparkSession,
-        lambda: links.matchup_videos(videos, events).join(latest, "video_id"),
-        lambda: links.daily_scores(events, interest, WEEK_AROUND),
-    )
+    filmed = links.matchup_videos(videos, events).join(latest, "video_id")
+    scores = links.daily_scores(events, interest, WEEK_AROUND)
     searched = scores.groupBy("event_id").agg(
         mean_score(F.col("day") < 0).alias("avg_pre_interest"),
         mean_score(F.col("day") == 0).alias("event_day_interest"),
@@ -111,7 +107,7 @@ def regional_affinity(
         return materialize(project(rows, *kept, date="snapshot_date", reactions=reactions))
 
     def region_days() -> DataFrame:
-        scores = of_kind(interest, BY_REGION).where(is_recent("date"))
+        scores = interest.where(is_recent("date"))
         days = scores.groupBy(F.col("related_team_id").alias("team_id"), "region", "date")
         return materialize(days.agg(F.avg("interest_score").alias("interest")))
 
@@ -197,11 +193,8 @@ def content_performance(
 def interest_decay(events: DataFrame, videos: DataFrame, metrics: DataFrame, interest: DataFrame) -> DataFrame:
     """Half-life and one-week retention of searches and views, for events that have both on their day."""
     events = links.with_matchup(events)
-    filmed, scores = run_together(
-        events.sparkSession,
-        lambda: links.matchup_videos(videos, events).join(metrics, "video_id"),
-        lambda: links.daily_scores(events, interest, MONTH_AFTER),
-    )
+    filmed = links.matchup_videos(videos, events).join(metrics, "video_id")
+    scores = links.daily_scores(events, interest, MONTH_AFTER).join(events, "event_id")
     views = filmed.groupBy("matchup", F.col("snapshot_date").alias("date")).agg(
         F.sum("daily_views").alias("views")
     )

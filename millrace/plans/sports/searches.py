@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.parsing import parse_instant, parse_percent, parse_whole
+from millrace.functions.parsing import parse_percent, parse_whole
 from millrace.functions.text import is_filled
 from millrace.operators.reshape import project, stack_lists
-from millrace.operators.validation import Checked, readable, required, rule, validate
+from millrace.operators.validation import Checked, judge, readable, required, rule, split_judged
 from millrace.sources.documents import Feed, read_records
-from millrace.sources.fields import each, keyed, members, raw, record, text
+from millrace.sources.fields import day, each, keyed, members, raw, record, text
 
-_SCORES = members(skip=("date", "geoName", "isPartial"))
+_SCORES = members(skip=("date", "geoName", "isPartial"), value_type="string")
 _QUERY = record(related_query=text("query"), value=raw("value"))
 
-OVER_TIME = Feed("over_time", records="", fields={"date": raw("date"), "scores": _SCORES})
+OVER_TIME = Feed("over_time", records="", fields={"date": raw("date"), "day": day("date"), "scores": _SCORES})
 BY_REGION = Feed("by_region", records="", fields={"region": text("geoName"), "scores": _SCORES})
 RELATED = Feed(
     "related",
@@ -22,29 +22,29 @@ RELATED = Feed(
 )
 
 
-def raw_scores(pulls: DataFrame) -> DataFrame:
-    """One row of unchecked text per pull, date or region, and keyword."""
-    elements = read_records(pulls, OVER_TIME, BY_REGION, route_by="kind")
+def judged_scores(pulls: DataFrame, feed: Feed) -> DataFrame:
+    """One row of text per pull, date or region, and keyword, with the ``reason`` for rejecting it, if any."""
+    elements = read_records(pulls, feed, route_by="kind")
+    if feed is OVER_TIME:
+        elements = elements.withColumn("region", F.lit(None).cast("string"))
+        is_placed = [required("date", "score"), F.when(F.isnull("day"), "unreadable date: date")]
+    else:
+        elements = elements.withColumn("day", F.to_date("fetched_at"))
+        is_placed = [required("region", "score")]
     scores = elements.select("*", F.explode_outer("scores").alias("keyword", "score")).drop("scores")
-    return scores.withColumn("score", F.col("score").try_cast("string"))
+    has_keyword = rule("missing required fields", F.isnull, "keyword")
+    return judge(scores, has_keyword, *is_placed, readable("whole number", parse_whole, "score"))
 
 
-def interest(scores: DataFrame) -> Checked:
-    """The ``raw_scores`` that are whole numbers, typed. A region's score is dated by its pull."""
-    over_time = F.col("kind") == OVER_TIME.name
-    valid, rejected = validate(
-        scores,
-        rule("missing required fields", F.isnull, "keyword"),
-        F.when(over_time, required("date", "score")).otherwise(required("region", "score")),
-        readable("date", parse_instant, "date"),
-        readable("whole number", parse_whole, "score"),
-    )
+def interest(judged: DataFrame) -> Checked:
+    """The accepted ``judged_scores``, typed. A region's score is dated by its pull."""
+    valid, rejected = split_judged(judged)
     typed = project(
         valid,
         "pull_id",
         "kind",
         "keyword",
-        date=F.when(over_time, parse_instant("date")).otherwise(F.col("fetched_at")).cast("date"),
+        date="day",
         region="region",
         interest_score=F.col("score").try_cast("bigint"),
         related_event_id="related_event_id",
@@ -53,11 +53,6 @@ def interest(scores: DataFrame) -> Checked:
     return Checked(typed, rejected)
 
 
-def of_kind(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The pulls, or the rows made from pulls, of one kind."""
-    return rows.where(F.col("kind") == feed.name)
-
-
 def related_queries(pulls: DataFrame) -> DataFrame:
     """The top and rising searches of every keyword. Values such as ``250%`` become numbers."""
     keywords = read_records(pulls, RELATED, route_by="kind").select(

@@ -1,19 +1,16 @@
-"""The sports tables of a lake, and the table that ties them together per event."""
-
-from dataclasses import dataclass
-from functools import cached_property
+"""The sports tables, which hold accepted records only, and the table that ties them together per event."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.aggregates import pooled_mean, row_count, time_of_peak
 from millrace.functions.nested import or_no_items
 from millrace.functions.numbers import log_scale, or_zero
 from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import project
 from millrace.plans.sports import fixtures, links, searches, videos
-from millrace.session import run_together
-from millrace.sources.lake import Lake
+from millrace.sources.lake import FILES
 
 WEEK_AROUND = (-7, 7)
 
@@ -21,47 +18,66 @@ WEEK_AROUND = (-7, 7)
 INTEGRATED_DETAILS = ("event_name", "videos", "daily_scores")
 
 
-@dataclass
-class SportsTables:
-    """The accepted rows of each table, derived from a lake when first asked for."""
+@dataset(
+    "sport_events", "sport_events", partition_by="event_date", cluster_by=("league_id", "home_team_id", "away_team_id")
+)
+def sport_events(fetched: DataFrame) -> DataFrame:
+    """One row per event."""
+    return fixtures.events(fetched).accepted
+
+
+@dataset("sport_teams", FILES)
+def sport_teams(files: DataFrame) -> DataFrame:
+    """One row per team."""
+    return fixtures.teams(files).accepted
+
+
+@dataset("videos", "video_snapshots")
+def video_catalog(snapshots: DataFrame) -> DataFrame:
+    """One row per video, with its length, kind of content and tags."""
+    return videos.videos(snapshots).accepted
+
 
-    lake: Lake
+@dataset("video_metrics", "video_snapshots", partition_by="snapshot_date", cluster_by=("video_id",))
+def video_metrics(snapshots: DataFrame) -> DataFrame:
+    """One row per video and day, with its totals and their changes."""
+    return videos.metrics(snapshots).accepted
 
-    @cached_property
-    def events(self) -> DataFrame:
-        """One row per event."""
-        return fixtures.events(self.lake.table("sport_events")).accepted
 
-    @cached_property
-    def teams(self) -> DataFrame:
-        """One row per team."""
-        return fixtures.teams(self.lake.table("lake_files")).accepted
+@dataset("latest_video_metrics", video_metrics)
+def latest_video_metrics(metrics: DataFrame) -> DataFrame:
+    """Each video's last row of metrics."""
+    return newest_per_key(metrics, ["video_id"], ["snapshot_date"])
 
-    @cached_property
-    def videos(self) -> DataFrame:
-        """One row per video."""
-        return videos.videos(self.lake.table("video_snapshots")).accepted
 
-    @cached_property
-    def metrics(self) -> DataFrame:
-        """One row per video and day."""
-        return videos.metrics(self.lake.table("video_snapshots")).accepted
+@dataset("comments", "video_comments")
+def comments(raw_comments: DataFrame) -> DataFrame:
+    """One row per comment, with its sentiment."""
+    return videos.comments(raw_comments)
 
-    @cached_property
-    def latest_metrics(self) -> DataFrame:
-        """Each video's last totals, straight from its newest snapshot and so without daily changes."""
-        counted = videos.counted_snapshots(self.lake.table("video_snapshots")).accepted
-        return newest_per_key(counted, ["video_id"], videos.SNAPSHOT_ORDER)
 
-    @cached_property
-    def comments(self) -> DataFrame:
-        """One row per comment."""
-        return videos.comments(self.lake.table("video_comments"))
+@dataset("search_trends", "trend_pulls")
+def search_trends(pulls: DataFrame) -> DataFrame:
+    """Search interest per pull, keyword and date."""
+    return searches.interest(searches.judged_scores(pulls, searches.OVER_TIME)).accepted
 
-    @cached_property
-    def interest(self) -> DataFrame:
-        """One row per search score."""
-        return searches.interest(searches.raw_scores(self.lake.table("trend_pulls"))).accepted
+
+@dataset("regional_interest", "trend_pulls")
+def regional_interest(pulls: DataFrame) -> DataFrame:
+    """Search interest per pull, keyword and region."""
+    return searches.interest(searches.judged_scores(pulls, searches.BY_REGION)).accepted
+
+
+@dataset("related_queries", "trend_pulls")
+def related_queries(pulls: DataFrame) -> DataFrame:
+    """The top and rising searches related to each keyword."""
+    return searches.related_queries(pulls)
+
+
+@dataset("video_links", video_catalog, sport_teams, sport_events)
+def video_links(all_videos: DataFrame, teams: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per video and team or event that its title names."""
+    return links.title_links(all_videos, teams, events)
 
 
 def mean_score(days: Column) -> Column:
@@ -91,6 +107,9 @@ def _interest_per_event(scores: DataFrame) -> DataFrame:
     )
 
 
+@dataset(
+    "integrated_events", sport_events, video_catalog, latest_video_metrics, search_trends, partition_by="event_date"
+)
 def integrated_events(
     events: DataFrame, all_videos: DataFrame, latest_metrics: DataFrame, interest: DataFrame
 ) -> DataFrame:
@@ -99,11 +118,8 @@ def integrated_events(
     The score weighs peak interest (of 100) and the magnitude of views (of a million) equally.
     """
     events = links.with_matchup(events, "event_name")
-    filmed, scores = run_together(
-        events.sparkSession,
-        lambda: links.matchup_videos(all_videos, events).join(latest_metrics, "video_id"),
-        lambda: links.daily_scores(events, interest, WEEK_AROUND),
-    )
+    filmed = links.matchup_videos(all_videos, events).join(latest_metrics, "video_id")
+    scores = links.daily_scores(events, interest, WEEK_AROUND)
     joined = events.join(_videos_per_matchup(filmed), "matchup", "left").join(
         _interest_per_event(scores), "event_id", "left"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.sources.documents import Feed, read_records
-from millrace.sources.fields import Field, Node, identifier, instant, keyed, number, raw, text, whole
+from millrace.sources.fields import Field, Node, identifier, instant, members, number, raw, text, whole
 
 # Column of a record's undeclared fields, as a map of text.
 EXTRA = "extra_fields"
@@ -13,7 +13,7 @@ _HEADER = {"error_code": raw("ctatt.errCd")}
 
 
 def _undeclared(path: str, declared: str) -> Field:
-    return keyed(path, raw(), skip=declared.split())
+    return members(path, skip=declared.split(), value_type="string")
 
 
 def _trains_with_route(document: Node) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.labels import indicator
+from millrace.loads import replace_tables
 from millrace.operators.reshape import project, promote_keys, union_all
 from millrace.plans.transit import feeds, reports, tables
 from millrace.sinks.tables import BATCH
@@ -16,8 +17,6 @@ from millrace.storage import cached
 from millrace.streaming.deliveries import once_each
 from millrace.streaming.runner import BatchHandler, route_batch, run_stream
 
-ANALYSIS_VIEW = "transit_analysis"
-
 _POLL_GROUP = ("agency", "feed", "poll_date")
 _POLL_COUNTS = """
     agency string, feed string, poll_date date, accepted_polls bigint, rejected_polls bigint, records bigint"""
@@ -73,23 +72,10 @@ def stream_transit_feeds(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return _add_up_counts(counts.read(_POLL_COUNTS))
 
 
-def create_analysis_view(movements: DataFrame) -> DataFrame:
-    """Offer movements with calendar columns and waits to SQL as ``transit_analysis``."""
-    view = tables.with_calendar_and_wait(movements)
-    view.createOrReplaceTempView(ANALYSIS_VIEW)
-    return view
-
-
 def load_transit_movements(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Create or replace the table of all predictions and positions, and the view over it."""
-    movements = tables.movements(tables.unique_polls(lake.table("transit_polls")))
-    stored = warehouse.replace_table(
-        "transit_movements",
-        movements.withColumn("recorded_date", F.to_date("recorded_at")),
-        partition_by="recorded_date",
-        cluster_by=("transit_system", "route_id"),
-    )
-    create_analysis_view(stored)
+    """Create or replace the table of all predictions and positions, and the view ``transit_analysis``."""
+    (stored,) = replace_tables(lake, warehouse, tables.movements)
+    tables.analysis.as_view(tables.analysis(stored))
     return stored.drop("recorded_date")
 
 
@@ -104,7 +90,7 @@ def stream_quarter_hours(lake: Lake, warehouse: Warehouse) -> DataFrame:
     window_date = F.to_date("window_start")
 
     def refresh(polls: DataFrame, batch: int) -> None:
-        view = tables.with_calendar_and_wait(tables.movements(polls))
+        view = tables.analysis(tables.conformed(polls))
         sums = reports.partial_quarter_hours(view).withColumn("window_date", window_date)
         partials.append_batch(sums, batch)
         touched = partials.read(sums.schema).where(windows.partitions_of(partials.read_batch(sums.schema, batch)))
@@ -113,3 +99,6 @@ def stream_quarter_hours(lake: Lake, warehouse: Warehouse) -> DataFrame:
     predicting = F.col("feed").isin([feed.name for feed in feeds.PREDICTION_FEEDS])
     _stream_polls(lake.stream("transit_polls").where(predicting), warehouse, "transit_quarter_hours", refresh)
     return windows.read(_QUARTER_HOURS)
+
+
+ROUTINE = (stream_transit_feeds, load_transit_movements, stream_quarter_hours)

@@ -1,4 +1,4 @@
-"""Transit loads and reports over a lake."""
+"""Transit loads and reports."""
 
 from datetime import date
 
@@ -7,15 +7,6 @@ from pyspark.sql import functions as F
 
 from millrace.plans import REPORT_DATE, run_in_scratch
 from millrace.plans.transit import jobs, reports, tables
-from millrace.sources.lake import raw_table
-
-
-def _movements(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.movements(tables.unique_polls(raw_table(spark, lake_dir, "transit_polls")))
-
-
-def _view(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return tables.with_calendar_and_wait(_movements(spark, lake_dir))
 
 
 def transit_feed_stream_load(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -33,31 +24,32 @@ def transit_quarter_hour_stream(spark: SparkSession, lake_dir: str) -> DataFrame
     return run_in_scratch(jobs.stream_quarter_hours, spark, lake_dir)
 
 
-def transit_analysis_view(spark: SparkSession, lake_dir: str) -> DataFrame:
+def transit_analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """All movements with calendar columns and waits, newest first; also the view ``transit_analysis``."""
-    return jobs.create_analysis_view(_movements(spark, lake_dir)).orderBy(F.desc("recorded_at"))
+    view = tables.analysis.as_view(tables.analysis.read(spark, data_dir))
+    return view.drop("recorded_date").orderBy(F.desc("recorded_at"))
 
 
-def transit_wait_times(spark: SparkSession, lake_dir: str) -> DataFrame:
+def transit_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each system's predicted waits in peak and off-peak hours."""
-    return reports.wait_times(_view(spark, lake_dir))
+    return reports.wait_times(tables.analysis.read(spark, data_dir))
 
 
-def transit_on_time_share(spark: SparkSession, lake_dir: str) -> DataFrame:
+def transit_on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each system's predictions by delay class."""
-    return reports.delay_shares(_view(spark, lake_dir))
+    return reports.delay_shares(tables.analysis.read(spark, data_dir))
 
 
-def transit_latest_positions(spark: SparkSession, lake_dir: str) -> DataFrame:
+def transit_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every vehicle was last seen, and in which state."""
-    return reports.latest_positions(_movements(spark, lake_dir))
+    return reports.latest_positions(tables.movements.read(spark, data_dir))
 
 
-def transit_busy_stations(spark: SparkSession, lake_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def transit_busy_stations(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """Last week's five busiest stations per system at both rush hours and at midday."""
-    return reports.busy_stations(_view(spark, lake_dir), today)
+    return reports.busy_stations(tables.analysis.read(spark, data_dir), today)
 
 
-def transit_reliability(spark: SparkSession, lake_dir: str) -> DataFrame:
+def transit_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady predicted waits are per system, hour and type of day."""
-    return reports.reliability(_view(spark, lake_dir))
+    return reports.reliability(tables.analysis.read(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Waits, reliability and load of transit systems. ``view`` is the result of ``with_calendar_and_wait``."""
+"""Waits, reliability and load of transit systems. ``view`` is ``transit_analysis``."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import dataset
 from millrace.functions.dates import day_type, hour_of_day, minutes_until, peak_period
 from millrace.functions.labels import first_match, flags_text
 from millrace.functions.parsing import has_form
@@ -19,11 +20,6 @@ from millrace.plans.transit.feeds import (
 AT_PLATFORM = ("ARR", "BRD")
 
 
-def unique_polls(polls: DataFrame) -> DataFrame:
-    """Each poll once. Copies agree in every column; naming more of them lets filters reach the scan."""
-    return polls.dropDuplicates(["poll_id", "agency", "feed", "polled_at"])
-
-
 def _arrival_time() -> Column:
     countdown = F.col("minutes_away")
     minutes = first_match(
@@ -45,7 +41,7 @@ def _status() -> Column:
     )
 
 
-def movements(polls: DataFrame) -> DataFrame:
+def conformed(polls: DataFrame) -> DataFrame:
     """One row per prediction or position in the accepted ones of ``polls``, which hold no copies."""
     records = accepted_records(polls, MOVEMENT_FEEDS)
     return project(
@@ -67,8 +63,17 @@ def movements(polls: DataFrame) -> DataFrame:
     )
 
 
-def with_calendar_and_wait(rows: DataFrame) -> DataFrame:
-    """Add hour, day type and peak period, and ``wait_minutes`` where the arrival still lies ahead."""
+@dataset("transit_movements", "transit_polls", partition_by="recorded_date", cluster_by=("transit_system", "route_id"))
+def movements(polls: DataFrame) -> DataFrame:
+    """The predictions and positions of all agencies, with each poll counted once."""
+    # Copies agree in every column; naming more of them than the id lets filters reach the scan.
+    unique = polls.dropDuplicates(["poll_id", "agency", "feed", "polled_at"])
+    return conformed(unique).withColumn("recorded_date", F.to_date("recorded_at"))
+
+
+@dataset("transit_analysis", movements)
+def analysis(rows: DataFrame) -> DataFrame:
+    """Movements with hour, day type and peak period, and ``wait_minutes`` where the arrival still lies ahead."""
     calendar = {
         "hour_of_day": hour_of_day("recorded_at"),
         "day_type": day_type("recorded_at"),

@@ -1,20 +1,17 @@
 """The load of the business, event and forecast tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
+from millrace.loads import replace_tables
 from millrace.plans.venues import tables
-from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
 
 
 def load_local_business(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Flatten businesses, venue events and forecasts to CSV, replace their tables, and return the first."""
-    files = lake.table("lake_files")
-    loads = [
-        partial(warehouse.replace_through_csv, feed.name, tables.flat_rows(files, feed))
-        for feed in (tables.BUSINESSES, tables.VENUE_EVENTS, tables.FORECASTS)
-    ]
-    return run_together(lake.spark, *loads)[0]
+    feeds = (tables.businesses, tables.venue_events, tables.forecasts)
+    return replace_tables(lake, warehouse, *feeds, through=Warehouse.export_csv)[0]
+
+
+ROUTINE = (load_local_business,)

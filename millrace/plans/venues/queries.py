@@ -1,10 +1,10 @@
-"""Local business loads and reports over a lake."""
+"""Local business loads and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import landed_files, run_in_scratch
+from millrace.plans import run_in_scratch
 from millrace.plans.venues import jobs, reports
-from millrace.plans.venues.tables import BUSINESSES, FORECASTS, VENUE_EVENTS, flat_rows
+from millrace.plans.venues.tables import businesses, forecasts, venue_events
 
 
 def businesses_load(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -12,23 +12,21 @@ def businesses_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.load_local_business, spark, lake_dir)
 
 
-def venue_event_hotspots(spark: SparkSession, lake_dir: str) -> DataFrame:
+def venue_event_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five postal codes with the most events, and their number of businesses."""
-    files = landed_files(spark, lake_dir)
-    return reports.event_hotspots(flat_rows(files, VENUE_EVENTS), flat_rows(files, BUSINESSES))
+    return reports.event_hotspots(venue_events.read(spark, data_dir), businesses.read(spark, data_dir))
 
 
-def business_category_ratings(spark: SparkSession, lake_dir: str) -> DataFrame:
+def business_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated business categories."""
-    return reports.category_ratings(flat_rows(landed_files(spark, lake_dir), BUSINESSES))
+    return reports.category_ratings(businesses.read(spark, data_dir))
 
 
-def business_category_spread(spark: SparkSession, lake_dir: str) -> DataFrame:
+def business_category_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with the most different businesses."""
-    return reports.category_spread(flat_rows(landed_files(spark, lake_dir), BUSINESSES))
+    return reports.category_spread(businesses.read(spark, data_dir))
 
 
-def category_reviews_near_weather(spark: SparkSession, lake_dir: str) -> DataFrame:
+def category_reviews_near_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most reviewed combinations of business category and local forecast temperature."""
-    files = landed_files(spark, lake_dir)
-    return reports.reviews_near_forecasts(flat_rows(files, BUSINESSES), flat_rows(files, FORECASTS))
+    return reports.reviews_near_forecasts(businesses.read(spark, data_dir), forecasts.read(spark, data_dir))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.datasets import feed_dataset
 from millrace.functions.text import joined, or_empty, split_trimmed
-from millrace.sources.documents import Feed, read_records
+from millrace.sources.documents import Feed
 from millrace.sources.fields import each, flag, instant, number, text, then, whole
 
 BUSINESSES = Feed(
@@ -48,12 +49,11 @@ FORECASTS = Feed(
     },
 )
 
+businesses = feed_dataset(BUSINESSES, "Businesses with their categories, address and rating.", "file_id")
+venue_events = feed_dataset(VENUE_EVENTS, "Events with the postal code of their venue.", "file_id")
+forecasts = feed_dataset(FORECASTS, "Weather forecasts per city and time.", "file_id")
 
-def flat_rows(files: DataFrame, feed: Feed) -> DataFrame:
-    """The records of one of the three feeds, with their ``file_id``."""
-    return read_records(files, feed).select("file_id", *feed.header, *feed.fields)
 
-
-def by_category(businesses: DataFrame) -> DataFrame:
+def by_category(rows: DataFrame) -> DataFrame:
     """Each business once per ``category`` between the commas of its categories."""
-    return businesses.withColumn("category", F.explode(split_trimmed("categories")))
+    return rows.withColumn("category", F.explode(split_trimmed("categories")))

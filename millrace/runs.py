@@ -48,7 +48,6 @@ def summarize(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(F.inline(rows.cast(schema)))
 
 
-def has_failures(result: DataFrame) -> bool:
-    """Whether a job's result is a summary in which some dataset failed."""
-    is_summary = tuple(result.columns) == Outcome._fields
-    return is_summary and not result.where(F.col("status") != SUCCESS).isEmpty()
+def outcomes_in(result: DataFrame) -> list[Outcome]:
+    """The outcomes in a job's result if that is a summary, and none if it is a table of data."""
+    return [Outcome(*row) for row in result.collect()] if tuple(result.columns) == Outcome._fields else []

@@ -1,8 +1,7 @@
 """Spark session settings, and helpers that act on a whole session."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,9 +19,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached results by their data.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A compressed megabyte of raw answers is a lot of parsing, so idle cores are worth smaller tasks.
+    # A compressed megabyte can be a lot of parsing or many files to write, so idle cores are worth small tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
 
@@ -30,14 +29,26 @@ def configure(spark: SparkSession) -> SparkSession:
     """Give an existing session the settings that the library relies on."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    # By default Spark starts a task for every folder that it lists.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(core_count(spark), 8))}
-    for key, value in (PREFERRED_SETTINGS | listing).items():
+    for key, value in (PREFERRED_SETTINGS | _settings_by_size(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def _settings_by_size(spark: SparkSession) -> dict[str, str]:
+    tasks = str(max(core_count(spark), 8))
+    # By default Spark starts a task for every folder that it lists.
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = tasks
+    return settings
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the session can run at once."""
     return spark.sparkContext.defaultParallelism
@@ -56,24 +67,17 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
-@contextmanager
-def retuned(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use another value for one of the preferred settings inside the block, unless the session has its own."""
-    if spark.conf.get(key, None) != PREFERRED_SETTINGS[key]:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, PREFERRED_SETTINGS[key])
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once and return their results in order.
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_most: int | None = None) -> list[Any]:
+    """Submit independent Spark actions side by side, all or ``at_most`` at a time; return their results in order.
 
     All actions finish before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+    def run(action: Callable[[], Any]) -> Any:
+        # A thread without an active session sees default settings, and then misses what it has cached.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
+    with ThreadPoolExecutor(max_workers=at_most or max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
     return [action.result() for action in running]

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.operators.merges import absent_rows
-from millrace.session import retuned
-from millrace.storage import cached, exists, hadoop_path
+from millrace.storage import cached, exists, hadoop_path, no_rows
 
 BATCH = "batch"
 
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# On a mounted disk Hadoop writes a checksum file beside each file. Parquet pages carry their own checksums.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 @dataclass(frozen=True)
@@ -37,18 +37,19 @@ class Table:
         return exists(self.spark, self.path)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The stored rows.
-
-        With a ``schema`` these are its columns, and a table without files is empty. Without one they are
-        all columns that any load has added, null in the rows of other loads.
-        """
+        """The stored rows. With a ``schema`` these are its columns, and a table without files is empty."""
         if schema is None:
-            return self.spark.read.parquet(self.path, mergeSchema=True)
+            return self.spark.read.parquet(self.path)
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         if not self.exists():
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+            return no_rows(self.spark, schema)
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        return stored if stored.columns == schema.names else stored.select(*schema.names)
+
+    def read_evolved(self) -> DataFrame:
+        """The stored rows with every column that any load has added, null in the rows of other loads."""
+        return self.spark.read.parquet(self.path, mergeSchema=True)
 
     def read_batches(self, schema: StructType) -> DataFrame:
         """Rows stored by ``append_batch``, with the name of their batch in the column ``batch``."""
@@ -114,14 +115,11 @@ class Table:
             file_system.delete(made_here, True)
 
     def _write(self, rows: DataFrame, path: str, mode: str, overwrite_scope: str = "static") -> None:
-        if self.partition_by is None:
-            clustered = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
-            clustered.write.parquet(path, mode=mode)
-            return
-        # Rebalancing gives a small partition one file and splits a crowded one over many tasks.
-        arranged = rows.hint("rebalance", self.partition_by)
-        arranged = arranged.sortWithinPartitions(self.partition_by, *self.cluster_by)
-        writer = arranged.write.option("partitionOverwriteMode", overwrite_scope)
-        # Small partitions cost by the file, not by the byte, so they must not be pooled in one task.
-        with retuned(rows.sparkSession, _SMALLEST_TASK, "1k"):
-            writer.parquet(path, mode=mode, partitionBy=self.partition_by)
+        partitioning = [self.partition_by] if self.partition_by else []
+        if partitioning:
+            # Rebalancing gives a small partition one file and splits a crowded one over many tasks.
+            rows = rows.hint("rebalance", *partitioning)
+        if partitioning or self.cluster_by:
+            rows = rows.sortWithinPartitions(*partitioning, *self.cluster_by)
+        writer = rows.write.options(partitionOverwriteMode=overwrite_scope, **_NO_CHECKSUM_FILES)
+        writer.parquet(path, mode=mode, partitionBy=partitioning or None)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.reshape import conform, nested_from_json, nested_to_json
+from millrace.session import configure
 from millrace.sinks.files import write_csv, write_json_lines, write_rejects
 from millrace.sinks.tables import BATCH, Table
 from millrace.sources.files import read_exported_csv, read_inferred_csv, read_json_lines
@@ -17,21 +18,25 @@ class Warehouse:
     """Outputs under ``root``, in ``tables/``, ``csv/``, ``json/``, ``rejects/`` and ``checkpoints/``.
 
     Streams stop once they have caught up, unless ``refresh_every`` (such as ``"15 minutes"``) keeps them
-    running.
+    running. An export for a ``batch`` goes to a folder of its own. Opening a warehouse puts the session in UTC.
     """
 
     spark: SparkSession
     root: str
     refresh_every: str | None = None
 
+    def __post_init__(self) -> None:
+        configure(self.spark)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in shared scratch space that lasts until the application ends."""
         return cls(spark, scratch_folder(spark))
 
-    def path(self, area: str, name: str) -> str:
-        """The folder of one output."""
-        return f"{self.root}/{area}/{name}"
+    def path(self, area: str, name: str, batch: int | str | None = None) -> str:
+        """The folder of one output, or of one batch of it."""
+        folder = f"{self.root}/{area}/{name}"
+        return folder if batch is None else f"{folder}/{BATCH}={batch}"
 
     def table(self, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()) -> Table:
         """A table of this warehouse, which need not exist yet."""
@@ -45,40 +50,28 @@ class Warehouse:
         table.replace(rows)
         return table.read(rows.schema)
 
-    def append_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append to an unpartitioned table and return all its stored rows."""
-        table = self.table(name)
-        table.append(rows)
-        return table.read(rows.schema)
-
-    def export_csv(self, name: str, rows: DataFrame, *, single_file: bool = False) -> DataFrame:
+    def export_csv(
+        self, name: str, rows: DataFrame, batch: int | str | None = None, *, single_file: bool = False
+    ) -> DataFrame:
         """Write CSV, with nested columns as JSON text, and return it read back in the original types."""
-        path, flat = self.path("csv", name), nested_to_json(rows)
+        path, flat = self.path("csv", name, batch), nested_to_json(rows)
         write_csv(flat, path, single_file=single_file)
         return nested_from_json(read_exported_csv(self.spark, path, flat.schema), rows.schema)
 
-    def export_inferred_csv(self, name: str, rows: DataFrame) -> DataFrame:
+    def export_inferred_csv(self, name: str, rows: DataFrame, batch: int | str | None = None) -> DataFrame:
         """Write flat rows as CSV and read them back as a loader without a schema would, by inference.
 
         Inferred columns are then brought to the original types, which keeps a table's schema steady when
         one load happens to hold only small numbers or only nulls.
         """
-        path = self.path("csv", name)
+        path = self.path("csv", name, batch)
         write_csv(rows, path)
         texts = [column for column, data_type in rows.dtypes if data_type == "string"]
         return conform(read_inferred_csv(self.spark, path, texts), rows.schema)
 
-    def replace_through_csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Export rows as CSV, replace the table of the same name with that CSV, and return the table."""
-        return self.replace_table(name, self.export_csv(name, rows))
-
-    def append_through_csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Export rows as CSV, append that CSV to the table of the same name, and return the table."""
-        return self.append_table(name, self.export_csv(name, rows))
-
     def export_json(self, name: str, rows: DataFrame, batch: int | str | None = None) -> DataFrame:
-        """Write JSON lines, in a folder of their own for a ``batch``, and return them read back."""
-        path = self.path("json", name if batch is None else f"{name}/{BATCH}={batch}")
+        """Write JSON lines and return them read back."""
+        path = self.path("json", name, batch)
         write_json_lines(rows, path)
         return read_json_lines(self.spark, path, rows.schema)
 

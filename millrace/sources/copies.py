@@ -1,0 +1,34 @@
+"""Remove repeated deliveries from a raw table without shuffling the table."""
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.operators.joins import join_null_safe
+from millrace.storage import materialize, stored_bytes
+
+# The largest stored list of repeated ids that is broadcast. An entry takes at least 8 bytes.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def place_in_files() -> Column:
+    """A number that tells apart equal rows of a Parquet table, and is the same on every read."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
+def without_copies(rows: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """One row per ``key``, where rows with equal keys are copies.
+
+    Copies are usually few. They are found from the key column alone and skipped during the scan. If there
+    are too many to broadcast, or the rows do not come straight from Parquet files, all rows are shuffled.
+    """
+    try:
+        placed = rows.withColumn("_place", place_in_files())
+    except AnalysisException:
+        return rows.dropDuplicates([key])
+    places = placed.groupBy(key).agg(F.min("_place").alias("_kept"), F.count("*").alias("_deliveries"))
+    repeated = materialize(places.where(F.col("_deliveries") > 1).drop("_deliveries"))
+    if stored_bytes(repeated) > broadcast_bytes:
+        return rows.dropDuplicates([key])
+    marked = join_null_safe(placed, F.broadcast(repeated), [key], "left")
+    return marked.where(F.coalesce("_kept", "_place") == F.col("_place")).select(*rows.columns)

@@ -12,13 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.nested import without_keys
-from millrace.functions.parsing import (
-    instant_from_epoch,
-    parse_compact_date,
-    parse_instant,
-    parse_number,
-    parse_whole,
-)
+from millrace.functions.parsing import instant_from_epoch, parse_compact_date, parse_instant, parse_number, parse_whole
 
 
 @dataclass(frozen=True, eq=False)
@@ -140,11 +134,11 @@ def each(path: str, item: Field) -> Field:
     return lambda node: F.transform(node.at(path).get("array<variant>"), lambda value: item(Node(value)))
 
 
-def members(path: str = "", skip: Sequence[str] = ()) -> Field:
-    """A JSON object as a map from its keys, except those in ``skip``, to their untyped values."""
+def members(path: str = "", skip: Sequence[str] = (), value_type: str = "variant") -> Field:
+    """A JSON object as a map from its keys, except those in ``skip``, to their values."""
 
     def read(node: Node) -> Column:
-        entries = node.at(path).get("map<string,variant>")
+        entries = node.at(path).get(f"map<string,{value_type}>")
         return without_keys(entries, skip) if skip else entries
 
     return read

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.session import configure, core_count
 from millrace.storage import is_folder, stored_bytes
 
+# The two raw tables that most subjects share: the landed files of all feeds, and the messages of all topics.
+FILES = "lake_files"
+MESSAGES = "topic_messages"
+
 SCHEMAS = {
     "ridership_hours": """
         transit_timestamp string, transit_mode string, station_complex_id string, station_complex string,
@@ -53,14 +57,15 @@ SCHEMAS = {
     "trend_pulls": """
         pull_id bigint, fetched_at timestamp, kind string, related_event_id string, related_team_id string,
         body string""",
-    "topic_messages": "message_id bigint, topic string, publish_time timestamp, payload string",
-    "lake_files": "file_id bigint, feed string, landed_at timestamp, body string",
+    MESSAGES: "message_id bigint, topic string, publish_time timestamp, payload string",
+    FILES: "file_id bigint, feed string, landed_at timestamp, body string",
     "events": """
         event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string""",
 }
 
-# Tables whose rows are whole documents, which cost far more to parse than to read or move.
-DOCUMENT_TABLES = ("drug_files", "lake_files", "topic_messages", "trend_pulls", "weather_pulls")
+# Tables whose rows are whole documents, which cost far more to parse than to read or move, and about
+# how many feeds share each. A job reads only a few feeds, and their documents often lie together.
+FEEDS_PER_TABLE = {FILES: 50, MESSAGES: 7, "trend_pulls": 3, "drug_files": 2, "weather_pulls": 2}
 SPREAD_FROM_BYTES = 4 * 1024 * 1024
 FULL_TASK_BYTES = 128 * 1024 * 1024
 
@@ -104,12 +109,12 @@ class Lake:
     def _needs_spreading(self, name: str, stored: DataFrame) -> bool:
         """Whether a few scan tasks would parse a table's documents while the other cores stand idle.
 
-        A table that fills the cluster by itself is never shuffled for this.
+        A table in which a single feed fills the cluster is never shuffled for this.
         """
-        cores = core_count(self.spark)
-        if name not in DOCUMENT_TABLES or len(stored.inputFiles()) >= cores:
+        if name not in FEEDS_PER_TABLE:
             return False
-        return SPREAD_FROM_BYTES <= stored_bytes(self.spark, self.path(name)) < cores * FULL_TASK_BYTES
+        filling = FEEDS_PER_TABLE[name] * core_count(self.spark) * FULL_TASK_BYTES
+        return SPREAD_FROM_BYTES <= stored_bytes(stored) < filling
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         # Filters pass below the shuffle, so only the documents of the wanted feeds move.

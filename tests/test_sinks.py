@@ -89,7 +89,7 @@ def test_appends_may_add_columns_and_batches_never_double(spark, warehouse):
     table.append_batch(frame(spark, "a int", [(1,)]), 0)
     for _ in range(2):
         table.append_batch(frame(spark, "a int, b string", [(2, "new")]), 1)
-    assert rows_of(table.read(), "a", "b") == [(1, None), (2, "new")]
+    assert rows_of(table.read_evolved(), "a", "b") == [(1, None), (2, "new")]
 
 
 def test_a_merge_rewrites_only_its_partitions(spark, warehouse):

@@ -81,7 +81,7 @@ def test_feeds_share_columns_one_scan_and_one_parse(small):
     assert rows_of(records, "id", "name") == [(1, "a"), (2, None)]
 
 
-def test_few_large_files_are_spread_after_the_feed_filter(small, monkeypatch):
+def test_only_middling_tables_are_spread_and_only_after_the_feed_filter(small, monkeypatch):
     small.land_files("items", {"page": {"items": [{"id": 1}]}})
     assert "Exchange" not in plan_of(read_records(small.lake.table("lake_files"), ITEMS))
     monkeypatch.setattr(lake, "SPREAD_FROM_BYTES", 1)
@@ -89,7 +89,7 @@ def test_few_large_files_are_spread_after_the_feed_filter(small, monkeypatch):
     records = read_records(small.lake.table("lake_files"), ITEMS)
     assert "RoundRobinPartitioning(2)" in plan_of(records) and "EqualTo(feed,items)" in plan_of(records)
     assert rows_of(records, "id") == [(1,)]
-    small.land_files("items", None)
+    monkeypatch.setattr(lake, "FULL_TASK_BYTES", 1)
     assert "Exchange" not in plan_of(read_records(small.lake.table("lake_files"), ITEMS))
 
 
