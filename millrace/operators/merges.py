@@ -22,9 +22,13 @@ def first_of_each_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def absent_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows that an insert-only merge adds: ``first_of_each_key`` for the keys that ``target`` lacks."""
-    oldest = first_of_each_key(source, keys, order)
-    return oldest.join(target.select(*keys), list(keys), "left_anti").select(*source.columns)
+    """The rows that an insert-only merge adds: ``first_of_each_key`` for the keys that ``target`` lacks.
+
+    A row with a null in its key is recognized by its ``order`` columns, so merging it again adds nothing.
+    """
+    identity = F.struct(*keys, own_key_if_incomplete(keys, F.struct(*order)).alias("_own")).alias("_identity")
+    oldest = first_of_each_key(source, keys, order).select("*", identity)
+    return oldest.join(target.select(identity), "_identity", "left_anti").drop("_identity")
 
 
 def upsert(

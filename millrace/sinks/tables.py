@@ -86,7 +86,7 @@ class Table:
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Add the oldest row of each key that the table lacks; see ``absent_rows``."""
-        self.append(absent_rows(self.read(rows.select(*keys).schema), rows, keys, order))
+        self.append(absent_rows(self.read(rows.select(*keys, *order).schema), rows, keys, order))
 
     def merge_batch(
         self, rows: DataFrame, batch: int | str, merge: Callable[[DataFrame, DataFrame], DataFrame]

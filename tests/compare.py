@@ -1,7 +1,9 @@
 """Compare results as multisets of rows, allowing only for floating-point noise."""
 
+import csv
 import json
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,26 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     assert len(got) == len(want)
 
 
+def assert_scalable(result: DataFrame) -> None:
+    """Fail if the plan forms all pairs of two tables or passes rows through Python."""
+    assert not re.search("NestedLoop|Cartesian|EvalPython|InPandas", plan_of(result))
+
+
+def json_lines(folder: str) -> list[dict]:
+    """The objects in all JSON files under a folder, read without Spark."""
+    files = sorted(Path(folder).rglob("*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
+def csv_records(folder: str) -> list[dict]:
+    """The records of all CSV files under a folder by their headers, read without Spark."""
+    records = []
+    for file in sorted(Path(folder).rglob("*.csv")):
+        with file.open(newline="", encoding="utf-8") as text:
+            records += csv.DictReader(text)
+    return records
+
+
 def _comparable(table: pa.Table) -> list[dict]:
     rows = table.to_pylist()
     for name in JSON_COLUMNS & set(table.column_names):

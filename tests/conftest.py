@@ -1,13 +1,15 @@
 """Fixtures for all tests. ``TEST_DATA_DIR`` names the folder that holds the sample lakes."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from millrace.session import start_session
+from millrace.session import run_together, start_session
 from millrace.sinks.warehouse import Warehouse
 from tests.lakes import SmallLake
 
@@ -15,7 +17,7 @@ from tests.lakes import SmallLake
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
     }
@@ -30,6 +32,19 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def in_background(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Callable]:
+    """Start a check for every selected case of a test, a few at a time, as one query leaves most cores idle."""
+    pool = ThreadPoolExecutor(max_workers=6)
+
+    def start(test: Callable, check: Callable[[str], None]) -> dict[str, Future]:
+        names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+        return {name: pool.submit(run_together, spark, partial(check, name)) for name in names}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def small(spark: SparkSession, tmp_path: Path) -> SmallLake:
     return SmallLake(spark, tmp_path / "lake")

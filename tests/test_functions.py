@@ -55,9 +55,10 @@ def test_money_ranges_are_written_and_read(check):
 
 
 def test_dates_must_be_real_and_in_form(check):
-    check(parsing.parse_date("x"), {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-2-9": None, "2024": None})
-    check(parsing.parse_compact_date("x"), {"20240229": date(2024, 2, 29), "20240230": None, "202402": None, None: None})
-    parts = [([2024, 2, 29], date(2024, 2, 29)), ([2023, 2, 29], None), ([2**40, 1, 1], None), ([2024, None, 1], None)]
+    leap_day = date(2024, 2, 29)
+    check(parsing.parse_date("x"), {"2024-02-29": leap_day, "2023-02-29": None, "2024-2-9": None, "2024": None})
+    check(parsing.parse_compact_date("x"), {"20240229": leap_day, "20240230": None, "202402": None, None: None})
+    parts = [([2024, 2, 29], leap_day), ([2023, 2, 29], None), ([2**40, 1, 1], None), ([2024, None, 1], None)]
     check(parsing.date_from_parts(*[F.col("x")[index] for index in range(3)]), parts, "array<bigint>")
 
 

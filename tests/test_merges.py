@@ -47,6 +47,8 @@ def test_without_versions_the_source_wins_and_must_be_unique(spark):
 
 
 def test_insert_only_adds_the_oldest_unknown_row_and_all_null_keys(spark):
-    target = frame(spark, "key int", [(1,), (None,)])
+    target = frame(spark, "key int, version int", [(1, 0), (None, 0)])
     source = frame(spark, "key int, version int", [(1, 1), (2, 3), (2, 2), (None, 4), (None, 5)])
-    assert rows_of(absent_rows(target, source, ["key"], ["version"])) == [(None, 4), (None, 5), (2, 2)]
+    added = absent_rows(target, source, ["key"], ["version"])
+    assert rows_of(added) == [(None, 4), (None, 5), (2, 2)]
+    assert rows_of(absent_rows(target.union(added), source, ["key"], ["version"])) == []

@@ -33,7 +33,8 @@ def test_lifted_fields_must_not_clash(spark):
 
 def test_parallel_lists_follow_the_first(spark):
     lists = [(1, ["a", None], [7]), (2, ["b"], [8, 9]), (3, ["c"], None), (4, None, [1])]
-    zipped = reshape.zip_lists(frame(spark, "id int, t array<string>, v array<int>", lists), ["id"], {"t": "t", "v": "v"})
+    rows = frame(spark, "id int, t array<string>, v array<int>", lists)
+    zipped = reshape.zip_lists(rows, ["id"], {"t": "t", "v": "v"})
     assert rows_of(zipped) == [(1, 0, "a", 7), (1, 1, None, None), (2, 0, "b", 8), (3, 0, "c", None)]
 
 

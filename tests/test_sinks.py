@@ -19,7 +19,9 @@ from tests.compare import rows_of
 from tests.lakes import at, frame
 
 # Made up to trip CSV and JSON writers.
-AWKWARD_TEXTS = [None, "", " ", " x ", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#x", "N/A", "null"]
+AWKWARD_TEXTS = [
+    None, "", " ", " x ", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#x", "N/A", "null",
+]
 
 KEYED = "day int, id int, version int"
 merge_newest = partial(upsert, keys=["day", "id"], order=["version"])
@@ -28,7 +30,7 @@ merge_newest = partial(upsert, keys=["day", "id"], order=["version"])
 @pytest.mark.parametrize("export", ["export_csv", "export_inferred_csv", "export_json"])
 def test_text_reads_back_unchanged(spark, warehouse, export):
     draw = random.Random(0)
-    noise = ["".join(draw.choices('ab ,"\'\n\r\t\\é🔥﻿\0', k=draw.randrange(8))) for _ in range(500)]
+    noise = ["".join(draw.choices('ab ,"\'\n\r\t\\é🔥\ufeff\0', k=draw.randrange(8))) for _ in range(500)]
     texts = [*AWKWARD_TEXTS, *noise, "long " * 100_000]
     rows = frame(spark, "a string, b string", [*zip(texts, reversed(texts), strict=True), (None, None), ("a", "b")])
     assert rows_of(getattr(warehouse, export)("texts", rows)) == rows_of(rows)
@@ -60,7 +62,8 @@ def test_csv_can_be_one_fully_quoted_file(spark, tmp_path):
 
 
 def test_rejects_of_different_shapes_share_one_output(spark, warehouse):
-    first, second = frame(spark, "a int, reason string", [(1, "r")]), frame(spark, "reason string, a string", [("s", "x")])
+    first = frame(spark, "a int, reason string", [(1, "r")])
+    second = frame(spark, "reason string, a string", [("s", "x")])
     warehouse.report_rejects("things", first, second)
     lines = [json.loads(line) for (line,) in rows_of(spark.read.text(warehouse.path("rejects", "things")))]
     assert lines == [{"reason": "r", "record": {"a": 1}}, {"reason": "s", "record": {"a": "x"}}]

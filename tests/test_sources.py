@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.sources import lake
+from millrace.sources import copies, lake
 from millrace.sources.csv_documents import CsvFeed, header_names, read_csv_records
 from millrace.sources.documents import Feed, intake_counts, is_json, read_fields_only, read_records
 from millrace.sources.fields import each, flag, identifier, keyed, number, text, unmapped_json, whole
@@ -116,7 +116,7 @@ def test_csv_documents_agree_with_the_standard_library(spark, line_end):
     rows = [["0", "a, b", "1"], ["1", 'say "hi"', "N/A"], [], ["2", "two\nlines", ""], ["3"], ["4", " x ", "5", "6"]]
     out = io.StringIO()
     csv.writer(out, lineterminator=line_end).writerows([["", "Name, full", "N"], *rows])
-    files = documents(spark, "﻿" + out.getvalue(), "", None, "only,a,header")
+    files = documents(spark, "\ufeff" + out.getvalue(), "", None, "only,a,header")
     records = read_csv_records(files, CsvFeed("items", ("", "name", "n"), id_column="name"))
     expected = [(0, "a, b", "1"), (1, 'say "hi"', None), (2, "two\nlines", None), (3, None, None), (4, " x ", "5")]
     assert rows_of(records, "record_index", "name", "n") == expected
@@ -136,7 +136,22 @@ def test_json_files_give_rows_and_name_the_skipped(spark, tmp_path):
 
 
 def test_csv_shards_go_by_position(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes("﻿date,riders\r\n2025-01-01,1\r\n".encode())
+    (tmp_path / "a.csv").write_bytes("\ufeffdate,riders\r\n2025-01-01,1\r\n".encode())
     (tmp_path / "b.csv").write_text("Day,Total\n2025-01-02,N/A\n2025-01-03,x\n")
     shards = read_csv(spark, str(tmp_path), "date date, riders bigint")
     assert rows_of(shards) == [(date(2025, 1, 1), 1), (date(2025, 1, 2), None), (date(2025, 1, 3), None)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [copies.BROADCAST_BYTES, 0])
+def test_copies_are_removed_across_files_and_shuffled_only_if_many(small, broadcast_bytes):
+    reports = [{"safetyreportid": key, "occurcountry": str(key)} for key in (1, 1, 2, None, None, *[3] * 50)]
+    small.land("drug_reports", *reports)
+    small.land("drug_reports", reports[0], {"safetyreportid": 4})
+    unique = copies.without_copies(small.lake.table("drug_reports"), "safetyreportid", broadcast_bytes)
+    assert ("hashpartitioning" in plan_of(unique)) == (broadcast_bytes == 0)
+    expected = [(None, "None"), (1, "1"), (2, "2"), (3, "3"), (4, None)]
+    assert rows_of(unique, "safetyreportid", "occurcountry") == expected
+
+
+def test_copies_are_removed_from_rows_that_are_not_stored(spark):
+    assert rows_of(copies.without_copies(frame(spark, "id int", [(1,), (1,), (2,)]), "id")) == [(1,), (2,)]

@@ -1,32 +1,27 @@
 """Every query against its DuckDB statement on a sample lake, and the shape of its plan."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
 from millrace import catalog, statements
-from tests.compare import assert_same_rows, plan_of, stated
+from tests.compare import assert_same_rows, assert_scalable, stated
 
 QUERIES = catalog.queries()
 STATED = sorted(set(QUERIES) & statements.names())
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, samples) -> Iterator[dict[str, Future]]:
-    """Start the checks of all selected queries a few at a time, as one query leaves most cores idle."""
+def checks(spark, samples, in_background) -> dict[str, Future]:
     lake_dir = samples / "sf0.01"
 
     def check(name: str) -> None:
         result, expected = QUERIES[name](spark, str(lake_dir)), stated(name, lake_dir)
         assert expected.num_rows > 0
         assert_same_rows(result, expected)
-        assert "NestedLoop" not in plan_of(result) and "Cartesian" not in plan_of(result)
+        assert_scalable(result)
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "checks" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(check, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    return in_background(test_query_matches_its_statement, check)
 
 
 def test_only_open_results_lack_a_statement():
