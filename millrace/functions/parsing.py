@@ -24,9 +24,16 @@ def has_form(text: ColumnOrName, form: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{form})\z")
 
 
+def _in_form(text: ColumnOrName, form: str) -> Column:
+    """The text if it has the form, else null."""
+    if isinstance(text, str):
+        return F.when(has_form(text, form), F.col(text))
+    # An expression may be costly, and a CASE would evaluate it twice.
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A(?:{form})\z"), 0), 0)
+
+
 def _cast_form(text: ColumnOrName, form: str, data_type: str) -> Column:
-    text = as_column(text)
-    return F.when(has_form(text, form), text.try_cast(data_type))
+    return _in_form(text, form).try_cast(data_type)
 
 
 def parse_number(text: ColumnOrName, data_type: str = "double") -> Column:
@@ -83,11 +90,10 @@ def parse_instant(text: ColumnOrName, form: str | None = None) -> Column:
     """
     if form:
         return _cast_form(text, form, "timestamp")
-    text = as_column(text)
+    iso = _in_form(text, ISO_INSTANT)
     # Spark reads an offset only after seconds, which ISO 8601 allows to be left out.
-    with_seconds = F.regexp_replace(text, r"\A(.{16})(?=[Z+-])", "$1:00")
-    instant = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
-    return F.when(has_form(text, ISO_INSTANT), instant)
+    with_seconds = F.regexp_replace(iso, r"\A(.{16})(?=[Z+-])", "$1:00")
+    return F.coalesce(iso.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
 
 
 def parse_date_and_time(date_text: ColumnOrName, time_text: ColumnOrName) -> Column:
@@ -97,7 +103,7 @@ def parse_date_and_time(date_text: ColumnOrName, time_text: ColumnOrName) -> Col
 
 def parse_clock_time(text: ColumnOrName) -> Column:
     """The text itself if it is a real time of day written ``HH:mm:ss``."""
-    return _cast_form(text, CLOCK_TIME, "string")
+    return _in_form(text, CLOCK_TIME)
 
 
 def parse_duration(text: ColumnOrName) -> Column:

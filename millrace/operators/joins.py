@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
 from millrace.operators.ranking import oldest_per_key
+from millrace.operators.reshape import project
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on ``keys`` with a ``lookup`` that was just grouped or ranked by those keys.
+
+    Spark would reuse the lookup's partitioning, and could then neither split a key that is crowded in
+    ``rows`` nor see how small the lookup has become. One more join key, implied by the others, prevents that.
+    """
+    left, right = (side.withColumn("_implied", F.isnull(keys[0])) for side in (rows, lookup))
+    return left.join(right, [*keys, "_implied"], how).drop("_implied")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,7 +73,7 @@ def interval_join(
     The date is part of the join key, so a key with a long history is spread over many tasks and no
     pair outside the interval is ever formed.
     """
-    return with_days_around(left, anchor, days, date).join(right, [*keys, date])
+    return lookup_join(with_days_around(left, anchor, days, date), right, [*keys, date])
 
 
 def either_key_join(
@@ -135,9 +146,9 @@ def translate_list(
     # Only a row's first element carries its other columns through the shuffles.
     carried = F.when(F.coalesce("_index", F.lit(0)) == 0, F.struct(*others)).alias("_others")
     found = F.when(F.col("_value").isNotNull(), F.struct("_index", "_value"))
+    values = project(lookup, _item=key, _value=value)
     return (
-        elements.select(*row_id, "_index", "_item", carried)
-        .join(lookup.select(F.col(key).alias("_item"), F.col(value).alias("_value")), "_item", "left")
+        lookup_join(elements.select(*row_id, "_index", "_item", carried), values, ["_item"], "left")
         .groupBy(*row_id)
         .agg(
             F.sort_array(F.collect_list(found))["_value"].alias(items),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from millrace.functions import ColumnOrName, as_column
-from millrace.functions.nested import without_keys
+from millrace.functions.nested import or_no_items, without_keys
 
 
 def compute_once(rows: DataFrame, name: str, value: Column | None = None) -> DataFrame:
@@ -69,9 +69,11 @@ def zip_lists(rows: DataFrame, kept: Sequence[str], lists: Mapping[str, ColumnOr
 
     A list that is null or too short gives nulls.
     """
-    leading, *others = lists
-    exploded = explode_numbered(project(rows, *kept, **lists), leading, "record_index")
-    return project(exploded, *kept, "record_index", leading, **{name: F.get(name, "record_index") for name in others})
+    leading, *_ = lists
+    listed = project(rows, *kept, **{name: or_no_items(items) for name, items in lists.items()})
+    entries = F.posexplode_outer(F.arrays_zip(*lists)).alias("record_index", "_entry")
+    zipped = listed.select(*kept, F.size(leading).alias("_length"), entries)
+    return zipped.where(F.col("record_index") < F.col("_length")).select(*kept, "record_index", "_entry.*")
 
 
 def stack_lists(rows: DataFrame, kept: Sequence[str], label: str, lists: Mapping[str, Column]) -> DataFrame:

@@ -13,6 +13,7 @@ from millrace.functions import ColumnOrName
 from millrace.functions.labels import first_match
 from millrace.functions.nested import bind
 from millrace.functions.text import is_filled
+from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import top_per_group
 from millrace.storage import materialize
 
@@ -50,8 +51,8 @@ def _anchors(patterns: DataFrame, pattern: str) -> DataFrame:
         .select(pattern, "_width", F.explode(_runs("_needle", F.col("_width"))).alias("_run"))
     )
     shared = runs.groupBy("_run").agg(F.count("*").alias("_shared"))
-    rarest = top_per_group(runs.join(shared, "_run"), [pattern], ["_shared", F.desc("_width"), "_run"], 1)
-    return rarest.drop("_shared")
+    rarest_first = ["_shared", F.desc("_width"), "_run"]
+    return top_per_group(lookup_join(runs, shared, ["_run"]), [pattern], rarest_first, 1).drop("_shared")
 
 
 def _with_text_runs(rows: DataFrame, widths: list[int]) -> DataFrame:

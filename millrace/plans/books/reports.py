@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.aggregates import row_count
 from millrace.functions.labels import bucket
 from millrace.functions.numbers import first_nonzero
+from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_key, oldest_per_key, top_per_group
 from millrace.operators.reshape import project
 from millrace.operators.summaries import compare_cohorts
@@ -26,7 +27,7 @@ def _latest(catalogue: DataFrame, *columns: str) -> DataFrame:
 
 def _with_edition(books: DataFrame, editions: DataFrame) -> DataFrame:
     """Add the edition's subjects, and let its length stand in for an unknown ``page_count``."""
-    joined = books.join(_latest(editions, "subjects", "number_of_pages"), "isbn13", "left")
+    joined = lookup_join(books, _latest(editions, "subjects", "number_of_pages"), ["isbn13"], "left")
     return joined.withColumn("page_count", first_nonzero("page_count", "number_of_pages"))
 
 
@@ -47,7 +48,7 @@ def _books(bestsellers: DataFrame, volumes: DataFrame, editions: DataFrame) -> D
 def profiles(bestsellers: DataFrame, volumes: DataFrame, editions: DataFrame) -> DataFrame:
     """Every bestseller entry with subjects, ratings, price, length and availability where known."""
     shown = ["categories", "average_rating", "ratings_count", "list_price", "epub_available", "page_count"]
-    entries = bestsellers.join(_latest(volumes, *shown, "buy_link"), "isbn13", "left")
+    entries = lookup_join(bestsellers, _latest(volumes, *shown, "buy_link"), ["isbn13"], "left")
     return _with_availability(_with_edition(entries, editions)).select(
         *BESTSELLERS.keys, "weeks_on_list", "title", "author", "subjects", *shown, "is_available"
     )
@@ -56,7 +57,7 @@ def profiles(bestsellers: DataFrame, volumes: DataFrame, editions: DataFrame) ->
 def availability(bestsellers: DataFrame, volumes: DataFrame, count: int = 100) -> DataFrame:
     """The newest, best-ranked entries that can be bought or read, with their terms of sale and access."""
     offers = _latest(volumes, "list_price", "buy_link", "epub_available", "sale_info", "access_info")
-    entries = bestsellers.join(_with_availability(offers).where("is_available"), "isbn13")
+    entries = lookup_join(bestsellers, _with_availability(offers).where("is_available"), ["isbn13"])
     return project(
         entries.orderBy(F.desc("bestseller_date"), "rank", "isbn13", "list_name", "ingest_date").limit(count),
         *BESTSELLERS.keys,

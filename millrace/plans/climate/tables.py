@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.datasets import dataset
 from millrace.functions.labels import bucket, first_match, indicator
+from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import project
 from millrace.operators.series import with_growth
@@ -118,14 +119,14 @@ def cities(weather_rows: DataFrame, air_rows: DataFrame, growth: DataFrame, plac
         newest = newest_per_key(readings.dropna(subset="city"), ["city"], ["observed_at", "message_id"])
         return newest.select("city", *columns)
 
-    joined = (
+    located = (
         latest(weather_rows, "temperature_category", "high_humidity_flag")
         .join(latest(air_rows, "aqi"), "city", "left")
         .join(places, "city", "left")
-        .join(newest_per_key(growth.dropna(subset="gdp_value"), ["country"], ["year"]), "country", "left")
     )
+    latest_gdp = newest_per_key(growth.dropna(subset="gdp_value"), ["country"], ["year"])
     return project(
-        joined,
+        lookup_join(located, latest_gdp, ["country"], "left"),
         "city",
         "country",
         "temperature_category",

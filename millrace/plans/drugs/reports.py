@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.aggregates import row_count
 from millrace.functions.dates import year_month
 from millrace.functions.numbers import percent
-from millrace.operators.joins import join_null_safe
+from millrace.operators.joins import join_null_safe, lookup_join
 from millrace.operators.ranking import top_per_group
 from millrace.operators.reshape import project
 from millrace.plans.drugs.tables import reported_drugs
@@ -66,11 +66,8 @@ def recalled_death_rates(
     grave = materialize(
         recalls.where(F.col("classification") == GRAVEST_RECALL).select("product_ndc", "termination_date")
     )
-    mentions = materialize(
-        reported_drugs(reports)
-        .join(grave.select("product_ndc").distinct(), "product_ndc")
-        .select(*use, "product_ndc", "safetyreportid", "seriousnessdeath")
-    )
+    recalled = lookup_join(reported_drugs(reports), grave.select("product_ndc").distinct(), ["product_ndc"])
+    mentions = materialize(recalled.select(*use, "product_ndc", "safetyreportid", "seriousnessdeath"))
     events = (
         mentions.drop("product_ndc")
         .distinct()

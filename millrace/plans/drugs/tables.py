@@ -213,14 +213,11 @@ def reported_drugs(reports: DataFrame) -> DataFrame:
 
 @dataset("drug_exposures", adverse_events, directory, recalls)
 def exposures(reports: DataFrame, listed: DataFrame, recalled: DataFrame) -> DataFrame:
-    """Every reported drug with its directory entry, once per recall of it or once if it has none.
-
-    The two product tables are joined first, so the far larger reports go through a single join.
-    """
-    products = listed.dropna(subset="product_ndc").join(recalled.dropna(subset="product_ndc"), "product_ndc", "full")
+    """Every reported drug with its directory entry, once per recall of it or once if it has none."""
     return (
         reported_drugs(reports)
-        .join(products, "product_ndc", "left")
+        .join(listed, "product_ndc", "left")
+        .join(recalled, "product_ndc", "left")
         .select(
             "safetyreportid",
             "drug_position",

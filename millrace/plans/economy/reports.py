@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import row_count, time_of_peak
+from millrace.operators.joins import lookup_join
 from millrace.operators.reshape import project
 
 
@@ -15,12 +16,12 @@ def monthly_against_inflation(prices: DataFrame, index: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         time_of_peak("price", F.to_date("priced_at")).alias("max_date"),
     )
-    return months.join(index, "month").select(*months.columns, "cpi_value")
+    return lookup_join(months, index, ["month"]).select(*months.columns, "cpi_value")
 
 
 def prices_with_index(prices: DataFrame, index: DataFrame) -> DataFrame:
     """Every single price beside the index value of its month."""
-    return prices.join(index, "month").drop("month")
+    return lookup_join(prices, index, ["month"]).drop("month")
 
 
 def daily_changes(stocks: DataFrame) -> DataFrame:
@@ -50,7 +51,6 @@ def stocks_against_coins(prices: DataFrame, ticker: str | None = None, coin: str
 def labor_indicators(employment: DataFrame, prices: DataFrame, unemployment: DataFrame) -> DataFrame:
     """Employment per industry in the periods that also have a price level and an unemployment rate."""
     period = ["year", "period"]
-    return (
-        employment.join(prices.join(unemployment, period), period)
-        .select("series_id", *period, "month", "industry", "employment_level", "cpi_value", "unemployment_rate")
+    return lookup_join(employment, prices.join(unemployment, period), period).select(
+        "series_id", *period, "month", "industry", "employment_level", "cpi_value", "unemployment_rate"
     )

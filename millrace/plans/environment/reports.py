@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.aggregates import row_count
 from millrace.functions.dates import hour_of_day, year_month
 from millrace.functions.numbers import percent_change
+from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import highest_rounded, top_per_group
 from millrace.operators.sequences import with_previous
 from millrace.operators.summaries import count_by, most_frequent
@@ -32,13 +33,13 @@ def wet_and_polluted(conditions: DataFrame, flow: DataFrame) -> DataFrame:
     """Hours with both heavy rain and polluted air, beside the gauges read at that place and instant."""
     hours = conditions.where((F.col("precipitation_mm") > HEAVY_RAIN) & (F.col("pm2_5") > POLLUTED_AIR))
     measures = ["temperature_c", "precipitation_mm", "pm2_5", "ozone", "streamflow_cfs", "previous_cfs"]
-    return hours.join(flow, list(PLACE_AND_TIME)).select("site_id", "observed_at", *measures)
+    return lookup_join(flow, hours, PLACE_AND_TIME).select("site_id", "observed_at", *measures)
 
 
 def rain_and_flow(weather: DataFrame, readings: DataFrame) -> DataFrame:
     """Rain and river flow in the hours that have both, with the site's flow in the last such hour."""
     measures = ["precipitation_mm", "streamflow_cfs"]
-    both = readings.join(weather, list(PLACE_AND_TIME)).dropna(subset=measures)
+    both = lookup_join(readings, weather, PLACE_AND_TIME).dropna(subset=measures)
     return flow_changes(both.select("site_id", "observed_at", *measures))
 
 

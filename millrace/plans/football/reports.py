@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.aggregates import row_count
 from millrace.functions.nested import first_where, join_lists
 from millrace.functions.numbers import percent
+from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_key, top_per_group
 from millrace.operators.reshape import project
 from millrace.operators.sequences import with_tile
@@ -70,10 +71,11 @@ def attack_against_defence(clubs: DataFrame, matches: DataFrame, season: int = S
     attacks = rated.where(F.col("goals_for") >= F.col("strong_attack"))
     defences = rated.where(F.col("goals_against") <= F.col("strong_defence"))
     in_season = F.col("season_start").between(date(season, 8, 1), date(season + 1, 7, 31))
+    finished = matches.where((F.col("status") == "FINISHED") & in_season)
+    hosts = project(attacks, "league", home_team="team_name").distinct()
+    guests = project(defences, "league", away_team="team_name").distinct()
     return (
-        matches.where((F.col("status") == "FINISHED") & in_season)
-        .join(project(attacks, "league", home_team="team_name").distinct(), ["league", "home_team"])
-        .join(project(defences, "league", away_team="team_name").distinct(), ["league", "away_team"])
+        lookup_join(lookup_join(finished, hosts, ["league", "home_team"]), guests, ["league", "away_team"])
         .groupBy("league")
         .agg(
             row_count("match_count"),

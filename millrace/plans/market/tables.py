@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.datasets import dataset
 from millrace.functions.nested import or_no_items
+from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import drop_incomplete, project
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
@@ -64,7 +65,7 @@ def sectors(files: DataFrame) -> DataFrame:
 
 
 def _with_sector(rows: DataFrame, watched: DataFrame) -> DataFrame:
-    return rows.join(watched, "ticker", "left").fillna({"category": UNWATCHED_SECTOR})
+    return lookup_join(rows, watched, ["ticker"], "left").fillna({"category": UNWATCHED_SECTOR})
 
 
 @dataset("market_stocks", FILES, sectors)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.datasets import dataset
 from millrace.functions.labels import code_label, keyword_label
 from millrace.functions.text import is_filled, leading_lines
+from millrace.operators.joins import lookup_join
 from millrace.operators.merges import own_key_if_incomplete
 from millrace.operators.ranking import newest_per_key, oldest_per_key
 from millrace.operators.reshape import drop_incomplete, project
@@ -135,9 +136,9 @@ def lyrics_previews(files: DataFrame) -> DataFrame:
 def chart_dataset(tracks: DataFrame, cities: DataFrame, previews: DataFrame) -> DataFrame:
     """Every chart track, numbered from the oldest, with a lyrics preview and a city dealt out in turn."""
     numbered = with_row_number(materialize(tracks), "track_number", FILE_ORDER)
+    placed = deal_in_turn(numbered, "track_number", materialize(cities), ["city"])
     return (
-        deal_in_turn(numbered, "track_number", materialize(cities), ["city"])
-        .join(previews, list(SONG), "left")
+        lookup_join(placed, previews, SONG, "left")
         .fillna({"lyrics_preview": NO_PREVIEW})
         .select("track_number", *CHART_TRACKS.fields, *CITY_WEATHER.fields, "lyrics_preview")
     )

@@ -9,11 +9,11 @@ from millrace.functions.aggregates import pooled_mean, quartiles, row_count, sum
 from millrace.functions.dates import in_last_days
 from millrace.functions.labels import first_match
 from millrace.functions.numbers import log_scale, or_zero, percent
-from millrace.operators.joins import interval_join
+from millrace.operators.joins import interval_join, lookup_join
 from millrace.operators.ranking import top_per_group
 from millrace.operators.reshape import compute_once, project
 from millrace.operators.series import half_life, value_on_day
-from millrace.operators.substrings import contains_join
+from millrace.operators.substrings import match_patterns, pattern_of
 from millrace.operators.summaries import count_by
 from millrace.plans.sports import links
 from millrace.plans.sports.tables import WEEK_AROUND, mean_score
@@ -92,31 +92,32 @@ def regional_affinity(
     """A team's recent search interest and video engagement per region, relative to its home country.
 
     A region's interest on a day is set against every video of the team that has metrics on that day.
-    Those pairs are never formed: a day's videos are summed first and weigh that day's interest.
+    Those pairs are never formed: a day's videos are summed per team name first, and weigh that day's interest.
     """
 
     def is_recent(moment: str) -> Column:
         return in_last_days(moment, RECENT_DAYS, today)
 
-    def team_metrics() -> DataFrame:
-        names = teams.select("team_id", "team_name", "country")
-        filmed = contains_join(videos.where(is_recent("published_at")), names, "title", "team_name")
+    named = materialize(project(teams, "team_id", "country", name=pattern_of("team_name")))
+
+    def metrics_by_name() -> DataFrame:
+        filmed = match_patterns(videos.where(is_recent("published_at")), "title", named, "name")
         rows = filmed.join(metrics.where(is_recent("snapshot_date")), "video_id")
         reactions = F.col("like_count") + F.col("comment_count")
-        kept = ["team_id", "country", "video_id", "view_count"]
+        kept = ["name", "video_id", "view_count"]
         return materialize(project(rows, *kept, date="snapshot_date", reactions=reactions))
 
     def region_days() -> DataFrame:
         scores = interest.where(is_recent("date"))
         days = scores.groupBy(F.col("related_team_id").alias("team_id"), "region", "date")
-        return materialize(days.agg(F.avg("interest_score").alias("interest")))
+        return materialize(days.agg(F.avg("interest_score").alias("interest")).join(named, "team_id"))
 
-    video_days, searched = run_together(teams.sparkSession, team_metrics, region_days)
-    team_days = video_days.groupBy("team_id", "country", "date").agg(
+    video_days, searched = run_together(teams.sparkSession, metrics_by_name, region_days)
+    name_days = video_days.groupBy("name", "date").agg(
         row_count("videos"), F.sum("view_count").alias("views"), F.sum("reactions").alias("reactions")
     )
     markets = (
-        searched.join(team_days, ["team_id", "date"])
+        lookup_join(searched, name_days, ["name", "date"])
         .groupBy("team_id", "region", F.col("region").eqNullSafe(F.col("country")).alias("is_home"))
         .agg(
             weighted_mean("interest", "videos").alias("avg_interest"),
@@ -145,11 +146,11 @@ def _videos_seen(searched: DataFrame, video_days: DataFrame) -> DataFrame:
     Videos with the same set of days are counted together. The period bounds the size of those sets.
     """
     days = F.sort_array(F.collect_list("date"))
-    per_video = video_days.groupBy("team_id", "video_id").agg(days.alias("video_dates"))
+    per_video = video_days.groupBy("name", "video_id").agg(days.alias("video_dates"))
     return (
-        searched.groupBy("team_id", "region")
+        searched.groupBy("team_id", "name", "region")
         .agg(days.alias("region_dates"))
-        .join(count_by(per_video, ["team_id", "video_dates"], "videos"), "team_id")
+        .join(count_by(per_video, ["name", "video_dates"], "videos"), "name")
         .where(F.arrays_overlap("region_dates", "video_dates"))
         .groupBy("team_id", "region")
         .agg(F.sum("videos").alias("total_videos"))
@@ -200,8 +201,8 @@ def interest_decay(events: DataFrame, videos: DataFrame, metrics: DataFrame, int
     )
     days = F.col("daily_metrics")
     curves = (
-        scores.withColumn("interest", F.col("score_total") / F.col("score_count"))
-        .join(views, ["matchup", "date"], "left")
+        lookup_join(scores, views, ["matchup", "date"], "left")
+        .withColumn("interest", F.col("score_total") / F.col("score_count"))
         .groupBy("event_id")
         .agg(F.sort_array(F.collect_list(F.struct("day", "interest", "views"))).alias("daily_metrics"))
         .withColumn("event_day_interest", value_on_day(days, "interest", 0))
@@ -273,13 +274,12 @@ def comment_mood(
         .groupBy(*game)
         .agg(F.sort_array(F.collect_list(F.struct("place", "video_id")))["video_id"].alias("top_videos"))
     )
-    return (
-        events.select("event_id", *game)
-        .join(totals.where(F.col("total_comments") >= min_comments), game)
+    games = (
+        totals.where(F.col("total_comments") >= min_comments)
         .withColumn("emotion_index", log_scale("total_comments") * (F.col("avg_sentiment") + 1))
         .join(busiest, game)
-        .drop(*game)
     )
+    return lookup_join(events.select("event_id", *game), games, game).drop(*game)
 
 
 def sentiment_quartiles(comments: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from millrace.datasets import dataset
 from millrace.functions.aggregates import pooled_mean, row_count, time_of_peak
 from millrace.functions.nested import or_no_items
 from millrace.functions.numbers import log_scale, or_zero
+from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import project
 from millrace.plans.sports import fixtures, links, searches, videos
@@ -120,9 +121,8 @@ def integrated_events(
     events = links.with_matchup(events, "event_name")
     filmed = links.matchup_videos(all_videos, events).join(latest_metrics, "video_id")
     scores = links.daily_scores(events, interest, WEEK_AROUND)
-    joined = events.join(_videos_per_matchup(filmed), "matchup", "left").join(
-        _interest_per_event(scores), "event_id", "left"
-    )
+    with_videos = lookup_join(events, _videos_per_matchup(filmed), ["matchup"], "left")
+    joined = with_videos.join(_interest_per_event(scores), "event_id", "left")
     score = 0.5 * F.col("peak_interest") / 100 + 0.5 * log_scale("total_views") / 6
     is_scored = (F.col("video_count") > 0) & (F.col("peak_interest") > 0)
     video_totals = ("video_count", "total_views", "total_likes", "total_comments")

@@ -22,7 +22,7 @@ NEARBY = 0.1
 def event_hotspots(events: DataFrame, businesses: DataFrame, count: int = 5) -> DataFrame:
     """The postal codes with the most events. Both sides are counted before they are joined."""
     busiest = most_frequent(drop_incomplete(events, "zip_code"), ["zip_code"], "event_count", count)
-    nearby = count_by(businesses.join(busiest, "zip_code", "left_semi"), ["zip_code"], "business_count")
+    nearby = count_by(businesses, ["zip_code"], "business_count")
     return project(
         busiest.join(nearby, "zip_code", "left"),
         zip="zip_code",

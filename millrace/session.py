@@ -19,6 +19,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached results by their data.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, so code generated per operator is then much faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Unlike the default type, this one has statistics by which a filter on time skips data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A compressed megabyte can be a lot of parsing or many files to write, so idle cores are worth small tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
 from millrace.functions.labels import first_match
-from millrace.operators.reshape import compute_once, explode_numbered
+from millrace.operators.reshape import compute_once, explode_numbered, project
 from millrace.sources.fields import Field, Node
 
 # The columns that order the records of landed files from oldest to newest.
@@ -81,12 +81,12 @@ def read_records(
     carried = [name for name in documents.columns if name != "body"]
     reader = _reader(feeds, route_by)
     parsed = compute_once(of_feeds(documents, *feeds, route_by=route_by), _PARSED, reader.parsed)
-    if reader.header:
-        parsed = parsed.withColumns(reader.header)
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    records = parsed.select("*", explode(reader.elements).alias("record_index", _RECORD))
+    # All that is read from a whole document is read first, or the document would be copied to each record.
+    opened = project(parsed, *carried, readable=reader.readable, **reader.header, **{_RECORD: reader.elements})
+    elements = F.posexplode_outer(_RECORD).alias("record_index", _RECORD)
+    records = opened.select(*carried, "readable", *reader.header, elements)
     if keep_empty:
-        carried += [reader.readable.alias("readable"), reader.is_record.alias("is_record")]
+        carried += ["readable", reader.is_record.alias("is_record")]
     else:
         records = records.where(reader.is_record)
     return records.select(*carried, "record_index", *reader.header, *reader.fields)

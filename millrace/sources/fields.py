@@ -70,12 +70,18 @@ def parsed(path: str, parse: Callable[[Column], Column]) -> Field:
 
 def text(path: str = "") -> Field:
     """A JSON string, unchanged."""
-    return lambda node: F.when(node.at(path).kind() == "STRING", raw(path)(node))
+    # Any value converts to text, but only a string converts to bytes.
+    return lambda node: node.at(path).get("binary").cast("string")
 
 
 def identifier(path: str = "") -> Field:
     """A JSON string or number, as text."""
-    return lambda node: F.when(node.at(path).kind().rlike("^(STRING|BIGINT|DECIMAL)"), raw(path)(node))
+
+    def read(node: Node) -> Column:
+        is_plain_number = node.at(path).kind().rlike("^(BIGINT|DECIMAL)")
+        return F.coalesce(text(path)(node), F.when(is_plain_number, raw(path)(node)))
+
+    return read
 
 
 def flag(path: str = "") -> Field:
