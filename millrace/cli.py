@@ -125,6 +125,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         _print_catalog()
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     spark = start_session(arguments.master)
     if arguments.command == "sql":
         return _deliver(operations.sql(spark, arguments.data, arguments.statement), arguments)

@@ -44,15 +44,22 @@ def minutes_until(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.when(as_column(end) > as_column(start), F.timestamp_diff("MINUTE", start, end))
 
 
-def in_last_days(moment: ColumnOrName, days: int, today: date) -> Column:
-    """Whether a date or timestamp falls on ``today`` or one of the ``days`` days before it.
+def between_days(moment: ColumnOrName, first: date | None, last: date | None) -> Column:
+    """Whether a date or timestamp falls on the days from ``first`` to ``last``. None leaves an end open.
 
     The column is compared as it is, so the test can prune partitions and row groups.
     """
     moment = as_column(moment)
-    return (moment >= F.lit(today - timedelta(days))) & (moment < F.lit(today + timedelta(1)))
+    not_early = moment >= F.lit(first) if first else F.lit(True)
+    not_late = moment < F.lit(last + timedelta(1)) if last else F.lit(True)
+    return not_early & not_late
+
+
+def in_last_days(moment: ColumnOrName, days: int, today: date) -> Column:
+    """Whether a date or timestamp falls on ``today`` or one of the ``days`` days before it."""
+    return between_days(moment, today - timedelta(days), today)
 
 
 def on_day(moment: ColumnOrName, day: date) -> Column:
     """Whether a date or timestamp falls on ``day``."""
-    return in_last_days(moment, 0, day)
+    return between_days(moment, day, day)

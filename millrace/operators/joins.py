@@ -82,12 +82,14 @@ def either_key_join(
     alternatives: Sequence[tuple[str, str]],
     keys: Sequence[str] = (),
     totals: Sequence[Column] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Pair rows that agree on all ``keys`` and on at least one ``(left, right)`` alternative, once each.
 
     Each side is repeated per key that it could match on, so a single join finds all pairs, and a pair counts
     only under the first right key on which it agrees. With ``totals``, the right side is first reduced to
-    those aggregates, so that a crowded key meets one row. A left row then gets partial totals to combine.
+    those aggregates per key and ``by`` columns, so that a crowded key meets few rows. A left row then gets
+    partial totals to combine.
     """
     partners: dict[str, list[Column]] = {}
     for ours, theirs in alternatives:
@@ -105,7 +107,7 @@ def either_key_join(
     earlier = {f"_earlier_{name}": F.when(F.col("_turn") > turn, F.col(name)) for turn, name in turns[:-1]}
     theirs = theirs.withColumns(earlier)
     if totals:
-        theirs = theirs.groupBy("_key", "_turn", *keys, *earlier).agg(*totals)
+        theirs = theirs.groupBy("_key", "_turn", *keys, *earlier, *by).agg(*totals)
     pairs = ours.join(theirs, ["_key", "_turn", *keys])
     for _, name in turns[:-1]:
         pairs = pairs.where(~F.col(f"_earlier_{name}").isin(*partners[name]).eqNullSafe(True))

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 from millrace.functions import as_column
 from millrace.operators.joins import join_null_safe
 from millrace.operators.ranking import Order
+from millrace.operators.reshape import project
 
 # Ranges are hashed to tasks; several per task even out the load.
 RANGES_PER_TASK = 4
@@ -45,14 +46,15 @@ class _Cuts:
     schema: StructType
 
     @classmethod
-    def draw(cls, candidates: DataFrame) -> "_Cuts":
-        """Evenly spaced rows of ``candidates``."""
-        ranges = RANGES_PER_TASK * int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(candidates.count(), 1))
+    def draw(cls, rows: DataFrame, key: Column, **others: Column) -> "_Cuts":
+        """The ``key`` and ``others`` of evenly spaced rows."""
+        ranges = RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(rows.count(), 1))
+        candidates = project(rows.sample(fraction, seed=0), key=key, **others)
         sample = F.sort_array(F.collect_list(F.struct("*")))
         spaced = F.filter(sample, lambda _, index: index % SAMPLES_PER_RANGE == 0)
         texts = F.transform(spaced, lambda cut: F.to_json(cut, _EXACT_TIMES))
-        return cls(candidates.sample(fraction, seed=0).agg(texts).collect()[0][0], candidates.schema)
+        return cls(candidates.agg(texts).collect()[0][0], candidates.schema)
 
     def at(self, index: Column, chosen: slice = slice(None)) -> Column:
         """The cut at ``index`` among the ``chosen`` ones, or null."""
@@ -66,7 +68,8 @@ def _with_range(rows: DataFrame, key: Column, cuts: _Cuts) -> DataFrame:
     This is a binary search that finds one bit per step. Spark compiles such steps, but would interpret a loop.
     """
     found = F.col("_range")
-    rows = rows.withColumns({"_key": key, "_range": F.lit(0)})
+    # The cuts' fields are all nullable. Left unlike them, the key would be converted at every step.
+    rows = rows.withColumns({"_key": key.cast(cuts.schema["key"].dataType.simpleString()), "_range": F.lit(0)})
     for bit in reversed(range(len(cuts.rows).bit_length())):
         middle = cuts.at(found, slice(2**bit - 1, None, 2 ** (bit + 1)))
         rows = rows.withColumn("_range", 2 * found + F.when(middle["key"] < F.col("_key"), 1).otherwise(0))
@@ -82,7 +85,7 @@ def with_previous(rows: DataFrame, value: str, name: str, order: Order, by: Sequ
     key = _sort_key([*by, *order])
     group = _sort_key(by) if by else F.lit(0)
     handed_on = F.struct(group.alias("group"), F.col(value).alias("value"))
-    cuts = _Cuts.draw(rows.select(key.alias("key"), handed_on.alias("row")))
+    cuts = _Cuts.draw(rows, key, row=handed_on)
     within_range = F.lag(handed_on).over(Window.partitionBy("_range").orderBy(*by, *order))
     before = F.coalesce(within_range, cuts.at(F.col("_range") - 1)["row"])
     return (
@@ -96,7 +99,7 @@ def with_previous(rows: DataFrame, value: str, name: str, order: Order, by: Sequ
 def with_row_number(rows: DataFrame, name: str, order: Order) -> DataFrame:
     """Add ``name``: each row's place in ``order`` over the whole table, counted from 0."""
     key = _sort_key(order)
-    cuts = _Cuts.draw(rows.select(key.alias("key")))
+    cuts = _Cuts.draw(rows, key)
     ranged = _with_range(rows, key, cuts)
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts.rows))), initial=0))

@@ -1,5 +1,7 @@
 """Crime loads and reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans import run_in_scratch
@@ -21,9 +23,11 @@ def incident_city_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cities_against_nation(tables.incidents.read(spark, data_dir))
 
 
-def incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents per city and month from 2020 to 2024."""
-    return reports.by_month(tables.incidents.read(spark, data_dir))
+def incidents_by_month(
+    spark: SparkSession, data_dir: str, *, first_day: date = reports.FIRST_DAY, last_day: date = reports.LAST_DAY
+) -> DataFrame:
+    """Incidents per city and month, by default from 2020 to 2024."""
+    return reports.by_month(tables.incidents.read(spark, data_dir), first_day, last_day)
 
 
 def incidents_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:

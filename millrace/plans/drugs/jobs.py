@@ -3,9 +3,10 @@
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.dates import between_days
 from millrace.plans.drugs import tables
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
@@ -15,14 +16,6 @@ from millrace.sources.lake import SCHEMAS, Lake
 from millrace.storage import cached
 
 
-def _received(first_day: date | None, last_day: date | None, form: str) -> Column:
-    """Whether a ``receivedate`` written in ``form`` lies between the days that are given."""
-    received = F.col("receivedate")
-    not_early = received >= first_day.strftime(form) if first_day else F.lit(True)
-    not_late = received <= last_day.strftime(form) if last_day else F.lit(True)
-    return not_early & not_late
-
-
 def load_drug_reports(
     lake: Lake,
     warehouse: Warehouse,
@@ -41,13 +34,19 @@ def load_drug_reports(
     else:
         raw = lake.table("drug_reports", skip_corrupt_files=True)
     last_day = last_day or first_day
-    reports = tables.adverse_events(raw.where(_received(first_day, last_day, "%Y%m%d")))
+    # Raw dates sort as text, which lets the scan skip other days.
+    if first_day:
+        raw = raw.where(F.col("receivedate") >= f"{first_day:%Y%m%d}")
+    if last_day:
+        raw = raw.where(F.col("receivedate") <= f"{last_day:%Y%m%d}")
+
+    reports = tables.adverse_events(raw)
     table = tables.adverse_events.table(warehouse)
     table.replace_partitions(reports)
 
     stored = table.read(reports.schema)
     export = f"adverse_events/{first_day or 'start'}_to_{last_day or 'end'}"
-    warehouse.export_json(export, stored.where(_received(first_day, last_day, "%Y-%m-%d")))
+    warehouse.export_json(export, stored.where(between_days("receivedate", first_day, last_day)))
     return stored
 
 

@@ -11,7 +11,6 @@ from millrace.operators.ranking import highest_rounded, top_per_group
 from millrace.operators.sequences import with_previous
 from millrace.operators.summaries import count_by, most_frequent
 from millrace.plans.environment.tables import PLACE, PLACE_AND_TIME, flow_changes
-from millrace.sources.copies import place_in_files
 
 # Rain in mm per hour, and fine particles in micrograms per cubic metre.
 HEAVY_RAIN = 2
@@ -103,11 +102,11 @@ def strongest_gusts(disasters: DataFrame, count: int = 5) -> DataFrame:
 def changes_along_series(readings: DataFrame) -> DataFrame:
     """Each finite, timed ``value`` of a stored table beside the one before it in time, over all rows.
 
-    Ties go by ``event_id`` and value. Exact copies are told apart by their place in the table's files,
+    Ties go by ``event_id`` and value. Exact copies are told apart by their place in their file,
     so that even a great many of them are spread over tasks.
     """
     order = ["ts", "event_id", "value"]
-    copy = place_in_files().alias("_copy")
+    copy = F.col("_metadata.row_index").alias("_copy")
     finite = readings.where(F.col("ts").isNotNull() & (F.abs("value") < float("inf")))
     series = with_previous(finite.select(*order, copy), "value", "previous_value", [*order, "_copy"])
     change = percent_change("previous_value", "value").alias("percent_change")

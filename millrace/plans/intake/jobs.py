@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from millrace.plans.intake import reports, tables
 from millrace.sinks.tables import Table
 from millrace.sinks.warehouse import Warehouse
-from millrace.sources.files import read_whole_files, with_path_parts
+from millrace.sources.files import stream_whole_files, with_path_parts
 from millrace.sources.lake import FILES, MESSAGES, SCHEMAS, Lake
 from millrace.sources.messages import decode_messages
+from millrace.storage import exists
 from millrace.streaming.deliveries import once_each
 from millrace.streaming.runner import route_batch, run_stream
 
 
 def land_files(lake: Lake, warehouse: Warehouse, *, folder: str) -> DataFrame:
-    """Add the files at ``folder/<feed>/<name>`` to the lake, unless it already has them unchanged."""
-    files = with_path_parts(read_whole_files(lake.spark, folder), {"feed": r"/([^/]+)/[^/]+\z"})
-    table = Table(lake.spark, lake.path(FILES), cluster_by=("feed",))
-    new = files.join(table.read("file_id bigint"), "file_id", "left_anti")
-    table.append(new.select("file_id", "feed", "landed_at", "body"))
-    return warehouse.replace_table("feed_health", reports.json_feed_health(table.read(SCHEMAS[FILES])))
+    """Add the new files at ``folder/<feed>/<name>`` to the lake, and return all its landed files.
+
+    A new lake is partitioned by feed; an existing one keeps its layout. A warehouse follows one folder.
+    """
+    is_flat = exists(lake.spark, lake.path(FILES)) and not lake.is_partitioned_by(FILES, "feed")
+    table = Table(lake.spark, lake.path(FILES), None if is_flat else "feed", cluster_by=("feed", "landed_at"))
+
+    def store(files: DataFrame, _: int) -> None:
+        # Later streams know the lake's files by path, so a replay must not write any of them anew.
+        table.append(files.join(table.read("file_id bigint"), "file_id", "left_anti"))
+
+    arrived = with_path_parts(stream_whole_files(lake.spark, folder), {"feed": r"/([^/]+)/[^/]+\z"})
+    run_stream(arrived.select("file_id", "feed", "landed_at", "body"), warehouse, "landed_files", store)
+    return table.read(SCHEMAS[FILES])
 
 
 def check_csv_files(lake: Lake, warehouse: Warehouse, *, newest_only: bool = False) -> DataFrame:

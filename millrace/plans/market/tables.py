@@ -68,7 +68,7 @@ def _with_sector(rows: DataFrame, watched: DataFrame) -> DataFrame:
     return lookup_join(rows, watched, ["ticker"], "left").fillna({"category": UNWATCHED_SECTOR})
 
 
-@dataset("market_stocks", FILES, sectors)
+@dataset("market_stocks", FILES, sectors, cluster_by=("date", "ticker"))
 def stock_bars(files: DataFrame, watched: DataFrame) -> DataFrame:
     """The first bar of every file that has a ticker and a time, with its sector."""
     bars = drop_incomplete(read_records(files, STOCKS), "ticker", "date")
@@ -82,14 +82,14 @@ def stock_bars(files: DataFrame, watched: DataFrame) -> DataFrame:
     )
 
 
-@dataset("market_news", FILES, sectors)
+@dataset("market_news", FILES, sectors, cluster_by=("published_at",))
 def headlines(files: DataFrame, watched: DataFrame) -> DataFrame:
     """Every article that has a company, a ticker, a title and a time, with its sector."""
     articles = drop_incomplete(read_records(files, COMPANY_NEWS), "company", "ticker", "title", "published_at")
     return _with_sector(articles, watched).select("file_id", *COMPANY_NEWS.fields, "category")
 
 
-@dataset("market_searches", FILES)
+@dataset("market_searches", FILES, cluster_by=("start_date",))
 def searches(files: DataFrame) -> DataFrame:
     """Every trending search. A bad field is null, or an empty list, and never costs the row."""
     return read_records(files, HOT_SEARCHES).select("file_id", *HOT_SEARCHES.fields)

@@ -1,4 +1,4 @@
-"""News loads and reports."""
+"""News loads and reports. Reports score by word lists or, with ``graded``, by the graded model."""
 
 from datetime import date
 
@@ -8,6 +8,10 @@ from millrace.plans import REPORT_DATE, run_in_scratch
 from millrace.plans.news import jobs, reports, tables
 
 
+def _scored(spark: SparkSession, data_dir: str, graded: bool) -> DataFrame:
+    return (tables.polarity if graded else tables.sentiment).read(spark, data_dir)
+
+
 def news_clean_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The loaded articles of all three services, with cleaned text."""
     return run_in_scratch(jobs.append_news_articles, spark, lake_dir)
@@ -18,26 +22,28 @@ def news_polarity_model(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.score_news_articles, spark, lake_dir)
 
 
-def news_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Article volume and word-list sentiment per service and day."""
-    return reports.by_source_and_day(tables.sentiment.read(spark, data_dir))
+def news_daily_sentiment(spark: SparkSession, data_dir: str, *, graded: bool = False) -> DataFrame:
+    """Article volume and sentiment per service and day."""
+    return reports.by_source_and_day(_scored(spark, data_dir, graded))
 
 
-def news_sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Article volume and word-list sentiment per day over all services."""
-    return reports.by_day(tables.sentiment.read(spark, data_dir))
+def news_sentiment_by_day(spark: SparkSession, data_dir: str, *, graded: bool = False) -> DataFrame:
+    """Article volume and sentiment per day over all services."""
+    return reports.by_day(_scored(spark, data_dir, graded))
 
 
-def news_positive_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_positive_sources(spark: SparkSession, data_dir: str, *, graded: bool = False) -> DataFrame:
     """The news services with the most upbeat titles."""
-    return reports.most_positive_sources(tables.sentiment.read(spark, data_dir))
+    return reports.most_positive_sources(_scored(spark, data_dir, graded))
 
 
-def news_volatile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_volatile_sources(spark: SparkSession, data_dir: str, *, graded: bool = False) -> DataFrame:
     """The news services whose tone swings most."""
-    return reports.most_volatile_sources(tables.sentiment.read(spark, data_dir))
+    return reports.most_volatile_sources(_scored(spark, data_dir, graded))
 
 
-def news_most_negative_titles(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+def news_most_negative_titles(
+    spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE, graded: bool = False
+) -> DataFrame:
     """The two gloomiest titles of the last week."""
-    return reports.most_negative_titles(tables.sentiment.read(spark, data_dir), today)
+    return reports.most_negative_titles(_scored(spark, data_dir, graded), today)

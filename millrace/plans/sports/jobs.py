@@ -15,7 +15,6 @@ from millrace.plans.sports import fixtures, links, searches, tables, videos
 from millrace.runs import attempt, summarize
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
-from millrace.sources.documents import Feed
 from millrace.sources.lake import FILES, Lake
 from millrace.storage import cached, materialize
 from millrace.streaming.runner import run_stream
@@ -62,14 +61,14 @@ def load_video_metrics(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return _store(warehouse, tables.video_metrics, videos.metrics(lake.table("video_snapshots")))
 
 
-def keep_video_metrics(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep the table ``video_metrics_live`` current with a stream of snapshots, however late they come.
+def stream_video_metrics(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Keep the table ``video_metrics_live`` current with newly landed snapshots, however late they come.
 
     The table is the stream's only state: each row remembers its snapshot. A batch reads the history of
     its videos from it and rewrites only the days on which a row changes.
     """
     table = warehouse.table("video_metrics_live", partition_by="snapshot_date", cluster_by=("video_id",))
-    counted = videos.counted_snapshots(snapshots).accepted
+    counted = videos.counted_snapshots(lake.stream("video_snapshots")).accepted
     schema = videos.daily_rows(counted).schema
     merge = partial(upsert, keys=videos.METRIC_KEYS, order=videos.SNAPSHOT_ORDER)
 
@@ -81,11 +80,6 @@ def keep_video_metrics(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     return table.read(schema).drop(*videos.SNAPSHOT_ORDER)
 
 
-def stream_video_metrics(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Fold newly landed snapshots into the live table of daily video metrics."""
-    return keep_video_metrics(lake.stream("video_snapshots"), warehouse)
-
-
 def load_comments(
     lake: Lake,
     warehouse: Warehouse,
@@ -106,8 +100,8 @@ def load_video_links(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return stored
 
 
-def _load_interest(target: Dataset, feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame:
-    with cached(searches.judged_scores(lake.table("trend_pulls"), feed)) as judged:
+def _load_interest(target: Dataset, kind: str, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    with cached(searches.judged_scores(lake.table("trend_pulls"), kind)) as judged:
         return _store(warehouse, target, searches.interest(judged))
 
 

@@ -5,14 +5,20 @@ A video belongs to every event between the two teams that its title names. Such
 are filmed often do not cost videos times events.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.aggregates import pooled_mean
 from millrace.operators.joins import either_key_join, with_days_around
 from millrace.operators.reshape import project, union_all
 from millrace.operators.substrings import match_patterns, pattern_of
 from millrace.storage import materialize
 
+# Events that agree in these columns have the same videos on the same days.
+GAME = ("matchup", "event_date")
+
 _SCORE_MATCHES = [
     ("home_team_id", "related_team_id"),
     ("away_team_id", "related_team_id"),
@@ -55,10 +61,11 @@ def link_lists(links: DataFrame) -> DataFrame:
     return links.groupBy("video_id").agg(targets("team"), targets("event"))
 
 
-def daily_scores(events: DataFrame, trends: DataFrame, days: tuple[int, int]) -> DataFrame:
+def daily_scores(events: DataFrame, trends: DataFrame, days: tuple[int, int], by: Sequence[str] = ()) -> DataFrame:
     """Total, count and peak of the scores for an event or either of its teams, per day within ``days``.
 
-    ``day`` counts from the event. A score that matches in several ways counts once.
+    ``day`` counts from the event, and ``interest`` is the day's mean. A score that matches in several ways
+    counts once. Scores that differ in the ``by`` columns are kept apart.
     """
     totals = [
         F.sum("score_total").alias("score_total"),
@@ -67,6 +74,7 @@ def daily_scores(events: DataFrame, trends: DataFrame, days: tuple[int, int]) ->
     ]
     scores = project(trends, "*", score_total="interest_score", score_count=F.lit(1), peak_score="interest_score")
     event_days = with_days_around(events, "event_date", days, "date")
-    matched = either_key_join(event_days, scores, _SCORE_MATCHES, ["date"], totals)
+    matched = either_key_join(event_days, scores, _SCORE_MATCHES, ["date"], totals, by)
     day = F.datediff("date", "event_date").cast("bigint").alias("day")
-    return matched.groupBy("event_id", "date", day).agg(*totals)
+    interest = pooled_mean("score_total", "score_count").alias("interest")
+    return matched.groupBy("event_id", *by, "date", day).agg(*totals, interest)

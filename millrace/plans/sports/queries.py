@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.datasets import Dataset
 from millrace.plans import REPORT_DATE, run_in_scratch
-from millrace.plans.sports import jobs, reports, tables
+from millrace.plans.sports import jobs, reports, tables, timelines
 from millrace.plans.sports.fixtures import EVENT_DETAILS
 from millrace.plans.sports.videos import COMMENT_DETAILS, VIDEO_DETAILS
 
@@ -104,3 +104,21 @@ def event_comment_sentiment(spark: SparkSession, data_dir: str, *, today: date =
 def comment_sentiment_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of comment sentiment per video and day."""
     return reports.sentiment_quartiles(tables.comments.read(spark, data_dir))
+
+
+def event_search_curves(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+    """The interest in each keyword, day by day in the week around each recent event."""
+    events, trends = _read((tables.sport_events, tables.search_trends), spark, data_dir)
+    return timelines.keyword_curves(reports.recent(events, today), trends)
+
+
+def event_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches, new videos, views and likes, day by day in the month after each event."""
+    sources = (tables.sport_events, tables.video_catalog, tables.video_metrics, tables.search_trends)
+    return timelines.daily_activity(*_read(sources, spark, data_dir))
+
+
+def event_comment_days(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+    """Volume and mood of comments, day by day in the two weeks after each recent event."""
+    events, *others = _read((tables.sport_events, tables.video_catalog, tables.comments), spark, data_dir)
+    return timelines.comment_days(reports.recent(events, today), *others)

@@ -11,25 +11,30 @@ from millrace.functions.labels import first_match
 from millrace.functions.numbers import log_scale, or_zero, percent
 from millrace.operators.joins import interval_join, lookup_join
 from millrace.operators.ranking import top_per_group
-from millrace.operators.reshape import compute_once, project
+from millrace.operators.reshape import project
 from millrace.operators.series import half_life, value_on_day
 from millrace.operators.substrings import match_patterns, pattern_of
 from millrace.operators.summaries import count_by
 from millrace.plans.sports import links
-from millrace.plans.sports.tables import WEEK_AROUND, mean_score
+from millrace.plans.sports.tables import mean_score
+from millrace.plans.sports.timelines import (
+    FORTNIGHT_AFTER,
+    MONTH_AFTER,
+    WEEK_AFTER,
+    WEEK_AROUND,
+    dated_comments,
+    video_comment_days,
+)
 from millrace.session import run_together
 from millrace.storage import materialize
 
 RECENT_DAYS = 90
 SEASON_DAYS = 180
 
-# Days after an event, first and last.
-WEEK_AFTER = (0, 7)
-FORTNIGHT_AFTER = (0, 14)
-MONTH_AFTER = (0, 30)
 
-# A comment is positive above this score and negative below its opposite.
-CLEAR_SENTIMENT = 0.5
+def recent(events: DataFrame, today: date, days: int = RECENT_DAYS) -> DataFrame:
+    """The events of the last ``days`` days."""
+    return events.where(in_last_days("event_date", days, today))
 
 
 def _by_result(home_win: Column | str, away_win: Column | str) -> Column:
@@ -42,7 +47,7 @@ def event_impact(
 ) -> DataFrame:
     """The recent events with the highest blend of peak searches, first-week views and engagement."""
     winner = _by_result(F.col("home_team_name"), F.col("away_team_name")).alias("winner")
-    events = links.with_matchup(events.where(in_last_days("event_date", RECENT_DAYS, today)), winner)
+    events = links.with_matchup(recent(events, today), winner)
     filmed = links.matchup_videos(videos, events).join(latest, "video_id")
     scores = links.daily_scores(events, interest, WEEK_AROUND)
     searched = scores.groupBy("event_id").agg(
@@ -163,7 +168,7 @@ def content_performance(
     """Views and engagement of each kind of video published within two weeks of each kind of game."""
     gap = F.abs(F.col("home_score").cast("decimal(20)") - F.col("away_score"))
     events = links.with_matchup(
-        events.where(in_last_days("event_date", SEASON_DAYS, today)),
+        recent(events, today, SEASON_DAYS),
         first_match([(gap >= 3, "Blowout"), (gap <= 1, "Close Game")], "Standard Game").alias("game_type"),
         _by_result("Home Win", "Away Win").alias("result_type"),
     )
@@ -202,7 +207,6 @@ def interest_decay(events: DataFrame, videos: DataFrame, metrics: DataFrame, int
     days = F.col("daily_metrics")
     curves = (
         lookup_join(scores, views, ["matchup", "date"], "left")
-        .withColumn("interest", F.col("score_total") / F.col("score_count"))
         .groupBy("event_id")
         .agg(F.sort_array(F.collect_list(F.struct("day", "interest", "views"))).alias("daily_metrics"))
         .withColumn("event_day_interest", value_on_day(days, "interest", 0))
@@ -221,34 +225,15 @@ def interest_decay(events: DataFrame, videos: DataFrame, metrics: DataFrame, int
     )
 
 
-def _comments_by_day(comments: DataFrame) -> DataFrame:
-    """Video, ``comment_date`` and score of the comments that have all three."""
-    dated = compute_once(comments, "comment_date", F.to_date("published_at"))
-    return compute_once(dated.dropna(subset=["video_id", "comment_date"]), "sentiment_score")
-
-
 def _comments_per_video(events: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
     """Totals of the comments in the two weeks after an event, per matchup, event date and video."""
-    score = F.col("sentiment_score")
-    video_days = (
-        _comments_by_day(comments)
-        .groupBy("video_id", "comment_date")
-        .agg(
-            row_count("comments"),
-            F.count_if(score > CLEAR_SENTIMENT).alias("positive"),
-            F.count_if(score < -CLEAR_SENTIMENT).alias("negative"),
-            F.avg(score).alias("mood"),
-        )
-        .join(links.matchup_videos(videos.select("video_id", "title"), events), "video_id")
-    )
-    games = events.select("matchup", "event_date").distinct()
     return (
-        interval_join(games, video_days, ["matchup"], "event_date", "comment_date", FORTNIGHT_AFTER)
-        .groupBy("matchup", "event_date", "video_id")
+        video_comment_days(events, videos, comments)
+        .groupBy(*links.GAME, "video_id")
         .agg(
             *[F.sum(name).alias(name) for name in ("comments", "positive", "negative", "mood")],
             row_count("days"),
-            sum_if(F.datediff("comment_date", "event_date") <= 1, "comments").alias("early"),
+            sum_if(F.col("day") <= 1, "comments").alias("early"),
         )
     )
 
@@ -257,9 +242,9 @@ def comment_mood(
     events: DataFrame, videos: DataFrame, comments: DataFrame, today: date, min_comments: int = 100
 ) -> DataFrame:
     """Volume and mood of two weeks of comments after each recent event, with its ten busiest videos."""
-    events = links.with_matchup(events.where(in_last_days("event_date", RECENT_DAYS, today)))
+    events = links.with_matchup(recent(events, today))
     per_video = materialize(_comments_per_video(events, videos, comments))
-    game = ["matchup", "event_date"]
+    game = list(links.GAME)
     totals = per_video.groupBy(*game).agg(
         row_count("total_videos"),
         F.sum("comments").alias("total_comments"),
@@ -286,7 +271,7 @@ def sentiment_quartiles(comments: DataFrame) -> DataFrame:
     """The exact number and approximate sentiment quartiles of each video's comments per day."""
     bounds = quartiles("sentiment_score")
     return (
-        _comments_by_day(comments)
+        dated_comments(comments)
         .groupBy("video_id", "comment_date")
         .agg(row_count("comment_count"), bounds[0].alias("sentiment_p25"), bounds[1].alias("sentiment_p75"))
     )

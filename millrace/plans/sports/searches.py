@@ -1,20 +1,24 @@
 """Search interest and related searches, from answers whose keys are the keywords."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.parsing import parse_percent, parse_whole
+from millrace.functions.parsing import parse_instant, parse_percent, parse_whole
 from millrace.functions.text import is_filled
-from millrace.operators.reshape import project, stack_lists
+from millrace.operators.reshape import project, stack_lists, zip_lists
 from millrace.operators.validation import Checked, judge, readable, required, rule, split_judged
-from millrace.sources.documents import Feed, read_records
-from millrace.sources.fields import day, each, keyed, members, raw, record, text
+from millrace.sources.documents import Feed, parse_documents, read_records
+from millrace.sources.fields import each, keyed, raw, record, text
+
+OVER_TIME, BY_REGION = "over_time", "by_region"
+
+# The keys of an element that are not keywords.
+LABELS = ("date", "geoName", "isPartial")
 
-_SCORES = members(skip=("date", "geoName", "isPartial"), value_type="string")
 _QUERY = record(related_query=text("query"), value=raw("value"))
 
-OVER_TIME = Feed("over_time", records="", fields={"date": raw("date"), "day": day("date"), "scores": _SCORES})
-BY_REGION = Feed("by_region", records="", fields={"region": text("geoName"), "scores": _SCORES})
 RELATED = Feed(
     "related",
     records=None,
@@ -22,18 +26,26 @@ RELATED = Feed(
 )
 
 
-def judged_scores(pulls: DataFrame, feed: Feed) -> DataFrame:
+def judged_scores(pulls: DataFrame, kind: str) -> DataFrame:
     """One row of text per pull, date or region, and keyword, with the ``reason`` for rejecting it, if any."""
-    elements = read_records(pulls, feed, route_by="kind")
-    if feed is OVER_TIME:
-        elements = elements.withColumn("region", F.lit(None).cast("string"))
-        is_placed = [required("date", "score"), F.when(F.isnull("day"), "unreadable date: date")]
+    documents, root, is_readable = parse_documents(pulls.where(F.col("kind") == kind))
+    unzip = partial(zip_lists, documents.where(is_readable), pulls.drop("body").columns)
+    entries = root.get("array<map<string,string>>")
+    if kind == OVER_TIME:
+        elements = project(unzip({"entries": entries}), "*", date="entries.date", region=F.lit(None).cast("string"))
+        dated = elements.withColumn("day", F.to_date(parse_instant("date")))
+        rules = [required("date", "score"), F.when(F.isnull("day"), "unreadable date: date")]
     else:
-        elements = elements.withColumn("day", F.to_date("fetched_at"))
-        is_placed = [required("region", "score")]
-    scores = elements.select("*", F.explode_outer("scores").alias("keyword", "score")).drop("scores")
-    has_keyword = rule("missing required fields", F.isnull, "keyword")
-    return judge(scores, has_keyword, *is_placed, readable("whole number", parse_whole, "score"))
+        elements = unzip({"entries": entries, "region": each("", text("geoName"))(root)})
+        dated = elements.withColumn("day", F.to_date("fetched_at"))
+        rules = [required("region", "score")]
+    scores = dated.select("*", F.explode_outer("entries").alias("keyword", "score")).drop("entries")
+    return judge(
+        scores.where(F.isnull("keyword") | ~F.col("keyword").isin(*LABELS)),
+        rule("missing required fields", F.isnull, "keyword"),
+        *rules,
+        readable("whole number", parse_whole, "score"),
+    )
 
 
 def interest(judged: DataFrame) -> Checked:

@@ -11,10 +11,9 @@ from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import project
 from millrace.plans.sports import fixtures, links, searches, videos
+from millrace.plans.sports.timelines import WEEK_AROUND
 from millrace.sources.lake import FILES
 
-WEEK_AROUND = (-7, 7)
-
 # Columns that are stored with an integrated event but are not needed to analyse it.
 INTEGRATED_DETAILS = ("event_name", "videos", "daily_scores")
 

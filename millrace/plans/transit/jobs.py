@@ -1,12 +1,13 @@
 """Loads of the transit tables."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.dates import between_days
 from millrace.functions.labels import indicator
-from millrace.loads import replace_tables
 from millrace.operators.reshape import project, promote_keys, union_all
 from millrace.plans.transit import feeds, reports, tables
 from millrace.sinks.tables import BATCH
@@ -72,9 +73,18 @@ def stream_transit_feeds(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return _add_up_counts(counts.read(_POLL_COUNTS))
 
 
-def load_transit_movements(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Create or replace the table of all predictions and positions, and the view ``transit_analysis``."""
-    (stored,) = replace_tables(lake, warehouse, tables.movements)
+def load_transit_movements(lake: Lake, warehouse: Warehouse, *, since: date | None = None) -> DataFrame:
+    """Create or replace the table of all predictions and positions, and the view ``transit_analysis``.
+
+    With ``since``, only the days from then on are read and replaced.
+    """
+    table = tables.movements.table(warehouse)
+    movements = tables.movements(lake.table("transit_polls").where(between_days("polled_at", since, None)))
+    if since:
+        table.replace_partitions(movements)
+    else:
+        table.replace(movements)
+    stored = table.read(movements.schema)
     tables.analysis.as_view(tables.analysis(stored))
     return stored.drop("recorded_date")
 

@@ -81,13 +81,16 @@ def latest_positions(movements: DataFrame) -> DataFrame:
 
 
 def busy_stations(view: DataFrame, today: date, hours: Sequence[int] = BUSY_HOURS, count: int = 5) -> DataFrame:
-    """The stations with the most arrivals per system, day type and hour in the week up to ``today``.
+    """The stations with the most arrivals per system, day type and hour since six days before ``today``.
 
     A vehicle counts once for each day of the week on which it was seen. Tied stations all stay.
     """
     slot = ["transit_system", "day_type", "hour_of_day"]
+    start = F.lit(today - timedelta(6))
+    # The test of the date adds nothing but lets the scan skip the stored table's earlier partitions.
+    in_week = (F.col("recorded_date") >= start) & (F.col("recorded_at") > start)
     stations = (
-        view.where((F.col("recorded_at") > F.lit(today - timedelta(6))) & F.col("hour_of_day").isin(*hours))
+        view.where(in_week & F.col("hour_of_day").isin(*hours))
         .dropna(subset=["arrival_time", "station_id"])
         .groupBy(*slot, F.concat_ws("-", "transit_system", "station_id").alias("station_code"), "station_name")
         .agg(

@@ -19,8 +19,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached results by their data.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The JVM never compiles a longer method, so code generated per operator is then much faster.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default type, this one has statistics by which a filter on time skips data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A compressed megabyte can be a lot of parsing or many files to write, so idle cores are worth small tasks.
@@ -66,6 +64,8 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.showConsoleProgress", "false")
         # Recording the Python call site of every column expression triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One batch of a stream generates more classes than the default cache holds.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))
     )
     return configure((builder.master(master) if master else builder).getOrCreate())

@@ -3,6 +3,7 @@
 Any Parquet reader can open a table's folder. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from millrace.operators.merges import absent_rows
 from millrace.storage import cached, exists, hadoop_path, no_rows
 
+log = logging.getLogger(__name__)
+
 BATCH = "batch"
 
 # On a mounted disk Hadoop writes a checksum file beside each file. Parquet pages carry their own checksums.
@@ -123,3 +126,4 @@ class Table:
             rows = rows.sortWithinPartitions(*partitioning, *self.cluster_by)
         writer = rows.write.options(partitionOverwriteMode=overwrite_scope, **_NO_CHECKSUM_FILES)
         writer.parquet(path, mode=mode, partitionBy=partitioning or None)
+        log.info("Wrote %s.", path)

@@ -11,6 +11,9 @@ from millrace.sources.documents import parse_documents
 Paths = str | list[str]
 Schema = StructType | str
 
+# By default a stream of files ignores those that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 # RFC 4180 quoting and timestamps to the microsecond, for reading and writing alike.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -21,12 +24,7 @@ _UNUSED_NULL_MARKER = "\ufdd0"
 _EXACT_CSV = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n", "nullValue": _UNUSED_NULL_MARKER}
 
 
-def read_whole_files(spark: SparkSession, path: Paths) -> DataFrame:
-    """One row per file under ``path``: ``file_id``, ``file_path``, ``landed_at`` and ``body``.
-
-    The id is a hash of path and modification time. The body is null unless it is valid UTF-8.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def _as_landed(files: DataFrame) -> DataFrame:
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_path"),
@@ -35,6 +33,21 @@ def read_whole_files(spark: SparkSession, path: Paths) -> DataFrame:
     )
 
 
+def read_whole_files(spark: SparkSession, path: Paths) -> DataFrame:
+    """One row per file under ``path``: ``file_id``, ``file_path``, ``landed_at`` and ``body``.
+
+    The id is a hash of path and modification time. The body is null unless it is valid UTF-8.
+    """
+    return _as_landed(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+
+
+def stream_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``read_whole_files`` as a stream that reads each path once, however old its file is."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(folder, "binaryFile", columns, recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    return _as_landed(files)
+
+
 def with_path_parts(files: DataFrame, parts: Mapping[str, str]) -> DataFrame:
     """Add a column per entry of ``parts``: the first group of its pattern in ``file_path``, or null."""
     found = {name: F.regexp_extract("file_path", pattern, 1) for name, pattern in parts.items()}

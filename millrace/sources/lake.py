@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import configure, core_count
-from millrace.storage import is_folder, stored_bytes
+from millrace.sources.files import ANY_FILE_AGE
+from millrace.storage import hadoop_path, is_folder, stored_bytes
 
 # The two raw tables that most subjects share: the landed files of all feeds, and the messages of all topics.
 FILES = "lake_files"
@@ -96,12 +97,18 @@ class Lake:
 
     def stream(self, name: str) -> DataFrame:
         """A raw table as a stream that takes at most ``files_per_batch`` new files at a time."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.files_per_batch)
+        intake = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": ANY_FILE_AGE}
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**intake)
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         path = self.path(name)
         rows = reader.parquet(path if is_folder(self.spark, path) else f"{self.root}/{{{name}}}.parquet")
         return self._spread(rows) if self._needs_spreading(name, self._read(name)) else rows
 
+    def is_partitioned_by(self, name: str, column: str) -> bool:
+        """Whether a raw table has a folder per value of ``column``."""
+        file_system, folders = hadoop_path(self.spark, f"{self.path(name)}/{column}=*")
+        return bool(file_system.globStatus(folders))
+
     def _read(self, name: str, skip_corrupt_files: bool = False) -> DataFrame:
         reader = self.spark.read.schema(SCHEMAS[name]).option("ignoreCorruptFiles", skip_corrupt_files)
         return reader.parquet(self.path(name))

@@ -31,7 +31,7 @@ def run_stream(
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.path("checkpoints", name))
-        .foreachBatch(partial(_handle_with_retries, handle))
+        .foreachBatch(partial(_handle_with_retries, name, handle))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
@@ -41,12 +41,13 @@ def run_stream(
         query.stop()
 
 
-def _handle_with_retries(handle: BatchHandler, rows: DataFrame, batch: int) -> None:
+def _handle_with_retries(name: str, handle: BatchHandler, rows: DataFrame, batch: int) -> None:
+    log.info("Starting batch %s of %s.", batch, name)
     for pause in RETRY_PAUSES:
         try:
             handle(rows, batch)
         except Exception:
-            log.exception("Batch %s failed; trying again in %s s.", batch, pause)
+            log.exception("Batch %s of %s failed; trying again in %s s.", batch, name, pause)
             time.sleep(pause)
         else:
             return

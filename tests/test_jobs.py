@@ -5,6 +5,7 @@ All records here are made up for the tests.
 
 import json
 import os
+import re
 from datetime import date
 from pathlib import Path
 
@@ -18,13 +19,15 @@ from millrace.plans.hiring import jobs as hiring
 from millrace.plans.intake import jobs as intake
 from millrace.plans.mobility import jobs as mobility
 from millrace.plans.nutrition import jobs as nutrition
+from millrace.plans.nutrition.tables import exercises
 from millrace.plans.songs import jobs as songs
 from millrace.plans.sports import jobs as sports
 from millrace.plans.transit import jobs as transit
+from millrace.plans.transit.queries import transit_busy_stations
 from millrace.sinks.tables import Table
-from millrace.sources.lake import MESSAGES
+from millrace.sources.lake import MESSAGES, Lake
 from millrace.streaming import runner
-from tests.compare import csv_records, json_lines, rows_of
+from tests.compare import csv_records, json_lines, plan_of, rows_of
 from tests.lakes import as_text, at, message
 
 
@@ -233,3 +236,30 @@ def test_plain_files_land_once_and_the_newest_can_be_checked_alone(small, wareho
     assert rows_of(findings, "is_newest", "is_valid") == [(False, True), (True, False)]
     newest = intake.check_csv_files(small.lake, warehouse, newest_only=True)
     assert rows_of(newest, "missing_columns", "extra_columns") == [(["population"], ["people"])]
+
+
+def test_a_new_lake_is_partitioned_by_feed_and_takes_files_of_any_age(spark, warehouse, tmp_path):
+    lake, inbox = Lake(spark, str(tmp_path / "new")), tmp_path / "inbox"
+    for feed, name, modified in [("exercises", "a", 1_700_000_000), ("other", "b", 1), ("exercises", "old", 1)]:
+        file = inbox / feed / f"{name}.json"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(json.dumps({"results": [{"category": {"name": name}}]}))
+        os.utime(file, (modified, modified))
+        intake.land_files(lake, warehouse, folder=str(inbox))
+        loaded = nutrition.append_exercises(lake, warehouse)
+    assert rows_of(loaded, "category") == [("a",), ("old",)]
+    assert re.search(r"PartitionFilters: \[[^]]*= exercises", plan_of(exercises.derive(lake)))
+
+
+def test_recent_transit_days_are_reloaded_and_read_alone(spark, small, warehouse):
+    def poll(poll_id, day):
+        body = as_text({"Trains": [{"LocationCode": "s", "Min": "ARR"}]})
+        return {"poll_id": poll_id, "feed": "rail_predictions", "polled_at": at(f"2025-05-{day}T08:00"), "body": body}
+
+    small.land("transit_polls", poll(1, "01"))
+    transit.load_transit_movements(small.lake, warehouse)
+    small.land("transit_polls", poll(2, "01"), poll(3, "15"))
+    stored = transit.load_transit_movements(small.lake, warehouse, since=date(2025, 5, 15))
+    assert rows_of(stored, "poll_id") == [(1,), (3,)]
+    busiest = transit_busy_stations(spark, warehouse.root)
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2025-05-10", plan_of(busiest)) and busiest.count() == 1
