@@ -1,13 +1,14 @@
 """Sentiment of English text from -1 (negative) to 1 (positive)."""
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
-from millrace.functions.labels import first_match
 from millrace.functions.nested import bind
 from millrace.functions.numbers import or_zero
 
@@ -57,49 +58,79 @@ class PolarityModel:
     negation_reach: int = 2
     negation_factor: float = -0.5
 
+    def with_lexicon(self, polarities: Mapping[str, float]) -> "PolarityModel":
+        """The same rules over other words, each with its polarity, which is rounded to two decimals."""
+        words_by_grade = defaultdict(list)
+        for word, polarity in polarities.items():
+            words_by_grade[round(polarity, 2)].append(word.lower())
+        return replace(self, polarity={grade: " ".join(words) for grade, words in words_by_grade.items()})
+
     def score(self, text: ColumnOrName) -> Column:
         """The polarity of a whole text; 0 if it is null or has no graded word."""
         words = F.split(F.lower(F.translate(text, "'’", "")), r"[^\p{L}\p{N}]+")
         return or_zero(bind(bind(words, self._word_scores), _mean))
 
     def _word_scores(self, words: Column) -> Column:
-        def in_context(word: Column, index: Column) -> Column:
+        def in_context(strength: Column, index: Column) -> Column:
             earlier = F.array(*[F.get(words, index - back) for back in range(1, self.negation_reach + 1)])
-            negated = F.exists(earlier, lambda other: other.isin(self.negations.split()))
-            emphasis = F.coalesce(_graded(F.get(words, index - 1), self.emphasis), F.lit(1.0))
-            strength = _graded(word, self.polarity)
+            negated = F.arrays_overlap(earlier, F.lit(self.negations.split()))
+            emphasis = F.coalesce(F.get(_graded(earlier, self.emphasis), 0), F.lit(1.0))
             adjusted = strength * emphasis * F.when(negated, self.negation_factor).otherwise(1.0)
-            graded_words = " ".join(self.polarity.values()).split()
-            return F.when(word.isin(graded_words), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), adjusted)))
+            return F.when(strength.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), adjusted)))
+
+        return F.array_compact(F.transform(_graded(words, self.polarity), in_context))
 
-        return F.array_compact(F.transform(words, in_context))
 
+def _graded(words: Column, grades: Mapping[float, str]) -> Column:
+    """The grade of each word in a list, or null.
+
+    The lookup is SQL text because building it from columns would take a call to the JVM for every word.
+    """
 
-def _graded(word: Column, grades: Mapping[float, str]) -> Column:
-    return first_match((word.isin(words.split()), grade) for grade, words in grades.items())
+    def is_among(listed: str) -> str:
+        quoted = ", ".join(f"'{word}'" for word in listed.split() if word.isalnum())
+        return f"word IN ({quoted or 'NULL'})"
+
+    cases = " ".join(f"WHEN {is_among(listed)} THEN {grade:f}D" for grade, listed in grades.items())
+    lookup = f"word -> IF({is_among(' '.join(grades.values()))}, CASE {cases} END, NULL)"
+    return F.call_function("transform", words, F.expr(lookup))
 
 
 def _mean(scores: Column) -> Column:
     return F.try_divide(F.aggregate(scores, F.lit(0.0), lambda total, score: total + score), F.size(scores))
 
 
+def inflected(words: str) -> str:
+    """Regular verbs or nouns, separated by spaces, with their forms in -s, -ed and -ing added."""
+    forms = []
+    for word in words.split():
+        stem = re.sub(r"(?<=[^aeiou])y\Z", "ie", word)
+        plural = stem + ("es" if stem.endswith(("s", "sh", "ch", "x")) else "s")
+        forms += [word, plural, stem.removesuffix("e") + "ed", re.sub(r"(?<!e)e\Z", "", word) + "ing"]
+    return " ".join(forms)
+
+
 # A small general-purpose model for news text, graded by hand.
 NEWS_MODEL = PolarityModel(
     polarity={
-        1.0: "awesome best brilliant excellent flawless magnificent outstanding perfect superb triumph wonderful",
-        0.75: """amazing beautiful breakthrough celebrate celebrates delighted fantastic great happy impressive
-            love loved loves remarkable soar soars success successful thrilled thriving victory""",
-        0.5: """benefit better boom boost boosts confident enjoy exciting gain gains glad good healthy hopeful
-            improve improved improves nice optimistic popular positive praise praised profit progress
-            promising rally recovery rescued safe strong welcome win winner wins""",
-        0.25: "agree calm clean easy fair fine fresh growth helpful hope interesting peace solid stable useful",
-        -0.25: "concern concerns delay delayed difficult doubt risk slow struggle tense uncertain unclear warning",
-        -0.5: """angry bad broken conflict damage decline fail failed fails fear fears harm injured lose loses
-            loss losses negative poor problem sad shortage slump threat trouble unfair weak worried worse
-            wrong""",
-        -0.75: """bankrupt collapse corrupt crash crisis cruel dangerous deadly disappointed disappointing
-            failure fraud hate hated hates killed panic plunge plunges scandal toxic violent""",
-        -1.0: "appalling awful catastrophe catastrophic devastating disaster horrible terrible tragedy tragic worst",
+        1.0: "awesome best brilliant excellent flawless magnificent outstanding perfect superb wonderful "
+        + inflected("triumph"),
+        0.75: "amazing beautiful fantastic great happy impressive remarkable successful "
+        + inflected("breakthrough celebrate delight love soar succeed success thrill thrive victory"),
+        0.5: """better confident exciting glad good healthy hopeful nice optimistic popular positive promising safe
+            strong win winner winning wins won """
+        + inflected("benefit boom boost enjoy gain improve praise profit progress rally recovery rescue welcome"),
+        0.25: "calm clean easy fair fine fresh growth helpful interesting peace solid stable useful "
+        + inflected("agree hope"),
+        -0.25: "difficult tense uncertain unclear " + inflected("concern delay doubt risk slow struggle warn"),
+        -0.5: "angry bad broken lost negative poor sad unfair weak worse wrong "
+        + inflected(
+            "conflict damage decline fail fear harm injure lose loss problem shortage slump threat trouble worry"
+        ),
+        -0.75: "bankrupt corrupt crisis cruel dangerous deadly panic toxic violent "
+        + inflected("collapse crash disappoint failure fraud hate kill plunge scandal"),
+        -1.0: "appalling awful catastrophic horrible terrible tragic worst "
+        + inflected("catastrophe devastate disaster tragedy"),
     },
     emphasis={
         1.3: "absolutely deeply extremely highly incredibly really so totally truly very",

@@ -1,4 +1,4 @@
-"""Previous values, row numbers and tiles along orders that are too long for one task.
+"""Previous values, row numbers, ranks and tiles along orders that are too long for one task.
 
 A window without partitions, or over a crowded key, sorts all its rows in a single task. These operators
 instead cut the order into ranges of about equal size, at rows drawn by sampling, and work on the ranges
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from millrace.functions import as_column
-from millrace.operators.joins import join_null_safe
 from millrace.operators.ranking import Order
 from millrace.operators.reshape import project
+from millrace.operators.summaries import with_group_totals
 
 # Ranges are hashed to tasks; several per task even out the load.
 RANGES_PER_TASK = 4
@@ -96,27 +96,37 @@ def with_previous(rows: DataFrame, value: str, name: str, order: Order, by: Sequ
     )
 
 
-def with_row_number(rows: DataFrame, name: str, order: Order) -> DataFrame:
-    """Add ``name``: each row's place in ``order`` over the whole table, counted from 0."""
+def with_row_number(rows: DataFrame, name: str, order: Order, *, with_ties: bool = False) -> DataFrame:
+    """Add ``name``: each row's place in ``order`` over the whole table, counted from 0.
+
+    ``with_ties`` gives equal rows, which always share a range, the place of the first of them.
+    """
     key = _sort_key(order)
     cuts = _Cuts.draw(rows, key)
     ranged = _with_range(rows, key, cuts)
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts.rows))), initial=0))
     start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), "_range")
-    within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    within_range = (F.rank() if with_ties else F.row_number()).over(Window.partitionBy("_range").orderBy(*order))
     return ranged.withColumn(name, start + within_range - 1).drop("_range")
 
 
+def with_rank(rows: DataFrame, name: str, order: Order, by: Sequence[str]) -> DataFrame:
+    """Add ``name``: like SQL's ``RANK``, one more than the number of rows before this one in its group."""
+    numbered = with_row_number(rows, "_number", [*by, *order], with_ties=True)
+    grouped = with_group_totals(numbered, by, _first=F.min("_number"))
+    return grouped.select(*rows.columns, (F.col("_number") - F.col("_first") + 1).alias(name))
+
+
 def with_tile(rows: DataFrame, name: str, tiles: int, order: Order, by: Sequence[str]) -> DataFrame:
     """Add ``name``: like SQL's ``NTILE``, the row's tile from 1 within its group, larger tiles first."""
     numbered = with_row_number(rows, "_number", [*by, *order])
-    groups = numbered.groupBy(*by).agg(F.min("_number").alias("_first"), F.count("*").alias("_size"))
+    grouped = with_group_totals(numbered, by, _first=F.min("_number"), _size=F.count("*"))
     place = F.col("_number") - F.col("_first")
     small_size, large_tiles = F.floor(F.col("_size") / tiles), F.col("_size") % tiles
     in_large_tile = place < large_tiles * (small_size + 1)
     tile = F.when(in_large_tile, place / (small_size + 1)).otherwise((place - large_tiles) / small_size)
-    return join_null_safe(numbered, groups, by).select(*rows.columns, (F.floor(tile) + 1).alias(name))
+    return grouped.select(*rows.columns, (F.floor(tile) + 1).alias(name))
 
 
 def deal_in_turn(rows: DataFrame, number: str, hands: DataFrame, order: Order) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.aggregates import sum_if
 from millrace.functions.dates import on_day
 from millrace.functions.numbers import percent_change
 from millrace.operators.joins import member_join
 from millrace.operators.ranking import newest_per_key, top_per_group
-from millrace.operators.reshape import compute_once, project
+from millrace.operators.reshape import compute_once, project, union_all
+from millrace.operators.sequences import with_rank
 from millrace.operators.summaries import count_by
+from millrace.storage import materialize
 
 
 def _yesterdays_bars(bars: DataFrame, today: date) -> DataFrame:
@@ -40,25 +43,27 @@ def coverage_and_moves(headlines: DataFrame, bars: DataFrame, today: date, count
 
 
 def rank_mismatch(headlines: DataFrame, bars: DataFrame, today: date) -> DataFrame:
-    """Each sector's rank in yesterday's coverage against its rank in performance.
-
-    Ranks are taken over one row per sector, of which the watch list has a handful.
-    """
+    """Each sector's rank in yesterday's coverage against its rank in performance, highest first."""
     coverage = count_by(_yesterdays_news(headlines, today), ["category"], "num_articles")
     performance = (
         _yesterdays_bars(bars, today).groupBy("category").agg(F.avg("percent_change").alias("avg_percent_change"))
     )
+    sides = union_all([coverage, performance]).withColumn("is_news", F.isnotnull("num_articles"))
+    measure = F.coalesce("num_articles", "avg_percent_change")
     return (
-        coverage.withColumn("news_rank", _rank_by("num_articles"))
-        .join(performance.withColumn("perf_rank", _rank_by("avg_percent_change")), "category")
+        with_rank(materialize(sides), "rank", [measure.isNull(), -measure], ["is_news"])
+        .groupBy("category")
+        .agg(
+            F.max("num_articles").alias("num_articles"),
+            sum_if(F.col("is_news"), "rank").alias("news_rank"),
+            F.max("avg_percent_change").alias("avg_percent_change"),
+            sum_if(~F.col("is_news"), "rank").alias("perf_rank"),
+        )
+        .dropna(subset=["news_rank", "perf_rank"])
         .withColumn("rank_mismatch", F.abs(F.col("news_rank") - F.col("perf_rank")))
     )
 
 
-def _rank_by(measure: str) -> Column:
-    return F.rank().over(Window.orderBy(F.desc(measure))).cast("bigint")
-
-
 def searches_by_sector(searches: DataFrame, bars: DataFrame, today: date) -> DataFrame:
     """Today's searches, each with every stock of a sector among its categories, ignoring case."""
     todays = _todays_searches(searches, today).select("file_id", "query", "categories")

@@ -1,21 +1,40 @@
 """Loads of the article tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.loads import append_new_files, replace_tables
+from millrace.functions.parsing import has_form
+from millrace.functions.sentiment import NEWS_MODEL
+from millrace.loads import append_new_files
 from millrace.plans.news import tables
 from millrace.sinks.warehouse import Warehouse
+from millrace.sources.files import read_csv
 from millrace.sources.lake import Lake
 
+# A lexicon becomes part of the plan that every task receives.
+LARGEST_LEXICON = 20_000
+
 
 def append_news_articles(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Export newly landed articles as CSV, and append that CSV with inferred types to the article table."""
     return append_new_files(lake, warehouse, tables.articles, *tables.SERVICES, through=Warehouse.export_inferred_csv)
 
 
-def score_news_articles(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Replace the table of cleaned articles scored by the graded sentiment model."""
-    return replace_tables(lake, warehouse, tables.polarity)[0]
+def _read_lexicon(spark: SparkSession, path: str) -> dict[str, float]:
+    listed = read_csv(spark, path, "word string, polarity double")
+    entries = listed.where(has_form("word", r"\S+") & F.col("polarity").between(-1, 1))
+    if not 0 < entries.count() <= LARGEST_LEXICON:
+        raise ValueError(f"{path} must list 1 to {LARGEST_LEXICON} single words, each with its polarity.")
+    return dict(entries.collect())
+
+
+def score_news_articles(lake: Lake, warehouse: Warehouse, *, lexicon: str | None = None) -> DataFrame:
+    """Replace the table of cleaned articles scored by the graded sentiment model.
+
+    ``lexicon`` is a CSV file of words and their polarities from -1 to 1, to use in place of the built-in ones.
+    """
+    model = NEWS_MODEL.with_lexicon(_read_lexicon(lake.spark, lexicon)) if lexicon else NEWS_MODEL
+    return tables.polarity.replace(warehouse, tables.polarity.derive(lake, model=model))
 
 
 ROUTINE = (append_news_articles, score_news_articles)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 
 from millrace.datasets import dataset
-from millrace.functions.sentiment import NEWS_MODEL, word_list_score
+from millrace.functions.sentiment import NEWS_MODEL, PolarityModel, word_list_score
 from millrace.functions.text import plain_words
 from millrace.sources.documents import Feed, read_records
 from millrace.sources.fields import instant, text
@@ -44,6 +44,6 @@ def sentiment(rows: DataFrame) -> DataFrame:
 
 
 @dataset("news_polarity", articles)
-def polarity(rows: DataFrame) -> DataFrame:
+def polarity(rows: DataFrame, model: PolarityModel = NEWS_MODEL) -> DataFrame:
     """Articles scored by the graded model, which heeds emphasis and negation."""
-    return with_sentiment(rows, NEWS_MODEL.score)
+    return with_sentiment(rows, model.score)

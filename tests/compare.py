@@ -51,8 +51,10 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
 
 
 def assert_scalable(result: DataFrame) -> None:
-    """Fail if the plan forms all pairs of two tables or passes rows through Python."""
-    assert not re.search("NestedLoop|Cartesian|EvalPython|InPandas", plan_of(result))
+    """Fail if the plan forms all pairs of two tables, passes rows through Python or ranks them in one task."""
+    plan = plan_of(result)
+    assert not re.search("NestedLoop|Cartesian|EvalPython|InPandas", plan)
+    assert not re.search(r"Window \[.*\n.*Sort \[.*\n.*Exchange SinglePartition", plan)
 
 
 def json_lines(folder: str) -> list[dict]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions import aggregates, dates, labels, nested, numbers, parsing, text
-from millrace.functions.sentiment import NEWS_MODEL, word_list_score
+from millrace.functions.sentiment import NEWS_MODEL, inflected, word_list_score
 from tests.compare import rows_of
 from tests.lakes import at, frame
 
@@ -172,3 +172,8 @@ def test_polarity_model_weighs_words_in_context(check):
         None: 0.0,
     }
     check(F.round(NEWS_MODEL.score("x"), 9), cases)
+
+
+def test_regular_words_are_inflected():
+    assert inflected("rally crash").split() == "rally rallies rallied rallying crash crashes crashed crashing".split()
+    assert inflected("agree hope").split() == "agree agrees agreed agreeing hope hopes hoped hoping".split()

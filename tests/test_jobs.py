@@ -18,6 +18,7 @@ from millrace.plans.football import jobs as football
 from millrace.plans.hiring import jobs as hiring
 from millrace.plans.intake import jobs as intake
 from millrace.plans.mobility import jobs as mobility
+from millrace.plans.news import jobs as news
 from millrace.plans.nutrition import jobs as nutrition
 from millrace.plans.nutrition.tables import exercises
 from millrace.plans.songs import jobs as songs
@@ -181,12 +182,22 @@ def test_videos_export_lists_as_json_and_keep_their_links_as_lists(small, wareho
 
 def test_comments_are_scored_by_the_given_words(small, warehouse):
     small.land("video_comments", {"comment_id": "c", "comment_text": "Grand,\r\nbut bad"})
-    assert rows_of(sports.load_comments(small.lake, warehouse, positive=["grand"], negative=[]), "sentiment_score") == [
-        (1.0,)
-    ]
+    comments = sports.load_comments(small.lake, warehouse, positive=["grand"], negative=[])
+    assert rows_of(comments, "sentiment_score") == [(1.0,)]
     assert [row["comment_text"] for row in csv_records(warehouse.path("csv", "comments"))] == ["Grand,\r\nbut bad"]
 
 
+def test_news_can_be_scored_by_a_large_lexicon_from_a_file(small, warehouse, tmp_path):
+    lexicon = tmp_path / "lexicon.csv"
+    lexicon.write_text("word,polarity\n" + "".join(f"W{index},{index % 201 / 100 - 1}\n" for index in range(3000)))
+    small.land_files("news_c", {"data": [{"title": "w200, but not w150", "description": "excellent"}]})
+    scored = news.score_news_articles(small.lake, warehouse, lexicon=str(lexicon))
+    assert rows_of(scored, "title_sentiment", "description_sentiment") == [(0.375, 0.0)]
+    lexicon.write_text("word,polarity\n")
+    with pytest.raises(ValueError, match="must list 1 to"):
+        news.score_news_articles(small.lake, warehouse, lexicon=str(lexicon))
+
+
 def test_every_search_score_is_either_stored_or_rejected(small, warehouse):
     body = [{"date": "2025-01-01", "a": 0, "b": "<1", "c": None, "isPartial": True}, {"date": "never", "a": 5}]
     small.land("trend_pulls", {"pull_id": 1, "kind": "over_time", "body": as_text(body)})

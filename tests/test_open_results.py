@@ -14,7 +14,7 @@ from millrace.plans.sports import jobs as sports_jobs
 from millrace.plans.sports import queries as sports
 from tests.compare import assert_same_rows, json_lines, rows_of, stated
 
-# Headlines made up for the test and labelled by hand after the model's word lists were fixed.
+# Headlines made up for the test and labelled by hand. They played no part in choosing the model's words.
 LABELLED_HEADLINES = {
     1: [
         "City celebrates a wonderful harvest festival",

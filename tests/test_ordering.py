@@ -43,6 +43,11 @@ def test_row_number_matches_the_window(readings):
     assert_same_rows(sequences.with_row_number(readings, "n", ORDER), readings.withColumn("n", number))
 
 
+def test_ranks_match_the_window_with_many_ties(readings):
+    rank = F.rank().over(Window.partitionBy("key").orderBy("time")).cast("bigint")
+    assert_same_rows(sequences.with_rank(readings, "rank", ["time"], ["key"]), readings.withColumn("rank", rank))
+
+
 def test_tiles_match_ntile(readings):
     tile = F.ntile(4).over(Window.partitionBy("key").orderBy(*ORDER)).cast("bigint")
     assert_same_rows(sequences.with_tile(readings, "tile", 4, ORDER, ["key"]), readings.withColumn("tile", tile))
