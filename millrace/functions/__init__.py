@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions, so no row passes through Python."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, even if ``use`` reads it in many branches or in a loop."""
+    return F.get(F.transform(F.array(value), use), 0)

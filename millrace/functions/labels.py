@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions import ColumnOrName, as_column
+from millrace.functions import ColumnOrName, as_column, bind
 from millrace.functions.text import contains_any
 
 
@@ -44,10 +44,11 @@ def code_label(code: ColumnOrName, labels: Mapping[object, object], default: obj
 
 def keyword_label(text: ColumnOrName, classes: Mapping[str, Sequence[str]], default: str) -> Column:
     """The first class that has a keyword inside ``text``, ignoring case."""
-    lowered = F.lower(text)
-    # Testing every class side by side lets Spark lower the text once; a CASE would do so per branch.
-    found = F.array(*[F.when(contains_any(lowered, words), label) for label, words in classes.items()])
-    return F.coalesce(F.get(F.array_compact(found), 0), F.lit(default))
+
+    def classify(lowered: Column) -> Column:
+        return first_match([(contains_any(lowered, words), label) for label, words in classes.items()], default)
+
+    return bind(F.lower(text), classify)
 
 
 def flags_text(flags: Mapping[str, Column], separator: str = ";", *, trailing: bool = True) -> Column:

@@ -6,16 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
-from millrace.functions.text import contains_any
+from millrace.functions.text import mentions_any
 
 Predicate = Callable[[Column], Column]
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` evaluated once, even if ``use`` reads it for every element of a list."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def or_no_items(items: ColumnOrName) -> Column:
     """The list, or an empty list in place of null."""
     return F.coalesce(items, F.array())
@@ -39,7 +34,7 @@ def named_value(pairs: ColumnOrName, name: str, *, last: bool = True) -> Column:
 
 def items_containing(texts: ColumnOrName, words: Sequence[str]) -> Column:
     """The elements that contain one of the lower-case words, ignoring case, unchanged and in order."""
-    return F.filter(texts, lambda text: contains_any(F.lower(text), words))
+    return F.filter(texts, lambda text: mentions_any(text, words))
 
 
 def without_keys(entries: ColumnOrName, keys: Sequence[str]) -> Column:

@@ -8,8 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions import ColumnOrName
-from millrace.functions.nested import bind
+from millrace.functions import ColumnOrName, bind
 from millrace.functions.numbers import or_zero
 
 # The default word lists of ``word_list_score``.
@@ -67,7 +66,7 @@ class PolarityModel:
 
     def score(self, text: ColumnOrName) -> Column:
         """The polarity of a whole text; 0 if it is null or has no graded word."""
-        words = F.split(F.lower(F.translate(text, "'’", "")), r"[^\p{L}\p{N}]+")
+        words = F.split(F.lower(F.regexp_replace(text, "['’]", "")), r"(?U)\P{Alnum}+")
         return or_zero(bind(bind(words, self._word_scores), _mean))
 
     def _word_scores(self, words: Column) -> Column:

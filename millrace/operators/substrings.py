@@ -9,9 +9,8 @@ alike, or that share one popular needle, thus do not pile up on one key.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import ColumnOrName
+from millrace.functions import ColumnOrName, bind
 from millrace.functions.labels import first_match
-from millrace.functions.nested import bind
 from millrace.functions.text import is_filled
 from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import top_per_group

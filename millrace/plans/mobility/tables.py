@@ -40,6 +40,21 @@ def sum_ridership_by_date(counts: DataFrame) -> DataFrame:
     return counts.dropna(subset="date").groupBy("date").agg(total)
 
 
+def _hourly_counts(hours: DataFrame) -> DataFrame:
+    """Exact partial counts of riders per hour.
+
+    Decimals are slow. Whole numbers add exactly as doubles, so only the rare fractions are kept apart.
+    """
+    riders = F.col("riders")
+    fraction = F.when(riders != F.rint(riders), riders).alias("fraction")
+    total = F.coalesce(F.col("fraction") * F.count("*"), F.sum(riders))
+    return (
+        hours.withColumn("riders", parse_number("ridership"))
+        .groupBy("transit_timestamp", fraction)
+        .agg(total.try_cast(EXACT_COUNT).alias("ridership"))
+    )
+
+
 @dataset("daily_ridership", "ridership_hours")
 def daily_ridership(hours: DataFrame, borough: str = BOROUGH, start: datetime = RIDERSHIP_START) -> DataFrame:
     """Riders per day in exactly that borough, over the hours after ``start``.
@@ -50,11 +65,7 @@ def daily_ridership(hours: DataFrame, borough: str = BOROUGH, start: datetime =
     if start.tzinfo:
         start = start.astimezone(UTC).replace(tzinfo=None)
     after_start = F.col("transit_timestamp") > start.isoformat(timespec="milliseconds")
-    per_hour = (
-        hours.where((F.col("borough") == borough) & after_start)
-        .groupBy("transit_timestamp")
-        .agg(F.sum(parse_number("ridership", EXACT_COUNT)).alias("ridership"))
-    )
+    per_hour = _hourly_counts(hours.where((F.col("borough") == borough) & after_start))
     date = parse_instant("transit_timestamp", _HOUR_FORM).cast("date")
     return sum_ridership_by_date(compute_once(per_hour, "date", date))
 

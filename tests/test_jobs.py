@@ -5,6 +5,7 @@ All records here are made up for the tests.
 
 import json
 import os
+import random
 import re
 from datetime import date
 from pathlib import Path
@@ -18,6 +19,7 @@ from millrace.plans.football import jobs as football
 from millrace.plans.hiring import jobs as hiring
 from millrace.plans.intake import jobs as intake
 from millrace.plans.mobility import jobs as mobility
+from millrace.plans.mobility.tables import daily_ridership
 from millrace.plans.news import jobs as news
 from millrace.plans.nutrition import jobs as nutrition
 from millrace.plans.nutrition.tables import exercises
@@ -29,7 +31,7 @@ from millrace.sinks.tables import Table
 from millrace.sources.lake import MESSAGES, Lake
 from millrace.streaming import runner
 from tests.compare import csv_records, json_lines, plan_of, rows_of
-from tests.lakes import as_text, at, message
+from tests.lakes import as_text, at, frame, message
 
 
 def test_ridership_is_exported_for_a_borough_after_a_start(small, warehouse):
@@ -42,6 +44,17 @@ def test_ridership_is_exported_for_a_borough_after_a_start(small, warehouse):
     assert sorted(file.read_text().splitlines()) == ["2024-01-01,3.5", "2024-01-02,", "date,ridership"]
 
 
+def test_ridership_totals_do_not_depend_on_order_or_files(spark):
+    counts = ["0.1", "0.2", "0.3", "7.0", "1000000"] * 40
+    totals = set()
+    for files in (1, 3, 7):
+        random.Random(files).shuffle(counts)
+        rows = [("2024-01-01T05:00:00.000", "Manhattan", count) for count in counts]
+        hours = frame(spark, "transit_timestamp string, borough string, ridership string", rows)
+        totals.update(rows_of(daily_ridership(hours.repartition(files))))
+    assert totals == {(date(2024, 1, 1), 40_000_304.0)}
+
+
 def test_a_date_in_several_ridership_shards_is_added_up(small, warehouse, tmp_path):
     shards = tmp_path / "shards"
     shards.mkdir()
