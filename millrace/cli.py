@@ -14,7 +14,7 @@ from types import NoneType, UnionType
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import catalog, operations
-from millrace.runs import SUCCESS, outcomes_in
+from millrace.runs import failed_datasets, outcomes_in
 from millrace.session import start_session
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
@@ -115,7 +115,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     outcomes = outcomes_in(result)
     for outcome in outcomes:
         print(f"{outcome.dataset:<28}{outcome.status:<9}{outcome.rows_written:>12} rows{outcome.seconds:>9.1f} s")
-    return int(any(outcome.status != SUCCESS for outcome in outcomes))
+    return 1 if failed_datasets(outcomes) else 0
 
 
 def main(argv: Sequence[str] | None = None) -> int:

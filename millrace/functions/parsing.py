@@ -110,7 +110,7 @@ def parse_duration(text: ColumnOrName) -> Column:
     """Seconds in the time part of an ISO 8601 duration such as ``PT1H2M3S``; null for empty text."""
 
     def seconds(unit: str, factor: int) -> Column:
-        digits = F.regexp_extract(text, rf"T.*?(\d+)(?:\.\d+)?{unit}", 1)
+        digits = F.regexp_extract(text, rf"\A[^T]*+T.*?(?<!\d)(\d++)(?:\.\d++)?{unit}", 1)
         return F.try_multiply(F.concat(F.lit("0"), digits).try_cast("bigint"), F.lit(factor))
 
     total = F.try_add(F.try_add(seconds("H", 3600), seconds("M", 60)), seconds("S", 1))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import catalog
-from millrace.runs import attempt, summarize
+from millrace.runs import attempt, failed_datasets, outcomes_in, summarize
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
@@ -15,6 +15,15 @@ from millrace.sources.lake import Lake
 JOBS_AT_ONCE = 4
 
 
+def _run_whole(job: catalog.Runnable, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Run a job, and fail also if it merely reports that one of its own steps failed."""
+    result = job(lake, warehouse)
+    failed = failed_datasets(outcomes_in(result))
+    if failed:
+        raise RuntimeError(f"{job.__name__} could not load {', '.join(failed)}.")
+    return result
+
+
 def refresh(
     lake: Lake, warehouse: Warehouse, *, subjects: Sequence[str] = (), jobs_at_once: int = JOBS_AT_ONCE
 ) -> DataFrame:
@@ -25,7 +34,7 @@ def refresh(
     if warehouse.refresh_every:
         raise ValueError("A refresh must end; run a stream that should keep going as a job of its own.")
     jobs = [job for subject in subjects or catalog.subjects() for job in catalog.routine_jobs(subject)]
-    attempts = [partial(attempt, job.__name__, partial(job, lake, warehouse)) for job in jobs]
+    attempts = [partial(attempt, job.__name__, partial(_run_whole, job, lake, warehouse)) for job in jobs]
     outcomes = run_together(lake.spark, *attempts, at_most=jobs_at_once)
     return warehouse.export_json("refresh_summary", summarize(lake.spark, outcomes))
 

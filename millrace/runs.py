@@ -23,12 +23,17 @@ class Outcome(NamedTuple):
     seconds: float
 
 
+def failed_datasets(outcomes: Sequence[Outcome]) -> list[str]:
+    """The names of the datasets that were not loaded."""
+    return [outcome.dataset for outcome in outcomes if outcome.status != SUCCESS]
+
+
 def attempt(dataset: str, load: Callable[[], DataFrame], inputs: Sequence[Outcome] = ()) -> Outcome:
     """Run a load that returns its stored rows, and count them. A failure is logged, not raised.
 
     The load fails without being run if one of its ``inputs`` has failed.
     """
-    failed = [outcome.dataset for outcome in inputs if outcome.status != SUCCESS]
+    failed = failed_datasets(inputs)
     if failed:
         log.error("Not loading %s, because %s failed.", dataset, ", ".join(failed))
         return Outcome(dataset, 0, ERROR, 0.0)

@@ -1,5 +1,6 @@
 """The command line."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -47,3 +48,10 @@ def test_a_refresh_goes_on_after_a_failed_job_and_exits_with_1(small, folders, c
     assert main(["refresh", *folders, "--subjects", "drugs", "games"]) == 1
     statuses = dict(line.split()[:2] for line in capsys.readouterr().out.splitlines())
     assert statuses == {"load_drug_reports": "success", "merge_drug_files": "error", "load_game_catalog": "success"}
+
+
+def test_a_refresh_fails_if_one_step_of_a_job_does(small, folders, capsys):
+    # A file made up for the test that is not Parquet at all.
+    Path(small.lake.path("sport_events"), "broken.parquet").write_text("not a table")
+    assert main(["refresh", *folders, "--subjects", "sports"]) == 1
+    assert re.search(r"run_sports_media +error", capsys.readouterr().out)

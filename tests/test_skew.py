@@ -11,6 +11,8 @@ from millrace.operators import joins, sequences, summaries
 from millrace.operators.ranking import newest_per_key
 from millrace.session import configure
 from millrace.sinks.tables import Table
+from millrace.sources.lake import FILES
+from millrace.streaming.runner import run_stream
 
 ROWS = 120_000
 
@@ -62,3 +64,15 @@ def test_a_crowded_partition_is_written_by_many_tasks(crowded, tmp_path):
     table = Table(crowded.sparkSession, str(tmp_path / "table"), partition_by="part")
     table.replace(crowded.withColumn("part", F.col("key") % 20))
     assert len(list(Path(table.path).glob("part=-1/*.parquet"))) > 2
+
+
+def test_batches_of_a_stream_can_split_crowded_keys_too(small, warehouse):
+    settings = []
+
+    def note(rows: DataFrame, _: int) -> None:
+        for name in ("enabled", "forceOptimizeSkewedJoin"):
+            settings.append(rows.sparkSession.conf.get(f"spark.sql.adaptive.{name}"))
+
+    small.land_files("any", {})
+    run_stream(small.lake.stream(FILES), warehouse, "any", note)
+    assert settings == ["true", "true"]

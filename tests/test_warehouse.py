@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from millrace import catalog, operations, statements
-from millrace.runs import SUCCESS, outcomes_in
+from millrace.runs import failed_datasets, outcomes_in
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import SCHEMAS, Lake
@@ -31,7 +31,7 @@ def forget_last_commits(warehouse: Warehouse) -> None:
 
 def refresh(lake: Lake, warehouse: Warehouse) -> None:
     outcomes = outcomes_in(operations.refresh(lake, warehouse, jobs_at_once=6))
-    assert outcomes and [outcome.dataset for outcome in outcomes if outcome.status != SUCCESS] == []
+    assert outcomes and failed_datasets(outcomes) == []
 
 
 @pytest.fixture(scope="module")
