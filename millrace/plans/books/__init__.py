@@ -1 +1,7 @@
-"""Books: bestseller lists beside a retail and a library catalogue."""
+"""Bestseller lists, enriched from a retail and a library catalogue.
+
+Shows what sells, how readers rate it and whether it can be had. The topics ``bestsellers``, ``volumes`` and
+``editions`` each fill one table, and the tables meet on ``isbn13``. Items without an ISBN are skipped and
+counted. A table keeps one version of an item per day of ingest, so corrections within a day overwrite and
+history across days stays.
+"""

@@ -1 +1,6 @@
-"""Cities: streamed weather and air quality beside national GDP."""
+"""Weather and air quality of cities, beside the economy of their countries.
+
+Shows where growth comes with clean air. The topic ``climate`` mixes three types of message, which are routed
+to a table each; the feed ``cities`` gives a city its country. GDP is often revised, so the newest value of a
+year counts, and growth is measured against the last year that has a value.
+"""

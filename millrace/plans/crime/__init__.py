@@ -1 +1,7 @@
-"""Crime: firearm incidents from three sources, and county crime rates."""
+"""Firearm incidents from two cities and a national source, and crime rates of counties.
+
+The feeds ``incidents_dc``, ``incidents_nyc`` and ``incidents_cdc`` are conformed to one table so that places
+and years can be compared. Repeated records stay, since most have no id that would prove them copies. The CSV
+feeds ``county_people`` and ``county_crime`` come in shards, of which the newest row per county and year
+counts.
+"""

@@ -1 +1,6 @@
-"""Culture: books, artworks and music by creator and year."""
+"""Books, artworks and music since 1950.
+
+Shows which years and creators were most productive across media. The feeds ``library_works``, ``artworks``
+and ``recordings`` get a common ``creator`` and ``year``. Only the first named creator counts, and an artwork
+dated by free text such as "ca. 1984" has no year.
+"""

@@ -1 +1,7 @@
-"""Drug safety: adverse event reports beside the product directory and recalls."""
+"""Adverse event reports, with the directory and the recalls of the products that they name.
+
+Shows which makers, uses and patient groups stand out in serious reports. ``drug_reports`` is loaded by day of
+receipt, with codes turned into labels. ``drug_files`` is merged insert-only: the first record of a product or
+recall stays for good. All three meet on ``product_ndc``. A report may name many drugs, so analyses count
+distinct reports.
+"""

@@ -53,7 +53,7 @@ def load_drug_reports(
 def merge_files(files: DataFrame, warehouse: Warehouse, *targets: tables.MergedTable) -> list[DataFrame]:
     """Insert the new keys in a batch of files into the tables that their paths name, and return those.
 
-    Numbers of files read and skipped are appended to the table ``drug_file_counts``.
+    The table ``drug_file_counts`` tells how many of the batch's files were read and skipped.
     """
 
     def merge(records: DataFrame, target: tables.MergedTable) -> DataFrame:
@@ -64,7 +64,7 @@ def merge_files(files: DataFrame, warehouse: Warehouse, *targets: tables.MergedT
         return table.read(rows.schema).drop(*FILE_ORDER)
 
     with cached(tables.file_records(files, *targets, keep_empty=True)) as records:
-        count_files = partial(warehouse.table("drug_file_counts").append, intake_counts(records, "folder"))
+        count_files = partial(warehouse.table("drug_file_counts").replace, intake_counts(records, "folder"))
         merges = [partial(merge, records, target) for target in targets]
         return run_together(warehouse.spark, count_files, *merges)[1:]
 

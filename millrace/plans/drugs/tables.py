@@ -12,7 +12,6 @@ from millrace.functions.nested import or_no_items
 from millrace.functions.parsing import parse_compact_date, parse_number, parse_whole
 from millrace.operators.merges import first_of_each_key
 from millrace.operators.reshape import drop_incomplete, explode_numbered, lift_fields, project
-from millrace.sources.copies import without_copies
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import compact_day, each, text, then
 from millrace.sources.files import with_path_parts
@@ -173,10 +172,10 @@ def adverse_events(
 ) -> DataFrame:
     """One typed and labelled row per adverse event report.
 
-    A caller that counts distinct reports anyway can save the search for copies with ``keep_copies``.
+    A caller that counts distinct reports anyway can save a shuffle with ``keep_copies``.
     """
-    unique = raw_reports if keep_copies else without_copies(raw_reports, "safetyreportid")
-    return labelled_reports(unique, nested_fields)
+    reports = labelled_reports(raw_reports, nested_fields)
+    return reports if keep_copies else reports.dropDuplicates(["safetyreportid"])
 
 
 def file_records(files: DataFrame, *targets: MergedTable, keep_empty: bool = False) -> DataFrame:

@@ -1 +1,6 @@
-"""Economy: asset prices and employment beside inflation."""
+"""Stock and coin prices, and employment, beside inflation.
+
+Prices come from the feeds ``stock_history`` (CSV) and ``coin_prices``, and meet ``price_index`` by month.
+``labor_series`` holds prices, unemployment and employment per industry, which meet by period. Sources revise
+their figures, so the newest readable value counts and a missing-value marker never replaces a number.
+"""

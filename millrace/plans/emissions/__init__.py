@@ -1 +1,6 @@
-"""Emissions: power plant carbon by state and fuel, beside the weather."""
+"""Carbon emissions of power plants per state.
+
+Shows who depends on coal and who is above the national mean. Reads the feeds ``fuel_emissions``, ``carbon``
+and ``state_weather``. The feeds spell states and fuels in varying case, so fuels, and states across feeds,
+are matched ignoring it.
+"""

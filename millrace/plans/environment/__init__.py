@@ -1 +1,6 @@
-"""Environment: hourly weather and air quality, river flow and disasters."""
+"""Hourly weather and air quality, river gauges and disasters.
+
+Shows what conditions were like when rivers rose, air turned bad or a disaster struck. ``weather_pulls`` holds
+overlapping answers of parallel lists, of which the newest entry per place and hour counts. The feeds
+``streamflow`` and ``disasters`` meet it at exactly equal coordinates.
+"""

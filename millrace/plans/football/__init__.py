@@ -1 +1,6 @@
-"""Football: club seasons, matches, betting odds and player statistics."""
+"""Club seasons, matches and betting markets.
+
+Shows how clubs win, score and defend. Reads the feeds ``club_stats``, ``matches`` and ``match_odds``, whose
+objects are keyed by match minute, player, market or bookmaker. Those keys are data, so the objects become
+lists and the tables keep one schema.
+"""

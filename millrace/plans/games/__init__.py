@@ -1 +1,6 @@
-"""Games: store deals, trading cards and characters."""
+"""Game deals, trading cards and characters.
+
+Finds the deals that are worth their price and describes both catalogues. The feeds ``game_deals``,
+``game_cards`` and ``game_characters`` are independent of each other. Money is kept as decimals, so that
+rounding to cents is exact.
+"""

@@ -1 +1,6 @@
-"""Hiring: job postings from three boards."""
+"""Job postings of three boards.
+
+Shows who is hiring and for how much. The feeds ``jobs_a``, ``jobs_b`` and ``jobs_c`` are conformed to one
+table. Dates and salaries stay text, because each board writes them in its own way; reports read what they
+need from that text.
+"""

@@ -1 +1,6 @@
-"""Intake: bring files into the lake and check what has landed, whatever its subject."""
+"""Getting data into the lake, and checking what has landed there.
+
+Run these jobs to learn of a broken source before its tables run dry. They land plain files, compare CSV
+headers with the expected ones, count unreadable JSON per feed, and set aside messages that can never be
+decoded, each with its reason.
+"""

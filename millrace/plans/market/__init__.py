@@ -1 +1,6 @@
-"""Daily market: stock bars beside company headlines and trending searches."""
+"""A morning briefing from stock bars, company headlines and trending searches.
+
+Shows where attention and prices are out of step. The feeds ``stocks``, ``company_news`` and ``hot_searches``
+are appended as they land. Bars and headlines get the sector that the feed ``sectors`` gives their ticker at
+that time. A bar may land several times, and reports use the last.
+"""

@@ -1 +1,6 @@
-"""City mobility: daily transit ridership and road traffic beside the weather."""
+"""A borough's transit ridership and road traffic per day, beside the weather.
+
+Shows how weather and the calendar move people. ``ridership_hours`` and ``traffic_counts`` are large and are
+reduced to one row per day before anything else happens. The feed ``daily_weather`` has gaps and overlaps; the
+newest entry of a date counts.
+"""

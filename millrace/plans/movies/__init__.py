@@ -1 +1,6 @@
-"""Movies: current and top-rated films, their genres and where they stream."""
+"""Movies in cinemas against the top-rated ones of all time.
+
+Compares the two groups by genre, rating, takings and streaming reach. Reads the topics ``movies_now`` and
+``movies_top``, of which the newest version of a movie counts, and names their genres from the feed
+``genres``.
+"""

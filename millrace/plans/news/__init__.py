@@ -1 +1,6 @@
-"""News: articles from three services and their sentiment."""
+"""Articles of three news services and their sentiment.
+
+Tracks the tone of each service over time. The feeds ``news_a``, ``news_b`` and ``news_c`` are united, and
+their text is reduced to plain words before scoring. There are two scores: one by short word lists, and one by
+a graded model that heeds emphasis and negation.
+"""

@@ -1 +1,6 @@
-"""Nutrition: catalogue foods, food logs and exercises."""
+"""Catalogue foods, logged foods and exercises.
+
+Finds foods that are rich in protein and suggests exercises to go with them. Reads the feeds ``foods``,
+``food_logs`` and ``exercises``. Logs carry no catalogue id, so a log matches every food whose description its
+name contains.
+"""

@@ -1 +1,6 @@
-"""Songs: chart tracks and plays beside the weather."""
+"""What is played in which weather.
+
+The topic ``songs`` announces plays, often twice within seconds, so a song, artist and city is stored once per
+minute. Apart from that, the feeds ``chart_tracks``, ``lyrics`` and ``city_weather`` are merged into one
+dataset in which tracks are dealt cities in turn.
+"""

@@ -1 +1,7 @@
-"""Sports media: fixtures beside the videos, comments and searches that they cause."""
+"""Sports events, and the videos, comments and searches that they give rise to.
+
+Shows which events draw an audience, where, and for how long. Reads ``sport_events``, ``video_snapshots``,
+``video_comments``, ``trend_pulls`` and the feed ``teams``. ``fixtures``, ``videos`` and ``searches`` validate
+and type those records. ``links`` ties a video to the teams and events that its title names, and a search
+score to its event or team. ``timelines`` follows an event day by day.
+"""

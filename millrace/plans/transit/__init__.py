@@ -1 +1,6 @@
-"""Live transit: arrival predictions and vehicle positions of three agencies."""
+"""Arrival predictions and vehicle positions of three transit agencies.
+
+Compares waits and reliability across systems. ``transit_polls`` holds answers in five formats, declared in
+``feeds``. A poll counts once however often it is delivered, and is rejected if it is unreadable or reports an
+error. A wait is the whole minutes from the poll to a predicted arrival.
+"""

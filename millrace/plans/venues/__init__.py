@@ -1 +1,6 @@
-"""Local business: businesses beside venue events and weather forecasts."""
+"""Local businesses, events at venues, and weather forecasts.
+
+Shows where events cluster and which kinds of business do well. Reads the feeds ``businesses``,
+``venue_events`` and ``forecasts``. Businesses meet events by postal code, which stays text to keep its
+leading zeros, and meet forecasts by nearly equal coordinates.
+"""

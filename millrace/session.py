@@ -31,19 +31,16 @@ def configure(spark: SparkSession) -> SparkSession:
     """Give an existing session the settings that the library relies on."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in (PREFERRED_SETTINGS | _settings_by_size(spark)).items():
+    for key, value in (PREFERRED_SETTINGS | _local_settings(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
-def _settings_by_size(spark: SparkSession) -> dict[str, str]:
-    tasks = str(max(core_count(spark), 8))
-    # By default Spark starts a task for every folder that it lists.
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = tasks
-    return settings
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """Task counts for shuffles and for listing folders, where Spark's defaults would swamp one machine."""
+    counts = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    return dict.fromkeys(counts, str(max(core_count(spark), 8))) if is_local(spark) else {}
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -93,7 +93,7 @@ class Lake:
     def table(self, name: str, *, skip_corrupt_files: bool = False) -> DataFrame:
         """All files of a raw table, read with its declared schema."""
         stored = self._read(name, skip_corrupt_files)
-        return self._spread(stored) if self._needs_spreading(name, stored) else stored
+        return self._spread(name, stored, stored)
 
     def stream(self, name: str) -> DataFrame:
         """A raw table as a stream that takes at most ``files_per_batch`` new files at a time."""
@@ -102,7 +102,7 @@ class Lake:
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         path = self.path(name)
         rows = reader.parquet(path if is_folder(self.spark, path) else f"{self.root}/{{{name}}}.parquet")
-        return self._spread(rows) if self._needs_spreading(name, self._read(name)) else rows
+        return self._spread(name, rows, self._read(name))
 
     def is_partitioned_by(self, name: str, column: str) -> bool:
         """Whether a raw table has a folder per value of ``column``."""
@@ -113,19 +113,18 @@ class Lake:
         reader = self.spark.read.schema(SCHEMAS[name]).option("ignoreCorruptFiles", skip_corrupt_files)
         return reader.parquet(self.path(name))
 
-    def _needs_spreading(self, name: str, stored: DataFrame) -> bool:
-        """Whether a few scan tasks would parse a table's documents while the other cores stand idle.
+    def _spread(self, name: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Deal documents out to all cores where a few scan tasks would otherwise parse them alone.
 
-        A table in which a single feed fills the cluster is never shuffled for this.
+        Filters pass below the shuffle, so only the documents of the wanted feeds move. A table in which a
+        single feed fills the cluster is never shuffled for this.
         """
-        if name not in FEEDS_PER_TABLE:
-            return False
-        filling = FEEDS_PER_TABLE[name] * core_count(self.spark) * FULL_TASK_BYTES
-        return SPREAD_FROM_BYTES <= stored_bytes(stored) < filling
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        # Filters pass below the shuffle, so only the documents of the wanted feeds move.
-        return rows.repartition(core_count(self.spark))
+        size, cores = stored_bytes(stored), core_count(self.spark)
+        full_tasks = size // FULL_TASK_BYTES
+        if size < SPREAD_FROM_BYTES or full_tasks >= FEEDS_PER_TABLE.get(name, 0) * cores:
+            return rows
+        # A cluster that grows on demand starts with few cores, so these alone must not set the tasks.
+        return rows.repartition(max(cores, full_tasks))
 
 
 def raw_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
