@@ -72,7 +72,7 @@ def zip_lists(rows: DataFrame, kept: Sequence[str], lists: Mapping[str, ColumnOr
     leading, *_ = lists
     listed = project(rows, *kept, **{name: or_no_items(items) for name, items in lists.items()})
     entries = F.posexplode_outer(F.arrays_zip(*lists)).alias("record_index", "_entry")
-    zipped = listed.select(*kept, F.size(leading).alias("_length"), entries)
+    zipped = listed.withColumn("_length", F.size(leading)).select(*kept, "_length", entries)
     return zipped.where(F.col("record_index") < F.col("_length")).select(*kept, "record_index", "_entry.*")
 
 
