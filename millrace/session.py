@@ -1,7 +1,8 @@
 """Spark session settings, and helpers that act on a whole session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,8 @@ PREFERRED_SETTINGS = {
     # A compressed megabyte can be a lot of parsing or many files to write, so idle cores are worth small tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Long texts reach a Python task a few megabytes at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -43,6 +46,18 @@ def _local_settings(spark: SparkSession) -> dict[str, str]:
     return dict.fromkeys(counts, str(max(core_count(spark), 8))) if is_local(spark) else {}
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

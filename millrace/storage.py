@@ -6,14 +6,20 @@ executor loses nothing.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.session import is_local
+from millrace.session import is_local, setting
+
+# The largest stored table that is broadcast. Parquet is compressed, so it takes a few times this in memory.
+BROADCAST_FILE_BYTES = 8 * 1024 * 1024
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -73,10 +79,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     if rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
         return rows
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like ``materialize``, whose tables are removed when the block ends.
+
+    Shuffle files are released after each write too, so a long job needs disk only for its largest step.
+    """
+    folder = scratch_folder(spark)
+    try:
+        with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            yield lambda rows: _stored(rows, folder)
+    finally:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
+def lookup_side(table: DataFrame) -> DataFrame:
+    """Mark a stored table as the smaller side of a join, so that the other side is never sorted.
+
+    It is broadcast if its files measure at most ``BROADCAST_FILE_BYTES``, and hashed per partition otherwise.
+    """
+    return F.broadcast(table) if stored_bytes(table) <= BROADCAST_FILE_BYTES else table.hint("shuffle_hash")
 
 
 @contextmanager
