@@ -16,18 +16,21 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
-def document_rows(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of every row. Other columns are left behind, so their names cannot clash."""
-    return documents.select(F.col("doc_id").cast("long"), text_or_empty())
+def one_row_per_id(rows: DataFrame) -> DataFrame:
+    """Drop rows without a ``doc_id``, and keep the greatest of those that share one.
+
+    Whole rows are shuffled for this only if a look at the ids finds a repeat.
+    """
+    rows = rows.dropna(subset="doc_id")
+    if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return rows
+    return rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
 
 
 def unique_documents(documents: DataFrame) -> DataFrame:
     """One ``text`` per ``doc_id``, for operators that relate documents to each other by id.
 
     Rows without an id take no part. Rows that share an id are one document, whose text is the greatest of theirs.
-    Texts are shuffled for this only if a look at the ids finds a repeat.
+    Other columns are left behind, so their names cannot clash.
     """
-    rows = document_rows(documents).dropna(subset="doc_id")
-    if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        return rows
-    return rows.groupBy("doc_id").agg(F.max("text").alias("text"))
+    return one_row_per_id(documents.select(F.col("doc_id").cast("long"), text_or_empty()))
