@@ -7,13 +7,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import secret_ownership
+from millrace.llm.bbit_minhash import BBitMinHash
 from millrace.llm.corpus import corpus_table
+from millrace.llm.decontamination import find_leaks
+from millrace.llm.near_duplicates import near_duplicate_classes
+from millrace.llm.neighbours import MultiIndex
 from millrace.llm.prefix_bpe import Tokenizer, encode_documents, read_ranks
+from millrace.llm.quality import QualityClassifier
+from millrace.llm.repeated_bytes import remove_repeated_bytes
+from millrace.llm.repeated_passages import find_repeated_passages
+from millrace.llm.sanitisation import PATTERN_KINDS, sanitise
+from millrace.llm.secret_ownership import KNOWN_KINDS, scan_secrets
 from millrace.llm.spans import described, of_kinds
 from millrace.llm.text_density import extract_main_text
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+# The score from which a document counts as good. It is below a half, as losing a good one is the worse mistake.
+GOOD_SCORE = 0.3
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def corpus_classifier(spark: SparkSession, corpus_dir: str) -> QualityClassifier:
+    """The classifier that a corpus's quality labels teach, but for a fifth that is held out to measure it."""
+    labels = corpus_table(spark, corpus_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    return QualityClassifier.fit(corpus_table(spark, corpus_dir, "documents"), labels.where(~_is_held_out()))
 
 
 def _span_summary(spans: Column, pattern_kinds: Sequence[str]) -> list[Column]:
@@ -27,11 +47,35 @@ def _digests_of_ids(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
 
 
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of each one whose id is divisible by 100."""
+    embeddings = corpus_table(spark, corpus_dir, "embeddings")
+    return MultiIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def page_main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(corpus_table(spark, corpus_dir, "pages"))
 
 
+def near_duplicate_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's class of near copies, on shingles of four words."""
+    return near_duplicate_classes(corpus_table(spark, corpus_dir, "documents"), BBitMinHash(shingle_words=4))
+
+
+def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The personal data in every document, and the terms that would give it away."""
+    sanitised = sanitise(corpus_table(spark, corpus_dir, "documents"))
+    return sanitised.select("doc_id", *_span_summary(F.col("spans"), PATTERN_KINDS))
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out from training."""
+    scored = corpus_classifier(spark, corpus_dir).score(corpus_table(spark, corpus_dir, "documents"))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_digests(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes that they decode to."""
     tokenizer = Tokenizer(spark, read_ranks(VOCABULARY, tokenizer_dir))
@@ -44,6 +88,28 @@ def token_digests(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | Non
     )
 
 
+def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Which documents contain which benchmark items."""
+    return find_leaks(corpus_table(spark, corpus_dir, "documents"), corpus_table(spark, corpus_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The passages of 50 words or more that nearly repeat earlier text, each with its source."""
+    return find_repeated_passages(corpus_table(spark, corpus_dir, "documents"))
+
+
+def repeated_byte_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How much of every document lies in 100-byte strings that occurred before, and a digest of the rest."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, own: total + own["end"] - own["start"])
+    return remove_repeated_bytes(corpus_table(spark, corpus_dir, "documents"), length=100).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The secrets in every document, judged with its source for an owner and the document for a repository."""
     documents = corpus_table(spark, corpus_dir, "documents")
@@ -52,9 +118,9 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     def judged(verdict: str) -> Column:
         return F.filter(findings, lambda finding: finding["verdict"] == verdict)
 
-    return secret_ownership.scan_secrets(documents, owner="source", repository="doc_id").select(
+    return scan_secrets(documents, owner="source", repository="doc_id").select(
         "doc_id",
-        *_span_summary(findings, secret_ownership.KNOWN_KINDS),
+        *_span_summary(findings, KNOWN_KINDS),
         *(F.size(judged(own)).cast("long").alias(f"n_{own}") for own in ("live", "shared", "example", "placeholder")),
         described(judged("live")).alias("live_spans"),
     )
