@@ -37,8 +37,9 @@ from millrace.llm.corpus import unique_documents
 from millrace.llm.spans import let
 from millrace.storage import Store, lookup_side, materialize, workspace
 
-SHARD_BYTES = 32 * 1024
-MERGE_BYTES = 256 * 1024
+# A merge of this size works within the processor's cache.
+SHARD_BYTES = 16 * 1024
+MERGE_BYTES = 64 * 1024
 _SCAN_BYTES = 64 * 1024
 
 
