@@ -39,18 +39,19 @@ def _is_card(number: Column) -> Column:
 
 # Personal data with a fixed shape. Look-behinds and possessive repeats change no match; they keep the search linear
 # and off the stack in long runs of letters or digits.
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 PERSONAL_DATA = (
-    Detector("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    Detector("email", _EMAIL, literal="@"),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _has_small_parts),
     Detector("card", "[0-9](?:[ -]?[0-9])++", _is_card),
-    Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda number: F.length(_digits(number)).between(10, 15)),
+    Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda own: F.length(_digits(own)).between(10, 15), literal="+"),
 )
 PATTERN_KINDS = tuple(detector.kind for detector in PERSONAL_DATA)
 _KINDS = (*PATTERN_KINDS, "generalised", "removed")
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+    return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
 
 def _generalisation(term: Column, kept: int) -> Column:
@@ -64,7 +65,7 @@ def _concepts(rows: DataFrame, kept: int, *columns: str) -> DataFrame:
     def with_classes(terms: Column) -> Column:
         return F.concat(terms, F.array_distinct(F.transform(terms, lambda term: _generalisation(term, kept))))
 
-    concepts = let(F.array_distinct(_terms(F.col("text"))), with_classes)
+    concepts = let(F.array_distinct(_terms(F.lower("text"))), with_classes)
     return rows.select(*columns, F.explode(concepts).alias("concept")).dropna(subset="concept")
 
 
@@ -76,9 +77,11 @@ def _mentions(rows: DataFrame, min_support: int, store: Store) -> DataFrame:
     """
     found = rows.select("text_key", F.explode(_entities(F.col("text"))).alias("entity"))
     mentions = store(found.groupBy("entity", "text_key").agg(F.count("*").alias("copies")))
-    totals = F.count("*").alias("texts"), F.sum("copies").alias("entity_documents"), F.bit_xor("text_key").alias("where")
-    supported = mentions.groupBy("entity").agg(*totals).where(F.col("texts") >= min_support)
-    distinct = supported.groupBy("where", "texts", "entity_documents").agg(F.min("entity").alias("entity"))
+    totals = mentions.groupBy("entity").agg(
+        F.count("*").alias("texts"), F.sum("copies").alias("entity_documents"), F.bit_xor("text_key").alias("company")
+    )
+    alike = totals.where(F.col("texts") >= min_support).groupBy("company", "texts", "entity_documents")
+    distinct = alike.agg(F.min("entity").alias("entity"))
     return store(lookup_join(mentions, distinct.select("entity", "entity_documents"), ["entity"]))
 
 
@@ -155,8 +158,9 @@ def sanitise(
     risks = disclosure_risks(documents, min_support, generalise_to)
     with workspace(documents.sparkSession) as store:
         terms = rows.select("row_key", F.posexplode(_terms(F.col("text"))).alias("place", "term"))
-        telling = terms.join(lookup_side(store(_treatments(risks, threshold, generalise_to))), "term")
-        places = materialize(telling.groupBy("row_key").agg(F.collect_set(F.struct("place", "general")).alias("treated")))
+        treatments = store(_treatments(risks, threshold, generalise_to))
+        telling = terms.withColumn("term", F.lower("term")).join(lookup_side(treatments), "term").groupBy("row_key")
+        places = materialize(telling.agg(F.collect_set(F.struct("place", "general")).alias("treated")))
 
     text = F.col("text")
     found = F.concat(with_placeholders(detect(text, PERSONAL_DATA)), _treated_spans(text, F.col("treated")))

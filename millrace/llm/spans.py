@@ -52,15 +52,20 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
 
 @dataclass(frozen=True)
 class Detector:
-    """A kind of span: the matches of ``pattern`` that pass ``check``. A match that fails is not tried shorter."""
+    """A kind of span: the matches of ``pattern`` that pass ``check``. A match that fails is not tried shorter.
+
+    Every match contains ``literal``, so texts without it are not searched.
+    """
 
     kind: str
     pattern: str
     check: Callable[[Column], Column] = F.isnotnull
+    literal: str = ""
 
     def spans(self, text: Column) -> Column:
         """The spans of this kind, in order."""
-        return F.filter(matches(text, self.pattern, self.kind), lambda found: self.check(found["value"]))
+        passing = F.filter(matches(text, self.pattern, self.kind), lambda found: self.check(found["value"]))
+        return F.when(text.contains(self.literal), passing).otherwise(no_spans())
 
 
 def detect(text: Column, detectors: Sequence[Detector]) -> Column:
