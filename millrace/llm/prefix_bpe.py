@@ -9,23 +9,29 @@ off backwards, appending bytes costs only the new positions, and an edit redoes
 import base64
 import os
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from itertools import accumulate, chain
 from math import inf
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.arrays import as_lists, flat_bytes, flat_lists
 from millrace.llm.corpus import text_or_empty
 
 # The split pattern that goes with the rank files. Its matches, the pieces, are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # How many characters after a piece can decide where the pattern ends it.
 _LOOKAHEAD = 2
-_MEMO_ENTRIES = 400_000
+# The first bytes of white space characters in UTF-8. A space before any other byte always begins a piece.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
+_MEMO_ENTRIES = 1_000_000
 _MEMO_PIECE_LENGTH = 64
+_IDS = pa.list_(pa.int32())
 
 Ranks = dict[bytes, int]
 
@@ -61,6 +67,7 @@ class PrefixEncoder:
         self.splitter = regex.compile(SPLIT_PATTERN)
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
+        self._token_array = pa.array(map(self._tokens.get, range(max(self._tokens) + 1)), pa.binary())
         # Every ending of a token, with its rank if it is a token itself.
         self._endings = {token[start:]: -1 for token in ranks for start in range(1, len(token))} | ranks
         self._growth: dict[int, list[tuple[bytes, bytes, float]]] = {}
@@ -69,12 +76,33 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a text."""
-        return list(chain.from_iterable(map(self._piece_ids.__getitem__, self.splitter.findall(text))))
+        return list(self._encode_part(text))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that token ids stand for. An unknown id raises ``KeyError``."""
         return b"".join(map(self._tokens.__getitem__, ids))
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The token ids of many texts. They are cut before words, and each distinct part is encoded once."""
+        data, offsets = flat_bytes(texts.fill_null(""))
+        is_cut = np.zeros(len(data) + 1, dtype=bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids, id_offsets = flat_lists(pa.array(list(map(self._encode_part, distinct)), _IDS).take(coded.indices))
+        return as_lists(ids, id_offsets[np.searchsorted(cuts, offsets)])
+
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The bytes of many lists of ids. An unknown id raises ``IndexError``."""
+        ids, offsets = flat_lists(lists.fill_null([]))
+        tokens = self._token_array.take(ids)
+        if tokens.null_count:
+            raise IndexError("A token id is not in the vocabulary.")
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
+
     def last_tokens(self, piece: bytes, known: Iterable[int] = ()) -> list[int]:
         """The last token of each non-empty prefix of a piece, continuing from those ``known`` already."""
         last, endings, valid_pairs = list(known), self._endings, self._valid_pairs
@@ -98,6 +126,11 @@ class PrefixEncoder:
             end -= len(self._tokens[ids[-1]])
         return tuple(reversed(ids))
 
+    def _encode_part(self, text: str) -> tuple[int, ...]:
+        if ids := self._piece_ids.get(text):
+            return ids
+        return tuple(chain.from_iterable(map(self._piece_ids.__getitem__, self.splitter.findall(text))))
+
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
         data = piece.encode()
         return self.read_off(data, self.last_tokens(data))
@@ -192,38 +225,30 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text; none for null."""
-        return self._mapped(lambda encoder, own: encoder.encode(own or ""), pa.list_(pa.int32()), "array<int>")(text)
+        return self._expression(PrefixEncoder.encode_all, "array<int>", text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of token ids; none for null. A part of an encoding need not be valid UTF-8."""
-        return self._mapped(lambda encoder, own: encoder.decode(own or ()), pa.binary(), "binary")(ids)
+        return self._expression(PrefixEncoder.decode_all, "binary", ids)
 
     def encode_revisions(self, text: Column, edits: Column) -> Column:
         """The token ids after each of a text's successive ``edits``: structs of ``start``, ``end`` and ``text``."""
-
-        def revise(encoder: PrefixEncoder, own: str | None, changes: list[dict] | None) -> list[list[int]]:
-            encoding, revisions = EditableEncoding(encoder, own or ""), []
-            for change in changes or ():
-                encoding.replace(change["start"], change["end"], change["text"] or "")
-                revisions.append(encoding.ids())
-            return revisions
-
-        return self._mapped(revise, pa.list_(pa.list_(pa.int32())), "array<array<int>>")(text, edits)
-
-    def _mapped(self, function: Callable, arrow_type: pa.DataType, spark_type: str) -> Callable[..., Column]:
-        get_encoder = self._encoder
-
-        def apply(*columns: pa.Array) -> pa.Array:
-            encoder, rows = get_encoder(), zip(*columns, strict=True)
-            return pa.array([function(encoder, *map(_plain, row)) for row in rows], arrow_type)
-
-        return F.arrow_udf(apply, spark_type)
-
-
-def _plain(value: pa.Scalar) -> object:
-    """A cell as a Python value. Through NumPy, a list of ids converts many times faster."""
-    is_ids = value.is_valid and pa.types.is_list(value.type) and pa.types.is_integer(value.type.value_type)
-    return value.values.to_numpy().tolist() if is_ids else value.as_py()
+        return self._expression(_revisions, "array<array<int>>", text, edits)
+
+    def _expression(self, function: Callable[..., pa.Array], data_type: str, *columns: Column) -> Column:
+        encoder = self._encoder
+        return F.arrow_udf(lambda *arrays: function(encoder(), *arrays), data_type)(*columns)
+
+
+def _revisions(encoder: PrefixEncoder, texts: pa.Array, edits: pa.Array) -> pa.Array:
+    histories = []
+    for text, changes in zip(texts.to_pylist(), edits.to_pylist(), strict=True):
+        encoding = EditableEncoding(encoder, text or "")
+        histories.append([])
+        for change in changes or ():
+            encoding.replace(change["start"], change["end"], change["text"] or "")
+            histories[-1].append(encoding.ids())
+    return pa.array(histories, pa.list_(_IDS))
 
 
 def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
