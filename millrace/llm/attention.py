@@ -72,7 +72,8 @@ def gradients(weights: Weights, inputs: np.ndarray, offsets: np.ndarray, labels:
 
 def initial_weights(features: int, hidden: int, random: np.random.Generator) -> Weights:
     """Random weights under an output layer of zeros, which scores every bag 0.5."""
-    shapes = {"encoder": (features, hidden), "content": (hidden, hidden), "gate": (hidden, hidden), "attention": (hidden,)}
+    square = (hidden, hidden)
+    shapes = {"encoder": (features, hidden), "content": square, "gate": square, "attention": (hidden,)}
     drawn = {name: random.normal(scale=shape[0] ** -0.5, size=shape) for name, shape in shapes.items()}
     return drawn | {"encoder_bias": np.zeros(hidden), "output": np.zeros(hidden), "output_bias": np.zeros(1)}
 

@@ -131,7 +131,7 @@ def near_duplicate_classes(
     with workspace(documents.sparkSession) as store:
         sketches = store(texts.mapInArrow(minhash.sketch, schema))
         firsts = store(sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("first")))
-        distinct = store(sketches.join(lookup_side(firsts), F.col("doc_id") == F.col("first"), "left_semi"))
+        distinct = store(sketches.join(firsts.hint("shuffle_hash"), F.col("doc_id") == F.col("first"), "left_semi"))
         components = _Linker(texts, distinct, minhash, block_size, store).components()
 
         members = sketches.join(firsts, "digest", "left").withColumn("first", F.coalesce("first", "doc_id"))

@@ -82,7 +82,8 @@ def _rerank(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
         ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
         vectors, queries = (matrix_of(own["vector"].combine_chunks()) for own in (entries, probes))
         probed, offsets = flat_lists(probes["cells"].combine_chunks())
-        for query_id, query, own in zip(probes["vec_id"].to_numpy(), queries, np.split(probed, offsets[1:-1]), strict=True):
+        wanted = np.split(probed, offsets[1:-1])
+        for query_id, query, own in zip(probes["vec_id"].to_numpy(), queries, wanted, strict=True):
             starts = np.searchsorted(cells, own)
             rows = ranges(starts, np.searchsorted(cells, own, side="right") - starts)
             rows = rows[ids[rows] != query_id]
@@ -155,4 +156,5 @@ class MultiIndex:
             tiles = entries.groupBy("block", "group").cogroup(probes.groupBy("block", "group"))
             found = tiles.applyInArrow(lambda a, b: _rerank(a, b, k), "query_id long, vec_id long, score double")
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-            return materialize(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+            ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+            return materialize(ranked.where(F.col("rank") <= k))

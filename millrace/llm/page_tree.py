@@ -6,7 +6,7 @@ container that holds bare text and one that holds paragraphs have the same shape
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # HTML elements by how they affect text.
@@ -173,7 +173,7 @@ class _TreeBuilder(HTMLParser):
 def page_nodes(html: str) -> list[Node]:
     """The visible nodes of a page in page order, the body first. Any text parses, however broken or deep."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\ufeff"))
     builder.close()
     for node in reversed(builder.nodes[1:]):
         node.parent.characters += node.characters

@@ -92,8 +92,8 @@ def _with_shingles(candidates: DataFrame, texts: DataFrame, matcher: PassageMatc
     schema = "stretch struct<doc_id: long, start: int, size: int>, shingles array<long>"
     stretches = store(texts.join(lookup_side(requests), "doc_id").mapInArrow(cut, schema))
     placed = candidates.withColumns({"stretch": own, "source_stretch": source}).hint("shuffle_hash")
-    joined = stretches.join(placed, "stretch").join(stretches.toDF("source_stretch", "source_shingles"), "source_stretch")
-    return joined.drop("stretch", "source_stretch")
+    sources = stretches.toDF("source_stretch", "source_shingles")
+    return stretches.join(placed, "stretch").join(sources, "source_stretch").drop("stretch", "source_stretch")
 
 
 def _merged(ranges_found: DataFrame, words: int) -> DataFrame:
