@@ -135,26 +135,32 @@ class MultiIndex:
         share = self.layout.codebooks.share_for_recall(self.sample, k, recall)
         return max(ceil(share * self.layout.cell_sizes.sum()), _ENTRIES_PER_NEIGHBOUR * k)
 
-    def search(self, queries: DataFrame, k: int = 10, recall: float = 0.95) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, recall: float = 0.95, entries: int | None = None) -> DataFrame:
         """Each query's ``k`` nearest entries found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         The score is the Euclidean distance in double precision, and ties go to the smaller id. Queries are rows like
         those indexed, and never find their own id. Those that are unusable or of another length get no rows.
+        A query reranks so many ``entries``, by default as many as ``recall`` needs.
         """
         spark = queries.sparkSession
         if not self.layout:
             return no_rows(spark, _NEIGHBOURS)
         fitting = usable_vectors(queries).where(F.size("vector") == self.sample.shape[1])
-        walk = partial(self.layout.probe, entries=self.entries_to_visit(k, recall))
+        walk = partial(self.layout.probe, entries=entries or self.entries_to_visit(k, recall))
         with workspace(spark) as store:
             probes = store(fitting.mapInArrow(walk, "vec_id long, vector array<double>, block long, cells array<long>"))
             demand = store(probes.groupBy("block").agg(F.ceil(F.count("*") / self.layout.block_size).alias("groups")))
             every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
             own_group = F.pmod(F.xxhash64("vec_id"), F.col("groups"))
-            entries = self.entries.join(lookup_side(demand), "block").withColumn("group", every_group).drop("groups")
+            blocks = self.entries.join(lookup_side(demand), "block").withColumn("group", every_group).drop("groups")
             probes = probes.join(lookup_side(demand), "block").withColumn("group", own_group).drop("groups")
-            tiles = entries.groupBy("block", "group").cogroup(probes.groupBy("block", "group"))
+            tiles = blocks.groupBy("block", "group").cogroup(probes.groupBy("block", "group"))
             found = tiles.applyInArrow(lambda a, b: _rerank(a, b, k), "query_id long, vec_id long, score double")
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
             ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
             return materialize(ranked.where(F.col("rank") <= k))
+
+    def measure_recall(self, queries: DataFrame, found: DataFrame, k: int = 10) -> float:
+        """The share of the queries' true neighbours that a search ``found``, by comparing them with all entries."""
+        truth = self.search(queries, k, entries=self.entries.count())
+        return 1 - truth.join(found, ["query_id", "vec_id"], "left_anti").count() / max(truth.count(), 1)

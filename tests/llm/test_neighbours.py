@@ -44,7 +44,9 @@ def test_recall_with_part_of_the_index_visited(spark, clusters, most_visited):
     index = MultiIndex.build(rows, block_size=500)
     assert index.entries.count() == 4000
     assert index.entries_to_visit(10, 0.95) < most_visited * 4000
-    assert recall_of(rows_of(index.search(rows.where(F.col("vec_id") % 50 == 0))), vectors) >= 0.9
+    queries = rows.where(F.col("vec_id") % 50 == 0)
+    found = index.search(queries)
+    assert 0.9 <= recall_of(rows_of(found), vectors) == pytest.approx(index.measure_recall(queries, found))
 
 
 def test_a_crowded_cell_spans_blocks_and_ties_go_to_smaller_ids(spark):
