@@ -20,6 +20,15 @@ _PARSED = "_parsed"
 _RECORD = "_record"
 _END_MARK = "millrace: end of document"
 
+# Strict JSON, without the limits that Spark's parser puts on strings, numbers and nesting by default.
+_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+# Values are built by recursion, and deeper ones could overflow an executor's stack.
+DEEPEST_NESTING = 3000
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -36,29 +45,45 @@ class Feed:
     header: Mapping[str, Field] = field(default_factory=dict)
 
 
-def _parse(text: ColumnOrName) -> Column:
+def _enclosed(text: ColumnOrName) -> Column:
     # Spark stops at the end of the first JSON value and ignores what follows. As the first element of a
     # list, the text is one complete value exactly if the mark comes out as the second element.
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
 
 
 def _is_complete(parsed: Column) -> Column:
     return Node(parsed, "$[1]").get("string").eqNullSafe(_END_MARK)
 
 
+def _is_well_formed(text: ColumnOrName) -> Column:
+    """Check the syntax alone, at any size and depth. Only a single value fits both a list and a member."""
+    members = F.concat(F.lit('{"a":['), text, F.lit('],"b":'), text, F.lit(f',"{_END_MARK}":true}}'))
+    return F.from_json(members, f"`{_END_MARK}` boolean", _UNLIMITED)[_END_MARK].eqNullSafe(True)
+
+
+def _parse_body(rows: DataFrame) -> Column:
+    """The enclosed ``body``. One that the usual parser refuses although it is valid is read without limits."""
+    member = F.concat(F.lit('{"value":'), _enclosed("body"), F.lit("}"))
+    large = F.from_json(member, "value variant", _UNLIMITED | {"maxNestingDepth": str(DEEPEST_NESTING)})["value"]
+    origin = F.to_json(F.struct(*[name for name in rows.columns if name != "body"]))
+    failure = F.raise_error(F.concat(F.lit("A valid JSON document is too large or too deep for Spark: "), origin))
+    return F.coalesce(F.try_parse_json(_enclosed("body")), F.when(_is_well_formed("body"), F.coalesce(large, failure)))
+
+
 def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one complete JSON value."""
-    return _is_complete(_parse(text))
+    """Whether the text is exactly one complete JSON value, however large or deep."""
+    return _is_complete(F.try_parse_json(_enclosed(text))) | _is_well_formed(text)
 
 
 def parse_documents(rows: DataFrame) -> tuple[DataFrame, Node, Column]:
     """Parse the ``body`` of each row once.
 
     Returns the rows, the root of their documents, and whether a document is valid JSON. The root is
-    meaningful only where it is.
+    meaningful only where it is. A valid document never counts as unreadable: if it exceeds what a ``VARIANT``
+    holds, or ``DEEPEST_NESTING``, the job fails and names its row.
     """
     parsed = F.col(_PARSED)
-    return compute_once(rows, _PARSED, _parse("body")), Node(parsed, "$[0]"), _is_complete(parsed)
+    return compute_once(rows, _PARSED, _parse_body(rows)), Node(parsed, "$[0]"), _is_complete(parsed)
 
 
 def of_feeds(documents: DataFrame, *feeds: Feed, route_by: str = "feed") -> DataFrame:
@@ -80,7 +105,7 @@ def read_records(
     """
     carried = [name for name in documents.columns if name != "body"]
     reader = _reader(feeds, route_by)
-    parsed = compute_once(of_feeds(documents, *feeds, route_by=route_by), _PARSED, reader.parsed)
+    parsed = compute_once(of_feeds(documents, *feeds, route_by=route_by), _PARSED, _parse_body(documents))
     # All that is read from a whole document is read first, or the document would be copied to each record.
     opened = project(parsed, *carried, readable=reader.readable, **reader.header, **{_RECORD: reader.elements})
     elements = F.posexplode_outer(_RECORD).alias("record_index", _RECORD)
@@ -107,7 +132,7 @@ def starts_document() -> Column:
     return F.coalesce("record_index", F.lit(0)) == 0
 
 
-def intake_counts(records: DataFrame, by: str, usable: ColumnOrName = "is_record") -> DataFrame:
+def intake_counts(records: DataFrame, by: str | list[str], usable: ColumnOrName = "is_record") -> DataFrame:
     """How many documents and items were read and skipped, from ``read_records`` with ``keep_empty``."""
     is_item = F.col("record_index").isNotNull()
     return records.groupBy(by).agg(
@@ -122,7 +147,6 @@ def intake_counts(records: DataFrame, by: str, usable: ColumnOrName = "is_record
 class _Reader(NamedTuple):
     """The column expressions that read a set of feeds."""
 
-    parsed: Column
     readable: Column
     header: dict[str, Column]
     elements: Column
@@ -154,7 +178,6 @@ def _reader(feeds: tuple[Feed, ...], route_by: str) -> _Reader:
     readable = _is_complete(root.value)
     fields = columns(record, {feed.name: feed.fields for feed in feeds})
     return _Reader(
-        parsed=_parse("body"),
         readable=readable,
         header=columns(root, {feed.name: feed.header for feed in feeds}),
         elements=F.when(readable, by_feed({feed.name: elements(feed.records) for feed in feeds})),

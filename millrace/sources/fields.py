@@ -101,8 +101,15 @@ def number(path: str = "", data_type: str = "double") -> Field:
 
 
 def whole(path: str = "") -> Field:
-    """A 64-bit whole number, as a JSON number or as text."""
-    return parsed(path, parse_whole)
+    """A 64-bit whole number, as a JSON number or as text. Only the number may have an exponent."""
+
+    def read(node: Node) -> Column:
+        node = node.at(path)
+        exact = node.get("string").try_cast("decimal(20)")
+        with_exponent = F.when((node.kind() == "DOUBLE") & (node.get("double") % 1 == 0), exact.try_cast("bigint"))
+        return F.coalesce(parse_whole(node.get("string")), with_exponent)
+
+    return read
 
 
 def instant(path: str = "") -> Field:

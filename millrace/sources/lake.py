@@ -1,17 +1,21 @@
 """The lake: a folder of raw Parquet tables that hold API answers as they landed."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.session import configure, core_count
+from millrace.session import configure
 from millrace.sources.files import ANY_FILE_AGE
-from millrace.storage import hadoop_path, is_folder, stored_bytes
+from millrace.storage import hadoop_path, is_folder, no_rows
 
 # The two raw tables that most subjects share: the landed files of all feeds, and the messages of all topics.
 FILES = "lake_files"
 MESSAGES = "topic_messages"
 
+_PARQUET_END = b"PAR1"
+
 SCHEMAS = {
     "ridership_hours": """
         transit_timestamp string, transit_mode string, station_complex_id string, station_complex string,
@@ -64,12 +68,6 @@ SCHEMAS = {
         event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string""",
 }
 
-# Tables whose rows are whole documents, which cost far more to parse than to read or move, and about
-# how many feeds share each. A job reads only a few feeds, and their documents often lie together.
-FEEDS_PER_TABLE = {FILES: 50, MESSAGES: 7, "trend_pulls": 3, "drug_files": 2, "weather_pulls": 2}
-SPREAD_FROM_BYTES = 4 * 1024 * 1024
-FULL_TASK_BYTES = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -92,8 +90,20 @@ class Lake:
 
     def table(self, name: str, *, skip_corrupt_files: bool = False) -> DataFrame:
         """All files of a raw table, read with its declared schema."""
-        stored = self._read(name, skip_corrupt_files)
-        return self._spread(name, stored, stored)
+        reader = self.spark.read.schema(SCHEMAS[name]).option("ignoreCorruptFiles", skip_corrupt_files)
+        return reader.parquet(self.path(name))
+
+    def corrupt_files(self, name: str) -> DataFrame:
+        """The ``file_path`` of each file of a raw table that gives no row and is not a whole Parquet file."""
+        read = self.table(name, skip_corrupt_files=True)
+        with_rows = {path for (path,) in read.select("_metadata.file_path").distinct().collect()}
+        # The two listings spell a local scheme differently.
+        suspects = {unquote(path.replace(":///", ":/")) for path in read.inputFiles()}
+        suspects -= {unquote(path.replace(":///", ":/")) for path in with_rows}
+        if not suspects:
+            return no_rows(self.spark, "file_path string")
+        files = self.spark.read.load(sorted(suspects), "binaryFile")
+        return files.where(~F.endswith("content", F.lit(_PARQUET_END))).select(F.col("path").alias("file_path"))
 
     def stream(self, name: str) -> DataFrame:
         """A raw table as a stream that takes at most ``files_per_batch`` new files at a time."""
@@ -101,31 +111,13 @@ class Lake:
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**intake)
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         path = self.path(name)
-        rows = reader.parquet(path if is_folder(self.spark, path) else f"{self.root}/{{{name}}}.parquet")
-        return self._spread(name, rows, self._read(name))
+        return reader.parquet(path if is_folder(self.spark, path) else f"{self.root}/{{{name}}}.parquet")
 
     def is_partitioned_by(self, name: str, column: str) -> bool:
         """Whether a raw table has a folder per value of ``column``."""
         file_system, folders = hadoop_path(self.spark, f"{self.path(name)}/{column}=*")
         return bool(file_system.globStatus(folders))
 
-    def _read(self, name: str, skip_corrupt_files: bool = False) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[name]).option("ignoreCorruptFiles", skip_corrupt_files)
-        return reader.parquet(self.path(name))
-
-    def _spread(self, name: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Deal documents out to all cores where a few scan tasks would otherwise parse them alone.
-
-        Filters pass below the shuffle, so only the documents of the wanted feeds move. A table in which a
-        single feed fills the cluster is never shuffled for this.
-        """
-        size, cores = stored_bytes(stored), core_count(self.spark)
-        full_tasks = size // FULL_TASK_BYTES
-        if size < SPREAD_FROM_BYTES or full_tasks >= FEEDS_PER_TABLE.get(name, 0) * cores:
-            return rows
-        # A cluster that grows on demand starts with few cores, so these alone must not set the tasks.
-        return rows.repartition(max(cores, full_tasks))
-
 
 def raw_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
     """One raw table of the lake in ``lake_dir``."""

@@ -4,13 +4,13 @@ import base64
 import csv
 import io
 import json
+import random
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.sources import lake
 from millrace.sources.csv_documents import CsvFeed, header_names, read_csv_records
 from millrace.sources.documents import Feed, intake_counts, is_json, read_fields_only, read_records
 from millrace.sources.fields import each, flag, identifier, keyed, number, text, unmapped_json, whole
@@ -81,16 +81,13 @@ def test_feeds_share_columns_one_scan_and_one_parse(small):
     assert rows_of(records, "id", "name") == [(1, "a"), (2, None)]
 
 
-def test_only_middling_tables_are_spread_and_only_after_the_feed_filter(small, monkeypatch):
+def test_documents_are_filtered_in_the_scan_and_parsed_where_they_are_read(small):
     small.land_files("items", {"page": {"items": [{"id": 1}]}})
-    assert "Exchange" not in plan_of(read_records(small.lake.table("lake_files"), ITEMS))
-    monkeypatch.setattr(lake, "SPREAD_FROM_BYTES", 1)
-    monkeypatch.setattr(lake, "core_count", lambda _: 2)
+    small.land_files("other", random.Random(0).randbytes(5_000_000).hex())
     records = read_records(small.lake.table("lake_files"), ITEMS)
-    assert "RoundRobinPartitioning(2)" in plan_of(records) and "EqualTo(feed,items)" in plan_of(records)
+    assert "Exchange" not in plan_of(records) and "EqualTo(feed,items)" in plan_of(records)
     assert rows_of(records, "id") == [(1,)]
-    monkeypatch.setattr(lake, "FULL_TASK_BYTES", 1)
-    assert "Exchange" not in plan_of(read_records(small.lake.table("lake_files"), ITEMS))
+    assert "Repartition" not in small.lake.stream("lake_files")._jdf.queryExecution().analyzed().toString()
 
 
 def test_messages_get_the_first_reason_that_applies(spark):
