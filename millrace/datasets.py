@@ -64,6 +64,7 @@ class Dataset:
             # A partitioned table without rows has no file to take a schema from.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
+            table.require_finished()
             return self._from_raw(lambda name: no_rows(spark, SCHEMAS[name]))
 
     def as_view(self, rows: DataFrame) -> DataFrame:

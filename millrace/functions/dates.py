@@ -22,6 +22,11 @@ def hour_of_day(moment: ColumnOrName) -> Column:
     return F.hour(moment).cast("bigint")
 
 
+def day_of_week(moment: ColumnOrName) -> Column:
+    """The day from 1 for Sunday to 7."""
+    return F.dayofweek(moment).cast("bigint")
+
+
 def is_weekend(moment: ColumnOrName) -> Column:
     """Whether the day is a Saturday or a Sunday."""
     return F.weekday(moment) >= 5

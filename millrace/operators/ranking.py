@@ -53,6 +53,11 @@ def highest_rounded(name: str, decimals: int = 6) -> Column:
     return F.round(name, decimals).desc()
 
 
+def as_listed(name: str, labels: Sequence[str]) -> Column:
+    """The order in which a column's labels are listed. Other values come last."""
+    return F.nullif(F.array_position(F.lit(list(labels)), F.col(name)), F.lit(0)).asc_nulls_last()
+
+
 def leading_combinations(sides: Sequence[tuple[DataFrame, Order]], order: Order, count: int) -> DataFrame:
     """The first ``count`` combinations, in ``order``, of one row from each of several unrelated sides.
 

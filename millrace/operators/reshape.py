@@ -1,6 +1,9 @@
 """Change the shape of rows without a shuffle."""
 
-from collections import Counter
+import hashlib
+import operator
+import re
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from millrace.functions import ColumnOrName, as_column
-from millrace.functions.nested import or_no_items, without_keys
+from millrace.functions.nested import or_no_items
 
 
 def compute_once(rows: DataFrame, name: str, value: Column | None = None) -> DataFrame:
@@ -82,22 +85,32 @@ def stack_lists(rows: DataFrame, kept: Sequence[str], label: str, lists: Mapping
     return rows.select(*kept, F.inline(F.array(*tagged))).select(*kept, label, F.inline("_items"))
 
 
-def promote_keys(
-    rows: DataFrame, entries: str, reserved: Sequence[str] = (), max_columns: int = 100
-) -> DataFrame:
-    """Give keys of the map column ``entries`` columns of their own, named in lower case.
+def _column_name(key: str, taken: set[str]) -> str:
+    """A key in lower case. One that is odd or taken is made plain, and ends in a digest that keeps it unique."""
+    name = key.lower()
+    plain = re.sub("[^a-z0-9_]", "_", name)
+    if plain == name and name[:1].isalpha() and name not in taken:
+        return name
+    return f"{plain}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
 
-    This runs one job to find the keys. Those that would not make a plain new column name, ``reserved``
-    ones, and those beyond ``max_columns`` stay in the map.
+
+def promote_keys(rows: DataFrame, entries: str, reserved: Sequence[str] = ()) -> DataFrame:
+    """Give every key of the map column ``entries`` a column of its own, whose name depends on no other key.
+
+    This runs one job to find the keys. Keys that differ only in case share a column; where a row has several of
+    them with different values, the others stay in the map.
     """
-    keys = rows.select(F.explode(F.map_keys(entries)).alias("key")).distinct()
-    plain = keys.where(F.col("key").rlike(r"\A[A-Za-z]\w{0,63}\z")).orderBy("key").limit(max_columns)
     taken = {name.lower() for name in (*rows.columns, *reserved)}
-    promoted = {key.lower(): key for (key,) in plain.collect() if key.lower() not in taken}
-    if not promoted:
-        return rows
-    columns = {name: F.try_element_at(entries, F.lit(key)) for name, key in promoted.items()}
-    return rows.withColumns({**columns, entries: without_keys(entries, list(promoted.values()))})
+    spellings = defaultdict(list)
+    for (key,) in sorted(rows.select(F.explode(F.map_keys(entries))).distinct().collect()):
+        spellings[_column_name(key, taken)].append(key)
+    columns = {name: F.coalesce(*[F.col(entries)[key] for key in keys]) for name, keys in spellings.items()}
+
+    def is_shadowed(key: Column, value: Column) -> Column:
+        shared = [key.isin(keys) & (value != columns[name]) for name, keys in spellings.items() if len(keys) > 1]
+        return reduce(operator.or_, shared, F.lit(False))
+
+    return rows.withColumns({**columns, entries: F.map_filter(entries, is_shadowed)})
 
 
 def _nested_columns(schema: StructType) -> list[StructField]:

@@ -21,8 +21,8 @@ def stream_climate(lake: Lake, warehouse: Warehouse) -> DataFrame:
     readings = (tables.weather, tables.air_quality)
     store = partial(route_batch, routes={kind.table(warehouse): kind for kind in (*readings, tables.gdp_values)})
     stream = tables.typed_messages(lake.stream(MESSAGES))
-    ledger = warehouse.table("climate_seen_messages")
-    run_stream(stream, warehouse, "climate", once_each(store, ledger, "message_id", "publish_time"))
+    handle = once_each(store, warehouse, "climate_seen_messages", "message_id", "publish_time")
+    run_stream(stream, warehouse, "climate", handle)
     return union_all([kind.table(warehouse).read(kind(stream).schema) for kind in readings])
 
 

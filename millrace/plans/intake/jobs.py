@@ -42,8 +42,8 @@ def check_csv_files(lake: Lake, warehouse: Warehouse, *, newest_only: bool = Fal
 def stream_dead_letters(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Store each new message once: decoded under its topic, or as a dead letter with its reason."""
     routes = {target.table(warehouse): target for target in (tables.decoded, tables.dead_letters)}
-    ledger = warehouse.table("dead_letters_seen_messages")
-    store = once_each(partial(route_batch, routes=routes), ledger, "message_id", "publish_time")
+    route = partial(route_batch, routes=routes)
+    store = once_each(route, warehouse, "dead_letters_seen_messages", "message_id", "publish_time")
     messages = decode_messages(lake.stream(MESSAGES))
     # Only one of payload and body is stored, so only that one is shuffled.
     slim = messages.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))

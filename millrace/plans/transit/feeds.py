@@ -16,6 +16,37 @@ def _undeclared(path: str, declared: str) -> Field:
     return members(path, skip=declared.split(), value_type="string")
 
 
+def _undeclared_of_resource(attributes: str, relationships: str = "") -> Field:
+    """The undeclared fields of a record that has ``attributes`` and ``relationships``, wherever they lie.
+
+    A name that is taken within the record gets its place in front.
+    """
+    places = {
+        "attributes": _undeclared("attributes", attributes),
+        "record": _undeclared("", "id attributes relationships"),
+        "relationships": _undeclared("relationships", relationships),
+    }
+
+    def add(gathered: Column, place: Column) -> Column:
+        def free(key: Column, _: Column) -> Column:
+            return F.when(F.map_contains_key(gathered, key), F.concat_ws(" ", place["name"], key)).otherwise(key)
+
+        renamed = F.transform_keys(place["fields"], free)
+        return F.coalesce(F.map_concat(gathered, renamed), gathered)
+
+    def read(node: Node) -> Column:
+        found = [F.struct(F.lit(name).alias("name"), field(node).alias("fields")) for name, field in places.items()]
+        return F.aggregate(F.array(*found), F.create_map().cast("map<string,string>"), add)
+
+    return read
+
+
+def _countdown_id(train: Node) -> Column:
+    """These predictions have no id, so one is made of station, length, destination and countdown."""
+    parts = ("LocationCode", "Car", "DestinationCode", "Min")
+    return F.concat_ws("-", *[F.coalesce(identifier(part)(train), F.lit("")) for part in parts])
+
+
 def _trains_with_route(document: Node) -> Column:
     """The trains of all routes, each as ``{"route": name, "train": {...}}``."""
 
@@ -40,7 +71,7 @@ PREDICTIONS = Feed(
         "arrival_time": instant("attributes.arrival_time"),
         "departure_time": instant("attributes.departure_time"),
         "status": text("attributes.status"),
-        EXTRA: _undeclared("attributes", "direction_id arrival_time departure_time status"),
+        EXTRA: _undeclared_of_resource("direction_id arrival_time departure_time status", "route stop vehicle"),
     },
 )
 
@@ -52,7 +83,7 @@ ROUTES = Feed(
         "route_id": text("id"),
         "route_type": whole("attributes.type"),
         "long_name": text("attributes.long_name"),
-        EXTRA: _undeclared("attributes", "type long_name"),
+        EXTRA: _undeclared_of_resource("type long_name"),
     },
 )
 
@@ -61,6 +92,7 @@ RAIL_PREDICTIONS = Feed(
     records="Trains",
     header=_HEADER,
     fields={
+        "prediction_id": _countdown_id,
         "route_id": text("Line"),
         "station_id": text("LocationCode"),
         "station_name": text("LocationName"),
@@ -102,7 +134,7 @@ TRAIN_POSITIONS = Feed(
         "arrival_time": instant("train.arrT"),
         "latitude": number("train.lat"),
         "longitude": number("train.lon"),
-        "heading": whole("train.heading"),
+        "heading": identifier("train.heading"),
         "is_approaching": text("train.isApp"),
         "is_delayed": text("train.isDly"),
         EXTRA: _undeclared("train", "nextStaId nextStaNm rn trDr arrT lat lon heading isApp isDly"),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import between_days
 from millrace.functions.labels import indicator
 from millrace.operators.reshape import project, promote_keys, union_all
+from millrace.plans import REPORT_DATE
 from millrace.plans.transit import feeds, reports, tables
-from millrace.sinks.tables import BATCH
+from millrace.sinks.tables import BATCH, Table
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.documents import Feed, starts_document
 from millrace.sources.lake import Lake
@@ -27,15 +28,21 @@ _QUARTER_HOURS = """
 
 
 def _stream_polls(polls: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> None:
-    ledger = warehouse.table(f"{name}_seen_polls")
-    run_stream(polls, warehouse, name, once_each(handle, ledger, "poll_id", "polled_at"))
+    run_stream(polls, warehouse, name, once_each(handle, warehouse, f"{name}_seen_polls", "poll_id", "polled_at"))
+
+
+def _feed_table(warehouse: Warehouse, feed: Feed) -> Table:
+    return warehouse.table(f"transit_{feed.name}", partition_by="poll_date")
+
+
+def _flat_records(feed: Feed, records: DataFrame) -> DataFrame:
+    own = records.where((F.col("feed") == feed.name) & F.col("record_index").isNotNull())
+    return own.select("poll_id", "agency", "polled_at", F.to_date("polled_at").alias("poll_date"), *feed.fields)
 
 
 def _feed_rows(feed: Feed, records: DataFrame) -> DataFrame:
     """One feed's flat records, with a column for each undeclared field that the batch brings."""
-    own = records.where((F.col("feed") == feed.name) & F.col("record_index").isNotNull())
-    flat = own.select("poll_id", "agency", "polled_at", "poll_date", *feed.fields)
-    return promote_keys(flat, feeds.EXTRA, reserved=[BATCH])
+    return promote_keys(_flat_records(feed, records), feeds.EXTRA, reserved=[BATCH])
 
 
 def _add_up_counts(counts: DataFrame) -> DataFrame:
@@ -59,10 +66,7 @@ def _poll_counts(polls: DataFrame, records: DataFrame) -> DataFrame:
 def stream_transit_feeds(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Append the records of new polls to a table per feed; return poll and record counts per day."""
     counts = warehouse.table("transit_poll_counts")
-    routes = {
-        warehouse.table(f"transit_{feed.name}", partition_by="poll_date"): partial(_feed_rows, feed)
-        for feed in feeds.ALL_FEEDS
-    }
+    routes = {_feed_table(warehouse, feed): partial(_feed_rows, feed) for feed in feeds.ALL_FEEDS}
 
     def store(polls: DataFrame, batch: int) -> None:
         polls = polls.withColumn("poll_date", F.to_date("polled_at"))
@@ -73,37 +77,65 @@ def stream_transit_feeds(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return _add_up_counts(counts.read(_POLL_COUNTS))
 
 
-def load_transit_movements(lake: Lake, warehouse: Warehouse, *, since: date | None = None) -> DataFrame:
-    """Create or replace the table of all predictions and positions, and the view ``transit_analysis``.
-
-    With ``since``, only the days from then on are read and replaced.
-    """
+def _replace_movements(warehouse: Warehouse, movements: DataFrame, since: date | None) -> DataFrame:
     table = tables.movements.table(warehouse)
-    movements = tables.movements(lake.table("transit_polls").where(between_days("polled_at", since, None)))
     if since:
         table.replace_partitions(movements)
     else:
         table.replace(movements)
     stored = table.read(movements.schema)
     tables.analysis.as_view(tables.analysis(stored))
-    return stored.drop("recorded_date")
+    return stored
+
+
+def load_transit_movements(lake: Lake, warehouse: Warehouse, *, since: date | None = None) -> DataFrame:
+    """Create or replace the table of all predictions and positions, and the view ``transit_analysis``.
+
+    With ``since``, only the days from then on are read and replaced.
+    """
+    polls = lake.table("transit_polls").where(between_days("polled_at", since, None))
+    return _replace_movements(warehouse, tables.movements(polls), since)
+
+
+def refresh_transit(
+    lake: Lake, warehouse: Warehouse, *, since: date | None = None, today: date = REPORT_DATE
+) -> DataFrame:
+    """Append new polls to the feed tables, rebuild the movements from those, and offer the views over them.
+
+    With ``since``, only the days from then on are rebuilt. Returns what each system delivered per day.
+    """
+    stream_transit_feeds(lake, warehouse)
+    declared = feeds.accepted_records(lake.table("transit_polls"), feeds.ALL_FEEDS)
+    stored_feeds = [
+        _feed_table(warehouse, feed).read(_flat_records(feed, declared).schema).withColumn("feed", F.lit(feed.name))
+        for feed in feeds.MOVEMENT_FEEDS
+    ]
+    records = union_all(stored_feeds).where(between_days("poll_date", since, None))
+    movements = _replace_movements(warehouse, tables.conformed(records), since)
+    analysis = tables.analysis(movements)
+    for view in (tables.waits, tables.on_time_shares, tables.reliability):
+        view.as_view(view(analysis))
+    tables.positions.as_view(tables.positions(movements))
+    tables.busy_stations.as_view(tables.busy_stations(analysis, today=today))
+    return reports.deliveries(movements)
 
 
 def stream_quarter_hours(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Keep the table of waits per route and quarter hour current, however late polls come.
 
     A batch stores its own partial sums, then rebuilds the days it touched from the partial sums of all
-    batches. Both steps can be repeated safely, and no window stays open in memory.
+    batches. Both steps can be repeated safely, no other day is opened, and no window stays open in memory.
     """
-    partials = warehouse.table("transit_quarter_hour_partials", cluster_by=("window_date",))
+    partials = warehouse.table("transit_quarter_hour_partials", partition_by="window_date")
     windows = warehouse.table("transit_quarter_hours", partition_by="window_date")
     window_date = F.to_date("window_start")
 
     def refresh(polls: DataFrame, batch: int) -> None:
-        view = tables.analysis(tables.conformed(polls))
+        view = tables.analysis(tables.conformed(feeds.accepted_records(polls, feeds.MOVEMENT_FEEDS)))
         sums = reports.partial_quarter_hours(view).withColumn("window_date", window_date)
-        partials.append_batch(sums, batch)
-        touched = partials.read(sums.schema).where(windows.partitions_of(partials.read_batch(sums.schema, batch)))
+        partials.append_within_partitions(sums, batch)
+        days = partials.partitions_of(polls.select(F.to_date("polled_at").alias("window_date")))
+        touched = partials.read_partitions(sums.schema, days)
         windows.replace_partitions(reports.quarter_hours(touched).withColumn("window_date", window_date))
 
     predicting = F.col("feed").isin([feed.name for feed in feeds.PREDICTION_FEEDS])
@@ -111,4 +143,4 @@ def stream_quarter_hours(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return windows.read(_QUARTER_HOURS)
 
 
-ROUTINE = (stream_transit_feeds, load_transit_movements, stream_quarter_hours)
+ROUTINE = (refresh_transit, stream_quarter_hours)

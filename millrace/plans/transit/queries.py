@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.plans import REPORT_DATE, run_in_scratch
 from millrace.plans.transit import jobs, reports, tables
@@ -16,7 +15,12 @@ def transit_feed_stream_load(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def transit_integrated_table(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The loaded table of all agencies' predictions and positions."""
-    return run_in_scratch(jobs.load_transit_movements, spark, lake_dir)
+    return run_in_scratch(jobs.load_transit_movements, spark, lake_dir).drop(*tables.MOVEMENT_DETAILS)
+
+
+def transit_warehouse_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What each system delivered per day, after loading all polls into feed tables, movements and views."""
+    return run_in_scratch(jobs.refresh_transit, spark, lake_dir)
 
 
 def transit_quarter_hour_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -25,9 +29,8 @@ def transit_quarter_hour_stream(spark: SparkSession, lake_dir: str) -> DataFrame
 
 
 def transit_analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All movements with calendar columns and waits, newest first; also the view ``transit_analysis``."""
-    view = tables.analysis.as_view(tables.analysis.read(spark, data_dir))
-    return view.drop("recorded_date").orderBy(F.desc("recorded_at"))
+    """Movements with an arrival time, their calendar columns and waits; also the view ``transit_analysis``."""
+    return tables.analysis.as_view(tables.analysis.read(spark, data_dir)).drop("recorded_date")
 
 
 def transit_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:

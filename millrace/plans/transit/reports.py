@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import pooled_mean, row_count
+from millrace.functions.dates import day_of_week
 from millrace.functions.labels import bucket, first_match
 from millrace.functions.nested import geo_point
 from millrace.functions.numbers import percent
-from millrace.operators.ranking import newest_per_key, top_per_group
+from millrace.operators.ranking import as_listed, newest_per_key, top_per_group
 from millrace.operators.reshape import project
 from millrace.streaming.windows import tumbling
 
@@ -22,6 +23,7 @@ BUSY_HOURS = (8, 12, 17)
 
 # Upper bounds of the classes: minutes of wait, and deviation as a share of the mean wait.
 DELAY_CLASSES = {1: "On Time (<=1 min)", 5: "Minor Delay (2-5 min)", 10: "Moderate Delay (6-10 min)"}
+WORST_DELAY = "Significant Delay (>10 min)"
 RELIABILITY_CLASSES = {0.1: "Very Reliable", 0.25: "Reliable", 0.5: "Moderately Reliable", 1: "Less Reliable"}
 
 WINDOW_KEYS = ("transit_system", "route_id", "window_start")
@@ -51,15 +53,16 @@ def wait_times(view: DataFrame) -> DataFrame:
 
 
 def delay_shares(view: DataFrame) -> DataFrame:
-    """Each delay class's share of a system's predictions."""
-    delay = bucket("wait_minutes", DELAY_CLASSES, "Significant Delay (>10 min)")
+    """Each delay class's share of a system's predictions, by system and then from on time to worst."""
+    delay = bucket("wait_minutes", DELAY_CLASSES, WORST_DELAY)
     classes = (
         view.where(_is_prediction() & F.col("wait_minutes").isNotNull())
         .groupBy("transit_system", delay.alias("delay_category"))
         .agg(F.count_distinct("route_id").alias("route_count"), row_count("total_predictions"))
     )
     system_total = F.sum("total_predictions").over(Window.partitionBy("transit_system"))
-    return classes.withColumn("percentage", F.round(percent("total_predictions", system_total), 2))
+    shares = classes.withColumn("percentage", F.round(percent("total_predictions", system_total), 2))
+    return shares.orderBy("transit_system", as_listed("delay_category", [*DELAY_CLASSES.values(), WORST_DELAY]))
 
 
 def latest_positions(movements: DataFrame) -> DataFrame:
@@ -120,6 +123,17 @@ def reliability(view: DataFrame, min_predictions: int = 11) -> DataFrame:
     )
 
 
+def deliveries(movements: DataFrame) -> DataFrame:
+    """What each system delivered per day: rows, those with an arrival time, and distinct ids and headings."""
+    weekday = day_of_week("recorded_date").alias("day_of_week")
+    return movements.groupBy("transit_system", "data_type", "recorded_date", weekday).agg(
+        row_count("row_count"),
+        F.count("arrival_time").alias("view_rows"),
+        F.count_distinct("prediction_id").alias("prediction_ids"),
+        F.count_distinct("heading").alias("headings"),
+    )
+
+
 def partial_quarter_hours(view: DataFrame) -> DataFrame:
     """Count, sum and maximum of waits per route and quarter hour, in a form that batches can add up."""
     return tumbling(

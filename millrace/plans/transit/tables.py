@@ -1,13 +1,17 @@
-"""One table of predictions and positions across agencies, and the view that reports read."""
+"""One table of predictions and positions across agencies, and the views over it."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.datasets import dataset
-from millrace.functions.dates import day_type, hour_of_day, minutes_until, peak_period
+from millrace.functions.dates import day_of_week, day_type, hour_of_day, minutes_until, peak_period
 from millrace.functions.labels import first_match, flags_text
 from millrace.functions.parsing import has_form
-from millrace.operators.reshape import compute_once, project
+from millrace.operators.reshape import drop_incomplete, project
+from millrace.plans import REPORT_DATE
+from millrace.plans.transit import reports
 from millrace.plans.transit.feeds import (
     MOVEMENT_FEEDS,
     RAIL_PREDICTIONS,
@@ -19,13 +23,16 @@ from millrace.plans.transit.feeds import (
 # What a countdown shows for a train that is arriving or boarding.
 AT_PLATFORM = ("ARR", "BRD")
 
+# Columns that are stored with a movement but are not needed to analyse it.
+MOVEMENT_DETAILS = ("prediction_id", "heading", "recorded_date")
+
 
 def _arrival_time() -> Column:
     countdown = F.col("minutes_away")
     minutes = first_match(
-        [(countdown.isin(*AT_PLATFORM), 0), (has_form(countdown, r"0*\d{1,9}"), countdown.cast("int"))]
+        [(countdown.isin(*AT_PLATFORM), 0), (has_form(countdown, r"\d+"), countdown.try_cast("bigint"))]
     )
-    counted_down = F.timestamp_add("MINUTE", minutes, F.col("polled_at"))
+    counted_down = F.timestamp_micros(F.try_add(F.unix_micros("polled_at"), F.try_multiply(minutes, F.lit(60_000_000))))
     return F.when(F.col("feed") == RAIL_PREDICTIONS.name, counted_down).otherwise(F.col("arrival_time"))
 
 
@@ -41,9 +48,8 @@ def _status() -> Column:
     )
 
 
-def conformed(polls: DataFrame) -> DataFrame:
-    """One row per prediction or position in the accepted ones of ``polls``, which hold no copies."""
-    records = accepted_records(polls, MOVEMENT_FEEDS)
+def conformed(records: DataFrame) -> DataFrame:
+    """One row per prediction or position among the flat records of the movement feeds."""
     return project(
         records.where((F.col("feed") != "predictions") | F.col("prediction_id").isNotNull()),
         "poll_id",
@@ -60,6 +66,9 @@ def conformed(polls: DataFrame) -> DataFrame:
         latitude="latitude",
         longitude="longitude",
         recorded_at="polled_at",
+        prediction_id="prediction_id",
+        heading="heading",
+        recorded_date=F.to_date("polled_at"),
     )
 
 
@@ -68,15 +77,29 @@ def movements(polls: DataFrame) -> DataFrame:
     """The predictions and positions of all agencies, with each poll counted once."""
     # Copies agree in every column; naming more of them than the id lets filters reach the scan.
     unique = polls.dropDuplicates(["poll_id", "agency", "feed", "polled_at"])
-    return conformed(unique).withColumn("recorded_date", F.to_date("recorded_at"))
+    return conformed(accepted_records(unique, MOVEMENT_FEEDS))
 
 
 @dataset("transit_analysis", movements)
 def analysis(rows: DataFrame) -> DataFrame:
-    """Movements with hour, day type and peak period, and ``wait_minutes`` where the arrival still lies ahead."""
+    """Movements that have an arrival time, with calendar columns, and ``wait_minutes`` where it still lies ahead."""
     calendar = {
         "hour_of_day": hour_of_day("recorded_at"),
+        "day_of_week": day_of_week("recorded_at"),
         "day_type": day_type("recorded_at"),
         "time_period": peak_period("recorded_at"),
     }
-    return compute_once(rows.withColumns(calendar), "wait_minutes", minutes_until("recorded_at", "arrival_time"))
+    arriving = drop_incomplete(rows, "arrival_time").withColumns(calendar)
+    return arriving.withColumn("wait_minutes", minutes_until("recorded_at", "arrival_time"))
+
+
+waits = dataset("transit_waits", analysis)(reports.wait_times)
+on_time_shares = dataset("transit_on_time_shares", analysis)(reports.delay_shares)
+positions = dataset("transit_positions", movements)(reports.latest_positions)
+reliability = dataset("transit_reliability", analysis)(reports.reliability)
+
+
+@dataset("transit_busy_stations", analysis)
+def busy_stations(view: DataFrame, today: date = REPORT_DATE) -> DataFrame:
+    """Last week's busiest stations per system, day type and hour."""
+    return reports.busy_stations(view, today)

@@ -4,15 +4,16 @@ Any Parquet reader can open a table's folder. A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from millrace.operators.merges import absent_rows
-from millrace.storage import cached, exists, hadoop_path, no_rows
+from millrace.storage import cached, exists, hadoop_path, no_rows, rename
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,10 @@ BATCH = "batch"
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
+class UnfinishedTableError(RuntimeError):
+    """A table has no rows to read because no load of it has finished."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files, with a subfolder per value of ``partition_by`` if that is given.
@@ -37,47 +42,71 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return exists(self.spark, self.path)
+        return self._folder() is not None
+
+    def require_finished(self) -> None:
+        """Raise unless a load has finished, so that having no rows really means being empty."""
+        file_system, marks = hadoop_path(self.spark, f"{self._folder() or self.path}/{{_SUCCESS,{BATCH}=*/_SUCCESS}}")
+        if not file_system.globStatus(marks):
+            raise UnfinishedTableError(f"No load of {self.path} has finished.")
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The stored rows. With a ``schema`` these are its columns, and a table without files is empty."""
+        """The stored rows. With a ``schema`` these are its columns, and a table that no load has begun is empty."""
+        folder = self._folder()
+        if not folder and exists(self.spark, self._spare):
+            self.require_finished()
         if schema is None:
-            return self.spark.read.parquet(self.path)
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        if not self.exists():
-            return no_rows(self.spark, schema)
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        return stored if stored.columns == schema.names else stored.select(*schema.names)
+            return self.spark.read.parquet(folder or self.path)
+        return self._read_folders(schema, folder, [folder] if folder else [])
 
     def read_evolved(self) -> DataFrame:
         """The stored rows with every column that any load has added, null in the rows of other loads."""
-        return self.spark.read.parquet(self.path, mergeSchema=True)
-
-    def read_batches(self, schema: StructType) -> DataFrame:
-        """Rows stored by ``append_batch``, with the name of their batch in the column ``batch``."""
-        return self.read(StructType([*schema, StructField(BATCH, StringType())]))
-
-    def read_batch(self, schema: StructType, batch: int | str) -> DataFrame:
-        """The rows that ``append_batch`` stored under one name."""
-        return Table(self.spark, f"{self.path}/{BATCH}={batch}").read(schema)
+        return self.spark.read.parquet(self._folder() or self.path, mergeSchema=True)
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions in which ``rows`` fall, listed so that a scan can skip all others."""
+    def read_partitions(self, schema: StructType | str, values: Iterable[str | None]) -> DataFrame:
+        """The stored rows of some partitions. No other partition is even listed."""
         if self.partition_by is None:
-            return F.lit(True)
-        partition = F.col(self.partition_by)
-        values = [value for (value,) in rows.select(partition).distinct().collect()]
-        listed = partition.isin([value for value in values if value is not None])
-        return listed | partition.isNull() if None in values else listed
+            return self.read(schema)
+        folders = filter(partial(exists, self.spark), map(self._partition_folder, values))
+        return self._read_folders(schema, self.path, list(folders))
+
+    def read_batches(self, schema: StructType | str, pattern: str) -> DataFrame:
+        """The rows that ``append_batch`` stored under the names that match a pattern such as ``file-*``."""
+        file_system, matching = hadoop_path(self.spark, f"{self.path}/{BATCH}={pattern}")
+        folders = [folder.getPath().toString() for folder in file_system.globStatus(matching) or ()]
+        return self._read_folders(schema, self.path, folders)
+
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partitions in which ``rows`` fall, as text."""
+        if self.partition_by is None:
+            return []
+        return [value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._write(rows, self.path, "overwrite")
+        """Make ``rows`` the table's whole content, all or nothing.
+
+        They are written to a spare folder, which then changes places with the table. Wherever a load stops, readers
+        find the old rows or the new. The spare folder holds the old rows until the next load writes to it.
+        """
+        self._finish_swap()
+        file_system, spare = hadoop_path(self.spark, self._spare)
+        file_system.mkdirs(spare)
+        self._write(rows, self._spare, "overwrite")
+        if exists(self.spark, self.path):
+            rename(self.spark, self.path, self._retired)
+        rename(self.spark, self._spare, self.path)
+        self._finish_swap()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and leave the others alone."""
-        self._write(rows, self.path, "overwrite", overwrite_scope="dynamic")
+        self._finish_swap()
+        self._write(rows, self.path, "overwrite", overwrite_scope="dynamic" if self.exists() else "static")
+
+    def clear_partitions(self, schema: StructType, values: Iterable[str]) -> None:
+        """Leave these partitions without rows."""
+        nothing = no_rows(self.spark, schema).drop(self.partition_by)
+        for folder in filter(partial(exists, self.spark), map(self._partition_folder, values)):
+            nothing.write.options(**_NO_CHECKSUM_FILES).parquet(folder, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which may bring new columns."""
@@ -87,6 +116,10 @@ class Table:
         """Add rows under a batch name. Writing a batch again replaces it, so a replay doubles nothing."""
         self._write(rows, f"{self.path}/{BATCH}={batch}", "overwrite")
 
+    def append_within_partitions(self, rows: DataFrame, batch: int | str) -> None:
+        """Like ``append_batch``, with a folder for the batch within each partition, as ``read_partitions`` needs."""
+        self._write(rows.withColumn(BATCH, F.lit(str(batch))), self.path, "overwrite", "dynamic", within=[BATCH])
+
     def insert_absent(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Add the oldest row of each key that the table lacks; see ``absent_rows``."""
         self.append(absent_rows(self.read(rows.select(*keys, *order).schema), rows, keys, order))
@@ -110,14 +143,44 @@ class Table:
             rows.write.format("noop").mode("append").save()
         else:
             with cached(rows):
-                stored = self.read(rows.schema).where(self.partitions_of(rows))
+                stored = self.read_partitions(rows.schema, self.partitions_of(rows))
                 merge(stored, rows).write.parquet(staging, mode="overwrite")
         self.replace_partitions(self.spark.read.schema(rows.schema).parquet(staging))
         if not left_behind:
             file_system, made_here = hadoop_path(self.spark, staging)
             file_system.delete(made_here, True)
 
-    def _write(self, rows: DataFrame, path: str, mode: str, overwrite_scope: str = "static") -> None:
+    @property
+    def _spare(self) -> str:
+        return f"{self.path}.spare"
+
+    @property
+    def _retired(self) -> str:
+        return f"{self.path}.retired"
+
+    def _folder(self) -> str | None:
+        """Where the rows are: in the table's folder, unless a replacement stopped between two renames."""
+        return next(filter(partial(exists, self.spark), (self.path, self._retired)), None)
+
+    def _finish_swap(self) -> None:
+        if exists(self.spark, self._retired):
+            rename(self.spark, self._retired, self._spare if exists(self.spark, self.path) else self.path)
+
+    def _partition_folder(self, value: str | None) -> str:
+        catalog = self.spark._jvm.org.apache.spark.sql.catalyst.catalog
+        return f"{self.path}/{catalog.ExternalCatalogUtils.getPartitionPathString(self.partition_by, value)}"
+
+    def _read_folders(self, schema: StructType | str, base: str | None, folders: list[str]) -> DataFrame:
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        if not folders:
+            return no_rows(self.spark, schema)
+        stored = self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+        return stored if stored.columns == schema.names else stored.select(*schema.names)
+
+    def _write(
+        self, rows: DataFrame, path: str, mode: str, overwrite_scope: str = "static", within: Sequence[str] = ()
+    ) -> None:
         partitioning = [self.partition_by] if self.partition_by else []
         if partitioning:
             # Rebalancing gives a small partition one file and splits a crowded one over many tasks.
@@ -125,5 +188,5 @@ class Table:
         if partitioning or self.cluster_by:
             rows = rows.sortWithinPartitions(*partitioning, *self.cluster_by)
         writer = rows.write.options(partitionOverwriteMode=overwrite_scope, **_NO_CHECKSUM_FILES)
-        writer.parquet(path, mode=mode, partitionBy=partitioning or None)
+        writer.parquet(path, mode=mode, partitionBy=[*partitioning, *within] or None)
         log.info("Wrote %s.", path)

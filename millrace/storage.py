@@ -40,6 +40,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not in use."""
+    file_system, location = hadoop_path(spark, source)
+    if exists(spark, target) or not file_system.rename(location, hadoop_path(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of a stored table's files, which Spark knows from having listed them."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,8 +1,7 @@
 """Let each message through once, however late or often it is delivered.
 
 A watermark would forget old ids, and streaming state without one grows for ever. Ids are kept in a stored
-ledger instead. A redelivery is a copy with the same time, so a batch is checked only against the part of
-the ledger that spans its own times.
+ledger instead. A redelivery is a copy with the same time, so a batch opens only the ledger's folders of its own days.
 """
 
 from pyspark.sql import DataFrame
@@ -10,31 +9,35 @@ from pyspark.sql import functions as F
 
 from millrace.session import run_together
 from millrace.sinks.tables import BATCH, Table
+from millrace.sinks.warehouse import Warehouse
 from millrace.storage import cached
 from millrace.streaming.runner import BatchHandler
 
 
+def _entries(rows: DataFrame, ledger: Table, key: str, time: str) -> DataFrame:
+    return rows.select(key, F.to_date(time).alias(ledger.partition_by))
+
+
 def first_deliveries(rows: DataFrame, batch: int, ledger: Table, key: str, time: str) -> DataFrame:
     """One row for each ``key`` of a batch that no other batch has entered in the ledger."""
     distinct = rows.dropDuplicates([key])
     if not ledger.exists():
         return distinct
-    times = F.min(time).cast("string"), F.max(time).cast("string")
-    earliest, latest = rows.agg(*times).collect()[0]
-    entries = ledger.read_batches(rows.select(key, time).schema)
-    seen = entries.where((F.col(BATCH) != str(batch)) & F.col(time).between(earliest, latest))
+    own = _entries(rows, ledger, key, time).withColumn(BATCH, F.lit(str(batch)))
+    seen = ledger.read_partitions(own.schema, ledger.partitions_of(own)).where(F.col(BATCH) != str(batch))
     return distinct.join(seen.select(key), key, "left_anti")
 
 
-def once_each(handle: BatchHandler, ledger: Table, key: str, time: str) -> BatchHandler:
-    """A handler that passes only first deliveries on to ``handle``, cached, and keeps the ledger."""
+def once_each(handle: BatchHandler, warehouse: Warehouse, ledger_name: str, key: str, time: str) -> BatchHandler:
+    """A handler that passes only first deliveries on to ``handle``, cached, and keeps the ledger of that name."""
+    ledger = warehouse.table(ledger_name, partition_by="day")
 
     def handle_new(rows: DataFrame, batch: int) -> None:
         with cached(first_deliveries(rows, batch, ledger, key, time)) as new:
             run_together(
                 rows.sparkSession,
                 lambda: handle(new, batch),
-                lambda: ledger.append_batch(new.select(key, time), batch),
+                lambda: ledger.append_within_partitions(_entries(new, ledger, key, time), batch),
             )
 
     return handle_new
