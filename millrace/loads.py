@@ -1,18 +1,31 @@
-"""The two ordinary ways to fill a table from the lake. Both can be run again at any time."""
+"""The ordinary ways to fill a table. Each can be run again at any time."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from millrace.datasets import Dataset
+from millrace.functions.parsing import parse_date, parse_instant, parse_number, parse_whole
+from millrace.functions.text import is_filled
 from millrace.session import run_together
+from millrace.sinks.tables import Table
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.documents import Feed, of_feeds
 from millrace.sources.lake import FILES, Lake
 from millrace.streaming.runner import run_stream
 
+log = logging.getLogger(__name__)
+
+# How text is read as each type that a strict load can declare.
+_READERS = {"bigint": parse_whole, "double": parse_number, "date": parse_date, "timestamp": parse_instant}
+
 # A method such as ``Warehouse.export_csv``, which writes rows in a text format and reads them back.
 Export = Callable[..., DataFrame]
 
@@ -32,18 +45,44 @@ def replace_tables(
     return run_together(lake.spark, *[partial(load, target) for target in datasets])
 
 
+class Replacement(NamedTuple):
+    """How a strict load fared: its ``status`` is ``replaced``, or ``failed`` with a ``cause``."""
+
+    status: str
+    input_rows: int
+    cause: str | None = None
+
+
+def _strictly_typed(column: StructField) -> Column:
+    kind = column.dataType.simpleString()
+    if kind == "string":
+        return F.col(column.name)
+    complaint = F.raise_error(F.concat(F.lit(f"{column.name} is not a {kind}: "), column.name))
+    return F.when(is_filled(column.name), F.coalesce(_READERS[kind](column.name), complaint)).alias(column.name)
+
+
+def replace_strictly(texts: DataFrame, schema: str, target: Table) -> Replacement:
+    """Replace a table by rows of text, typed by ``schema``, or leave it as it is if any value is unreadable.
+
+    Null and empty text become null in a typed column. A failure is logged and returned, not raised.
+    """
+    input_rows = texts.count()
+    try:
+        target.replace(texts.select(*map(_strictly_typed, StructType.fromDDL(schema))))
+    except (PySparkException, Py4JJavaError, OSError) as error:
+        log.error("%s was not replaced: %s", target.path, error)
+        return Replacement("failed", input_rows, str(error))
+    return Replacement("replaced", input_rows)
+
+
 def append_new_files(
     lake: Lake, warehouse: Warehouse, target: Dataset, *feeds: Feed, through: Export | None = None, **options: Any
 ) -> DataFrame:
-    """Append the rows of the files that ``feeds`` have landed since the last run, and return the table.
-
-    The target's first input is the landed files. Any others are lookup tables, which each batch reads
-    afresh so that changes to them take effect.
-    """
+    """Append the rows of the files that ``feeds`` have landed since the last run, and return the table."""
     table = target.table(warehouse)
 
     def store(files: DataFrame, batch: int) -> None:
-        rows = target(files, *[lookup.derive(lake) for lookup in target.inputs[1:]], **options)
+        rows = target(files, **options)
         table.append_batch(through(warehouse, target.name, rows, batch) if through else rows, batch)
 
     run_stream(of_feeds(lake.stream(FILES), *feeds), warehouse, target.name, store)

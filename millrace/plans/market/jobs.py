@@ -1,21 +1,38 @@
 """Streams that append newly landed market files to their tables, by way of JSON lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from millrace.loads import append_new_files, replace_tables
+from millrace.plans import Job
 from millrace.plans.market import tables
+from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import Lake
 
 
+def _append_bars(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    return append_new_files(lake, warehouse, tables.landed_bars, tables.STOCKS, through=Warehouse.export_json)
+
+
+def _append_headlines(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    target = tables.landed_headlines
+    return append_new_files(lake, warehouse, target, tables.COMPANY_NEWS, through=Warehouse.export_json)
+
+
+def _run(lake: Lake, warehouse: Warehouse, *loads: Job) -> list[DataFrame]:
+    return run_together(lake.spark, *[partial(load, lake, warehouse) for load in loads])
+
+
 def stream_stock_bars(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Append newly landed daily bars, tagged with their sector, to the stock table."""
-    return append_new_files(lake, warehouse, tables.stock_bars, tables.STOCKS, through=Warehouse.export_json)
+    """Append newly landed daily bars, renew the sectors, and return all bars with their sector."""
+    return tables.stock_bars(*_run(lake, warehouse, _append_bars, load_sectors))
 
 
 def stream_company_news(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Append newly landed headlines, tagged with their sector, to the news table."""
-    return append_new_files(lake, warehouse, tables.headlines, tables.COMPANY_NEWS, through=Warehouse.export_json)
+    """Append newly landed headlines, renew the sectors, and return all headlines with their sector."""
+    return tables.headlines(*_run(lake, warehouse, _append_headlines, load_sectors))
 
 
 def stream_hot_searches(lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -28,4 +45,10 @@ def load_sectors(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return replace_tables(lake, warehouse, tables.sectors)[0]
 
 
-ROUTINE = (stream_stock_bars, stream_company_news, stream_hot_searches, load_sectors)
+def refresh_market(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Bring bars, sectors, headlines and searches up to date, and return the bars with their sector."""
+    bars, sectors, *_ = _run(lake, warehouse, _append_bars, load_sectors, _append_headlines, stream_hot_searches)
+    return tables.stock_bars(bars, sectors)
+
+
+ROUTINE = (refresh_market,)

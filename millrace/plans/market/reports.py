@@ -10,7 +10,7 @@ from millrace.functions.dates import on_day
 from millrace.functions.numbers import percent_change
 from millrace.operators.joins import member_join
 from millrace.operators.ranking import newest_per_key, top_per_group
-from millrace.operators.reshape import compute_once, project, union_all
+from millrace.operators.reshape import project, union_all
 from millrace.operators.sequences import with_rank
 from millrace.operators.summaries import count_by
 from millrace.storage import materialize
@@ -28,7 +28,7 @@ def _yesterdays_news(headlines: DataFrame, today: date) -> DataFrame:
 
 
 def _todays_searches(searches: DataFrame, today: date) -> DataFrame:
-    return compute_once(searches, "start_date").where(on_day("start_date", today))
+    return searches.where(on_day("start_date", today))
 
 
 def coverage_and_moves(headlines: DataFrame, bars: DataFrame, today: date, count: int = 10) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Stock bars, company headlines and trending searches."""
+"""Stock bars, company headlines and trending searches.
+
+Sectors are joined when rows are read, so that one which lands late or is corrected also reaches old rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from millrace.datasets import dataset
 from millrace.functions.nested import or_no_items
 from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_key
-from millrace.operators.reshape import drop_incomplete, project
+from millrace.operators.reshape import compute_once, drop_incomplete, project
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import each, epoch, instant, number, text, then, whole
 from millrace.sources.lake import FILES
@@ -68,28 +71,33 @@ def _with_sector(rows: DataFrame, watched: DataFrame) -> DataFrame:
     return lookup_join(rows, watched, ["ticker"], "left").fillna({"category": UNWATCHED_SECTOR})
 
 
-@dataset("market_stocks", FILES, sectors, cluster_by=("date", "ticker"))
-def stock_bars(files: DataFrame, watched: DataFrame) -> DataFrame:
-    """The first bar of every file that has a ticker and a time, with its sector."""
+@dataset("market_bars", FILES, cluster_by=("date", "ticker"))
+def landed_bars(files: DataFrame) -> DataFrame:
+    """The first bar of every file that has a ticker and a time."""
     bars = drop_incomplete(read_records(files, STOCKS), "ticker", "date")
-    return project(
-        _with_sector(bars, watched),
-        "file_id",
-        *STOCKS.fields,
-        daily_range=F.col("high") - F.col("low"),
-        category="category",
-        loaded_at="landed_at",
-    )
-
-
-@dataset("market_news", FILES, sectors, cluster_by=("published_at",))
-def headlines(files: DataFrame, watched: DataFrame) -> DataFrame:
-    """Every article that has a company, a ticker, a title and a time, with its sector."""
+    return project(bars, "file_id", *STOCKS.fields, daily_range=F.col("high") - F.col("low"), loaded_at="landed_at")
+
+
+@dataset("market_headlines", FILES, cluster_by=("published_at",))
+def landed_headlines(files: DataFrame) -> DataFrame:
+    """Every article that has a company, a ticker, a title and a time."""
     articles = drop_incomplete(read_records(files, COMPANY_NEWS), "company", "ticker", "title", "published_at")
-    return _with_sector(articles, watched).select("file_id", *COMPANY_NEWS.fields, "category")
+    return articles.select("file_id", *COMPANY_NEWS.fields)
+
+
+@dataset("market_stocks", landed_bars, sectors)
+def stock_bars(bars: DataFrame, watched: DataFrame) -> DataFrame:
+    """Every bar with its current sector."""
+    return _with_sector(bars, watched).select("file_id", *STOCKS.fields, "daily_range", "category", "loaded_at")
+
+
+@dataset("market_news", landed_headlines, sectors)
+def headlines(articles: DataFrame, watched: DataFrame) -> DataFrame:
+    """Every headline with its current sector."""
+    return _with_sector(articles, watched).select(*articles.columns, "category")
 
 
 @dataset("market_searches", FILES, cluster_by=("start_date",))
 def searches(files: DataFrame) -> DataFrame:
     """Every trending search. A bad field is null, or an empty list, and never costs the row."""
-    return read_records(files, HOT_SEARCHES).select("file_id", *HOT_SEARCHES.fields)
+    return compute_once(read_records(files, HOT_SEARCHES), "start_date").select("file_id", *HOT_SEARCHES.fields)

@@ -3,12 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from millrace.functions.parsing import parse_whole
+from millrace.functions.text import is_filled
+from millrace.loads import replace_strictly
+from millrace.operators.reshape import union_all
 from millrace.plans.mobility import tables
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.files import read_csv
-from millrace.sources.lake import Lake
+from millrace.sources.lake import SCHEMAS, Lake
 
 
 def export_ridership(
@@ -59,4 +64,27 @@ def load_mobility(lake: Lake, warehouse: Warehouse, *, ridership_shards: str | N
     return tables.mobility_days(*stored)
 
 
+def rehearse_traffic_reloads(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Show that a bad reload of the typed traffic counts does no harm, by three strict loads in turn.
+
+    They take the rows without an unreadable volume, all rows, and the rows with a volume. Returns, and writes as
+    JSON, how each load fared and what the table held after it.
+    """
+    counts, table = lake.table("traffic_counts"), warehouse.table("typed_traffic_counts")
+    schema = SCHEMAS["traffic_counts"].replace("vol string", "vol bigint")
+    has_volume, reports = parse_whole("vol").isNotNull(), []
+    for number, chosen in enumerate([has_volume | ~is_filled("vol"), F.lit(True), has_volume], 1):
+        outcome = replace_strictly(counts.where(chosen), schema, table)
+        report = table.read(schema).agg(
+            F.lit(number).cast("bigint").alias("load_number"),
+            F.lit(outcome.status).alias("status"),
+            F.lit(outcome.input_rows).cast("bigint").alias("input_rows"),
+            F.count("*").alias("table_rows"),
+            F.sum("vol").alias("total_vol"),
+            F.lit(outcome.cause).cast("string").alias("cause"),
+        )
+        reports.append(warehouse.export_json("traffic_reloads", report, number))
+    return union_all(reports)
+
+
 ROUTINE = (load_mobility,)

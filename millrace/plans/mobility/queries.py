@@ -21,6 +21,11 @@ def mobility_warehouse_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(jobs.load_mobility, spark, lake_dir)
 
 
+def table_safe_replace(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What three all-or-nothing reloads of the traffic counts left in their table, of which the second may fail."""
+    return run_in_scratch(jobs.rehearse_traffic_reloads, spark, lake_dir).drop("cause")
+
+
 def ridership_lowest_decile_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quietest tenth of days, with their weather."""
     ridership = tables.daily_ridership.read(spark, data_dir)

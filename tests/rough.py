@@ -58,9 +58,8 @@ def rough_drops(lake_dir: Path, table: str, count: int) -> list[list[dict]]:
     if table in REDELIVERED:
         rows += [row for row in rows if draw.random() < REPEATS]
     draw.shuffle(rows)
-    # Two loads rely on order: the oldest drug record stays, and a bar gets the sector known when it lands.
+    # One load relies on order: the drug record that lands first stays.
     if table == "drug_files":
         rows.sort(key=lambda row: (row["landed_at"], row["file_id"]))
-    rows.sort(key=lambda row: row.get("feed") != "sectors")
     size = math.ceil(len(rows) / count)
     return [rows[index * size : (index + 1) * size] for index in range(count)]
