@@ -1,6 +1,6 @@
 """Loads of the drug safety tables."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,12 +27,18 @@ def load_drug_reports(
     """Load the reports of all days, of ``first_day`` alone, or from there to ``last_day``.
 
     Each loaded day replaces its own partition and no other. Reports come from the lake or, with
-    ``json_files``, from API answers of the form ``{"results": [...]}``. Unparsable files are skipped.
+    ``json_files``, from API answers of the form ``{"results": [...]}``. Unparsable files are skipped, and listed in
+    the table ``drug_skipped_files``. A day that was asked for and has no reports any more is cleared, unless a
+    skipped file might hold them.
     """
     if json_files:
-        raw, _ = read_json_rows(lake.spark, json_files, SCHEMAS["drug_reports"], "results")
+        raw, skipped = read_json_rows(lake.spark, json_files, SCHEMAS["drug_reports"], "results")
     else:
-        raw = lake.table("drug_reports", skip_corrupt_files=True)
+        raw, skipped = lake.table("drug_reports", skip_corrupt_files=True), lake.corrupt_files("drug_reports")
+    is_complete = skipped.isEmpty()
+    if not is_complete:
+        listed = warehouse.table("drug_skipped_files")
+        listed.append(skipped.join(listed.read(skipped.schema), "file_path", "left_anti"))
     last_day = last_day or first_day
     # Raw dates sort as text, which lets the scan skip other days.
     if first_day:
@@ -42,7 +48,13 @@ def load_drug_reports(
 
     reports = tables.adverse_events(raw)
     table = tables.adverse_events.table(warehouse)
+    if first_day and is_complete:
+        asked = {str(first_day + timedelta(day)) for day in range((last_day - first_day).days + 1)}
+        emptied = asked - set(table.partitions_of(tables.labelled_reports(raw)))
+    else:
+        emptied = set()
     table.replace_partitions(reports)
+    table.clear_partitions(reports.schema, emptied)
 
     stored = table.read(reports.schema)
     export = f"adverse_events/{first_day or 'start'}_to_{last_day or 'end'}"
@@ -53,7 +65,7 @@ def load_drug_reports(
 def merge_files(files: DataFrame, warehouse: Warehouse, *targets: tables.MergedTable) -> list[DataFrame]:
     """Insert the new keys in a batch of files into the tables that their paths name, and return those.
 
-    The table ``drug_file_counts`` tells how many of the batch's files were read and skipped.
+    The table ``drug_file_counts`` has a row for every file of any batch, which tells what was read and skipped.
     """
 
     def merge(records: DataFrame, target: tables.MergedTable) -> DataFrame:
@@ -64,7 +76,8 @@ def merge_files(files: DataFrame, warehouse: Warehouse, *targets: tables.MergedT
         return table.read(rows.schema).drop(*FILE_ORDER)
 
     with cached(tables.file_records(files, *targets, keep_empty=True)) as records:
-        count_files = partial(warehouse.table("drug_file_counts").replace, intake_counts(records, "folder"))
+        counts = intake_counts(records, ["folder", "file_id", "landed_at"])
+        count_files = partial(warehouse.table("drug_file_counts").insert_absent, counts, ["file_id"], ["landed_at"])
         merges = [partial(merge, records, target) for target in targets]
         return run_together(warehouse.spark, count_files, *merges)[1:]
 
@@ -89,4 +102,16 @@ def merge_drug_files(
     return directory
 
 
+def refresh_drugs(
+    lake: Lake, warehouse: Warehouse, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Load the reports of all days or the given ones, merge all files, and offer the view ``drug_exposures``."""
+    reports, merged = run_together(
+        lake.spark,
+        partial(load_drug_reports, lake, warehouse, first_day=first_day, last_day=last_day),
+        partial(merge_files, lake.table("drug_files"), warehouse, tables.DIRECTORY, tables.RECALLS),
+    )
+    return tables.exposures.as_view(tables.exposures(reports, *merged))
+
+
 ROUTINE = (load_drug_reports, merge_drug_files)

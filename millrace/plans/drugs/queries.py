@@ -31,9 +31,12 @@ def drug_recall_merge(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def drug_exposure_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported drug with its directory entry and recalls; also the view ``drug_exposures``."""
-    events = _reports(spark, data_dir, *tables.DRUG_USE, "drugcharacterizationdesc")
-    view = tables.exposures(events, tables.directory.read(spark, data_dir), tables.recalls.read(spark, data_dir))
-    return tables.exposures.as_view(view)
+    return tables.exposures.as_view(tables.exposures.read(spark, data_dir)).select(*tables.MAIN_EXPOSURE_COLUMNS)
+
+
+def drug_warehouse_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The whole view of exposures, after loading the report, directory and recall tables."""
+    return run_in_scratch(jobs.refresh_drugs, spark, lake_dir)
 
 
 def drug_top_makers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,4 @@
 SELECT safetyreportid, drug_position, receivedate, occurcountry, serious, seriousnessdeath, patientsex,
-    patientagegroup, d.medicinalproduct, d.drugindication, d.drugcharacterizationdesc, d.product_ndc, brand_name,
+    patientagegroup, medicinalproduct, drugindication, drugcharacterizationdesc, product_ndc, brand_name,
     labeler_name, classification, recall_initiation_date, termination_date
-FROM (
-    SELECT *, unnest(drugsinfo) AS d, generate_subscripts(drugsinfo, 1) AS drug_position
-    FROM {{rows drug_reports_day_load}}
-)
-LEFT JOIN {{rows drug_directory_merge}} AS directory ON directory.product_ndc = d.product_ndc
-LEFT JOIN {{rows drug_recall_merge}} AS recalls ON recalls.product_ndc = d.product_ndc
+FROM {{rows drug_warehouse_refresh}}

@@ -76,6 +76,18 @@ _DRUG_FIELDS = {
 # The fields of a drug that say what was taken and why.
 DRUG_USE = ("product_ndc", "medicinalproduct", "drugindication")
 
+# The columns of the view of exposures: those of the report, the drug, the directory and the recall.
+EXPOSURE_COLUMNS = """
+    safetyreportid drug_position receivedate occurcountry reportercountry reporterqualification serious seriousnessdeath
+    seriousnesslifethreatening seriousnesshospitalization seriousnessdisabling patientage patientsex patientagegroup
+    medicinalproduct activesubstancename drugindication drugcharacterization drugcharacterizationdesc product_ndc
+    generic_name brand_name labeler_name dosage_form route marketing_category marketing_start_date
+    classification recall_status recall_state recall_country recall_initiation_date termination_date""".split()
+MAIN_EXPOSURE_COLUMNS = """
+    safetyreportid drug_position receivedate occurcountry serious seriousnessdeath patientsex patientagegroup
+    medicinalproduct drugindication drugcharacterizationdesc product_ndc brand_name labeler_name
+    classification recall_initiation_date termination_date""".split()
+
 # Landed files lie at SCHEME://BUCKET/FOLDER/raw/yyyy/MM/dd/NAME.json.
 PATH_PARTS = {"folder": r"\A\w+://[^/]*/([^/]+)/", "file_date": r"/raw/(\d{4}/\d\d/\d\d)/"}
 
@@ -213,27 +225,6 @@ def reported_drugs(reports: DataFrame) -> DataFrame:
 @dataset("drug_exposures", adverse_events, directory, recalls)
 def exposures(reports: DataFrame, listed: DataFrame, recalled: DataFrame) -> DataFrame:
     """Every reported drug with its directory entry, once per recall of it or once if it has none."""
-    return (
-        reported_drugs(reports)
-        .join(listed, "product_ndc", "left")
-        .join(recalled, "product_ndc", "left")
-        .select(
-            "safetyreportid",
-            "drug_position",
-            "receivedate",
-            "occurcountry",
-            "serious",
-            "seriousnessdeath",
-            "patientsex",
-            "patientagegroup",
-            "medicinalproduct",
-            "drugindication",
-            "drugcharacterizationdesc",
-            "product_ndc",
-            "brand_name",
-            "labeler_name",
-            "classification",
-            "recall_initiation_date",
-            "termination_date",
-        )
-    )
+    own_names = {"patientonsetage": "patientage", **{name: f"recall_{name}" for name in ("status", "state", "country")}}
+    joined = reported_drugs(reports).join(listed, "product_ndc", "left").join(recalled, "product_ndc", "left")
+    return joined.withColumnsRenamed(own_names).select(*EXPOSURE_COLUMNS)
