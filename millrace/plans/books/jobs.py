@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.merges import upsert
+from millrace.operators.reshape import project, union_all
 from millrace.plans.books import tables
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
-from millrace.sources.documents import intake_counts
+from millrace.sources.documents import intake_counts, of_feeds
 from millrace.sources.lake import MESSAGES, Lake
 from millrace.sources.messages import MESSAGE_ORDER
 from millrace.storage import cached
+from millrace.streaming.deliveries import once_each
 from millrace.streaming.runner import run_stream
 
 TOPICS = {table.topic.name: table for table in (tables.BESTSELLERS, tables.VOLUMES, tables.EDITIONS)}
 
+_DAY = ["topic", "ingest_date"]
+_COUNTS = """
+    topic string, ingest_date date, documents bigint, unreadable_documents bigint, items bigint, skipped_items bigint"""
+
 
 def stream_books(
     lake: Lake,
@@ -32,7 +38,7 @@ def stream_books(
 
     Rows remember their message, so a late or repeated one never overwrites a newer one. ``keys`` replaces
     the table's usual key; while it includes ``ingest_date``, a batch rewrites only its own days. Numbers
-    of skipped messages and items go to the table ``book_<topic>_counts``.
+    of read and skipped messages and items per day go to the table ``book_<topic>_counts``; a redelivery adds none.
     """
     if topic not in TOPICS:
         raise ValueError(f"Unknown book topic {topic!r}; choose from {', '.join(TOPICS)}.")
@@ -44,22 +50,32 @@ def stream_books(
         upsert, keys=keys, order=MESSAGE_ORDER, update_columns=update_columns, insert_columns=insert_columns
     )
 
-    def store(items: DataFrame, batch: int) -> None:
-        with cached(items):
+    def store(messages: DataFrame, batch: int) -> None:
+        with cached(tables.items(messages, spec, keep_empty=True)) as items:
+            counted = intake_counts(items, _DAY, F.isnotnull("isbn13"))
             run_together(
                 items.sparkSession,
                 lambda: table.merge_batch(tables.storable(items, spec), batch, merge),
-                lambda: counts.append_batch(intake_counts(items, "topic", F.isnotnull("isbn13")), batch),
+                lambda: counts.append_batch(counted, batch),
             )
 
-    stream = tables.items(lake.stream(MESSAGES), spec, keep_empty=True)
-    run_stream(stream, warehouse, spec.name, store)
-    return table.read(stream.select(*spec.columns).schema)
+    stream = of_feeds(lake.stream(MESSAGES), spec.topic, route_by="topic")
+    handle = once_each(store, warehouse, f"{spec.name}_seen_messages", "message_id", "publish_time")
+    run_stream(stream, warehouse, spec.name, handle)
+    return table.read(tables.items(stream, spec).select(*spec.columns).schema)
 
 
 def stream_all_books(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Upsert the new messages of all three book topics, and return the bestsellers."""
-    return run_together(lake.spark, *[partial(stream_books, lake, warehouse, topic=topic) for topic in TOPICS])[0]
+    """Upsert the new messages of all three book topics; return what all runs received and stored per day."""
+
+    def load(topic: str) -> DataFrame:
+        stored = stream_books(lake, warehouse, topic=topic)
+        counts = warehouse.table(f"{TOPICS[topic].name}_counts").read(_COUNTS)
+        return union_all([counts, project(stored, "ingest_date", topic=F.lit(topic), rows_stored=F.lit(1))])
+
+    loaded = union_all(run_together(lake.spark, *[partial(load, topic) for topic in TOPICS])).fillna(0)
+    named = loaded.withColumnsRenamed({"documents": "messages", "unreadable_documents": "undecodable_messages"})
+    return named.groupBy(_DAY).agg(*[F.sum(name).alias(name) for name in named.columns if name not in _DAY])
 
 
 ROUTINE = (stream_all_books,)

@@ -28,6 +28,11 @@ def book_edition_stream_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
     return run_in_scratch(partial(jobs.stream_books, topic="editions"), spark, lake_dir)
 
 
+def book_warehouse_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Messages and items received, skipped and stored per topic and day, after streaming all three topics."""
+    return run_in_scratch(jobs.stream_all_books, spark, lake_dir)
+
+
 def bestseller_isbn_list(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The ISBNs to look up in the catalogues."""
     return tables.listed_isbns(raw_table(spark, lake_dir, MESSAGES))
