@@ -21,6 +21,11 @@ def climate_city_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.cities.as_view(tables.cities.read(spark, data_dir))
 
 
+def climate_readings_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a city's weather and air readings, with its GDP; also the view ``climate_readings``."""
+    return tables.readings.as_view(tables.readings.read(spark, data_dir))
+
+
 def humidity_vs_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air quality in humid cities against the others."""
     return reports.air_by_humidity(tables.cities.read(spark, data_dir))

@@ -4,14 +4,6 @@ WITH latest AS (
     QUALIFY row_number() OVER (
         PARTITION BY reading_type, city ORDER BY observed_at DESC NULLS LAST, message_id DESC
     ) = 1
-),
-places AS (
-    SELECT r->>'city' AS city, r->>'country_code' AS country
-    FROM {{files cities}}, {{each doc}} AS cities(r, n)
-    QUALIFY row_number() OVER (PARTITION BY city ORDER BY landed_at DESC, file_id DESC, n DESC) = 1
-),
-economies AS (
-    SELECT * FROM {{rows gdp_growth}} WHERE gdp_value IS NOT NULL QUALIFY year = max(year) OVER (PARTITION BY country)
 )
 SELECT city, country, w.temperature_category, w.high_humidity_flag, a.aqi, year AS gdp_year, gdp_value,
     gdp_growth_rate, gdp_value / nullif(a.aqi, 0) AS gdp_per_aqi,
@@ -21,5 +13,4 @@ SELECT city, country, w.temperature_category, w.high_humidity_flag, a.aqi, year
     END AS classification
 FROM (FROM latest WHERE reading_type = 'weather') AS w
 LEFT JOIN (FROM latest WHERE reading_type = 'air_quality') AS a USING (city)
-LEFT JOIN places USING (city)
-LEFT JOIN economies USING (country)
+LEFT JOIN {{rows city_economies}} USING (city)

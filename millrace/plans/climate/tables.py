@@ -44,6 +44,10 @@ CLIMATE = Feed(
     },
 )
 
+_READING_COLUMNS = """
+    weather_message_id air_message_id city country weather_time temperature temperature_category humidity
+    high_humidity_flag air_time aqi aqi_category gdp_year gdp_value gdp_growth_rate""".split()
+
 CITIES = Feed("cities", records="", fields={"city": text("city"), "country": text("country_code")})
 
 
@@ -76,8 +80,8 @@ def weather(typed: DataFrame) -> DataFrame:
 @dataset("city_air_quality", _unique_messages)
 def air_quality(typed: DataFrame) -> DataFrame:
     """Air quality readings, classed by their index."""
-    readings = _of_type(typed, "air_quality").select("message_id", "reading_type", "air_quality.*")
-    return readings.withColumn("aqi_category", bucket("aqi", AIR_CLASSES, "Hazardous"))
+    measured = _of_type(typed, "air_quality").select("message_id", "reading_type", "air_quality.*")
+    return measured.withColumn("aqi_category", bucket("aqi", AIR_CLASSES, "Hazardous"))
 
 
 @dataset("gdp", _unique_messages)
@@ -111,30 +115,44 @@ def countries(files: DataFrame) -> DataFrame:
     return newest_per_key(read_records(files, CITIES), ["city"], FILE_ORDER).select(*CITIES.fields)
 
 
+def _with_economy(rows: DataFrame, growth: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the ``country`` of each row's city, and that country's latest known GDP with its ``gdp_year``."""
+    latest = newest_per_key(growth.dropna(subset="gdp_value"), ["country"], ["year"])
+    located = lookup_join(rows, places, ["city"], "left")
+    return lookup_join(located, latest.withColumnRenamed("year", "gdp_year"), ["country"], "left")
+
+
+@dataset("climate_readings", weather, air_quality, gdp_growth, countries)
+def readings(weather_rows: DataFrame, air_rows: DataFrame, growth: DataFrame, places: DataFrame) -> DataFrame:
+    """Every weather reading beside each air reading of its city, of any time, and its country's latest GDP."""
+
+    def named(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.withColumnsRenamed({"message_id": f"{kind}_message_id", "observed_at": f"{kind}_time"})
+
+    # The pairs are formed last, so that they are never shuffled.
+    located = _with_economy(named(weather_rows, "weather"), growth, places)
+    return located.join(named(air_rows, "air"), "city", "left").select(*_READING_COLUMNS)
+
+
 @dataset("climate_cities", weather, air_quality, gdp_growth, countries)
 def cities(weather_rows: DataFrame, air_rows: DataFrame, growth: DataFrame, places: DataFrame) -> DataFrame:
     """Each city with weather: its latest weather and air, and its country's latest known GDP."""
 
-    def latest(readings: DataFrame, *columns: str) -> DataFrame:
-        newest = newest_per_key(readings.dropna(subset="city"), ["city"], ["observed_at", "message_id"])
+    def latest(rows: DataFrame, *columns: str) -> DataFrame:
+        newest = newest_per_key(rows.dropna(subset="city"), ["city"], ["observed_at", "message_id"])
         return newest.select("city", *columns)
 
-    located = (
-        latest(weather_rows, "temperature_category", "high_humidity_flag")
-        .join(latest(air_rows, "aqi"), "city", "left")
-        .join(places, "city", "left")
-    )
-    latest_gdp = newest_per_key(growth.dropna(subset="gdp_value"), ["country"], ["year"])
+    last_weather = latest(weather_rows, "temperature_category", "high_humidity_flag")
     return project(
-        lookup_join(located, latest_gdp, ["country"], "left"),
+        _with_economy(last_weather.join(latest(air_rows, "aqi"), "city", "left"), growth, places),
         "city",
         "country",
         "temperature_category",
         "high_humidity_flag",
         "aqi",
-        gdp_year="year",
-        gdp_value="gdp_value",
-        gdp_growth_rate="gdp_growth_rate",
+        "gdp_year",
+        "gdp_value",
+        "gdp_growth_rate",
         gdp_per_aqi=F.try_divide("gdp_value", "aqi"),
         classification=_growth_class(),
     )
