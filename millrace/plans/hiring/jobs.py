@@ -13,8 +13,8 @@ from millrace.sources.lake import FILES, Lake
 from millrace.storage import cached
 from millrace.streaming.runner import run_stream
 
-_LOADED_BY_HAND = "job_files_loaded_by_hand"
-_FILE_IDS = "file_id bigint"
+# A file loaded by hand is a batch of its own, named by this and its id. That batch is the only record of the load.
+_BY_HAND = "file-"
 
 
 def _store(warehouse: Warehouse, files: DataFrame, batch: int | str) -> None:
@@ -23,7 +23,8 @@ def _store(warehouse: Warehouse, files: DataFrame, batch: int | str) -> None:
             partial(warehouse.export_json, board.name, rows.where(F.col("source") == board.name), batch)
             for board in BOARDS
         ]
-        run_together(files.sparkSession, partial(postings.table(warehouse).append_batch, rows, batch), *exports)
+        run_together(files.sparkSession, *exports)
+        postings.table(warehouse).append_batch(rows, batch)
 
 
 def _stored(lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -34,7 +35,7 @@ def stream_job_postings(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Append the postings of newly landed files to the table, and export them as JSON per board."""
 
     def store(files: DataFrame, batch: int) -> None:
-        loaded = warehouse.table(_LOADED_BY_HAND).read(_FILE_IDS)
+        loaded = postings.table(warehouse).read_batches("file_id bigint", f"{_BY_HAND}*")
         _store(warehouse, files.join(loaded, "file_id", "left_anti"), batch)
 
     run_stream(of_feeds(lake.stream(FILES), *BOARDS), warehouse, postings.name, store)
@@ -48,9 +49,7 @@ def load_job_file(lake: Lake, warehouse: Warehouse, *, file_id: int) -> DataFram
     if file.isEmpty():
         raise ValueError(f"No job board has landed a file with id {file_id}.")
     if _stored(lake, warehouse).where(is_chosen).isEmpty():
-        batch = f"file-{file_id}"
-        warehouse.table(_LOADED_BY_HAND).append_batch(file.select("file_id"), batch)
-        _store(warehouse, file, batch)
+        _store(warehouse, file, f"{_BY_HAND}{file_id}")
     return _stored(lake, warehouse).where(is_chosen)
 
 

@@ -2,16 +2,28 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import row_count
 from millrace.functions.dates import in_last_days
+from millrace.functions.labels import first_match
 from millrace.functions.parsing import parse_date, parse_first_amount, parse_money_range
 from millrace.operators.ranking import top_per_group
 from millrace.operators.reshape import compute_once, drop_incomplete
 from millrace.operators.summaries import count_by, most_frequent
 
+# The words by which a salary states its period.
+PAY_PERIODS = {
+    "hour": "hour|hourly|hr",
+    "day": "day|daily",
+    "week": "week|weekly",
+    "month": "month|monthly",
+    "year": "year|yearly|yr|annum|annual|annually",
+}
+# From this amount on, pay that states no period is taken to be yearly.
+LEAST_YEARLY_PAY = 15_000
+
 
 def _posted_in(postings: DataFrame, month: str) -> DataFrame:
     return postings.where(F.col("posted_date").startswith(month))
@@ -46,12 +58,18 @@ def boards_in_month(postings: DataFrame, month: str) -> DataFrame:
     return most_frequent(_posted_in(postings, month), ["source"], "job_count")
 
 
+def _pay_period() -> Column:
+    salary = F.lower("salary")
+    stated = [(salary.rlike(rf"(?<![a-z])({words})(?![a-z])"), period) for period, words in PAY_PERIODS.items()]
+    return first_match([*stated, (F.col("starting") >= LEAST_YEARLY_PAY, "year")], "unstated")
+
+
 def salary_ranges(postings: DataFrame) -> DataFrame:
-    """Lowest, highest and mean starting salary per category and type of job."""
+    """Lowest, highest and mean starting salary per category, type of job and period of pay."""
     paid = postings.withColumn("starting", parse_first_amount("salary"))
     return (
         drop_incomplete(paid, "job_category", "job_type", "starting")
-        .groupBy("job_category", "job_type")
+        .groupBy("job_category", "job_type", _pay_period().alias("pay_period"))
         .agg(
             F.min("starting").alias("min_salary"),
             F.max("starting").alias("max_salary"),
