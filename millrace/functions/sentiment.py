@@ -1,15 +1,16 @@
 """Sentiment of English text from -1 (negative) to 1 (positive)."""
 
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, bind
 from millrace.functions.numbers import or_zero
+from millrace.operators.joins import lookup_join
+from millrace.operators.reshape import project
 
 # The default word lists of ``word_list_score``.
 POSITIVE_WORDS = ("great", "good", "awesome", "amazing", "excellent", "love", "best", "fantastic")
@@ -57,19 +58,27 @@ class PolarityModel:
     negation_reach: int = 2
     negation_factor: float = -0.5
 
-    def with_lexicon(self, polarities: Mapping[str, float]) -> "PolarityModel":
-        """The same rules over other words, each with its polarity, which is rounded to two decimals."""
-        words_by_grade = defaultdict(list)
-        for word, polarity in polarities.items():
-            words_by_grade[round(polarity, 2)].append(word.lower())
-        return replace(self, polarity={grade: " ".join(words) for grade, words in words_by_grade.items()})
+    def score(self, text: ColumnOrName, polarities: Column | None = None) -> Column:
+        """The polarity of a whole text; 0 if it is null or has no graded word.
 
-    def score(self, text: ColumnOrName) -> Column:
-        """The polarity of a whole text; 0 if it is null or has no graded word."""
-        words = F.split(F.lower(F.regexp_replace(text, "['’]", "")), r"(?U)\P{Alnum}+")
-        return or_zero(bind(bind(words, self._word_scores), _mean))
+        ``polarities``, a map from the text's words to their grades, takes the place of the model's own words.
+        """
+        return or_zero(bind(bind(_words(text), lambda words: self._word_scores(words, polarities)), _mean))
 
-    def _word_scores(self, words: Column) -> Column:
+    def scored_by(self, lexicon: DataFrame, rows: DataFrame, scores: Mapping[str, str]) -> DataFrame:
+        """Add a column per entry of ``scores`` for the text it names, graded by a table of any size.
+
+        ``lexicon`` has a ``word`` and a ``polarity``. A word that is listed twice has the mean of its polarities.
+        """
+        grades = lexicon.groupBy(F.lower("word").alias("word")).agg(F.avg("polarity").alias("polarity"))
+        together = F.concat_ws(" ", *scores.values())
+        keyed = rows.withColumn("_texts", F.sha2(together, 256))
+        used = lookup_join(keyed.select("_texts", F.explode(_words(together)).alias("word")), grades, ["word"])
+        known = used.groupBy("_texts").agg(F.collect_set(F.struct("word", "polarity")).alias("_grades"))
+        graded = {name: self.score(text, F.map_from_entries("_grades")) for name, text in scores.items()}
+        return project(lookup_join(keyed, known, ["_texts"], "left"), *rows.columns, **graded)
+
+    def _word_scores(self, words: Column, polarities: Column | None) -> Column:
         def in_context(strength: Column, index: Column) -> Column:
             earlier = F.array(*[F.get(words, index - back) for back in range(1, self.negation_reach + 1)])
             negated = F.arrays_overlap(earlier, F.lit(self.negations.split()))
@@ -77,7 +86,15 @@ class PolarityModel:
             adjusted = strength * emphasis * F.when(negated, self.negation_factor).otherwise(1.0)
             return F.when(strength.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), adjusted)))
 
-        return F.array_compact(F.transform(_graded(words, self.polarity), in_context))
+        if polarities is None:
+            grades = _graded(words, self.polarity)
+        else:
+            grades = F.transform(words, lambda word: polarities[word])
+        return F.array_compact(F.transform(grades, in_context))
+
+
+def _words(text: ColumnOrName) -> Column:
+    return F.split(F.lower(F.regexp_replace(text, "['’]", "")), r"(?U)\P{Alnum}+")
 
 
 def _graded(words: Column, grades: Mapping[float, str]) -> Column:

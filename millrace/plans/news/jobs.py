@@ -11,21 +11,18 @@ from millrace.sinks.warehouse import Warehouse
 from millrace.sources.files import read_csv
 from millrace.sources.lake import Lake
 
-# A lexicon becomes part of the plan that every task receives.
-LARGEST_LEXICON = 20_000
-
 
 def append_news_articles(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Export newly landed articles as CSV, and append that CSV with inferred types to the article table."""
     return append_new_files(lake, warehouse, tables.articles, *tables.SERVICES, through=Warehouse.export_inferred_csv)
 
 
-def _read_lexicon(spark: SparkSession, path: str) -> dict[str, float]:
+def _read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     listed = read_csv(spark, path, "word string, polarity double")
     entries = listed.where(has_form("word", r"\S+") & F.col("polarity").between(-1, 1))
-    if not 0 < entries.count() <= LARGEST_LEXICON:
-        raise ValueError(f"{path} must list 1 to {LARGEST_LEXICON} single words, each with its polarity.")
-    return dict(entries.collect())
+    if entries.isEmpty():
+        raise ValueError(f"{path} must list single words, each with its polarity.")
+    return entries
 
 
 def score_news_articles(lake: Lake, warehouse: Warehouse, *, lexicon: str | None = None) -> DataFrame:
@@ -33,8 +30,12 @@ def score_news_articles(lake: Lake, warehouse: Warehouse, *, lexicon: str | None
 
     ``lexicon`` is a CSV file of words and their polarities from -1 to 1, to use in place of the built-in ones.
     """
-    model = NEWS_MODEL.with_lexicon(_read_lexicon(lake.spark, lexicon)) if lexicon else NEWS_MODEL
-    return tables.polarity.replace(warehouse, tables.polarity.derive(lake, model=model))
+    articles = tables.articles.derive(lake)
+    if lexicon:
+        scored = NEWS_MODEL.scored_by(_read_lexicon(lake.spark, lexicon), articles, tables.SCORES)
+    else:
+        scored = tables.polarity(articles)
+    return tables.polarity.replace(warehouse, scored)
 
 
 ROUTINE = (append_news_articles, score_news_articles)

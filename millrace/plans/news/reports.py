@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import row_count
 from millrace.functions.dates import in_last_days
-from millrace.operators.reshape import compute_once
 from millrace.plans.news.tables import TEXTS
 
 # Statistics are rounded to this many decimals, so that scores which cancel out give exactly 0.
@@ -52,8 +51,7 @@ def most_volatile_sources(scored: DataFrame, count: int = 3) -> DataFrame:
 def most_negative_titles(scored: DataFrame, today: date, count: int = 2) -> DataFrame:
     """The gloomiest titles of the last week; ties go to the newer article."""
     return (
-        compute_once(scored, "published_at")
-        .where(in_last_days("published_at", 7, today))
+        scored.where(in_last_days("published_at", 7, today))
         .select("title", "title_sentiment", "published_at")
         .orderBy("title_sentiment", F.desc("published_at"), "title")
         .limit(count)

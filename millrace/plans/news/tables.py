@@ -5,13 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 
 from millrace.datasets import dataset
-from millrace.functions.sentiment import NEWS_MODEL, PolarityModel, word_list_score
+from millrace.functions.sentiment import NEWS_MODEL, word_list_score
 from millrace.functions.text import plain_words
+from millrace.operators.reshape import compute_once
 from millrace.sources.documents import Feed, read_records
 from millrace.sources.fields import instant, text
 from millrace.sources.lake import FILES
 
 TEXTS = ("title", "description")
+SCORES = {f"{part}_sentiment": part for part in TEXTS}
 
 
 def _service(name: str, records: str, published: str) -> Feed:
@@ -25,16 +27,16 @@ SERVICES = (
 )
 
 
-@dataset("news_articles", FILES)
+@dataset("news_articles", FILES, cluster_by=("published_at",))
 def articles(files: DataFrame) -> DataFrame:
     """Every article, repeats included, with its service as ``source`` and its text as plain words."""
-    records = read_records(files, *SERVICES).withColumnRenamed("feed", "source")
+    records = compute_once(read_records(files, *SERVICES), "published_at").withColumnRenamed("feed", "source")
     return records.select("source", *[plain_words(part).alias(part) for part in TEXTS], "published_at")
 
 
 def with_sentiment(rows: DataFrame, score: Callable[[str], Column]) -> DataFrame:
     """Add ``title_sentiment`` and ``description_sentiment`` by a scoring function."""
-    return rows.withColumns({f"{part}_sentiment": score(part) for part in TEXTS})
+    return rows.withColumns({name: score(part) for name, part in SCORES.items()})
 
 
 @dataset("news_sentiment", articles)
@@ -43,7 +45,7 @@ def sentiment(rows: DataFrame) -> DataFrame:
     return with_sentiment(rows, word_list_score)
 
 
-@dataset("news_polarity", articles)
-def polarity(rows: DataFrame, model: PolarityModel = NEWS_MODEL) -> DataFrame:
+@dataset("news_polarity", articles, cluster_by=("published_at",))
+def polarity(rows: DataFrame) -> DataFrame:
     """Articles scored by the graded model, which heeds emphasis and negation."""
-    return with_sentiment(rows, model.score)
+    return with_sentiment(rows, NEWS_MODEL.score)
