@@ -33,7 +33,7 @@ def cities_against_nation(incidents: DataFrame) -> DataFrame:
     """The cities' incidents as a multiple of the national source's, in the years that both cover."""
     is_national = F.col("city") == NATIONAL
     return (
-        drop_incomplete(incidents, "incident_date")
+        incidents.dropna(subset="incident_date")
         .groupBy(F.year("incident_date").cast("bigint").alias("year"))
         .agg(F.count_if(~is_national).alias("city_total"), F.count_if(is_national).alias("national_total"))
         .where(F.least("city_total", "national_total") > 0)
@@ -43,7 +43,7 @@ def cities_against_nation(incidents: DataFrame) -> DataFrame:
 
 def by_month(incidents: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
     """Incidents per city and month between two days, both included."""
-    dated = drop_incomplete(incidents, "incident_date").where(F.col("incident_date").between(first_day, last_day))
+    dated = incidents.where(F.col("incident_date").between(first_day, last_day))
     return count_by(dated, ["city", year_month("incident_date").alias("month")], "incident_count")
 
 

@@ -9,7 +9,7 @@ from millrace.functions.numbers import first_nonzero
 from millrace.functions.parsing import date_from_parts, parse_clock_time, parse_whole
 from millrace.functions.text import prefixed_id
 from millrace.operators.ranking import newest_per_key
-from millrace.operators.reshape import project
+from millrace.operators.reshape import compute_once, project
 from millrace.sources.csv_documents import CsvFeed, read_csv_records
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import day, identifier, instant, number, parsed, raw, text, then, whole
@@ -78,7 +78,7 @@ def incidents(files: DataFrame) -> DataFrame:
     Records without a number of their own are identified by their content, so ids survive a rerun.
     """
     return project(
-        read_records(files, *INCIDENT_FEEDS),
+        compute_once(read_records(files, *INCIDENT_FEEDS), "incident_date"),
         incident_id=prefixed_id(code_label("feed", ID_PREFIXES), "complaint_number", "content"),
         city=code_label("feed", CITIES),
         **{name: name for name in ("incident_date", "incident_time", "description", "location")},

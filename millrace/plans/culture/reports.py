@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.aggregates import sum_if, time_of_peak
 from millrace.functions.numbers import or_zero
 from millrace.operators.ranking import leading_combinations, top_per_group
-from millrace.operators.reshape import compute_once, drop_incomplete, project
+from millrace.operators.reshape import drop_incomplete, project
 from millrace.operators.summaries import count_by, with_group_totals, with_overall
 from millrace.plans.culture.tables import ARTWORK, BOOK, KINDS, MUSIC
 from millrace.storage import materialize
@@ -33,7 +33,7 @@ def top_combinations(works: DataFrame, year: int, count: int = 10) -> DataFrame:
 
     A kind without works that year takes part as one unnamed creator of one work.
     """
-    in_year = compute_once(works, "year").where(F.col("year") == year).fillna({"creator": NO_CREATOR})
+    in_year = works.where(F.col("year") == year).fillna({"creator": NO_CREATOR})
     creators = count_by(in_year, ["kind", "creator"], "works")
     leaders = materialize(top_per_group(creators, ["kind"], [F.desc("works"), "creator"], count))
 
@@ -77,15 +77,16 @@ def output_by_year(works: DataFrame) -> DataFrame:
 
 
 def books_of_busy_years(works: DataFrame, count: int = 10) -> DataFrame:
-    """The books that came out in the years with the most artworks and music; ties go by title."""
+    """Distinct books from the years with the most artworks and music; ties go by title, untitled ones last."""
     dated = materialize(works.select("kind", "title", "creator", "year"))
     others = dated.groupBy("year").agg(
         F.count_if(_is_kind(ARTWORK)).alias("artwork_count"), F.count_if(_is_kind(MUSIC)).alias("music_count")
     )
     return (
         project(dated.where(_is_kind(BOOK)), "year", "title", author="creator")
+        .distinct()
         .join(others, "year")
         .withColumn("other_releases", F.col("artwork_count") + F.col("music_count"))
-        .orderBy(F.desc("other_releases"), "title", "author", "year")
+        .orderBy(F.desc("other_releases"), F.asc_nulls_last("title"), F.asc_nulls_last("author"), "year")
         .limit(count)
     )

@@ -61,22 +61,22 @@ RECORDINGS = Feed(
 
 def _recent(files: DataFrame, feed: Feed, kind: str, first_year: int) -> DataFrame:
     recent = compute_once(read_fields_only(files, feed), "finished").where(F.col("finished") >= first_year)
-    return recent.select(F.lit(kind).alias("kind"), "*").drop("finished")
+    return compute_once(recent, "year").select(F.lit(kind).alias("kind"), "*").drop("finished")
 
 
-@dataset("culture_books", FILES)
+@dataset("culture_books", FILES, cluster_by=("year",))
 def books(files: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """Books first published in ``first_year`` or later, repeats included."""
     return _recent(files, LIBRARY_WORKS, BOOK, first_year)
 
 
-@dataset("culture_artworks", FILES)
+@dataset("culture_artworks", FILES, cluster_by=("year",))
 def artworks(files: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """Artworks finished in ``first_year`` or later, repeats included."""
     return _recent(files, ARTWORKS, ARTWORK, first_year)
 
 
-@dataset("culture_music", FILES)
+@dataset("culture_music", FILES, cluster_by=("year",))
 def music(files: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """Recordings released in ``first_year`` or later, repeats included."""
     return _recent(files, RECORDINGS, MUSIC, first_year)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import row_count
-from millrace.operators.ranking import highest_rounded, leading_combinations
+from millrace.operators.ranking import highest_rounded, leading_combinations, top_per_group
 from millrace.operators.reshape import compute_once, drop_incomplete, project
 from millrace.operators.substrings import contains_join
 from millrace.operators.summaries import most_frequent
@@ -35,14 +35,11 @@ def protein_log_matches(logs: DataFrame, foods: DataFrame) -> DataFrame:
 
 
 def protein_per_calorie(logs: DataFrame, count: int = 5) -> DataFrame:
-    """The logged foods with the most protein for their calories."""
-    return (
-        compute_once(logs, "calories")
-        .where(F.col("calories") > 0)
-        .withColumn("protein_per_calorie", F.try_divide("protein", "calories"))
-        .orderBy(highest_rounded("protein_per_calorie"), "food_name", "calories")
-        .limit(count)
-    )
+    """The logged foods with the most protein for their calories, each by its best log."""
+    counted = compute_once(logs, "calories").where(F.col("calories") > 0).dropna(subset="food_name")
+    rated = counted.withColumn("protein_per_calorie", F.try_divide("protein", "calories"))
+    order = [highest_rounded("protein_per_calorie"), "food_name", "calories"]
+    return top_per_group(rated, ["food_name"], order, 1).orderBy(*order).limit(count)
 
 
 def common_equipment(exercises: DataFrame, count: int = 10) -> DataFrame:
