@@ -11,9 +11,12 @@ from millrace.operators.merges import upsert
 from millrace.plans.songs import tables
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import MESSAGES, Lake
+from millrace.storage import cached
 from millrace.streaming.runner import run_stream
 from millrace.streaming.windows import once_per_period, tumbling
 
+_PLAY = (*tables.SONG, "city")
+
 
 def export_chart_dataset(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the track, city and lyrics tables, and write their merged records as JSON lines."""
@@ -34,19 +37,39 @@ def stream_song_plays(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return table.read(plays.schema).drop("play_date", *tables.PLAY_KEY_ONLY)
 
 
-def stream_hourly_plays(lake: Lake, warehouse: Warehouse, *, lateness: str | None = None) -> DataFrame:
+def stream_hourly_plays(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Keep a count of plays per city and hour, in which a song counts at most once per minute.
 
-    This works from streaming state alone and reads no stored plays. Give a ``lateness``, such as
-    ``"10 minutes"``, to bound that state at the price of ignoring later messages.
+    A batch enters its minutes of play in a table and recounts its own days from there. It opens no other day and
+    keeps no state, and a message counts however late it comes.
+    """
+    minutes = warehouse.table("song_play_minutes", partition_by="play_date")
+    hours = warehouse.table("song_hourly_plays", partition_by="play_date")
+    played = tables.announced_plays(lake.stream(MESSAGES)).select(*_PLAY, "minute", "play_date")
+
+    def hourly(plays: DataFrame) -> DataFrame:
+        return tumbling(plays.distinct(), ["play_date", "city"], "minute", "1 hour", row_count("play_count"))
+
+    def recount(plays: DataFrame, batch: int) -> None:
+        with cached(plays.distinct()) as new:
+            minutes.append_within_partitions(new, batch)
+            hours.replace_partitions(hourly(minutes.read_partitions(new.schema, minutes.partitions_of(new))))
+
+    run_stream(played, warehouse, "song_hourly_plays", recount)
+    return hours.read(hourly(played).schema).drop("play_date")
+
+
+def stream_live_plays(lake: Lake, warehouse: Warehouse, *, lateness: str = "10 minutes") -> DataFrame:
+    """Count plays per city and hour from streaming state alone, for batches too frequent to recount a day.
+
+    The state is bounded by ignoring messages that come more than ``lateness`` behind the newest.
     """
-    table = warehouse.table("song_hourly_plays", partition_by="play_month")
-    announced = tables.announced_plays(lake.stream(MESSAGES))
-    plays = once_per_period(announced, ["song_title", "artist", "city"], "ingested_at", "minute", lateness)
+    table = warehouse.table("song_live_plays", partition_by="play_month")
+    plays = once_per_period(tables.announced_plays(lake.stream(MESSAGES)), _PLAY, "ingested_at", "minute", lateness)
     hours = tumbling(plays, ["city"], "period_start", "1 hour", row_count("play_count"))
     store = partial(table.merge_batch, merge=partial(upsert, keys=["city", "window_start"], order=["play_count"]))
     by_month = hours.withColumn("play_month", F.trunc("window_start", "month"))
-    run_stream(by_month, warehouse, "song_hourly_plays", store, output_mode="update")
+    run_stream(by_month, warehouse, "song_live_plays", store, output_mode="update")
     return table.read(hours.schema)
 
 

@@ -47,7 +47,7 @@ def weather_with_repeat_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_listened_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five chart entries with the most listeners."""
+    """The five charted songs with the most listeners."""
     return reports.most_listened(tables.chart_tracks.read(spark, data_dir))
 
 

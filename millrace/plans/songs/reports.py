@@ -48,8 +48,9 @@ def weather_with_repeats(plays: DataFrame) -> DataFrame:
 
 
 def most_listened(tracks: DataFrame, count: int = 5) -> DataFrame:
-    """The chart entries with the most listeners."""
-    return tracks.select(*SONG, "listeners").orderBy(F.desc("listeners"), *SONG).limit(count)
+    """The songs with the most listeners, each by its best chart entry."""
+    songs = tracks.groupBy(*SONG).agg(F.max("listeners").alias("listeners"))
+    return songs.orderBy(F.desc("listeners"), *SONG).limit(count)
 
 
 def gloomy_tracks(dataset: DataFrame, below: float = COLD_BELOW, weather: str = CLOUDY) -> DataFrame:

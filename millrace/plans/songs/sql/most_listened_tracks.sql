@@ -1,4 +1,5 @@
-SELECT song_title, artist, listeners
+SELECT song_title, artist, max(listeners) AS listeners
 FROM {{rows song_dataset_build}}
+GROUP BY ALL
 ORDER BY listeners DESC NULLS LAST, song_title NULLS FIRST, artist NULLS FIRST
 LIMIT 5
