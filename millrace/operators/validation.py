@@ -32,17 +32,22 @@ def rule(problem: str, fails: Callable[[Column], Column], *columns: str) -> Colu
 
 def required(*columns: str) -> Column:
     """Reject rows where any of the columns is null or empty."""
-    return rule("missing required fields", lambda value: ~is_filled(value.cast("string")), *columns)
+    return rule("Missing required fields", lambda value: ~is_filled(value.cast("string")), *columns)
 
 
 def readable(kind: str, parse: Callable[[Column], Column], *columns: str) -> Column:
     """Reject rows where a column is not null but ``parse`` cannot read it as a ``kind`` of value."""
-    return rule(f"unreadable {kind}", lambda text: text.isNotNull() & parse(text).isNull(), *columns)
+    return rule(f"Unreadable {kind}", lambda text: text.isNotNull() & parse(text).isNull(), *columns)
+
+
+def quoting(problem: str, parse: Callable[[str], Column], column: str) -> Column:
+    """Reject rows where a column is not null but ``parse`` cannot read it, as ``problem: text``."""
+    return F.when(parse(column).isNull(), F.concat(F.lit(f"{problem}: "), column))
 
 
 def valid_json(*columns: str) -> Column:
     """Reject rows where a column is neither null nor one complete JSON value."""
-    return rule("invalid JSON", lambda text: text.isNotNull() & ~is_json(text), *columns)
+    return rule("Invalid JSON", lambda text: text.isNotNull() & ~is_json(text), *columns)
 
 
 def judge(rows: DataFrame, *rules: Column) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from millrace.functions.parsing import parse_date, parse_date_and_time, parse_whole
 from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import project
-from millrace.operators.validation import Checked, readable, required, validate
+from millrace.operators.validation import Checked, quoting, required, validate
 from millrace.sources.documents import FILE_ORDER, Feed, read_records
 from millrace.sources.fields import text, whole
 
+# What no event can do without.
+EVENT_IDENTITY = ("event_id", "event_name", "event_date")
 # Columns that are stored with an event but are not needed to analyse it.
 EVENT_DETAILS = ("status", "venue", "event_metadata")
 
@@ -27,16 +29,16 @@ TEAMS = Feed(
 
 def events(fetched: DataFrame) -> Checked:
     """One row per event, from the newest fetch that has an id, a name and a real date."""
-    valid, rejected = validate(
-        fetched, required("id_event", "str_event", "date_event"), readable("date", parse_date, "date_event")
-    )
+    named = fetched.withColumnsRenamed({"id_event": "event_id", "str_event": "event_name", "date_event": "event_date"})
+    is_dated = quoting("Invalid date format", parse_date, "event_date")
+    valid, rejected = validate(named, required(*EVENT_IDENTITY), is_dated)
     metadata = F.struct(F.col("str_sport").alias("sport"), F.col("str_description").alias("description"))
     typed = project(
-        newest_per_key(valid, ["id_event"], ["fetched_at", "record_id"]),
-        event_id="id_event",
-        event_name="str_event",
-        event_date=parse_date("date_event"),
-        event_timestamp=parse_date_and_time("date_event", "str_time"),
+        newest_per_key(valid, ["event_id"], ["fetched_at", "record_id"]),
+        "event_id",
+        "event_name",
+        event_date=parse_date("event_date"),
+        event_timestamp=parse_date_and_time("event_date", "str_time"),
         league_id="id_league",
         league_name="str_league",
         home_team_id="id_home_team",

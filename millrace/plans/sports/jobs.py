@@ -4,19 +4,22 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.datasets import Dataset
+from millrace.functions.numbers import or_zero
 from millrace.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS
 from millrace.loads import replace_tables
 from millrace.operators.merges import upsert
-from millrace.operators.reshape import nested_from_json, nested_to_json, union_all
+from millrace.operators.reshape import nested_from_json, nested_to_json, project, union_all
 from millrace.operators.validation import Checked, judge, required, split_judged, valid_json, validate
 from millrace.plans.sports import fixtures, links, searches, tables, videos
 from millrace.runs import attempt, summarize
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
+from millrace.sources.files import read_json_lines
 from millrace.sources.lake import FILES, Lake
-from millrace.storage import cached, materialize
+from millrace.storage import cached
 from millrace.streaming.runner import run_stream
 
 
@@ -64,17 +67,24 @@ def load_video_metrics(lake: Lake, warehouse: Warehouse) -> DataFrame:
 def stream_video_metrics(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Keep the table ``video_metrics_live`` current with newly landed snapshots, however late they come.
 
-    The table is the stream's only state: each row remembers its snapshot. A batch reads the history of
-    its videos from it and rewrites only the days on which a row changes.
+    The stream's state is a table of each video's last two days. Only a snapshot from before a video's last day
+    makes a batch read the history, and a batch rewrites only the days on which a row changes.
     """
     table = warehouse.table("video_metrics_live", partition_by="snapshot_date", cluster_by=("video_id",))
+    state = warehouse.table("video_metrics_last_days", cluster_by=("video_id",))
     counted = videos.counted_snapshots(lake.stream("video_snapshots")).accepted
     schema = videos.daily_rows(counted).schema
     merge = partial(upsert, keys=videos.METRIC_KEYS, order=videos.SNAPSHOT_ORDER)
 
     def store(new: DataFrame, batch: int) -> None:
-        with cached(new):
-            table.merge_batch(videos.changed_daily_rows(table.read(schema), new), batch, merge)
+        last_days = state.read(new.schema)
+        with cached(new), cached(videos.arrivals(last_days, new)) as arrivals:
+            rows = videos.continued_daily_rows(last_days, new, arrivals.where("NOT is_late")).select(schema.names)
+            late = new.join(arrivals.where("is_late"), "video_id", "left_semi")
+            if not late.isEmpty():
+                rows = rows.unionByName(videos.changed_daily_rows(table.read(schema), late))
+            table.merge_batch(rows, batch, merge)
+            state.merge_batch(new, batch, videos.last_two_days)
 
     run_stream(counted, warehouse, "video_metrics_live", store)
     return table.read(schema).drop(*videos.SNAPSHOT_ORDER)
@@ -120,19 +130,44 @@ def load_related_queries(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return replace_tables(lake, warehouse, tables.related_queries, through=Warehouse.export_csv)[0]
 
 
-def _store_integrated(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    checked = validate(materialize(events), required("event_id", "event_name", "event_date"))
-    return _store(warehouse, tables.integrated_events, checked)
+def _integrate(warehouse: Warehouse, events: DataFrame, *others: DataFrame) -> DataFrame:
+    """Validate events while their rows are narrow, and store the accepted ones with their videos and interest."""
+    accepted, rejected = validate(events, required(*fixtures.EVENT_IDENTITY))
+    return _store(warehouse, tables.integrated_events, Checked(tables.integrated_events(accepted, *others), rejected))
 
 
 def load_integrated_events(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace the table of events with their videos and search interest, straight from the lake."""
-    return _store_integrated(warehouse, tables.integrated_events.derive(lake))
+    return _integrate(warehouse, *[source.derive(lake) for source in tables.integrated_events.inputs])
 
 
 def _integrate_stored(_: Lake, warehouse: Warehouse) -> DataFrame:
     reads = [partial(source.read, warehouse.spark, warehouse.root) for source in tables.integrated_events.inputs]
-    return _store_integrated(warehouse, tables.integrated_events(*run_together(warehouse.spark, *reads)))
+    return _integrate(warehouse, *run_together(warehouse.spark, *reads))
+
+
+def report_sports_rejects(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Write the rejects of events, teams, videos and metrics, and list where each came from and why it went."""
+    snapshots = lake.table("video_snapshots")
+
+    def report(name: str, target: Dataset, checked: Checked, source_id: str) -> DataFrame:
+        warehouse.report_rejects(target.name, checked.rejected)
+        origin = f"reason string, record struct<{source_id}: bigint, record_index: bigint>"
+        return project(
+            read_json_lines(lake.spark, warehouse.path("rejects", target.name), origin),
+            dataset=F.lit(name),
+            source_id=f"record.{source_id}",
+            position=or_zero("record.record_index") + 1,
+            reason="reason",
+        )
+
+    sources = [
+        ("events", tables.sport_events, fixtures.events(lake.table("sport_events")), "record_id"),
+        ("teams", tables.sport_teams, fixtures.teams(lake.table(FILES)), "file_id"),
+        ("videos", tables.video_catalog, videos.videos(snapshots), "snapshot_id"),
+        ("video_metrics", tables.video_metrics, videos.counted_snapshots(snapshots), "snapshot_id"),
+    ]
+    return union_all(run_together(lake.spark, *[partial(report, *source) for source in sources]))
 
 
 # The datasets that each step writes. Integration reads the stored output of the other steps.

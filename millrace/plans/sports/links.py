@@ -61,11 +61,13 @@ def link_lists(links: DataFrame) -> DataFrame:
     return links.groupBy("video_id").agg(targets("team"), targets("event"))
 
 
-def daily_scores(events: DataFrame, trends: DataFrame, days: tuple[int, int], by: Sequence[str] = ()) -> DataFrame:
+def daily_scores(
+    events: DataFrame, trends: DataFrame, days: tuple[int, int], by: Sequence[str] = (), carried: Sequence[str] = ()
+) -> DataFrame:
     """Total, count and peak of the scores for an event or either of its teams, per day within ``days``.
 
     ``day`` counts from the event, and ``interest`` is the day's mean. A score that matches in several ways
-    counts once. Scores that differ in the ``by`` columns are kept apart.
+    counts once. Scores that differ in the ``by`` columns are kept apart, and ``carried`` columns of the event stay.
     """
     totals = [
         F.sum("score_total").alias("score_total"),
@@ -77,4 +79,9 @@ def daily_scores(events: DataFrame, trends: DataFrame, days: tuple[int, int], by
     matched = either_key_join(event_days, scores, _SCORE_MATCHES, ["date"], totals, by)
     day = F.datediff("date", "event_date").cast("bigint").alias("day")
     interest = pooled_mean("score_total", "score_count").alias("interest")
-    return matched.groupBy("event_id", *by, "date", day).agg(*totals, interest)
+    return matched.groupBy("event_id", *carried, *by, "date", day).agg(*totals, interest)
+
+
+def mean_score(days: Column) -> Column:
+    """Over an event's ``daily_scores``, the mean of the scores on the chosen days."""
+    return pooled_mean("score_total", "score_count", days)

@@ -63,7 +63,13 @@ def related_queries_load(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def event_integrated_table(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The loaded table of events, each scored by its videos and the searches around it."""
-    return run_in_scratch(jobs.load_integrated_events, spark, lake_dir).drop(*tables.INTEGRATED_DETAILS)
+    events = run_in_scratch(jobs.load_integrated_events, spark, lake_dir).drop(*tables.INTEGRATED_DETAILS)
+    return events.withColumn("videos", events["videos.video_id"]).withColumnRenamed("videos", "video_ids")
+
+
+def sports_rejects_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every event, team, video and metrics record that validation turns away, with its origin and the reason."""
+    return run_in_scratch(jobs.report_sports_rejects, spark, lake_dir)
 
 
 def sports_run_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -85,8 +91,15 @@ def team_regional_affinity(spark: SparkSession, data_dir: str, *, today: date =
 
 def content_type_performance(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """How each kind of video does after each kind of game."""
-    sources = (tables.sport_events, tables.video_catalog, tables.latest_video_metrics)
-    return reports.content_performance(*_read(sources, spark, data_dir), today)
+    sources = _read(tables.content_measures.inputs, spark, data_dir)
+    return tables.content_measures(*sources, today=today).drop(*reports.CONTENT_DETAILS)
+
+
+def event_video_reception(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
+    """How each video of a recent event was received; also offers the view ``content_type_measures``."""
+    sources = _read(tables.content_measures.inputs, spark, data_dir)
+    tables.content_measures.as_view(tables.content_measures(*sources, today=today))
+    return reports.video_reception(*sources, tables.comments.read(spark, data_dir), today)
 
 
 def event_interest_decay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +122,7 @@ def comment_sentiment_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
 def event_search_curves(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """The interest in each keyword, day by day in the week around each recent event."""
     events, trends = _read((tables.sport_events, tables.search_trends), spark, data_dir)
+    trends = reports.near_recent_events(trends, "date", today, timelines.WEEK_AROUND)
     return timelines.keyword_curves(reports.recent(events, today), trends)
 
 
@@ -120,5 +134,6 @@ def event_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_comment_days(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE) -> DataFrame:
     """Volume and mood of comments, day by day in the two weeks after each recent event."""
-    events, *others = _read((tables.sport_events, tables.video_catalog, tables.comments), spark, data_dir)
-    return timelines.comment_days(reports.recent(events, today), *others)
+    events, videos, comments = _read((tables.sport_events, tables.video_catalog, tables.comments), spark, data_dir)
+    comments = reports.near_recent_events(comments, "published_at", today, timelines.FORTNIGHT_AFTER)
+    return timelines.comment_days(reports.recent(events, today), videos, comments)

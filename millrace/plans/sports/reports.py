@@ -1,12 +1,12 @@
 """What events do to searches, views and comments. ``latest`` holds each video's last row of metrics."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import pooled_mean, quartiles, row_count, sum_if, weighted_mean
-from millrace.functions.dates import in_last_days
+from millrace.functions.dates import between_days, in_last_days
 from millrace.functions.labels import first_match
 from millrace.functions.numbers import log_scale, or_zero, percent
 from millrace.operators.joins import interval_join, lookup_join
@@ -16,8 +16,9 @@ from millrace.operators.series import half_life, value_on_day
 from millrace.operators.substrings import match_patterns, pattern_of
 from millrace.operators.summaries import count_by
 from millrace.plans.sports import links
-from millrace.plans.sports.tables import mean_score
+from millrace.plans.sports.links import mean_score
 from millrace.plans.sports.timelines import (
+    CLEAR_SENTIMENT,
     FORTNIGHT_AFTER,
     MONTH_AFTER,
     WEEK_AFTER,
@@ -31,12 +32,20 @@ from millrace.storage import materialize
 RECENT_DAYS = 90
 SEASON_DAYS = 180
 
+# Measures of ``content_performance`` beyond the main ones.
+CONTENT_DETAILS = ("avg_views_first_week", "avg_likes", "avg_comments")
+
 
 def recent(events: DataFrame, today: date, days: int = RECENT_DAYS) -> DataFrame:
     """The events of the last ``days`` days."""
     return events.where(in_last_days("event_date", days, today))
 
 
+def near_recent_events(rows: DataFrame, moment: str, today: date, days: tuple[int, int]) -> DataFrame:
+    """The rows that can lie within ``days`` of a ``recent`` event, so that a scan skips the rest of history."""
+    return rows.where(between_days(moment, today + timedelta(days[0] - RECENT_DAYS), today + timedelta(days[1])))
+
+
 def _by_result(home_win: Column | str, away_win: Column | str) -> Column:
     home, away = F.col("home_score"), F.col("away_score")
     return first_match([(home > away, home_win), (away > home, away_win)], "Draw")
@@ -49,7 +58,7 @@ def event_impact(
     winner = _by_result(F.col("home_team_name"), F.col("away_team_name")).alias("winner")
     events = links.with_matchup(recent(events, today), winner)
     filmed = links.matchup_videos(videos, events).join(latest, "video_id")
-    scores = links.daily_scores(events, interest, WEEK_AROUND)
+    scores = links.daily_scores(events, near_recent_events(interest, "date", today, WEEK_AROUND), WEEK_AROUND)
     searched = scores.groupBy("event_id").agg(
         mean_score(F.col("day") < 0).alias("avg_pre_interest"),
         mean_score(F.col("day") == 0).alias("event_day_interest"),
@@ -179,7 +188,8 @@ def content_performance(
         .withColumn("published", F.to_date("published_at"))
     )
     views_per_day = F.try_divide("view_count", F.datediff("snapshot_date", "published"))
-    first_day_views = F.when(F.datediff("published", "event_date") <= 1, F.col("view_count"))
+    delay = F.datediff("published", "event_date")
+    first_day_views, first_week_views = (F.when(delay.between(*days), F.col("view_count")) for days in [(0, 1), (2, 7)])
     return (
         interval_join(games, filmed, ["matchup"], "event_date", "published", FORTNIGHT_AFTER)
         .groupBy("content_type", "game_type", "result_type")
@@ -189,6 +199,9 @@ def content_performance(
             weighted_mean("engagement_rate", "games").alias("avg_engagement_rate"),
             weighted_mean(views_per_day, "games").alias("avg_views_per_day"),
             weighted_mean(first_day_views, "games").alias("avg_views_first_day"),
+            weighted_mean(first_week_views, "games").alias("avg_views_first_week"),
+            weighted_mean("like_count", "games").alias("avg_likes"),
+            weighted_mean("comment_count", "games").alias("avg_comments"),
         )
         .where(F.col("num_videos") >= min_videos)
         .withColumn("popularity_index", F.col("avg_engagement_rate") * log_scale("avg_views"))
@@ -200,7 +213,7 @@ def interest_decay(events: DataFrame, videos: DataFrame, metrics: DataFrame, int
     """Half-life and one-week retention of searches and views, for events that have both on their day."""
     events = links.with_matchup(events)
     filmed = links.matchup_videos(videos, events).join(metrics, "video_id")
-    scores = links.daily_scores(events, interest, MONTH_AFTER).join(events, "event_id")
+    scores = links.daily_scores(events, interest, MONTH_AFTER, carried=["matchup"])
     views = filmed.groupBy("matchup", F.col("snapshot_date").alias("date")).agg(
         F.sum("daily_views").alias("views")
     )
@@ -243,6 +256,7 @@ def comment_mood(
 ) -> DataFrame:
     """Volume and mood of two weeks of comments after each recent event, with its ten busiest videos."""
     events = links.with_matchup(recent(events, today))
+    comments = near_recent_events(comments, "published_at", today, FORTNIGHT_AFTER)
     per_video = materialize(_comments_per_video(events, videos, comments))
     game = list(links.GAME)
     totals = per_video.groupBy(*game).agg(
@@ -267,6 +281,51 @@ def comment_mood(
     return lookup_join(events.select("event_id", *game), games, game).drop(*game)
 
 
+def video_reception(
+    events: DataFrame, videos: DataFrame, latest: DataFrame, comments: DataFrame, today: date
+) -> DataFrame:
+    """Each video of a recent event: its views and likes, and the mood of two weeks of comments on it.
+
+    Comments are counted per video, day and score before they meet events, so a viral video stays a few rows.
+    """
+    events = links.with_matchup(recent(events, today))
+    score, count = F.col("sentiment_score"), F.col("comment_count")
+    counted = (
+        dated_comments(near_recent_events(comments, "published_at", today, FORTNIGHT_AFTER))
+        .groupBy("video_id", "comment_date", "sentiment_score")
+        .agg(row_count("comments"), F.sum("like_count").alias("likes"))
+        .join(links.matchup_videos(videos.select("video_id", "title", "content_type"), events), "video_id")
+    )
+    mean = F.sum(score * F.col("comments")) / F.sum("comments")
+    per_video = (
+        interval_join(events, counted, ["matchup"], "event_date", "comment_date", FORTNIGHT_AFTER)
+        .groupBy("event_id", "video_id", "content_type")
+        .agg(
+            F.sum("comments").alias("comment_count"),
+            pooled_mean("likes", "comments").alias("avg_comment_likes"),
+            mean.alias("mean"),
+            F.collect_list(F.struct(score, "comments")).alias("scores"),
+            or_zero(sum_if(score > CLEAR_SENTIMENT, "comments")).alias("positive"),
+            or_zero(sum_if(score < -CLEAR_SENTIMENT, "comments")).alias("negative"),
+        )
+    )
+
+    def add_deviation(total: Column, own: Column) -> Column:
+        return total + own["comments"] * (own["sentiment_score"] - F.col("mean")) ** 2
+
+    shares = [F.expr(f"(200 * {name} + comment_count) div (2 * comment_count)") for name in ("positive", "negative")]
+    return project(
+        lookup_join(per_video, latest.select("video_id", "view_count", "like_count"), ["video_id"], "left"),
+        *("event_id", "video_id", "content_type", "view_count", "like_count", "comment_count", "avg_comment_likes"),
+        avg_sentiment=F.round("mean", 12),
+        sentiment_stddev=F.round(F.sqrt(F.try_divide(F.aggregate("scores", F.lit(0.0), add_deviation), count - 1)), 12),
+        positive_comments="positive",
+        neutral_comments=count - F.col("positive") - F.col("negative"),
+        negative_comments="negative",
+        sentiment_breakdown=F.format_string("%d%% pos, %d%% neg", *shares),
+    )
+
+
 def sentiment_quartiles(comments: DataFrame) -> DataFrame:
     """The exact number and approximate sentiment quartiles of each video's comments per day."""
     bounds = quartiles("sentiment_score")

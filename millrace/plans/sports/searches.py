@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.parsing import parse_instant, parse_percent, parse_whole
@@ -10,7 +10,7 @@ from millrace.functions.text import is_filled
 from millrace.operators.reshape import project, stack_lists, zip_lists
 from millrace.operators.validation import Checked, judge, readable, required, rule, split_judged
 from millrace.sources.documents import Feed, parse_documents, read_records
-from millrace.sources.fields import each, keyed, raw, record, text
+from millrace.sources.fields import Node, each, keyed, raw, record, text, whole
 
 OVER_TIME, BY_REGION = "over_time", "by_region"
 
@@ -26,15 +26,20 @@ RELATED = Feed(
 )
 
 
+def _score_text(value: Node) -> Column:
+    """Any value as text, in which a whole JSON number has no exponent."""
+    return F.coalesce(whole()(value).cast("string"), raw()(value))
+
+
 def judged_scores(pulls: DataFrame, kind: str) -> DataFrame:
     """One row of text per pull, date or region, and keyword, with the ``reason`` for rejecting it, if any."""
     documents, root, is_readable = parse_documents(pulls.where(F.col("kind") == kind))
     unzip = partial(zip_lists, documents.where(is_readable), pulls.drop("body").columns)
-    entries = root.get("array<map<string,string>>")
+    entries = each("", keyed("", _score_text))(root)
     if kind == OVER_TIME:
         elements = project(unzip({"entries": entries}), "*", date="entries.date", region=F.lit(None).cast("string"))
         dated = elements.withColumn("day", F.to_date(parse_instant("date")))
-        rules = [required("date", "score"), F.when(F.isnull("day"), "unreadable date: date")]
+        rules = [required("date", "score"), F.when(F.isnull("day"), "Unreadable date: date")]
     else:
         elements = unzip({"entries": entries, "region": each("", text("geoName"))(root)})
         dated = elements.withColumn("day", F.to_date("fetched_at"))
@@ -42,7 +47,7 @@ def judged_scores(pulls: DataFrame, kind: str) -> DataFrame:
     scores = dated.select("*", F.explode_outer("entries").alias("keyword", "score")).drop("entries")
     return judge(
         scores.where(F.isnull("keyword") | ~F.col("keyword").isin(*LABELS)),
-        rule("missing required fields", F.isnull, "keyword"),
+        rule("Missing required fields", F.isnull, "keyword"),
         *rules,
         readable("whole number", parse_whole, "score"),
     )

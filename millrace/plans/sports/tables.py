@@ -1,21 +1,25 @@
 """The sports tables, which hold accepted records only, and the table that ties them together per event."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.datasets import dataset
-from millrace.functions.aggregates import pooled_mean, row_count, time_of_peak
+from millrace.functions.aggregates import row_count, time_of_peak
 from millrace.functions.nested import or_no_items
 from millrace.functions.numbers import log_scale, or_zero
 from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_key
 from millrace.operators.reshape import project
-from millrace.plans.sports import fixtures, links, searches, videos
+from millrace.plans import REPORT_DATE
+from millrace.plans.sports import fixtures, links, reports, searches, videos
+from millrace.plans.sports.links import mean_score
 from millrace.plans.sports.timelines import WEEK_AROUND
 from millrace.sources.lake import FILES
 
 # Columns that are stored with an integrated event but are not needed to analyse it.
-INTEGRATED_DETAILS = ("event_name", "videos", "daily_scores")
+INTEGRATED_DETAILS = ("event_name", "daily_scores")
 
 
 @dataset(
@@ -50,19 +54,19 @@ def latest_video_metrics(metrics: DataFrame) -> DataFrame:
     return newest_per_key(metrics, ["video_id"], ["snapshot_date"])
 
 
-@dataset("comments", "video_comments")
+@dataset("comments", "video_comments", cluster_by=("published_at",))
 def comments(raw_comments: DataFrame) -> DataFrame:
     """One row per comment, with its sentiment."""
     return videos.comments(raw_comments)
 
 
-@dataset("search_trends", "trend_pulls")
+@dataset("search_trends", "trend_pulls", cluster_by=("date",))
 def search_trends(pulls: DataFrame) -> DataFrame:
     """Search interest per pull, keyword and date."""
     return searches.interest(searches.judged_scores(pulls, searches.OVER_TIME)).accepted
 
 
-@dataset("regional_interest", "trend_pulls")
+@dataset("regional_interest", "trend_pulls", cluster_by=("date",))
 def regional_interest(pulls: DataFrame) -> DataFrame:
     """Search interest per pull, keyword and region."""
     return searches.interest(searches.judged_scores(pulls, searches.BY_REGION)).accepted
@@ -80,9 +84,12 @@ def video_links(all_videos: DataFrame, teams: DataFrame, events: DataFrame) -> D
     return links.title_links(all_videos, teams, events)
 
 
-def mean_score(days: Column) -> Column:
-    """Over an event's ``daily_scores``, the mean of the scores on the chosen days."""
-    return pooled_mean("score_total", "score_count", days)
+@dataset("content_type_measures", sport_events, video_catalog, latest_video_metrics)
+def content_measures(
+    events: DataFrame, all_videos: DataFrame, latest: DataFrame, today: date = REPORT_DATE
+) -> DataFrame:
+    """Mean views, likes, comments and engagement of each kind of video after each kind of game."""
+    return reports.content_performance(events, all_videos, latest, today)
 
 
 def _videos_per_matchup(filmed: DataFrame) -> DataFrame:
@@ -120,8 +127,9 @@ def integrated_events(
     events = links.with_matchup(events, "event_name")
     filmed = links.matchup_videos(all_videos, events).join(latest_metrics, "video_id")
     scores = links.daily_scores(events, interest, WEEK_AROUND)
-    with_videos = lookup_join(events, _videos_per_matchup(filmed), ["matchup"], "left")
-    joined = with_videos.join(_interest_per_event(scores), "event_id", "left")
+    searched = events.join(_interest_per_event(scores), "event_id", "left")
+    # A matchup's list of videos can be long, so it is attached last.
+    joined = lookup_join(searched, _videos_per_matchup(filmed), ["matchup"], "left")
     score = 0.5 * F.col("peak_interest") / 100 + 0.5 * log_scale("total_views") / 6
     is_scored = (F.col("video_count") > 0) & (F.col("peak_interest") > 0)
     video_totals = ("video_count", "total_views", "total_likes", "total_comments")
@@ -130,11 +138,10 @@ def integrated_events(
         joined,
         "event_id",
         "event_date",
-        video_ids=or_no_items("videos.video_id"),
+        videos=or_no_items("videos"),
         **{name: or_zero(name) for name in (*video_totals, *interest_levels)},
         peak_date="peak_date",
         engagement_score=F.when(is_scored, score).otherwise(0.0),
         event_name="event_name",
-        videos=or_no_items("videos"),
         daily_scores=or_no_items("daily_scores"),
     )

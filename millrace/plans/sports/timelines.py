@@ -41,14 +41,14 @@ def daily_activity(events: DataFrame, videos: DataFrame, metrics: DataFrame, tre
             F.sum("daily_likes").alias("likes"),
         )
     )
-    scores = links.daily_scores(events, trends, MONTH_AFTER).join(events, "event_id")
+    scores = links.daily_scores(events, trends, MONTH_AFTER, carried=["matchup"])
     days = lookup_join(scores, totals, ["matchup", "date"], "left").fillna({"new_videos": 0})
     return days.select("event_id", "day", "interest", "new_videos", "views", "likes")
 
 
 def dated_comments(comments: DataFrame) -> DataFrame:
     """The comments that have a video and a ``comment_date``."""
-    dated = compute_once(comments, "comment_date", F.to_date("published_at"))
+    dated = comments.withColumn("comment_date", F.to_date("published_at"))
     return compute_once(dated.dropna(subset=["video_id", "comment_date"]), "sentiment_score")
 
 

@@ -10,10 +10,10 @@ from millrace.functions.nested import items_containing, null_if_no_items
 from millrace.functions.numbers import or_zero
 from millrace.functions.parsing import parse_duration, parse_instant, parse_whole
 from millrace.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS, word_list_score
-from millrace.operators.ranking import newest_per_key
-from millrace.operators.reshape import lift_fields, project
+from millrace.operators.ranking import newest_per_key, top_per_group
+from millrace.operators.reshape import compute_once, lift_fields, project
 from millrace.operators.series import with_changes
-from millrace.operators.validation import Checked, readable, required, validate
+from millrace.operators.validation import Checked, quoting, required, validate
 
 # Keywords of each kind of content. The first kind that matches wins.
 CONTENT_KEYWORDS = {
@@ -61,7 +61,7 @@ def counted_snapshots(snapshots: DataFrame) -> Checked:
     valid, rejected = validate(
         snapshots.select("video_id", *SNAPSHOT_ORDER, "stats.*"),
         required("video_id"),
-        readable("whole number", parse_whole, *COUNTS),
+        *[quoting(f"Invalid numeric value for {name}", parse_whole, name) for name in COUNTS],
     )
     typed = project(
         valid,
@@ -87,6 +87,26 @@ def metrics(snapshots: DataFrame) -> Checked:
     return Checked(daily_rows(counted).drop(*SNAPSHOT_ORDER), rejected)
 
 
+def last_two_days(known: DataFrame, counted: DataFrame) -> DataFrame:
+    """Of two sets of snapshots, the newest of each video's last two days: all that one on time is compared with."""
+    days = newest_per_key(known.unionByName(counted), METRIC_KEYS, SNAPSHOT_ORDER)
+    return top_per_group(days, ["video_id"], [F.desc("snapshot_date")], 2)
+
+
+def arrivals(last_days: DataFrame, counted: DataFrame) -> DataFrame:
+    """Per video with new snapshots: their ``first_day``, and whether that ``is_late``, before its last known day."""
+    first = counted.groupBy("video_id").agg(F.min("snapshot_date").alias("first_day"))
+    last = last_days.groupBy("video_id").agg(F.max("snapshot_date").alias("last_day"))
+    is_late = (F.col("first_day") < F.col("last_day")).eqNullSafe(True)
+    return project(first.join(last, "video_id", "left"), "video_id", "first_day", is_late=is_late)
+
+
+def continued_daily_rows(last_days: DataFrame, counted: DataFrame, on_time: DataFrame) -> DataFrame:
+    """The ``daily_rows`` of the videos whose ``arrivals`` are ``on_time``, from their first new day on."""
+    rows = daily_rows(last_days.unionByName(counted).join(on_time, "video_id"))
+    return rows.where(F.col("snapshot_date") >= F.col("first_day")).drop("first_day", "is_late")
+
+
 def changed_daily_rows(stored: DataFrame, counted: DataFrame) -> DataFrame:
     """The ``daily_rows`` that new snapshots add to the stored ones or change in them.
 
@@ -103,11 +123,11 @@ def comments(
 ) -> DataFrame:
     """Every comment, repeats included, with a sentiment score from the two word lists."""
     return project(
-        raw_comments,
+        compute_once(raw_comments, "published_at", parse_instant("published_at")),
         "comment_id",
         "video_id",
         parent_id="reply_to_id",
-        published_at=parse_instant("published_at"),
+        published_at="published_at",
         like_count=or_zero("like_count"),
         sentiment_score=word_list_score("comment_text", positive, negative),
         **{name: name for name in COMMENT_DETAILS},
