@@ -4,11 +4,14 @@ import csv
 import json
 import math
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from millrace.sources.lake import SCHEMAS
 from millrace.statements import statement
@@ -50,9 +53,22 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     assert len(got) == len(want)
 
 
-def assert_scalable(result: DataFrame) -> None:
+@contextmanager
+def recorded_writes() -> Iterator[list[str]]:
+    """Collect the plans of all Parquet writes within the block, which the plan of a result no longer shows."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(plan_of(writer._df))
+        parquet(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
+def assert_scalable(result: DataFrame | str) -> None:
     """Fail if the plan forms all pairs of two tables, passes rows through Python or ranks them in one task."""
-    plan = plan_of(result)
+    plan = result if isinstance(result, str) else plan_of(result)
     assert not re.search("NestedLoop|Cartesian|EvalPython|InPandas", plan)
     assert not re.search(r"Window \[.*\n.*Sort \[.*\n.*Exchange SinglePartition", plan)
 

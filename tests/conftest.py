@@ -31,6 +31,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample lakes.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -95,8 +95,11 @@ def test_drug_files_go_to_the_table_of_their_folder_and_never_change_a_row(small
         file(5, "elsewhere", [{"product_ndc": "c"}]),
     )
     drugs.merge_drug_files(small.lake, warehouse, landed_before=at("2025-01-03"))
-    assert rows_of(warehouse.table("drug_file_counts").read(), "documents", "unreadable_documents") == [(2, 1)]
+    drugs.merge_drug_files(small.lake, warehouse, landed_from=at("2025-01-03"))
+    counts = rows_of(warehouse.table("drug_file_counts").read(), "file_id", "unreadable_documents")
+    assert counts == [(1, 0), (2, 1), (3, 0), (4, 0)]
     directory = drugs.merge_drug_files(small.lake, warehouse)
+    assert rows_of(warehouse.table("drug_file_counts").read(), "file_id", "unreadable_documents") == counts
     assert rows_of(directory, "product_ndc", "brand_name") == [(None, "keyless"), ("a", "first"), ("b", None)]
     assert rows_of(warehouse.table("drug_recalls").read(), "product_ndc") == [("a",)]
 
@@ -148,7 +151,7 @@ def test_a_batch_whose_write_fails_is_retried_without_doubling(small, warehouse,
 def test_a_watermark_bounds_the_hourly_plays_by_ignoring_late_ones(small, warehouse):
     for index, time in enumerate(["10:00", "12:00", "12:05", "10:30"]):
         small.land(MESSAGES, message(index, "songs", f"2025-01-01T{time}", {"song_title": "a", "city": "b"}))
-    hours = songs.stream_hourly_plays(small.lake, warehouse, lateness="10 minutes")
+    hours = songs.stream_live_plays(small.lake, warehouse, lateness="10 minutes")
     assert rows_of(hours) == [("b", at("2025-01-01T10:00"), 1), ("b", at("2025-01-01T12:00"), 2)]
 
 
@@ -171,8 +174,8 @@ def test_rejected_events_are_reported_and_valid_ones_exported(small, warehouse):
     sports.load_sport_events(small.lake, warehouse)
     rejects = json_lines(warehouse.path("rejects", "sport_events"))
     assert {reject["record"]["record_id"]: reject["reason"] for reject in rejects} == {
-        1: "missing required fields: id_event, str_event",
-        2: "unreadable date: date_event",
+        1: "Missing required fields: event_id, event_name",
+        2: "Invalid date format: 2025-02-30",
     }
     (exported,) = csv_records(warehouse.path("csv", "sport_events"))
     assert exported["event_name"] == valid["str_event"]
@@ -188,7 +191,7 @@ def test_videos_export_lists_as_json_and_keep_their_links_as_lists(small, wareho
     sports.load_videos(small.lake, warehouse)
     assert [json.loads(row["sports_tags"]) for row in csv_records(warehouse.path("csv", "videos"))] == [["Goal!"]]
     (reject,) = json_lines(warehouse.path("rejects", "videos"))
-    assert (reject["record"]["video_id"], reject["reason"]) == ("untitled", "missing required fields: title")
+    assert (reject["record"]["video_id"], reject["reason"]) == ("untitled", "Missing required fields: title")
     sports.load_video_links(small.lake, warehouse)
     assert rows_of(warehouse.table("video_link_lists").read()) == [("v", ["1", "2"], [])]
 
@@ -202,12 +205,12 @@ def test_comments_are_scored_by_the_given_words(small, warehouse):
 
 def test_news_can_be_scored_by_a_large_lexicon_from_a_file(small, warehouse, tmp_path):
     lexicon = tmp_path / "lexicon.csv"
-    lexicon.write_text("word,polarity\n" + "".join(f"W{index},{index % 201 / 100 - 1}\n" for index in range(3000)))
+    lexicon.write_text("word,polarity\n" + "".join(f"W{index},{index % 201 / 100 - 1}\n" for index in range(30_000)))
     small.land_files("news_c", {"data": [{"title": "w200, but not w150", "description": "excellent"}]})
     scored = news.score_news_articles(small.lake, warehouse, lexicon=str(lexicon))
     assert rows_of(scored, "title_sentiment", "description_sentiment") == [(0.375, 0.0)]
     lexicon.write_text("word,polarity\n")
-    with pytest.raises(ValueError, match="must list 1 to"):
+    with pytest.raises(ValueError, match="must list single words"):
         news.score_news_articles(small.lake, warehouse, lexicon=str(lexicon))
 
 
@@ -216,9 +219,9 @@ def test_every_search_score_is_either_stored_or_rejected(small, warehouse):
     small.land("trend_pulls", {"pull_id": 1, "kind": "over_time", "body": as_text(body)})
     assert rows_of(sports.load_search_interest(small.lake, warehouse), "keyword", "interest_score") == [("a", 0)]
     assert sorted(reject["reason"] for reject in json_lines(warehouse.path("rejects", "search_trends"))) == [
-        "missing required fields: score",
-        "unreadable date: date",
-        "unreadable whole number: score",
+        "Missing required fields: score",
+        "Unreadable date: date",
+        "Unreadable whole number: score",
     ]
 
 

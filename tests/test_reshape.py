@@ -44,11 +44,17 @@ def test_lists_are_stacked_under_their_names(spark):
     assert rows_of(stacked) == [(1, "top", 5)]
 
 
-def test_keys_that_cannot_be_columns_stay_in_their_map(spark):
-    entries = {"ID": "1", "batch": "2", "bad key": "3", "isNew": "4", "surplus": "5"}
-    rows = frame(spark, "id int, extra map<string, string>", [(0, list(entries.items()))])
-    promoted = reshape.promote_keys(rows, "extra", reserved=["batch"], max_columns=3).first()
-    assert promoted.asDict() == {"id": 0, "isnew": entries.pop("isNew"), "extra": entries}
+def test_every_key_becomes_a_column_whose_name_depends_on_no_other(spark):
+    def promoted(entries):
+        rows = frame(spark, "id int, extra map<string, string>", [(0, list(entries.items()))])
+        return reshape.promote_keys(rows, "extra", reserved=["batch"]).first().asDict()
+
+    keys = ["ID", "batch", "bad key", "bad-key", "bad_key", "a.`b", "", "é", "isNew", "k" * 100]
+    columns = promoted({key: f"<{key}>" for key in [*keys, *(f"field{index}" for index in range(150))]})
+    assert len(set(map(str, columns.values()))) == 2 + len(keys) + 150
+    assert (columns["id"], columns["isnew"], columns["extra"]) == (0, "<isNew>", {})
+    assert all(columns[name] == value for name, value in promoted({"bad-key": "<bad-key>"}).items())
+    assert promoted({"A": "1", "a": "2"}) == {"id": 0, "a": "1", "extra": {"a": "2"}}
 
 
 def test_sums_are_spread_over_columns(spark):
@@ -66,5 +72,5 @@ def test_a_record_gets_its_first_reason_and_lies_on_one_side(spark):
         valid_json("extra"),
     )
     assert rows_of(accepted) == [rows[0], rows[4]]
-    reasons = [(2, "missing required fields: name, n"), (3, "unreadable count: n"), (4, "invalid JSON: extra")]
+    reasons = [(2, "Missing required fields: name, n"), (3, "Unreadable count: n"), (4, "Invalid JSON: extra")]
     assert rows_of(rejected, "id", "reason") == reasons

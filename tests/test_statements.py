@@ -1,18 +1,25 @@
 """Every query against its DuckDB statement on a sample lake, and the shape of its plan."""
 
-from concurrent.futures import Future
+from collections.abc import Iterator
+from concurrent.futures import Future, wait
 
 import pytest
 
 from millrace import catalog, statements
-from tests.compare import assert_same_rows, assert_scalable, stated
+from tests.compare import assert_same_rows, assert_scalable, recorded_writes, stated
 
 QUERIES = catalog.queries()
 STATED = sorted(set(QUERIES) & statements.names())
 
 
 @pytest.fixture(scope="module")
-def checks(spark, samples, in_background) -> dict[str, Future]:
+def written() -> Iterator[list[str]]:
+    with recorded_writes() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def checks(spark, samples, written, in_background) -> dict[str, Future]:
     lake_dir = samples / "sf0.01"
 
     def check(name: str) -> None:
@@ -32,3 +39,9 @@ def test_only_open_results_lack_a_statement():
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(checks, name):
     checks[name].result()
+
+
+def test_what_the_queries_write_on_the_way_scales_too(checks, written):
+    wait(checks.values())
+    for plan in written:
+        assert_scalable(plan)

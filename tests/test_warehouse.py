@@ -11,7 +11,7 @@ from millrace.runs import failed_datasets, outcomes_in
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.lake import SCHEMAS, Lake
-from tests.compare import assert_same_rows, rows_of, stated
+from tests.compare import assert_same_rows, plan_of, recorded_writes, rows_of, stated
 from tests.lakes import SmallLake
 from tests.rough import rough_drops
 
@@ -84,9 +84,15 @@ def test_report_on_stored_tables_matches_its_statement(report_checks, name):
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [("stream_transit_feeds", "transit_feed_stream_load"), ("stream_quarter_hours", "transit_quarter_hour_stream")],
+    [
+        ("stream_transit_feeds", "transit_feed_stream_load"),
+        ("stream_quarter_hours", "transit_quarter_hour_stream"),
+        ("refresh_transit", "transit_warehouse_refresh"),
+        ("stream_all_books", "book_warehouse_refresh"),
+        ("refresh_drugs", "drug_warehouse_refresh"),
+    ],
 )
-def test_running_totals_count_each_poll_once(loaded, job, statement):
+def test_a_rerun_counts_each_delivery_once(loaded, job, statement):
     lake, warehouse = loaded
     assert_same_rows(catalog.jobs()[job](lake, warehouse), stated(statement, lake.root))
 
@@ -103,6 +109,32 @@ def test_live_tables_take_late_rows_and_survive_a_replay(loaded, warehouse, job,
     assert_same_rows(catalog.jobs()[job](lake, warehouse), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "pushed"),
+    [
+        ("incidents_by_month", "incidents", ">= 2020-01-01"),
+        ("shortest_search_today", "market_searches", "GreaterThanOrEqual(start_date,2025-05-16"),
+        ("search_sector_matches", "market_searches", "GreaterThanOrEqual(start_date,2025-05-16"),
+        ("news_most_negative_titles", "news_articles", "GreaterThanOrEqual(published_at,2025-05-09"),
+        ("creator_combinations", "culture_books", "EqualTo(year,"),
+        ("event_impact_ranking", "search_trends", "GreaterThanOrEqual(date,2025-02-08"),
+        ("event_search_curves", "search_trends", "GreaterThanOrEqual(date,2025-02-08"),
+        ("event_comment_sentiment", "comments", "GreaterThanOrEqual(published_at,2025-02-15"),
+        ("event_comment_days", "comments", "GreaterThanOrEqual(published_at,2025-02-15"),
+        ("event_video_reception", "comments", "GreaterThanOrEqual(published_at,2025-02-15"),
+    ],
+)
+def test_the_period_of_a_report_reaches_the_scan(spark, loaded, name, table, pushed):
+    with recorded_writes() as written:
+        plans = [plan_of(REPORTS[name](spark, loaded[1].root)), *written]
+    scans = [line for plan in plans for line in plan.splitlines() if f"/tables/{table}]" in line]
+    assert scans and all(pushed in scan for scan in scans)
+
+
+def test_the_transit_view_needs_no_shuffle(spark, loaded):
+    assert "Exchange" not in plan_of(REPORTS["transit_analysis_view"](spark, loaded[1].root))
+
+
 def test_sql_gives_the_same_on_lake_and_warehouse(spark, loaded):
     statement = """
         SELECT transit_system, time_period, count(*) AS comments, max(wait_minutes) AS longest
