@@ -135,7 +135,7 @@ class MultiIndex:
         share = self.layout.codebooks.share_for_recall(self.sample, k, recall)
         return max(ceil(share * self.layout.cell_sizes.sum()), _ENTRIES_PER_NEIGHBOUR * k)
 
-    def search(self, queries: DataFrame, k: int = 10, recall: float = 0.95, entries: int | None = None) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, recall: float = 0.98, entries: int | None = None) -> DataFrame:
         """Each query's ``k`` nearest entries found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         The score is the Euclidean distance in double precision, and ties go to the smaller id. Queries are rows like
