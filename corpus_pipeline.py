@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder, which also holds
 ``labels`` and ``benchmark``. All but the last return the columns of ``documents``; other columns are left behind. A
 null text is treated as empty, nulls elsewhere pass through, and an empty table gives an empty table.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from millrace.llm.near_duplicates import near_duplicate_classes
 from millrace.llm.prefix_bpe import Tokenizer, encode_documents, read_ranks
 from millrace.llm.queries import GOOD_SCORE, VOCABULARY, corpus_classifier
 from millrace.llm.sanitisation import sanitise
+from millrace.session import start_session
 from millrace.storage import lookup_side, materialize, workspace
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -69,3 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in leading:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    corpus_dir, output_dir = sys.argv[1:]
+    run(start_session(), corpus_dir).write.parquet(output_dir)
