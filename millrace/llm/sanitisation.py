@@ -7,6 +7,9 @@ documents. A term that discloses nearly all of some entity is replaced, wherever
 that does not, or else removed.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +50,12 @@ PERSONAL_DATA = (
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda own: F.length(_digits(own)).between(10, 15), literal="+"),
 )
 PATTERN_KINDS = tuple(detector.kind for detector in PERSONAL_DATA)
-_KINDS = (*PATTERN_KINDS, "generalised", "removed")
+
+
+def named_entities(kind: str, *names: str) -> Detector:
+    """A detector of these words or phrases in any case, to protect people, places or conditions by name."""
+    alternatives = "|".join(re.escape(name) for name in sorted(names, key=len, reverse=True))
+    return Detector(kind, rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{alternatives})(?![\p{{L}}\p{{N}}])")
 
 
 def _terms(text: Column) -> Column:
@@ -69,13 +77,13 @@ def _concepts(rows: DataFrame, kept: int, *columns: str) -> DataFrame:
     return rows.select(*columns, F.explode(concepts).alias("concept")).dropna(subset="concept")
 
 
-def _mentions(rows: DataFrame, min_support: int, store: Store) -> DataFrame:
+def _mentions(rows: DataFrame, protected: Sequence[Detector], min_support: int, store: Store) -> DataFrame:
     """Which distinct texts mention which entity, with the ``copies`` of the text and the ``entity_documents``.
 
     Entities that occur in exactly the same texts have the same statistics, so one stands for all. A directory with
     thousands of addresses thus pairs its terms with a few of them.
     """
-    found = rows.select("text_key", F.explode(_entities(F.col("text"))).alias("entity"))
+    found = rows.select("text_key", F.explode(_entities(F.col("text"), protected)).alias("entity"))
     mentions = store(found.groupBy("entity", "text_key").agg(F.count("*").alias("copies")))
     totals = mentions.groupBy("entity").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("entity_documents"), F.bit_xor("text_key").alias("company")
@@ -85,18 +93,20 @@ def _mentions(rows: DataFrame, min_support: int, store: Store) -> DataFrame:
     return store(lookup_join(mentions, distinct.select("entity", "entity_documents"), ["entity"]))
 
 
-def _entities(text: Column) -> Column:
-    """Hashes of the personal data in a text, alike for all ways to write one address or number."""
+def _entities(text: Column, protected: Sequence[Detector]) -> Column:
+    """Hashes of the protected entities in a text, alike for all ways to write one address or number."""
 
     def identity(found: Column) -> Column:
         is_number = found["kind"].isin("card", "phone")
         return F.xxhash64(found["kind"], F.when(is_number, _digits(found["value"])).otherwise(F.lower(found["value"])))
 
-    return F.array_distinct(F.transform(detect(text, PERSONAL_DATA), identity))
+    return F.array_distinct(F.transform(detect(text, protected), identity))
 
 
-def disclosure_risks(documents: DataFrame, min_support: int = 3, generalise_to: int = 3) -> DataFrame:
-    """Each term or generalisation that accompanies personal data, as ``concept``, with its ``disclosure``.
+def disclosure_risks(
+    documents: DataFrame, protected: Sequence[Detector] = PERSONAL_DATA, min_support: int = 3, generalise_to: int = 3
+) -> DataFrame:
+    """Each term or generalisation that accompanies a ``protected`` entity, as ``concept``, with its ``disclosure``.
 
     That is its mutual information with the entity that it tells most about, as a share of that entity's information
     content: 1 if it never occurs without the entity. A pair counts only if ``min_support`` different texts show it,
@@ -106,7 +116,7 @@ def disclosure_risks(documents: DataFrame, min_support: int = 3, generalise_to:
     rows = documents.select(text_or_empty()).withColumn("text_key", F.xxhash64("text"))
     total = F.lit(float(rows.count()))
     with workspace(documents.sparkSession) as store:
-        mentions = _mentions(rows, min_support, store)
+        mentions = _mentions(rows, protected, min_support, store)
         telling = rows.join(lookup_side(mentions), "text_key", "left_semi").dropDuplicates(["text_key"])
         together = _concepts(telling, generalise_to, "text_key").join(lookup_side(mentions), "text_key")
         counts = F.count("*").alias("texts"), F.sum("copies").alias("joint_documents")
@@ -142,11 +152,16 @@ def _treated_spans(text: Column, treated: Column) -> Column:
 
 
 def sanitise(
-    documents: DataFrame, *carried: str, threshold: float = 0.95, min_support: int = 3, generalise_to: int = 3
+    documents: DataFrame,
+    *carried: str,
+    protected: Sequence[Detector] = PERSONAL_DATA,
+    threshold: float = 0.95,
+    min_support: int = 3,
+    generalise_to: int = 3,
 ) -> DataFrame:
     """For every row: ``doc_id``, the sanitised ``text``, the ``carried`` columns, and the ``spans`` that changed.
 
-    Personal data becomes its kind in brackets, and terms with a disclosure of ``threshold`` or more (see
+    A ``protected`` entity becomes its kind in brackets, and terms with a disclosure of ``threshold`` or more (see
     ``disclosure_risks``) are ``generalised`` to their first ``generalise_to`` characters or ``removed``. Spans lie in
     the original text, by start and then kind, and hold the replacement, never the original.
 
@@ -155,7 +170,7 @@ def sanitise(
     """
     rows = documents.select("doc_id", text_or_empty(), F.struct(F.lit(0), *carried).alias("carried"))
     rows = rows.withColumn("row_key", F.concat_ws(":", "doc_id", F.xxhash64("text")))
-    risks = disclosure_risks(documents, min_support, generalise_to)
+    risks = disclosure_risks(documents, protected, min_support, generalise_to)
     with workspace(documents.sparkSession) as store:
         terms = rows.select("row_key", F.posexplode(_terms(F.col("text"))).alias("place", "term"))
         treatments = store(_treatments(risks, threshold, generalise_to))
@@ -163,7 +178,8 @@ def sanitise(
         places = materialize(telling.agg(F.collect_set(F.struct("place", "general")).alias("treated")))
 
     text = F.col("text")
-    found = F.concat(with_placeholders(detect(text, PERSONAL_DATA)), _treated_spans(text, F.col("treated")))
-    marked = compute_once(rows.join(lookup_side(places), "row_key", "left"), "spans", in_order(found, _KINDS))
+    found = F.concat(with_placeholders(detect(text, protected)), _treated_spans(text, F.col("treated")))
+    kinds = [*(detector.kind for detector in protected), "generalised", "removed"]
+    marked = compute_once(rows.join(lookup_side(places), "row_key", "left"), "spans", in_order(found, kinds))
     kept = (F.col("carried")[name].alias(name) for name in carried)
     return marked.select("doc_id", replaced(text, F.col("spans")).alias("text"), *kept, "spans")

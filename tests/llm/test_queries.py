@@ -95,7 +95,7 @@ def test_benchmark_leaks(spark, corpus, texts):
     assert rows_of(queries.benchmark_leaks(spark, corpus)) == expected != []
 
 
-def test_repeated_passages(spark, corpus, texts):
+def test_passages_cover_all_exact_repeats(spark, corpus, texts):
     passages = rows_of(queries.repeated_passages(spark, corpus))
     test_repeated_passages.assert_verified(passages, texts)
     assert test_repeated_passages.exactly_repeated_words(texts) < test_repeated_passages.covered_words(passages)

@@ -7,7 +7,7 @@ from math import log
 import pytest
 
 from millrace import storage
-from millrace.llm.sanitisation import PATTERN_KINDS, disclosure_risks, sanitise
+from millrace.llm.sanitisation import PATTERN_KINDS, disclosure_risks, named_entities, sanitise
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_native, documents
 
@@ -96,6 +96,14 @@ def test_telling_terms_are_generalised_or_removed_wherever_they_occur(spark, mon
     assert texts[3:] == ["the [REDACTED] is quiet", *["hapax and [EMAIL]"] * 3, *TELLING[7:]]
 
 
+def test_an_entity_can_be_protected_by_name(spark):
+    texts = [f"{name} has Blue Fever, takes zolvex" for name in ("al", "bo", "cy")] + ["di takes zolvex"]
+    texts += [f"{number} has blue feverfew, takes zolo" for number in range(40)]
+    result = sanitise(documents(spark, texts), protected=[named_entities("illness", "blue fever")], threshold=0.85)
+    expected = [f"{name} has [ILLNESS], takes zol*" for name in ("al", "bo", "cy")] + ["di takes zol*", *texts[4:]]
+    assert rows_of(result, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_every_row_gets_a_result_whatever_its_id(spark):
     texts = ["x a@b.example", "y a@b.example", "y a@b.example", "z a@b.example"]
     result = sanitise(documents(spark, texts, ids=[None, 1, 1, 1]), "count")
