@@ -42,6 +42,8 @@ _FURNITURE_WORDS = frozenset(
 # Words by which a class name describes a layout or a topic, as in ``has-sidebar`` or ``tag-cookies``.
 _QUALIFIERS = frozenset("category closed enabled has no open tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to read a number of thousands of digits. Eight are already beyond Unicode.
+_ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -173,7 +175,7 @@ class _TreeBuilder(HTMLParser):
 def page_nodes(html: str) -> list[Node]:
     """The visible nodes of a page in page order, the body first. Any text parses, however broken or deep."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    builder.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     builder.close()
     for node in reversed(builder.nodes[1:]):
         node.parent.characters += node.characters

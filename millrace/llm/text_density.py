@@ -6,8 +6,9 @@ on the path from the body to it is the threshold that other parts must reach. Wh
 page furniture counts in the page's statistics, but cannot be chosen.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import takewhile
 from math import e, log
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from millrace.llm.corpus import text_or_empty
 from millrace.llm.page_tree import HEADINGS, Node, page_nodes
 
+# More characters than a byline or a date line has.
+_LONG_PARAGRAPH = 80
+
 
 def composite_density(node: Node, body: Node) -> float:
     """Characters per tag, weighted by how few of the node's characters and tags are links, given the page's share."""
@@ -53,7 +57,7 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
             continue
         holds_most = node in titles and node in paragraphs and 2 * node.characters > nodes[0].characters
         is_wrapper = node.tag == "main" or node in mains or (holds_most and not node.is_header)
-        is_own_header = node.is_header and in_article[node.parent]
+        is_own_header = node.is_header and (in_article[node.parent] or (node in titles and node.parent.tag == "main"))
         if not node.is_furniture or is_wrapper or is_own_header:
             in_article[node] = in_article[node.parent] or node.tag == "article"
     return list(in_article)
@@ -63,11 +67,28 @@ def _is_mostly_links(node: Node) -> bool:
     return 2 * node.link_characters > node.characters
 
 
+def _frames(page: list[Node], nodes: list[Node]) -> set[Node]:
+    """The nodes that hold both a menu and, after it, the container of the title.
+
+    The boxes in such a frame could together outweigh a short article, so only its own paragraphs count for it.
+    """
+    title = next((node for node in nodes if node.tag == "h1" and node.characters), None)
+    before_title = takewhile(lambda node: node is not title, page[1:] if title else [])
+    above_title = set(_path_to_body(title))
+    menus = [node for node in before_title if node.links > 2 and _is_mostly_links(node) and node not in above_title]
+    container = next((node for node in _path_to_body(title) if node.characters > title.characters), None)
+    return set(_path_to_body(menus[0])) & set(_path_to_body(container.parent)) if menus else set()
+
+
 def _candidates(nodes: list[Node]) -> list[Node]:
-    """The elements that may be the core: those within the page's ``main`` and its titled ``article``, if any."""
+    """The elements that may be the core: those within the page's ``main`` and its titled article, if it has them.
+
+    An element with a title and more long paragraphs than a mere lead is an article, whatever its tag.
+    """
     titles = _holders(nodes, "h1")
+    paragraphs = Counter(node.parent for node in nodes if node.tag == "p" and node.characters >= _LONG_PARAGRAPH)
     marked = [node for node in nodes if node.tag == "main" and node.characters]
-    titled = [node for node in nodes if node.tag == "article" and node in titles]
+    titled = [node for node in titles if node.tag == "article"] or [node for node in titles if paragraphs[node] > 1]
     for roots in (marked, titled):
         inside = set(roots)
         for node in nodes:
@@ -104,12 +125,14 @@ def _article_parts(nodes: list[Node], core: Node, dense: set[Node]) -> set[Node]
 
 def main_blocks(html: str) -> list[str]:
     """The blocks of a page's article in page order, with references decoded and white space collapsed."""
-    nodes = _without_furniture(page_nodes(html))
+    page = page_nodes(html)
+    nodes = _without_furniture(page)
     density = {node: composite_density(node, nodes[0]) for node in nodes}
-    density_sum: dict[Node, float] = defaultdict(float)
+    frames, density_sum = _frames(page, nodes), defaultdict(float)
     for node in reversed(nodes[1:]):
         if node.text or node in density_sum:
-            density_sum[node.parent] += density[node]
+            is_framed = node.parent in frames and node.tag not in ("", "p")
+            density_sum[node.parent] += 0.0 if is_framed else density[node]
     core = max(_candidates(nodes), key=lambda node: density_sum.get(node, 0.0))
     if core.tag == "p" or core.tag in HEADINGS:
         core = core.parent

@@ -30,6 +30,7 @@ LAYOUTS = {
     "unclosed": f"<nav>{LINKS}</nav><article><h1>{TITLE}</h2><p><b>{FIRST}<br><p>{SECOND}</i><p>{THIRD}</div><a hre",
     "hidden": f"""<title>{NOISE}</title><style>p {{}}</style><script>a = "</p><p>{NOISE}"</script><!-- <p>{NOISE} -->
         <div><h1>{TITLE}</h1><p hidden>{NOISE}</p><div style="display: none">{CHATTER}</div>{STORY}<![x]></div>""",
+    "bare comments": f"{LINKS}<div><h1>{TITLE}</h1>{STORY}</div><div>{CHATTER}</div>",
     "teasers": f"""<article><h1>{TITLE}</h1><div>{STORY}</div></article>
         <div><article><h2><a href="/a">{NOISE}</a></h2>{CHATTER}</article></div>""",
 }
@@ -40,6 +41,12 @@ def test_article_is_told_from_its_surroundings(layout):
     assert main_blocks(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == [TITLE, FIRST, SECOND, THIRD]
 
 
+def test_a_short_article_is_not_outweighed_by_the_boxes_around_it():
+    boxes = f"<div>{NOISE}</div>" * 3
+    assert main_blocks(f"{boxes}{LINKS}<div><h1>{TITLE}</h1><p>{prose(7, 15)}</div>{boxes}") == [TITLE, prose(7, 15)]
+    assert main_blocks(f"{LINKS}<h1>{TITLE}</h1>{boxes}") == [TITLE, *[NOISE] * 3]
+
+
 def test_density_is_characters_per_tag_adjusted_for_links():
     body, block, *_ = page_nodes(f"<div><p>{'x' * 50}<a href=/>{'y' * 10}</a></p></div><p>{'z' * 40}</p>")
     base = log(60 / 50 * 10 + 10 / 100 * 60 + e)
@@ -49,6 +56,7 @@ def test_density_is_characters_per_tag_adjusted_for_links():
 def test_formatting_references_and_white_space():
     html = "<p>\n A &amp;amp; B&#233;&#x1F600; &lt;i&gt;\t un<b>broken</b> <a href=/>link</a>. </p><p> </p><p>Next</p>"
     assert main_blocks(html) == ["A &amp; Bé😀 <i> unbroken link.", "Next"]
+    assert main_blocks(f"&#{'0' * 5000}65;&#{'9' * 5000};") == ["A\ufffd"]
 
 
 @pytest.mark.parametrize("html", ["", "<html>", LINKS, f"<nav>{LINKS}</nav><article></article><footer>{NOISE}"])
