@@ -1,6 +1,7 @@
 """Results worked out by hand, at their ties, nulls and boundaries. All records here are made up for the tests."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -183,3 +184,123 @@ def test_a_matchup_with_a_third_of_all_videos_keeps_its_whole_list(small, query)
     small.land("video_snapshots", *[video(n, "Cats" if n % 3 else "herons v otters") for n in range(3000)])
     expected = [("e1", [f"v{number:04}" for number in range(0, 3000, 3)]), ("e2", [])]
     assert query("event_integrated_table", "event_id", "video_ids") == expected
+
+
+def test_half_life_is_the_first_searched_day_at_or_below_half(small, query):
+    small.land("sport_events", fixture(1, "2025-05-01", id_home_team="t"))
+    totals = {"04-30": 0, "05-01": 100, "05-02": 110, "05-03": 170, "05-08": 220}
+    fetches = [video(1, view_count=str(total)) | {"fetched_at": at(f"2025-{day}")} for day, total in totals.items()]
+    small.land("video_snapshots", *fetches)
+    scores = {"04-30": 1, "05-01": 80, "05-03": 40, "05-08": 20, "05-31": 8, "06-01": 1}
+    body = as_text([{"date": f"2025-{day}", "derby": score} for day, score in scores.items()])
+    related = {"related_event_id": "e1", "related_team_id": "t"}
+    small.land("trend_pulls", {"pull_id": 1, "kind": "over_time", "body": body, **related})
+    ((*measures, days),) = query("event_interest_decay")
+    assert measures == ["e1", 80, 100, 2, 7, 0.25, 0.5]
+    assert [tuple(day.values()) for day in days] == [(0, 80, 100), (2, 40, 60), (7, 20, 50), (30, 8, None)]
+
+
+def test_busy_stations_keep_ties_and_count_a_vehicle_once_a_day(small, query):
+    def arrivals(number, time, stations):
+        eta = [{"staId": station, "rn": "v", "arrT": "2025-05-16T00:00:00"} for station in stations]
+        return transit_poll(number, "train_arrivals", {"ctatt": {"eta": eta}}) | {"polled_at": at(f"2025-05-{time}")}
+
+    polls = {"12T08:00": "aabbccddeeffg", "13T08:59": "a", "13T09:00": "ggg", "09T08:00": "ggg", "10T17:00": "g"}
+    small.land("transit_polls", *[arrivals(number, *poll) for number, poll in enumerate(polls.items())])
+    assert query("transit_busy_stations", "day_type", "station_code", "total_vehicles", "station_rank") == [
+        ("Weekday", "a-a", 2, 1),
+        *[("Weekday", f"a-{station}", 1, 2) for station in "bcdef"],
+        ("Weekend", "a-g", 1, 1),
+    ]
+
+
+def test_top_locations_break_ties_by_name_and_undated_incidents_are_on_no_weekend(small, query):
+    seen = [("z", "2025-05-10"), ("z", None), ("z", "2025-05-12"), *[(place, None) for place in [*"edcba", None, None]]]
+    small.land_files("incidents_nyc", [{"boro_nm": place, "cmplnt_fr_dt": day} for place, day in seen])
+    expected = [(1, "z", 3, 1), *[(place, name, 1, 0) for place, name in enumerate("abcd", 2)]]
+    assert [row[1:] for row in query("incident_top_locations")] == expected
+
+
+def test_county_rates_take_the_newest_rows_and_never_divide_by_zero(small, query):
+    small.land_files("county_crime", "h\n0,A,2018,9,9,9,9,9\n1,A,2018,1,N/A,,x,4\n2,B,2018,1,0,0,0,0\n3,C,2018,1,,,,")
+    small.land_files("county_people", "\ufeffh\r\nA,2018,20\r\nA,2019,1\r\nB,2018,0\r\nc,2018,5\r\n")
+    assert query("county_crime_rates") == [("A", 20, 5, 0.25), ("B", 0, 1, None)]
+
+
+def test_employment_needs_prices_and_unemployment_of_its_own_month(small, query):
+    values = [("EMP6", "M01", "1"), ("EMP6", "M01", "2"), ("EMP6", "M01", "."), ("EMP6", "M02", "3")]
+    values += [("CPI0", "M01", "300"), ("CPI0", "M02", "301"), ("UNR3", "M01", "4.5"), ("LBF4", "M02", "9")]
+    series = [{"seriesID": own, "data": [{"year": "2025", "period": month, "value": n}]} for own, month, n in values]
+    small.land_files("labor_series", {"Results": {"series": series}})
+    assert query("labor_indicators_load") == [("EMP6", 2025, "M01", None, "Manufacturing Employment", 2, 300, 4.5)]
+
+
+def test_the_nearest_weather_hour_is_never_of_the_day_before_and_ties_go_to_the_earlier(small, query):
+    hourly = {"time": ["2025-05-07T23:00", "2025-05-08T02:00", "2025-05-08T04:00"], "temperature_2m": [1.0, 2.0, 3.0]}
+    place = {"latitude": 1.0, "longitude": 2.0, "fetched_at": at("2025-05-08")}
+    small.land("weather_pulls", {"pull_id": 1, "feed": "weather", "hourly": hourly, **place})
+    times = ["08 00:10", "08 03:00", "08 03:01", "09 00:00"]
+    small.land_files("disasters", {"result": [{"lat": 1, "lng": 2, "date": f"2025-05-{time}:00"} for time in times]})
+    assert query("disaster_nearest_weather", "position", "temperature_c") == [(1, 2), (2, 2), (3, 3), (4, None)]
+
+
+def test_duels_count_rostered_players_with_both_figures_and_round_half_up(small, query):
+    game = {name: {"duels_won": 1, "duels_attempted": 32} for name in ("a", "stranger", "home")}
+    game["b"] = {"duels_won": 9}
+    players = {name: {"teamID": "t"} for name in ("a", "b", "home")}
+    small.land_files("match_odds", *[{"data": [{"eventID": "e", "players": players, "results": {"game": game}}]}] * 2)
+    assert query("club_duel_win_rate") == [(None, None, "t", 1, 32, 3.13)]
+
+
+def test_a_deal_is_scored_by_its_rounded_savings(small, query):
+    small.land_files("game_deals", [{"normalPrice": "999.995", "savings": "10.005", "ratingPercent": "50"}])
+    expected = [(None, Decimal("10.01"), Decimal("5.01"))]
+    assert query("game_catalog_load", "normal_price", "savings", "value_score") == expected
+
+
+def test_streaming_reach_counts_movies_of_the_last_year_that_have_a_source(small, query):
+    releases = [("2024-05-16", 2, "N/A"), ("2024-05-15", 5, None), ("2025-01-01", 0, None)]
+    movies = [
+        {"tmdb_id": count + 1, "release_date": day, "genre_ids": [1], "awards": awards, "sources": [{"id": 1}] * count}
+        for day, count, awards in releases
+    ]
+    small.land(MESSAGES, message(1, "movies_now", "2025-05-16", movies))
+    small.land_files("genres", {"genres": [{"id": 1, "name": "Drama"}]})
+    assert [row[1:] for row in query("movie_genre_mix")] == [("Drama", 3, 1, None, 2)]
+
+
+def test_opposite_headlines_cancel_and_dates_are_taken_in_utc(small, query):
+    articles = [("Great!", "2025-05-02T01:00:00+02:00"), ("awful", "2025-05-01T10:00:00Z"), ("good", "soon")]
+    small.land_files("news_b", {"articles": [{"title": title, "publishedAt": time} for title, time in articles]})
+    expected = [("news_b", None, 1, 1, 0, None), ("news_b", date(2025, 5, 1), 2, 0, 0, round(2**0.5, 12))]
+    assert query("news_daily_sentiment") == expected
+
+
+def test_a_category_needs_five_entries_and_a_title_may_hold_two(small, query):
+    rated = [(2, "Tea, Cake"), (4, "Tea, Cake"), (None, "Tea,Tea, "), (None, "Tea, Cake"), (5, "Cake")]
+    businesses = [{"name": "b", "rating": rating, "categories": [{"title": title}]} for rating, title in rated]
+    small.land_files("businesses", {"businesses": businesses})
+    assert query("business_category_ratings") == [("Tea", 5, 3, 1)]
+
+
+def test_the_lowest_decile_is_interpolated_over_days_with_and_without_weather(small, query):
+    totals = {f"2025-01-{day:02}": 10 * day for day in range(1, 17)}
+    hours = [{"transit_timestamp": f"{day}T05:00:00.000", "ridership": str(total)} for day, total in totals.items()]
+    small.land("ridership_hours", *[hour | {"borough": "Manhattan"} for hour in hours])
+    small.land_files("daily_weather", {"daily": {"time": list(totals)[1:]}})
+    assert query("ridership_lowest_decile_days", "date", "ridership", "threshold") == [(date(2025, 1, 2), 20, 25)]
+
+
+def test_a_debut_is_the_first_new_entry_beside_the_latest_dated_edition(small, query):
+    entries = [("2025-01-01", 2, "old"), ("2025-01-08", 1, "b"), ("2025-01-08", 1, "a")]
+    books = [
+        {"author": "Ann", "isbn13": title, "title": title, "weeks_on_list": weeks, "_bestseller_date": day}
+        for day, weeks, title in entries
+    ]
+    editions = [
+        {"_queried_isbn": f"{number:013}", "title": title, "publish_date": day, "authors": [{"name": "Ann"}]}
+        for number, (title, day) in enumerate([("undated", None), ("y", "2024"), ("x", "2024"), ("first", "1999")])
+    ]
+    small.land(MESSAGES, message(1, "bestsellers", "2025-01-09", [{"results": {"books": books}}]))
+    small.land(MESSAGES, message(2, "editions", "2025-01-09", editions))
+    assert query("emerging_authors") == [("Ann", "a", date(2025, 1, 8), "a", "x", "2024", None, None)]
