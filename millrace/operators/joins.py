@@ -6,6 +6,7 @@ the keys they share, the two sides of these joins must have different column nam
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 from millrace.functions import ColumnOrName, as_column
 from millrace.operators.ranking import oldest_per_key
 from millrace.operators.reshape import project
+from millrace.storage import is_small, lookup_side
+
+# The 64-bit words of a sieve. With so many, a lookup of ten million keys lets about 7 in 100 other keys through.
+SIEVE_WORDS = 2**20
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +30,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return left.join(right, [*keys, "_implied"], how).drop("_implied")
 
 
+def sieved_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with a stored ``lookup`` that few of the ``rows`` match.
+
+    A small lookup is broadcast. For any other, a Bloom filter of fixed size is, and only the rows that pass it are
+    shuffled.
+    """
+    if not is_small(lookup):
+        hashed = F.xxhash64(*keys)
+        picks = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+        bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", F.expr("1L"), at) for at in picks])
+        word = F.pmod(hashed, F.lit(SIEVE_WORDS)).alias("_word")
+        sieve = F.broadcast(lookup.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+        is_set = (sieve["_word"] == word) & (sieve["_bits"].bitwiseAND(bits) == bits)
+        rows = rows.join(sieve, is_set, "left_semi")
+    return rows.join(lookup_side(lookup), list(keys))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on ``keys`` in which null equals null, as it does in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}

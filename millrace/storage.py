@@ -110,12 +110,17 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         file_system.delete(location, True)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table's files measure at most ``BROADCAST_FILE_BYTES``."""
+    return stored_bytes(table) <= BROADCAST_FILE_BYTES
+
+
 def lookup_side(table: DataFrame) -> DataFrame:
     """Mark a stored table as the smaller side of a join, so that the other side is never sorted.
 
-    It is broadcast if its files measure at most ``BROADCAST_FILE_BYTES``, and hashed per partition otherwise.
+    It is broadcast if it ``is_small``, and hashed per partition otherwise.
     """
-    return F.broadcast(table) if stored_bytes(table) <= BROADCAST_FILE_BYTES else table.hint("shuffle_hash")
+    return F.broadcast(table) if is_small(table) else table.hint("shuffle_hash")
 
 
 @contextmanager

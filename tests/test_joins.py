@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from millrace import storage
 from millrace.operators import joins
 from millrace.operators.substrings import BROADCAST_BYTES, contains_join, match_patterns, pattern_of
 from tests.compare import plan_of, rows_of
@@ -139,3 +140,12 @@ def test_contains_join_keeps_repeats_on_both_sides(spark):
     right = frame(spark, "b int, needle string", [(1, "OAT"), (2, "oat"), (3, ""), (4, None)])
     assert_pairs(contains_join(left, right, "text", "needle"), [(1, 1), (1, 1), (1, 2), (1, 2)])
     assert contains_join(left, right.limit(0), "text", "needle").count() == 0
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "words"), [(10**6, 1), (0, 1), (0, joins.SIEVE_WORDS)])
+def test_a_sieve_loses_no_match_whether_empty_or_full(spark, monkeypatch, broadcast_bytes, words):
+    monkeypatch.setattr(storage, "BROADCAST_FILE_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    joined = joins.sieved_join(spark.range(-5000, 5000), storage.materialize(spark.range(-700, 9000, 7)), ["id"])
+    assert ("LeftSemi" in plan_of(joined)) == (broadcast_bytes == 0)
+    assert rows_of(joined) == [(key,) for key in range(-700, 5000, 7)]
