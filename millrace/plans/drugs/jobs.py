@@ -16,6 +16,15 @@ from millrace.sources.lake import SCHEMAS, Lake
 from millrace.storage import cached
 
 
+def _list_skipped(skipped: DataFrame, warehouse: Warehouse) -> bool:
+    """Add skipped files to those of earlier runs, and tell whether there are any."""
+    if skipped.isEmpty():
+        return False
+    listed = warehouse.table("drug_skipped_files")
+    listed.append(skipped.join(listed.read(skipped.schema), "file_path", "left_anti"))
+    return True
+
+
 def load_drug_reports(
     lake: Lake,
     warehouse: Warehouse,
@@ -35,10 +44,6 @@ def load_drug_reports(
         raw, skipped = read_json_rows(lake.spark, json_files, SCHEMAS["drug_reports"], "results")
     else:
         raw, skipped = lake.table("drug_reports", skip_corrupt_files=True), lake.corrupt_files("drug_reports")
-    is_complete = skipped.isEmpty()
-    if not is_complete:
-        listed = warehouse.table("drug_skipped_files")
-        listed.append(skipped.join(listed.read(skipped.schema), "file_path", "left_anti"))
     last_day = last_day or first_day
     # Raw dates sort as text, which lets the scan skip other days.
     if first_day:
@@ -48,13 +53,11 @@ def load_drug_reports(
 
     reports = tables.adverse_events(raw)
     table = tables.adverse_events.table(warehouse)
-    if first_day and is_complete:
+    loads = partial(_list_skipped, skipped, warehouse), partial(table.replace_partitions, reports)
+    any_skipped, _ = run_together(lake.spark, *loads)
+    if first_day and not any_skipped:
         asked = {str(first_day + timedelta(day)) for day in range((last_day - first_day).days + 1)}
-        emptied = asked - set(table.partitions_of(tables.labelled_reports(raw)))
-    else:
-        emptied = set()
-    table.replace_partitions(reports)
-    table.clear_partitions(reports.schema, emptied)
+        table.clear_partitions(reports.schema, asked - set(table.partitions_of(tables.labelled_reports(raw))))
 
     stored = table.read(reports.schema)
     export = f"adverse_events/{first_day or 'start'}_to_{last_day or 'end'}"
