@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import text_or_empty, unique_documents
+from millrace.operators.joins import sieved_join
 from millrace.storage import lookup_side, materialize, no_rows, workspace
 
 _LEAKS = "doc_id long, item_id long, shared_shingles long, item_shingles long, containment double"
@@ -95,7 +96,7 @@ def find_leaks(
         widths = F.lit(sorted({width for own in partitions for width in own.widths}))
 
         signatures = _document_signatures(_shingled(texts, "doc_id", widths), partitions)
-        hits = signatures.join(lookup_side(index), ["partition", "minhash"]).groupBy("doc_id", "item_id", "least_hits")
+        hits = sieved_join(signatures, index, ["partition", "minhash"]).groupBy("doc_id", "item_id", "least_hits")
         counted = hits.agg(F.count_distinct("minhash").alias("hits"))
         candidates = store(counted.where(F.col("hits") >= F.col("least_hits")).select("doc_id", "item_id"))
 
