@@ -21,6 +21,9 @@ from millrace.storage import Store, lookup_side, materialize, workspace
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
 REMOVED = "[REDACTED]"
+# At most so many common, harmless terms of at most this length are broadcast. They are most of any text, and are
+# spared the lookup.
+_COMMON_TERMS, _COMMON_LENGTH = 100_000, 32
 
 
 def _digits(value: Column) -> Column:
@@ -103,6 +106,30 @@ def _entities(text: Column, protected: Sequence[Detector]) -> Column:
     return F.array_distinct(F.transform(detect(text, protected), identity))
 
 
+def _cooccurrences(
+    rows: DataFrame, protected: Sequence[Detector], min_support: int, kept: int, store: Store
+) -> DataFrame:
+    """Each entity and concept that ``min_support`` different texts have together, and their ``joint_documents``."""
+    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    mentions = lookup_side(_mentions(rows, protected, min_support, store))
+    telling = rows.join(mentions, "text_key", "left_semi").select("text_key", "text").distinct()
+    together = _concepts(telling, kept, "text_key").join(mentions, "text_key")
+    counts = F.count("*").alias("texts"), F.sum("copies").alias("joint_documents")
+    pairs = together.groupBy("entity", "entity_documents", "concept").agg(*counts)
+    return store(pairs.where(F.col("texts") >= min_support))
+
+
+def _frequencies(rows: DataFrame, kept: int) -> DataFrame:
+    return _concepts(rows, kept).groupBy("concept").agg(F.count("*").alias("concept_documents"))
+
+
+def _disclosures(pairs: DataFrame, frequencies: DataFrame, n_documents: int) -> DataFrame:
+    counted = lookup_join(pairs.where(F.col("entity_documents") < n_documents), frequencies, ["concept"])
+    information = F.log(n_documents / F.col("entity_documents"))
+    mutual_information = information + F.log(F.col("joint_documents") / F.col("concept_documents"))
+    return counted.groupBy("concept").agg(F.max(mutual_information / information).alias("disclosure"))
+
+
 def disclosure_risks(
     documents: DataFrame, protected: Sequence[Detector] = PERSONAL_DATA, min_support: int = 3, generalise_to: int = 3
 ) -> DataFrame:
@@ -113,21 +140,10 @@ def disclosure_risks(
     since any rare word would otherwise seem to reveal the one address beside it. An entity that is in every document
     has no information to disclose.
     """
-    rows = documents.select(text_or_empty()).withColumn("text_key", F.xxhash64("text"))
-    total = F.lit(float(rows.count()))
+    rows = documents.select(text_or_empty())
     with workspace(documents.sparkSession) as store:
-        mentions = _mentions(rows, protected, min_support, store)
-        telling = rows.join(lookup_side(mentions), "text_key", "left_semi").dropDuplicates(["text_key"])
-        together = _concepts(telling, generalise_to, "text_key").join(lookup_side(mentions), "text_key")
-        counts = F.count("*").alias("texts"), F.sum("copies").alias("joint_documents")
-        pairs = together.groupBy("entity", "entity_documents", "concept").agg(*counts)
-        pairs = store(pairs.where(F.col("texts") >= min_support))
-
-        occurring = _concepts(rows, generalise_to).groupBy("concept").agg(F.count("*").alias("concept_documents"))
-        counted = lookup_join(pairs.where(F.col("entity_documents") < total), occurring, ["concept"])
-        information = F.log(total / F.col("entity_documents"))
-        mutual_information = information + F.log(F.col("joint_documents") / F.col("concept_documents"))
-        return materialize(counted.groupBy("concept").agg(F.max(mutual_information / information).alias("disclosure")))
+        pairs = _cooccurrences(rows, protected, min_support, generalise_to, store)
+        return materialize(_disclosures(pairs, _frequencies(rows, generalise_to), rows.count()))
 
 
 def _treatments(risks: DataFrame, threshold: float, generalise_to: int) -> DataFrame:
@@ -138,6 +154,20 @@ def _treatments(risks: DataFrame, threshold: float, generalise_to: int) -> DataF
     return checked.select("term", F.when(F.col("concept").isNull(), F.col("general")).alias("general"))
 
 
+def _harmless_terms(frequencies: DataFrame, treatments: DataFrame, n_documents: int) -> DataFrame:
+    is_common = (F.col("concept_documents") >= n_documents / _COMMON_TERMS) & (F.length("concept") <= _COMMON_LENGTH)
+    common = frequencies.where(is_common).orderBy(F.desc("concept_documents"), "concept").limit(_COMMON_TERMS)
+    return common.select(F.col("concept").alias("term")).join(treatments, "term", "left_anti")
+
+
+def _treated_places(rows: DataFrame, treatments: DataFrame, harmless: DataFrame) -> DataFrame:
+    """Per ``row_key``, which of the text's terms are ``treated``, and how."""
+    terms = rows.select("row_key", F.posexplode(_terms(F.col("text"))).alias("place", "term"))
+    others = terms.withColumn("term", F.lower("term")).join(F.broadcast(harmless), "term", "left_anti")
+    telling = others.join(lookup_side(treatments), "term")
+    return telling.groupBy("row_key").agg(F.collect_set(F.struct("place", "general")).alias("treated"))
+
+
 def _treated_spans(text: Column, treated: Column) -> Column:
     """The spans of the terms at the ``treated`` places, with their replacements for values."""
 
@@ -170,12 +200,11 @@ def sanitise(
     """
     rows = documents.select("doc_id", text_or_empty(), F.struct(F.lit(0), *carried).alias("carried"))
     rows = rows.withColumn("row_key", F.concat_ws(":", "doc_id", F.xxhash64("text")))
-    risks = disclosure_risks(documents, protected, min_support, generalise_to)
     with workspace(documents.sparkSession) as store:
-        terms = rows.select("row_key", F.posexplode(_terms(F.col("text"))).alias("place", "term"))
-        treatments = store(_treatments(risks, threshold, generalise_to))
-        telling = terms.withColumn("term", F.lower("term")).join(lookup_side(treatments), "term").groupBy("row_key")
-        places = materialize(telling.agg(F.collect_set(F.struct("place", "general")).alias("treated")))
+        pairs = _cooccurrences(rows, protected, min_support, generalise_to, store)
+        frequencies, n_documents = store(_frequencies(rows, generalise_to)), rows.count()
+        treatments = store(_treatments(_disclosures(pairs, frequencies, n_documents), threshold, generalise_to))
+        places = materialize(_treated_places(rows, treatments, _harmless_terms(frequencies, treatments, n_documents)))
 
     text = F.col("text")
     found = F.concat(with_placeholders(detect(text, protected)), _treated_spans(text, F.col("treated")))
