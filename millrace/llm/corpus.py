@@ -34,3 +34,13 @@ def unique_documents(documents: DataFrame) -> DataFrame:
     Other columns are left behind, so their names cannot clash.
     """
     return one_row_per_id(documents.select(F.col("doc_id").cast("long"), text_or_empty()))
+
+
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose unique ``key`` hashes lowest, in that order.
+
+    Rows that stand no real chance are left in their tasks, so the final selection sees few at any scale.
+    """
+    draw = F.xxhash64(key)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, key).limit(size)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_lists, changes, flat_lists, matrix_of, mix, offsets_of, ranges
+from millrace.llm.corpus import bounded_sample
 from millrace.llm.multi_index import Codebooks
 from millrace.storage import lookup_side, materialize, no_rows, workspace
 
@@ -115,7 +116,7 @@ class MultiIndex:
             if not (commonest := lengths.orderBy(F.desc("count"), "length").first()):
                 return cls(no_rows(embeddings.sparkSession, vectors.schema), None, np.empty((0, 0)))
             vectors = vectors.where(F.size("vector") == commonest["length"])
-            drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()
+            drawn = bounded_sample(vectors, "vec_id", sample_size).toArrow()
             sample = matrix_of(drawn["vector"].combine_chunks())
             centroids = min(ceil(sqrt(commonest["count"] / _ENTRIES_PER_CELL)), max_centroids)
             codebooks = Codebooks.fit(sample[::2], centroids)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import GOLDEN, as_lists, changes, flat_bytes, mix, offsets_of, ranges, text_slices
 from millrace.llm.attention import GatedAttention, Training
-from millrace.llm.corpus import text_or_empty, unique_documents
+from millrace.llm.corpus import bounded_sample, text_or_empty, unique_documents
 from millrace.llm.shingles import hash_words, split_words
 
 _WORD_BUCKETS, _LENGTH_BUCKETS = 128, 16
@@ -106,7 +106,7 @@ class QualityClassifier:
         texts = unique_documents(documents)
         usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
         labelled = usable.join(texts, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("label").alias("label"))
-        drawn = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+        drawn = bounded_sample(labelled, "doc_id", sample_documents)
         passages = F.greatest(F.ceil(F.regexp_count("text", F.lit(r"\S++")) / passage_words), F.lit(1))
         sized = texts.join(F.broadcast(drawn), "doc_id").select(F.xxhash64("doc_id"), "doc_id", "label", passages)
         sample, room = [], sample_passages
