@@ -100,7 +100,12 @@ class Table:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and leave the others alone."""
         self._finish_swap()
-        self._write(rows, self.path, "overwrite", overwrite_scope="dynamic" if self.exists() else "static")
+        if not self.exists():
+            self._write(rows, self.path, "overwrite")
+        elif self.partition_by is None:
+            self.replace(rows)
+        else:
+            self._write(rows, self.path, "overwrite", overwrite_scope="dynamic")
 
     def clear_partitions(self, schema: StructType, values: Iterable[str]) -> None:
         """Leave these partitions without rows."""

@@ -182,3 +182,20 @@ def test_only_a_late_row_opens_an_old_day_and_corrects_it(small, warehouse, job,
     small.land(table, row(5, "2025-05-01T08:05"), row(1, "2025-05-01T08:00"))
     assert rows_of(job(small.lake, warehouse), column) == [(value,) for value in expected]
     assert not list(Path(warehouse.root).glob("checkpoints/*/state"))
+
+
+def test_video_metrics_survive_a_failure_while_their_state_is_written(small, warehouse, monkeypatch):
+    small.land("video_snapshots", snapshot(1, "2025-05-01"))
+    sports.stream_video_metrics(small.lake, warehouse)
+    small.land("video_snapshots", snapshot(2, "2025-05-02"))
+    write, failures = Table._write, [OSError("stopped after clearing the folder")]
+
+    def fail_once(table, rows, *arguments, **options):
+        fails = table.path.endswith("last_days") and failures
+        write(table, rows.limit(0) if fails else rows, *arguments, **options)
+        if fails:
+            raise failures.pop()
+
+    monkeypatch.setattr(Table, "_write", fail_once)
+    assert rows_of(sports.stream_video_metrics(small.lake, warehouse), "daily_views") == [(0,), (3,)]
+    assert not failures
