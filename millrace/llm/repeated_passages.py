@@ -7,7 +7,7 @@ so that no exact repeat is lost to an earlier passage that merely has its signat
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from millrace.llm.corpus import unique_documents
 from millrace.llm.shingles import shingle_sequences
 from millrace.llm.spans import let, matches, replaced, span
 from millrace.operators.joins import lookup_join
-from millrace.storage import Store, lookup_side, materialize, workspace
+from millrace.storage import Store, materialize, workspace
 
 # Runs in one alignment that begin within a block of so many words are verified together.
 _BLOCK_WORDS = 512
@@ -38,29 +38,33 @@ def _aligned_with_earliest(rows: DataFrame, key: str, place: str) -> DataFrame:
     return joined.where(F.struct("doc_id", place) != F.col("source")).withColumns(alignment).drop("source")
 
 
+def _recurring(runs: DataFrame, store: Store) -> DataFrame:
+    """The runs whose signature another run has too."""
+    signatures = store(runs.groupBy("signature").count().where(F.col("count") > 1).drop("count"))
+    return runs.join(signatures.hint("shuffle_hash"), "signature", "left_semi")
+
+
 def _candidates(texts: DataFrame, matcher: PassageMatcher, store: Store) -> DataFrame:
     """Aligned ranges of passages, from the one at word ``first`` to the one at ``last``."""
-    with workspace(texts.sparkSession) as briefly:
-        schema = "signature long, doc_id long, band int, anchor int, first int, count int, period int"
-        runs = briefly(texts.mapInArrow(matcher.runs, schema))
-        unrepeated = runs.where(F.col("period") == 0)
-        signatures = briefly(unrepeated.groupBy("signature").count().where(F.col("count") > 1).drop("count"))
-        recurring = unrepeated.join(lookup_side(signatures), "signature", "left_semi")
-        runs = store(recurring.unionByName(runs.where((F.col("period") > 0) & (F.col("band") == 0))))
+    schema = "signature long, doc_id long, band int, anchor int, first int, count int, period int"
+    runs = store(texts.mapInArrow(matcher.runs, schema))
+    # Bands share no signature, so only one at a time needs room for its shuffle.
+    bands = (runs.where((F.col("band") == band) & (F.col("period") == 0)) for band in range(matcher.bands))
+    recurring = reduce(DataFrame.union, [store(_recurring(band, store)) for band in bands])
 
+    # Every passage is in a run of the first band, so that band alone follows loops and settles passages that fail.
+    settles = F.col("band") == 0
     own_source = {"source_doc_id": F.col("doc_id"), "shift": -F.col("period")}
-    loops = runs.where(F.col("period") > 0).withColumns(own_source)
-    aligned = _aligned_with_earliest(runs.where(F.col("period") == 0), "signature", "anchor").unionByName(loops)
+    loops = runs.where(settles & (F.col("period") > 0)).withColumns(own_source)
+    aligned = _aligned_with_earliest(recurring, "signature", "anchor").unionByName(loops)
     first, last = F.col("first"), F.col("first") + F.col("count") - 1
-    # Every passage is in a run of the first band, so that band alone settles those that fail.
-    settles = F.col("band") == 0
     blocks = aligned.groupBy(*_ALIGNMENT, F.floor(first / _BLOCK_WORDS).alias("block")).agg(
         F.min(first).alias("first"),
         F.max(last).alias("last"),
         F.coalesce(F.min(F.when(settles, first)), F.lit(0)).alias("settle_first"),
         F.coalesce(F.max(F.when(settles, last)), F.lit(-1)).alias("settle_last"),
     )
-    return store(blocks.drop("block"))
+    return blocks.drop("block")
 
 
 def _cut_stretches(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -69,13 +73,13 @@ def _cut_stretches(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Ite
         shingles, offsets = shingle_sequences(batch["text"], shingle_words)
         wanted = batch["wanted"].flatten()
         rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["wanted"]).to_numpy())
-        starts, sizes = wanted.field("start").to_numpy(), wanted.field("size").to_numpy()
+        starts, sizes = (wanted.field("stretch").field(name).to_numpy() for name in ("start", "size"))
         for own in portions(sizes, _SHINGLES_PER_BATCH):
             owners = np.repeat(rows[own], sizes[own])
             places = offsets[owners] + ranges(starts[own], sizes[own])
             is_inside = (places >= offsets[owners]) & (places < offsets[owners + 1])
             values = np.where(is_inside, shingles.view(np.int64).take(places, mode="clip"), NO_SHINGLE)
-            yield pa.record_batch([wanted[own], as_lists(values, offsets_of(sizes[own]))], ["stretch", "shingles"])
+            yield pa.record_batch([wanted[own], as_lists(values, offsets_of(sizes[own]))], ["request", "shingles"])
 
 
 def _with_shingles(candidates: DataFrame, texts: DataFrame, matcher: PassageMatcher, store: Store) -> DataFrame:
@@ -86,21 +90,28 @@ def _with_shingles(candidates: DataFrame, texts: DataFrame, matcher: PassageMatc
         return F.struct(F.col(document).alias("doc_id"), (start - margin).alias("start"), size.alias("size"))
 
     own, source = stretch("doc_id", F.col("first"), 0), stretch("source_doc_id", F.col("first") + F.col("shift"), SLACK)
-    wanted = candidates.select(F.explode(F.array(own, source)).alias("stretch")).groupBy("stretch.doc_id")
-    requests = store(wanted.agg(F.collect_set("stretch").alias("wanted")))
+    candidate = F.struct("*", source.alias("source_stretch"))
+    both = [F.struct(a.alias("stretch"), b.alias("candidate")) for a, b in [(own, candidate), (source, F.lit(None))]]
+    requests = candidates.select(F.explode(F.array(*both)).alias("request"))
+    wanted = requests.groupBy(F.col("request.stretch.doc_id")).agg(F.collect_set("request").alias("wanted"))
+    schema = f"request {requests.dtypes[0][1]}, shingles array<long>"
     cut = partial(_cut_stretches, shingle_words=matcher.shingle_words)
-    schema = "stretch struct<doc_id: long, start: int, size: int>, shingles array<long>"
-    stretches = store(texts.join(lookup_side(requests), "doc_id").mapInArrow(cut, schema))
-    placed = candidates.withColumns({"stretch": own, "source_stretch": source}).hint("shuffle_hash")
-    sources = stretches.toDF("source_stretch", "source_shingles")
-    return stretches.join(placed, "stretch").join(sources, "source_stretch").drop("stretch", "source_stretch")
+    answers = store(texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(cut, schema))
+
+    is_source = F.col("request.candidate").isNull()
+    sources = answers.where(is_source).select("request.stretch", "shingles").toDF("source_stretch", "source_shingles")
+    return answers.where(~is_source).select("request.candidate.*", "shingles").join(sources, "source_stretch")
 
 
 def _merged(ranges_found: DataFrame, words: int) -> DataFrame:
     """Join the passages of one alignment that overlap or touch."""
+    # Ranges that begin less than a passage apart overlap, and are joined before the shuffle.
+    blocks = ranges_found.groupBy(*_ALIGNMENT, F.floor(F.col("first") / words)).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min("similarity").alias("similarity")
+    )
     in_order = Window.partitionBy(*_ALIGNMENT).orderBy("first", "last")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + words
-    opened = ranges_found.withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
+    opened = blocks.withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
     passages = opened.withColumn("passage", F.sum("opens").over(in_order)).groupBy(*_ALIGNMENT, "passage")
     extents = F.min("first").alias("start_word"), (F.max("last") + words).alias("end_word")
     return passages.agg(*extents, F.min("similarity").alias("similarity")).select(
@@ -128,8 +139,9 @@ def find_repeated_passages(documents: DataFrame, matcher: PassageMatcher | None
     overlaps = (F.col("doc_id") == F.col("source_doc_id")) & (F.col("shift") > -matcher.passage_words)
     schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double, content long"
     with workspace(documents.sparkSession) as store:
-        candidates = _with_shingles(_candidates(texts, matcher, store), texts, matcher, store)
-        outcomes = store(candidates.withColumn("overlaps", overlaps).mapInArrow(matcher.verify, schema))
+        with workspace(documents.sparkSession) as briefly:
+            candidates = store(_candidates(texts, matcher, briefly).withColumn("overlaps", overlaps))
+        outcomes = store(_with_shingles(candidates, texts, matcher, store).mapInArrow(matcher.verify, schema))
         equal = _aligned_with_earliest(outcomes.dropna(subset="content"), "content", "first")
         found = outcomes.dropna(subset="similarity").unionByName(equal.withColumn("similarity", F.lit(1.0)))
         return materialize(_merged(found, matcher.passage_words))
