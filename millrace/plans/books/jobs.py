@@ -15,14 +15,14 @@ from millrace.sources.documents import intake_counts, of_feeds
 from millrace.sources.lake import MESSAGES, Lake
 from millrace.sources.messages import MESSAGE_ORDER
 from millrace.storage import cached
-from millrace.streaming.deliveries import once_each
 from millrace.streaming.runner import run_stream
 
 TOPICS = {table.topic.name: table for table in (tables.BESTSELLERS, tables.VOLUMES, tables.EDITIONS)}
 
 _DAY = ["topic", "ingest_date"]
 _COUNTS = """
-    topic string, ingest_date date, documents bigint, unreadable_documents bigint, items bigint, skipped_items bigint"""
+    topic string, ingest_date date, message_id bigint,
+    documents bigint, unreadable_documents bigint, items bigint, skipped_items bigint"""
 
 
 def stream_books(
@@ -38,7 +38,7 @@ def stream_books(
 
     Rows remember their message, so a late or repeated one never overwrites a newer one. ``keys`` replaces
     the table's usual key; while it includes ``ingest_date``, a batch rewrites only its own days. Numbers
-    of read and skipped messages and items per day go to the table ``book_<topic>_counts``; a redelivery adds none.
+    of read and skipped items go to the table ``book_<topic>_counts``, with a row for each message of a batch.
     """
     if topic not in TOPICS:
         raise ValueError(f"Unknown book topic {topic!r}; choose from {', '.join(TOPICS)}.")
@@ -51,8 +51,8 @@ def stream_books(
     )
 
     def store(messages: DataFrame, batch: int) -> None:
-        with cached(tables.items(messages, spec, keep_empty=True)) as items:
-            counted = intake_counts(items, _DAY, F.isnotnull("isbn13"))
+        with cached(tables.items(messages.dropDuplicates(["message_id"]), spec, keep_empty=True)) as items:
+            counted = intake_counts(items, [*_DAY, "message_id"], F.isnotnull("isbn13"))
             run_together(
                 items.sparkSession,
                 lambda: table.merge_batch(tables.storable(items, spec), batch, merge),
@@ -60,17 +60,19 @@ def stream_books(
             )
 
     stream = of_feeds(lake.stream(MESSAGES), spec.topic, route_by="topic")
-    handle = once_each(store, warehouse, f"{spec.name}_seen_messages", "message_id", "publish_time")
-    run_stream(stream, warehouse, spec.name, handle)
+    run_stream(stream, warehouse, spec.name, store)
     return table.read(tables.items(stream, spec).select(*spec.columns).schema)
 
 
 def stream_all_books(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Upsert the new messages of all three book topics; return what all runs received and stored per day."""
+    """Upsert the new messages of all three book topics; return what all runs received and stored per day.
+
+    A message counts once, however often it was delivered.
+    """
 
     def load(topic: str) -> DataFrame:
         stored = stream_books(lake, warehouse, topic=topic)
-        counts = warehouse.table(f"{TOPICS[topic].name}_counts").read(_COUNTS)
+        counts = warehouse.table(f"{TOPICS[topic].name}_counts").read(_COUNTS).distinct().drop("message_id")
         return union_all([counts, project(stored, "ingest_date", topic=F.lit(topic), rows_stored=F.lit(1))])
 
     loaded = union_all(run_together(lake.spark, *[partial(load, topic) for topic in TOPICS])).fillna(0)
