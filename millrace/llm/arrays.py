@@ -88,7 +88,9 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(weights)]))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text. No batch is empty and no text is cut."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text. No batch is empty and no text is cut."""
     for batch in batches:
-        yield from (batch[rows] for rows in portions(pc.binary_length(batch[column]).to_numpy(), SLICE_BYTES))
+        yield from (batch[rows] for rows in portions(pc.binary_length(batch[column]).to_numpy(), size))

@@ -9,7 +9,7 @@ off backwards, appending bytes costs only the new positions, and an edit redoes
 import base64
 import os
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, chain
 from math import inf
 
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import as_lists, flat_bytes, flat_lists
+from millrace.llm.arrays import as_lists, flat_bytes, flat_lists, text_slices
 from millrace.llm.corpus import text_or_empty
 
 # The split pattern that goes with the rank files. Its matches, the pieces, are encoded separately.
@@ -29,7 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LOOKAHEAD = 2
 # The first bytes of white space characters in UTF-8. A space before any other byte always begins a piece.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
-_MEMO_ENTRIES = 1_000_000
+_BYTES_AT_ONCE = 2 * 1024 * 1024
+_MEMO_ENTRIES = 400_000
 _MEMO_PIECE_LENGTH = 64
 _IDS = pa.list_(pa.int32())
 
@@ -45,19 +46,11 @@ def read_ranks(file_name: str, folder: str | None = None) -> Ranks:
     return ranks
 
 
-class _Memo(dict):
-    """The results of a function by argument. It starts afresh when full, which bounds its memory."""
-
-    def __init__(self, function: Callable) -> None:
-        self._function = function
-
-    def __missing__(self, key: str | tuple) -> object:
-        value = self._function(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_PIECE_LENGTH:
-            self[key] = value
-        return value
+def _remember(memo: dict, key: object, value: object) -> None:
+    """Note a result. A memo starts afresh when it is full, which bounds its memory."""
+    if len(memo) >= _MEMO_ENTRIES:
+        memo.clear()
+    memo[key] = value
 
 
 class PrefixEncoder:
@@ -71,8 +64,8 @@ class PrefixEncoder:
         # Every ending of a token, with its rank if it is a token itself.
         self._endings = {token[start:]: -1 for token in ranks for start in range(1, len(token))} | ranks
         self._growth: dict[int, list[tuple[bytes, bytes, float]]] = {}
-        self._valid_pairs = _Memo(self._is_valid_pair)
-        self._piece_ids = _Memo(self._encode_piece)
+        self._valid_pairs: dict[tuple[int, int], bool] = {}
+        self._piece_ids: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a text."""
@@ -108,8 +101,11 @@ class PrefixEncoder:
         last, endings, valid_pairs = list(known), self._endings, self._valid_pairs
         for end in range(len(last) + 1, len(piece) + 1):
             for start in range(end - 1, 0, -1):
-                token = endings[piece[start:end]]
-                if token >= 0 and valid_pairs[last[start - 1], token]:
+                if (token := endings[piece[start:end]]) < 0:
+                    continue
+                if (is_valid := valid_pairs.get(pair := (last[start - 1], token))) is None:
+                    _remember(valid_pairs, pair, is_valid := self._is_valid_pair(pair))
+                if is_valid:
                     break
             else:
                 token = endings[piece[:end]]
@@ -127,13 +123,16 @@ class PrefixEncoder:
         return tuple(reversed(ids))
 
     def _encode_part(self, text: str) -> tuple[int, ...]:
-        if ids := self._piece_ids.get(text):
-            return ids
-        return tuple(chain.from_iterable(map(self._piece_ids.__getitem__, self.splitter.findall(text))))
+        known = self._piece_ids.get(text)
+        return known or tuple(chain.from_iterable(map(self._encode_piece, self.splitter.findall(text))))
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        data = piece.encode()
-        return self.read_off(data, self.last_tokens(data))
+        if not (ids := self._piece_ids.get(piece)):
+            data = piece.encode()
+            ids = self.read_off(data, self.last_tokens(data))
+            if len(piece) <= _MEMO_PIECE_LENGTH:
+                _remember(self._piece_ids, piece, ids)
+        return ids
 
     def _is_valid_pair(self, pair: tuple[int, int]) -> bool:
         """Whether two tokens, growing side by side, both finish before a merge joins them across their border."""
@@ -213,15 +212,7 @@ class Tokenizer:
     """Encoding and decoding as column expressions. They shuffle nothing; the vocabulary is broadcast."""
 
     def __init__(self, spark: SparkSession, ranks: Ranks) -> None:
-        shared = spark.sparkContext.broadcast({"ranks": ranks})
-
-        def encoder() -> PrefixEncoder:
-            # A worker keeps a broadcast value between tasks, and with it what the encoder has memorized.
-            if "encoder" not in shared.value:
-                shared.value["encoder"] = PrefixEncoder(shared.value["ranks"])
-            return shared.value["encoder"]
-
-        self._encoder = encoder
+        self.ranks = spark.sparkContext.broadcast(ranks)
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text; none for null."""
@@ -236,8 +227,13 @@ class Tokenizer:
         return self._expression(_revisions, "array<array<int>>", text, edits)
 
     def _expression(self, function: Callable[..., pa.Array], data_type: str, *columns: Column) -> Column:
-        encoder = self._encoder
-        return F.arrow_udf(lambda *arrays: function(encoder(), *arrays), data_type)(*columns)
+        ranks = self.ranks
+
+        def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = PrefixEncoder(ranks.value)
+            return (function(encoder, *arguments.flatten()) for arguments in batches)
+
+        return F.arrow_udf(apply, data_type)(F.struct(*columns))
 
 
 def _revisions(encoder: PrefixEncoder, texts: pa.Array, edits: pa.Array) -> pa.Array:
@@ -251,11 +247,29 @@ def _revisions(encoder: PrefixEncoder, texts: pa.Array, edits: pa.Array) -> pa.A
     return pa.array(histories, pa.list_(_IDS))
 
 
-def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """For every row ``doc_id``, ``token_ids`` and ``n_tokens``, without special tokens.
+def _packed(lists: pa.Array) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+
+
+def encode_documents(documents: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -> DataFrame:
+    """For every row ``doc_id``, ``token_ids``, ``n_tokens``, and the bytes that the ids are ``decoded`` to.
+
+    There are no special tokens. ``packed`` ids are bytes, as trainers map them: little-endian, 32 bits each. One
+    Python worker per task does all of this, and what it memorizes goes when the task ends.
 
     A null or empty text has no tokens. Repeated rows and rows without an id are encoded like any other. Time is
     linear in the length of a text, even if it is one long piece. Bytes that are not UTF-8 read as U+FFFD.
     """
-    encoded = documents.select("doc_id", tokenizer.encode(F.make_valid_utf8(text_or_empty())).alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    ranks = tokenizer.ranks
+
+    def round_trip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = PrefixEncoder(ranks.value)
+        for batch in text_slices(batches, size=_BYTES_AT_ONCE):
+            ids = encoder.encode_all(batch["text"])
+            counts = pc.list_value_length(ids).cast(pa.int64())
+            columns = [batch["doc_id"], _packed(ids) if packed else ids, counts, encoder.decode_all(ids)]
+            yield pa.record_batch(columns, ["doc_id", "token_ids", "n_tokens", "decoded"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    schema = f"doc_id long, token_ids {'binary' if packed else 'array<int>'}, n_tokens long, decoded binary"
+    return texts.mapInArrow(round_trip, schema)

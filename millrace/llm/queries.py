@@ -1,9 +1,7 @@
 """Each operator over a whole table of a corpus folder, with results condensed to counts and digests."""
 
-import hashlib
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +41,6 @@ def _span_summary(spans: Column, pattern_kinds: Sequence[str]) -> list[Column]:
     return [*counts, digest.alias("base_sha256"), described(spans).alias("spans")]
 
 
-def _digests_of_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-
 def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The ten nearest neighbours, among all embeddings, of each one whose id is divisible by 100."""
     embeddings = corpus_table(spark, corpus_dir, "embeddings")
@@ -79,12 +73,11 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes that they decode to."""
     tokenizer = Tokenizer(spark, read_ranks(VOCABULARY, tokenizer_dir))
-    ids = F.col("token_ids")
-    return encode_documents(corpus_table(spark, corpus_dir, "documents"), tokenizer).select(
+    return encode_documents(corpus_table(spark, corpus_dir, "documents"), tokenizer, packed=True).select(
         "doc_id",
         "n_tokens",
-        F.arrow_udf(_digests_of_ids, "string")(ids).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -91,9 +91,10 @@ def test_documents_round_trip(spark, ranks, expected):
     texts = [*ODD_TEXTS, "<|endoftext|>", "a" * 20_000, prose(1, 50_000), "twice", "twice"]
     ids, tokenizer = [None, *range(len(texts) - 2), len(texts) - 3], Tokenizer(spark, ranks)
     encoded = encode_documents(documents(spark, texts, ids), tokenizer)
-    found = rows_of(encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids"))))
-    wanted = [expected(text or "") for text in texts]
+    found, wanted = rows_of(encoded), [expected(text or "") for text in texts]
     assert found == [(i, own, len(own), (text or "").encode()) for i, own, text in zip(ids, wanted, texts, strict=True)]
+    swapped = {"token_ids": tokenizer.encode(F.col("decoded").cast("string")), "decoded": tokenizer.decode(encoded[1])}
+    assert rows_of(encoded.withColumns(swapped)) == found
     assert rows_of(encode_documents(documents(spark, []), tokenizer)) == []
 
 
