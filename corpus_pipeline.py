@@ -53,8 +53,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``doc_id``, ``token_ids`` and ``n_tokens``, and the ``text`` that the ids decode to."""
-    tokenizer = Tokenizer(spark, read_ranks(VOCABULARY))
-    return encode_documents(docs, tokenizer).withColumn("text", tokenizer.decode(F.col("token_ids")).cast("string"))
+    encoded = encode_documents(docs, Tokenizer(spark, read_ranks(VOCABULARY)))
+    return encoded.withColumn("text", F.col("decoded").cast("string")).drop("decoded")
 
 
 STAGES = [
