@@ -9,7 +9,8 @@ dataset that no job stores is a view.
 """
 
 import inspect
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,7 +21,10 @@ from millrace.sinks.tables import BATCH, Table
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.documents import Feed, read_records
 from millrace.sources.lake import FILES, SCHEMAS, Lake
-from millrace.storage import exists, no_rows
+from millrace.storage import exists, materialize, no_rows
+
+# The datasets that one read needs more than once, with their rows from when they are first needed.
+Shared = dict["Dataset", DataFrame | None]
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,11 +57,21 @@ class Dataset:
     def read(self, spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
         """The stored rows if ``data_dir`` is a warehouse that has them, else built from the inputs there.
 
-        ``options`` go to the building function, so they may save work but must not matter to the caller.
+        ``options`` go to the building function, so they may save work but must not matter to the caller. A
+        dataset that several inputs are built from is computed once.
         """
+        shared = {source: None for source, uses in Counter(self._ancestry()).items() if uses > 1}
+        return self._read(spark, data_dir, shared, **options)
+
+    def _ancestry(self) -> Iterator["Dataset"]:
+        for source in self.inputs:
+            if isinstance(source, Dataset):
+                yield from (source, *source._ancestry())
+
+    def _read(self, spark: SparkSession, data_dir: str, shared: Shared, **options: Any) -> DataFrame:
         table = self.table(Warehouse(spark, data_dir))
         if not table.exists():
-            return self(*[self._read_input(source, spark, data_dir) for source in self.inputs], **options)
+            return self(*[_read_input(self.name, source, spark, data_dir, shared) for source in self.inputs], **options)
         try:
             return table.read().drop(BATCH)
         except AnalysisException as error:
@@ -76,13 +90,17 @@ class Dataset:
         inputs = [raw(source) if isinstance(source, str) else source._from_raw(raw) for source in self.inputs]
         return self(*inputs, **options)
 
-    def _read_input(self, source: "Dataset | str", spark: SparkSession, data_dir: str) -> DataFrame:
-        if isinstance(source, Dataset):
-            return source.read(spark, data_dir)
-        lake = Lake(spark, data_dir)
-        if not exists(spark, lake.path(source)):
-            raise FileNotFoundError(f"{data_dir} has neither the table {self.name} nor the raw table {source}.")
-        return lake.table(source)
+
+def _read_input(target: str, source: Dataset | str, spark: SparkSession, data_dir: str, shared: Shared) -> DataFrame:
+    if source in shared:
+        shared[source] = shared[source] or materialize(source._read(spark, data_dir, shared))
+        return shared[source]
+    if isinstance(source, Dataset):
+        return source._read(spark, data_dir, shared)
+    lake = Lake(spark, data_dir)
+    if not exists(spark, lake.path(source)):
+        raise FileNotFoundError(f"{data_dir} has neither the table {target} nor the raw table {source}.")
+    return lake.table(source)
 
 
 def dataset(

@@ -11,7 +11,7 @@ from millrace.plans.drugs import jobs as drugs
 from millrace.plans.transit import jobs as transit
 from millrace.sources.documents import DEEPEST_NESTING
 from millrace.sources.lake import MESSAGES
-from tests.compare import rows_of
+from tests.compare import plan_of, recorded_writes, rows_of
 from tests.lakes import as_text, at, message
 
 
@@ -304,3 +304,11 @@ def test_a_debut_is_the_first_new_entry_beside_the_latest_dated_edition(small, q
     small.land(MESSAGES, message(1, "bestsellers", "2025-01-09", [{"results": {"books": books}}]))
     small.land(MESSAGES, message(2, "editions", "2025-01-09", editions))
     assert query("emerging_authors") == [("Ann", "a", date(2025, 1, 8), "a", "x", "2024", None, None)]
+
+
+def test_the_climate_topic_is_parsed_once_for_all_three_kinds_of_reading(spark, small):
+    small.land(MESSAGES, message(1, "climate", "2025-01-01", {"type": "weather", "data": {"city": "a"}}))
+    with recorded_writes() as written:
+        cities = catalog.queries()["climate_city_view"](spark, small.root)
+    assert "".join([plan_of(cities), *written]).count(MESSAGES) == 1
+    assert rows_of(cities, "city") == [("a",)]
