@@ -44,7 +44,9 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Which rows differ from the row before in some column. The first row does."""
     differs = np.ones(len(columns[0]), dtype=bool)
-    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    np.not_equal(columns[0][1:], columns[0][:-1], out=differs[1:])
+    for column in columns[1:]:
+        differs[1:] |= column[1:] != column[:-1]
     return differs
 
 

@@ -92,22 +92,22 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     borders = changes(first_symbols) | (first_symbols == SEPARATOR)
     common_prefixes = np.where(borders, 0, depth)
 
-    places, rows = np.arange(len(before)), interleave.copy()
-    open_in_round = np.zeros(len(before), dtype=np.min_scalar_type(depth))
+    places, rows, is_open = np.arange(len(before)), interleave.copy(), np.ones(len(before), dtype=bool)
     for length in range(1, depth):
-        blocks, tied = np.cumsum(borders, dtype=np.int32), np.flatnonzero(_is_tied(borders))
-        if not len(tied):
+        blocks, tied = borders.astype(np.int32).cumsum(dtype=np.int32), _is_tied(borders)
+        settled = (~tied).nonzero()[0]
+        if len(settled) == len(rows):
             break
-        open_in_round[rows[tied]] = length
+        interleave[places[settled]] = rows[settled]
+        is_open[rows[settled]] = False
         places, borders = places[tied], borders[tied]
 
-        extended = longer[rows]
-        dealt = np.flatnonzero(open_in_round[extended] == length)
-        dealt = dealt[np.argsort(before[rows[dealt]], kind="stable")]
-        interleave[places] = rows = extended[dealt]
-        splits = np.flatnonzero(changes(blocks[dealt]) & ~borders)
+        extended, dealt = longer.take(rows), before.take(rows).argsort(kind="stable")
+        dealt = dealt[is_open.take(extended).take(dealt)]
+        rows, splits = extended.take(dealt), (changes(blocks.take(dealt)) & ~borders).nonzero()[0]
         common_prefixes[places[splits]] = length
         borders[splits] = True
+    interleave[places] = rows
     return Merged(interleave, common_prefixes)
 
 

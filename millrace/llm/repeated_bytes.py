@@ -107,7 +107,7 @@ def _recurring(pieces: DataFrame, store: Store) -> DataFrame:
         pieces = briefly(pieces)
         occurrences = pieces.groupBy("anchor").agg(F.sum(F.col("recurs").cast("int") + 1).alias("occurrences"))
         anchors = briefly(occurrences.where(F.col("occurrences") > 1).select("anchor"))
-        by_document = pieces.join(lookup_side(anchors), "anchor", "left_semi").groupBy("doc_id")
+        by_document = pieces.join(anchors.hint("shuffle_hash"), "anchor", "left_semi").groupBy("doc_id")
         return store(by_document.agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("pieces")))
 
 
@@ -140,8 +140,10 @@ def _spread(pieces: DataFrame, length: int, pieces_per_anchor: int, store: Store
         if crowded.isEmpty():
             break
         settled.append(pieces.join(lookup_side(crowded), "anchor", "left_anti"))
+        # In a fixed order, a task that is run again cuts at the same places.
+        coarse = pieces.join(lookup_side(crowded), "anchor", "left_semi").sortWithinPartitions("doc_id", "start")
         cut = partial(_cut_finer, length=length, anchor_bytes=anchor_bytes)
-        pieces = _first_copies(pieces.join(lookup_side(crowded), "anchor", "left_semi").mapInArrow(cut, pieces.schema))
+        pieces = _first_copies(coarse.mapInArrow(cut, pieces.schema))
     return reduce(DataFrame.unionByName, settled, pieces)
 
 
@@ -231,7 +233,8 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100, pieces_per_an
     texts = unique_documents(documents).select("doc_id", F.col("text").cast("binary").alias("bytes"))
     with workspace(documents.sparkSession) as store:
         recurring = _recurring(_pieces(texts.withColumn("start", F.lit(0)), length, min(length // 3, 32)), store)
-        placed = texts.join(lookup_side(recurring), "doc_id").select("doc_id", "bytes", F.inline("pieces"))
+        concerned = store(texts.join(recurring.hint("shuffle_hash"), "doc_id"))
+        placed = concerned.select("doc_id", "bytes", F.inline("pieces"))
         pieces = placed.withColumn("bytes", F.substring("bytes", F.col("start") + 1, F.col("windows") + length - 1))
         dealt = _spread(_first_copies(pieces), length, pieces_per_anchor, store).repartition("anchor")
         index = partial(_first_occurrences, length=length)
