@@ -7,7 +7,9 @@ off backwards, appending bytes costs only the new positions, and an edit redoes
 """
 
 import base64
+import gc
 import os
+import struct
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, chain
@@ -29,10 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LOOKAHEAD = 2
 # The first bytes of white space characters in UTF-8. A space before any other byte always begins a piece.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
-_BYTES_AT_ONCE = 2 * 1024 * 1024
-_MEMO_ENTRIES = 400_000
+_BYTES_AT_ONCE = 1024 * 1024
+_MEMO_ENTRIES = 250_000
 _MEMO_PIECE_LENGTH = 64
-_IDS = pa.list_(pa.int32())
 
 Ranks = dict[bytes, int]
 
@@ -65,11 +66,11 @@ class PrefixEncoder:
         self._endings = {token[start:]: -1 for token in ranks for start in range(1, len(token))} | ranks
         self._growth: dict[int, list[tuple[bytes, bytes, float]]] = {}
         self._valid_pairs: dict[tuple[int, int], bool] = {}
-        self._piece_ids: dict[str, tuple[int, ...]] = {}
+        self._piece_ids: dict[str, bytes] = {}
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a text."""
-        return list(self._encode_part(text))
+        return np.frombuffer(self._encode_part(text), "<i4").tolist()
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that token ids stand for. An unknown id raises ``KeyError``."""
@@ -85,8 +86,8 @@ class PrefixEncoder:
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = parts.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids, id_offsets = flat_lists(pa.array(list(map(self._encode_part, distinct)), _IDS).take(coded.indices))
-        return as_lists(ids, id_offsets[np.searchsorted(cuts, offsets)])
+        packed, places = flat_bytes(pa.array(list(map(self._encode_part, distinct)), pa.binary()).take(coded.indices))
+        return as_lists(packed.view("<i4"), places[np.searchsorted(cuts, offsets)] // 4)
 
     def decode_all(self, lists: pa.Array) -> pa.Array:
         """The bytes of many lists of ids. An unknown id raises ``IndexError``."""
@@ -122,17 +123,18 @@ class PrefixEncoder:
             end -= len(self._tokens[ids[-1]])
         return tuple(reversed(ids))
 
-    def _encode_part(self, text: str) -> tuple[int, ...]:
-        known = self._piece_ids.get(text)
-        return known or tuple(chain.from_iterable(map(self._encode_piece, self.splitter.findall(text))))
+    def _encode_part(self, text: str) -> bytes:
+        return self._piece_ids.get(text) or b"".join(map(self._encode_piece, self.splitter.findall(text)))
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        if not (ids := self._piece_ids.get(piece)):
+    def _encode_piece(self, piece: str) -> bytes:
+        """The ids of a piece as 32-bit integers, which take less room in the memo than a tuple."""
+        if not (packed := self._piece_ids.get(piece)):
             data = piece.encode()
             ids = self.read_off(data, self.last_tokens(data))
+            packed = struct.pack(f"<{len(ids)}i", *ids)
             if len(piece) <= _MEMO_PIECE_LENGTH:
-                _remember(self._piece_ids, piece, ids)
-        return ids
+                _remember(self._piece_ids, piece, packed)
+        return packed
 
     def _is_valid_pair(self, pair: tuple[int, int]) -> bool:
         """Whether two tokens, growing side by side, both finish before a merge joins them across their border."""
@@ -244,7 +246,7 @@ def _revisions(encoder: PrefixEncoder, texts: pa.Array, edits: pa.Array) -> pa.A
         for change in changes or ():
             encoding.replace(change["start"], change["end"], change["text"] or "")
             histories[-1].append(encoding.ids())
-    return pa.array(histories, pa.list_(_IDS))
+    return pa.array(histories, pa.list_(pa.list_(pa.int32())))
 
 
 def _packed(lists: pa.Array) -> pa.Array:
@@ -269,6 +271,10 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer, *, packed: bool
             counts = pc.list_value_length(ids).cast(pa.int64())
             columns = [batch["doc_id"], _packed(ids) if packed else ids, counts, encoder.decode_all(ids)]
             yield pa.record_batch(columns, ["doc_id", "token_ids", "n_tokens", "decoded"])
+        # The worker outlives the task, and would hold this memory while other stages need it.
+        del encoder
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     schema = f"doc_id long, token_ids {'binary' if packed else 'array<int>'}, n_tokens long, decoded binary"
