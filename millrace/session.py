@@ -25,8 +25,8 @@ PREFERRED_SETTINGS = {
     # A compressed megabyte can be a lot of parsing or many files to write, so idle cores are worth small tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # Long texts reach a Python task a few megabytes at a time.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Long texts reach a Python task in small batches, whose buffers both sides keep.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 
