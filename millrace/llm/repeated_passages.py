@@ -3,7 +3,8 @@
 Each run of passages is aligned with the earliest run that has its signature, so a passage that a million documents
 share makes a million candidates and not a million squared. Candidates are verified on their shingles. Two equal
 passages meet the same source, and so match or fail together; those that fail are compared with each other by content,
-so that no exact repeat is lost to an earlier passage that merely has its signature.
+so that no exact repeat is lost to an earlier passage that merely has its signature. Passages that are still not
+covered then meet all other earlier runs of their signatures (see ``crowded_runs``), so that no near repeat is either.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import as_lists, offsets_of, portions, ranges, text_slices
 from millrace.llm.compact_windows import NO_SHINGLE, SLACK, PassageMatcher
 from millrace.llm.corpus import unique_documents
+from millrace.llm.crowded_runs import cut_surroundings, match_open_passages
 from millrace.llm.shingles import shingle_sequences
 from millrace.llm.spans import let, matches, replaced, span
 from millrace.operators.joins import lookup_join
-from millrace.storage import Store, materialize, workspace
+from millrace.storage import Store, lookup_side, materialize, workspace
 
 # Runs in one alignment that begin within a block of so many words are verified together.
 _BLOCK_WORDS = 512
@@ -39,13 +41,16 @@ def _aligned_with_earliest(rows: DataFrame, key: str, place: str) -> DataFrame:
 
 
 def _recurring(runs: DataFrame, store: Store) -> DataFrame:
-    """The runs whose signature another run has too."""
-    signatures = store(runs.groupBy("signature").count().where(F.col("count") > 1).drop("count"))
-    return runs.join(signatures.hint("shuffle_hash"), "signature", "left_semi")
+    """The runs whose signature another run has too, with the number of its ``holders``."""
+    signatures = store(runs.groupBy("signature").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
+    return runs.join(signatures.hint("shuffle_hash"), "signature")
 
 
-def _candidates(texts: DataFrame, matcher: PassageMatcher, store: Store) -> DataFrame:
-    """Aligned ranges of passages, from the one at word ``first`` to the one at ``last``."""
+def _candidates(texts: DataFrame, matcher: PassageMatcher, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Aligned ranges of passages, from the one at word ``first`` to the one at ``last``, and the crowded runs.
+
+    A run is crowded if its signature has more possible sources than the earliest run.
+    """
     schema = "signature long, doc_id long, band int, anchor int, first int, count int, period int"
     runs = store(texts.mapInArrow(matcher.runs, schema))
     # Bands share no signature, so only one at a time needs room for its shuffle.
@@ -56,7 +61,7 @@ def _candidates(texts: DataFrame, matcher: PassageMatcher, store: Store) -> Data
     settles = F.col("band") == 0
     own_source = {"source_doc_id": F.col("doc_id"), "shift": -F.col("period")}
     loops = runs.where(settles & (F.col("period") > 0)).withColumns(own_source)
-    aligned = _aligned_with_earliest(recurring, "signature", "anchor").unionByName(loops)
+    aligned = _aligned_with_earliest(recurring.drop("holders"), "signature", "anchor").unionByName(loops)
     first, last = F.col("first"), F.col("first") + F.col("count") - 1
     blocks = aligned.groupBy(*_ALIGNMENT, F.floor(first / _BLOCK_WORDS).alias("block")).agg(
         F.min(first).alias("first"),
@@ -64,7 +69,8 @@ def _candidates(texts: DataFrame, matcher: PassageMatcher, store: Store) -> Data
         F.coalesce(F.min(F.when(settles, first)), F.lit(0)).alias("settle_first"),
         F.coalesce(F.max(F.when(settles, last)), F.lit(-1)).alias("settle_last"),
     )
-    return blocks.drop("block")
+    crowded = recurring.where(F.col("holders") > 2).select("signature", "doc_id", "anchor", "first", "count")
+    return blocks.drop("block"), crowded
 
 
 def _cut_stretches(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -124,13 +130,51 @@ def _merged(ranges_found: DataFrame, words: int) -> DataFrame:
     )
 
 
+def _covered(ranges_found: DataFrame, words: int) -> DataFrame:
+    """The longest stretches of each document that lie in these passages, whatever their sources."""
+    blocks = ranges_found.groupBy("doc_id", F.floor(F.col("first") / words)).agg(
+        F.min("first").alias("first"), (F.max("last") + words).alias("end")
+    )
+    in_order = Window.partitionBy("doc_id").orderBy("first")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = blocks.withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
+    stretches = opened.withColumn("stretch", F.sum("opens").over(in_order)).groupBy("doc_id", "stretch")
+    return stretches.agg(F.min("first").alias("start_word"), F.max("end").alias("end_word")).drop("stretch")
+
+
+def _with_later_sources(
+    found: DataFrame, crowded: DataFrame, texts: DataFrame, matcher: PassageMatcher, store: Store
+) -> DataFrame:
+    """Add the passages of ``crowded`` runs that ``found`` does not cover and that match any earlier run."""
+    covered = store(_covered(found, matcher.passage_words))
+    end = F.col("first") + F.col("count") - 1 + matcher.passage_words
+    within = (F.col("doc_id") == F.col("owner")) & (F.col("first") >= F.col("start_word")) & (end <= F.col("end_word"))
+    marked = crowded.join(lookup_side(covered).withColumnRenamed("doc_id", "owner"), within, "left")
+    # A signature is settled if all its runs are covered but the earliest, which has no source.
+    open_doc = F.when(F.col("owner").isNull(), F.col("doc_id"))
+    is_unsettled = (F.count(open_doc) > 1) | (F.max(open_doc) > F.min("doc_id")) | (F.min("owner") == F.min(open_doc))
+    unsettled = store(marked.groupBy("signature").agg(is_unsettled.alias("open")).where("open").drop("open"))
+    runs = crowded.join(lookup_side(unsettled), "signature", "left_semi").groupBy("doc_id")
+    wanted = runs.agg(F.collect_list(F.struct("signature", "anchor", "first", "count")).alias("runs"))
+    extents = covered.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("extents"))
+
+    requests = texts.join(wanted.join(extents, "doc_id", "left").hint("shuffle_hash"), "doc_id")
+    schema = "signature long, doc_id long, anchor int, open binary, surroundings binary"
+    cut = requests.mapInArrow(partial(cut_surroundings, matcher=matcher), schema)
+    in_order = cut.repartition("signature").sortWithinPartitions("signature", "doc_id", "anchor")
+    schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double"
+    later = store(in_order.mapInArrow(partial(match_open_passages, matcher=matcher), schema))
+    return found.select(later.columns).union(later)
+
+
 def find_repeated_passages(documents: DataFrame, matcher: PassageMatcher | None = None) -> DataFrame:
     """The stretches of documents that nearly repeat earlier text: that of a smaller id, or their own.
 
     A row says that the words of ``doc_id`` from ``start_word`` (from 0) to before ``end_word`` repeat those of
     ``source_doc_id`` from about ``source_start_word``. It is a union of passages that each begin and end with shared
     words and reach the matcher's threshold; ``similarity`` is their least. Rows for different sources may overlap.
-    Every passage that exactly repeats an earlier one is covered.
+    Every passage that exactly repeats an earlier one is covered, and so is every passage that matches any earlier
+    run with one of its signatures.
 
     Null texts and those shorter than a passage repeat nothing. Null and repeated ids are read as in
     ``unique_documents``.
@@ -140,10 +184,13 @@ def find_repeated_passages(documents: DataFrame, matcher: PassageMatcher | None
     schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double, content long"
     with workspace(documents.sparkSession) as store:
         with workspace(documents.sparkSession) as briefly:
-            candidates = store(_candidates(texts, matcher, briefly).withColumn("overlaps", overlaps))
-        outcomes = store(_with_shingles(candidates, texts, matcher, store).mapInArrow(matcher.verify, schema))
+            candidates, crowded = _candidates(texts, matcher, briefly)
+            candidates, crowded = store(candidates.withColumn("overlaps", overlaps)), store(crowded)
+        with workspace(documents.sparkSession) as briefly:
+            outcomes = store(_with_shingles(candidates, texts, matcher, briefly).mapInArrow(matcher.verify, schema))
         equal = _aligned_with_earliest(outcomes.dropna(subset="content"), "content", "first")
         found = outcomes.dropna(subset="similarity").unionByName(equal.withColumn("similarity", F.lit(1.0)))
+        found = _with_later_sources(store(found), crowded, texts, matcher, store)
         return materialize(_merged(found, matcher.passage_words))
 
 

@@ -94,6 +94,40 @@ def test_no_exact_repeat_is_lost_to_decoys_loops_or_crowds(spark):
     assert sum(6 <= row[0] < 106 for row in passages) == 99
 
 
+def nearly_repeated_words(texts):
+    """The words of all passages that are similar to an earlier one with the same first and last shingle."""
+    seen, repeated = {}, set()
+    for doc_id, own in enumerate(map(split, texts)):
+        for start in range(len(own) - 49):
+            passage = own[start : start + 50]
+            mine, others = shingles(passage, 5), seen.setdefault((*passage[:5], *passage[-5:]), [])
+            if any(len(mine & other) / len(mine | other) >= 0.8 for other in others):
+                repeated.update((doc_id, word) for word in range(start, start + 50))
+            others.append(mine)
+    return repeated
+
+
+def with_word(own, place, word):
+    return [*own[:place], word, *own[place + 1 :]]
+
+
+def test_no_near_repeat_is_lost_to_shared_lines_or_chained_edits(spark):
+    line = words(1, 43)
+    texts = [words(seed, 20) + line + words(seed + 100, 20) for seed in range(100, 140)]
+    for seed in range(300, 340):
+        own = line + words(seed, 12)
+        texts += [own, with_word(own, 20, f"other{seed}")]
+    for seed in range(400, 440):
+        texts.append(words(seed, 56))
+        for place in (12, 20, 28, 36):
+            texts.append(with_word(texts[-1], place, "other"))
+    texts = list(map(" ".join, texts))
+    passages = rows_of(find_repeated_passages(documents(spark, texts)))
+    assert_verified(passages, texts)
+    assert covered_words(passages) == nearly_repeated_words(texts)
+    assert len({row[0] for row in passages}) == 200
+
+
 def test_null_ids_take_no_part_and_a_repeated_id_does_not_repeat_itself(spark):
     rows = documents(spark, [prose(1, 60)] * 4, ids=[None, -3, -3, 2**40])
     assert rows_of(find_repeated_passages(rows)) == [(2**40, -3, 0, 60, 0, 1.0)]
