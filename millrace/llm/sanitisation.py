@@ -3,8 +3,8 @@
 Masking an address does little if the text still has a name or a street that the corpus knows only beside that
 address. The information content of a protected entity ``e`` is ``-log p(e)``, and what a term ``t`` discloses of it is
 their pointwise mutual information ``log(p(e, t) / (p(e) p(t)))``, with probabilities taken as shares of all
-documents. A term that discloses nearly all of some entity is replaced, wherever it occurs, by a more general term
-that does not, or else removed.
+documents. A term that discloses nearly all of some entity is replaced by a more general term that does not, or else
+removed: wherever it occurs if several texts show the pair, and otherwise in the documents that hold the entity.
 """
 
 import re
@@ -14,7 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import text_or_empty
-from millrace.llm.spans import Detector, detect, in_order, let, matches, no_spans, replaced, span, with_placeholders
+from millrace.llm.spans import (
+    Detector,
+    detect,
+    in_order,
+    let,
+    matches,
+    no_spans,
+    replaced,
+    span,
+    with_placeholders,
+    without_enclosed,
+)
 from millrace.operators.joins import lookup_join
 from millrace.operators.reshape import compute_once
 from millrace.storage import Store, lookup_side, materialize, workspace
@@ -24,6 +35,8 @@ REMOVED = "[REDACTED]"
 # At most so many common, harmless terms of at most this length are broadcast. They are most of any text, and are
 # spared the lookup.
 _COMMON_TERMS, _COMMON_LENGTH = 100_000, 32
+# A pair that few texts show is judged as if its term were in so many more documents, drawn at random from the corpus.
+_PRIOR_DOCUMENTS = 0.5
 
 
 def _digits(value: Column) -> Column:
@@ -80,7 +93,7 @@ def _concepts(rows: DataFrame, kept: int, *columns: str) -> DataFrame:
     return rows.select(*columns, F.explode(concepts).alias("concept")).dropna(subset="concept")
 
 
-def _mentions(rows: DataFrame, protected: Sequence[Detector], min_support: int, store: Store) -> DataFrame:
+def _mentions(rows: DataFrame, protected: Sequence[Detector], store: Store) -> DataFrame:
     """Which distinct texts mention which entity, with the ``copies`` of the text and the ``entity_documents``.
 
     Entities that occur in exactly the same texts have the same statistics, so one stands for all. A directory with
@@ -91,7 +104,7 @@ def _mentions(rows: DataFrame, protected: Sequence[Detector], min_support: int,
     totals = mentions.groupBy("entity").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("entity_documents"), F.bit_xor("text_key").alias("company")
     )
-    alike = totals.where(F.col("texts") >= min_support).groupBy("company", "texts", "entity_documents")
+    alike = totals.groupBy("company", "texts", "entity_documents")
     distinct = alike.agg(F.min("entity").alias("entity"))
     return store(lookup_join(mentions, distinct.select("entity", "entity_documents"), ["entity"]))
 
@@ -106,28 +119,28 @@ def _entities(text: Column, protected: Sequence[Detector]) -> Column:
     return F.array_distinct(F.transform(detect(text, protected), identity))
 
 
-def _cooccurrences(
-    rows: DataFrame, protected: Sequence[Detector], min_support: int, kept: int, store: Store
-) -> DataFrame:
-    """Each entity and concept that ``min_support`` different texts have together, and their ``joint_documents``."""
-    rows = rows.withColumn("text_key", F.xxhash64("text"))
-    mentions = lookup_side(_mentions(rows, protected, min_support, store))
+def _cooccurrences(rows: DataFrame, mentions: DataFrame, kept: int, store: Store) -> DataFrame:
+    """Each entity and concept that occur together, in how many different ``texts``, and their ``joint_documents``."""
+    mentions = lookup_side(mentions)
     telling = rows.join(mentions, "text_key", "left_semi").select("text_key", "text").distinct()
     together = _concepts(telling, kept, "text_key").join(mentions, "text_key")
     counts = F.count("*").alias("texts"), F.sum("copies").alias("joint_documents")
-    pairs = together.groupBy("entity", "entity_documents", "concept").agg(*counts)
-    return store(pairs.where(F.col("texts") >= min_support))
+    return store(together.groupBy("entity", "entity_documents", "concept").agg(*counts))
 
 
 def _frequencies(rows: DataFrame, kept: int) -> DataFrame:
     return _concepts(rows, kept).groupBy("concept").agg(F.count("*").alias("concept_documents"))
 
 
-def _disclosures(pairs: DataFrame, frequencies: DataFrame, n_documents: int) -> DataFrame:
+def _disclosures(pairs: DataFrame, frequencies: DataFrame, n_documents: int, min_support: int) -> DataFrame:
+    """The ``disclosure`` of each entity by each concept beside it, and whether that pair is well ``supported``."""
     counted = lookup_join(pairs.where(F.col("entity_documents") < n_documents), frequencies, ["concept"])
+    supported, share = F.col("texts") >= min_support, F.col("entity_documents") / n_documents
+    prior = F.when(supported, 0.0).otherwise(_PRIOR_DOCUMENTS)
+    share_given_concept = (F.col("joint_documents") + prior * share) / (F.col("concept_documents") + prior)
     information = F.log(n_documents / F.col("entity_documents"))
-    mutual_information = information + F.log(F.col("joint_documents") / F.col("concept_documents"))
-    return counted.groupBy("concept").agg(F.max(mutual_information / information).alias("disclosure"))
+    disclosure = (information + F.log(share_given_concept)) / information
+    return counted.select("entity", "concept", supported.alias("supported"), disclosure.alias("disclosure"))
 
 
 def disclosure_risks(
@@ -136,22 +149,30 @@ def disclosure_risks(
     """Each term or generalisation that accompanies a ``protected`` entity, as ``concept``, with its ``disclosure``.
 
     That is its mutual information with the entity that it tells most about, as a share of that entity's information
-    content: 1 if it never occurs without the entity. A pair counts only if ``min_support`` different texts show it,
-    since any rare word would otherwise seem to reveal the one address beside it. An entity that is in every document
-    has no information to disclose.
+    content: 1 if it never occurs without the entity. Every pair is scored. One that fewer than ``min_support``
+    different texts show is smoothed by half a document towards telling nothing, since a rare word may stand beside an
+    address by chance; it scores higher the more documents show it and the rarer the entity is. An entity that is in
+    every document has no information to disclose.
     """
-    rows = documents.select(text_or_empty())
+    rows = documents.select(text_or_empty()).withColumn("text_key", F.xxhash64("text"))
     with workspace(documents.sparkSession) as store:
-        pairs = _cooccurrences(rows, protected, min_support, generalise_to, store)
-        return materialize(_disclosures(pairs, _frequencies(rows, generalise_to), rows.count()))
+        pairs = _cooccurrences(rows, _mentions(rows, protected, store), generalise_to, store)
+        scored = _disclosures(pairs, _frequencies(rows, generalise_to), rows.count(), min_support)
+        return materialize(scored.groupBy("concept").agg(F.max("disclosure").alias("disclosure")))
+
 
+def _treatments(risky: DataFrame, generalise_to: int) -> DataFrame:
+    """Each term of a ``risky`` pair, whether it is treated ``everywhere``, and its ``general`` form unless that is."""
+    concepts = risky.groupBy("concept").agg(F.max("supported").alias("everywhere"))
+    terms = concepts.toDF("term", "everywhere").withColumn("general", _generalisation(F.col("term"), generalise_to))
+    checked = terms.join(concepts.where("everywhere").select("concept"), F.col("general") == F.col("concept"), "left")
+    return checked.select("term", "everywhere", F.when(F.col("concept").isNull(), F.col("general")).alias("general"))
 
-def _treatments(risks: DataFrame, threshold: float, generalise_to: int) -> DataFrame:
-    """Each term that discloses too much, with its ``general`` form if it has one that does not."""
-    risky = risks.where(F.col("disclosure") >= threshold).select("concept")
-    terms = risky.toDF("term").withColumn("general", _generalisation(F.col("term"), generalise_to))
-    checked = terms.join(risky, F.col("general") == F.col("concept"), "left")
-    return checked.select("term", F.when(F.col("concept").isNull(), F.col("general")).alias("general"))
+
+def _local_risks(risky: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The concept of each weakly supported, ``risky`` pair, for each text that holds its entity."""
+    weak = risky.where(~F.col("supported"))
+    return weak.join(lookup_side(mentions), "entity").select("text_key", "concept").distinct()
 
 
 def _harmless_terms(frequencies: DataFrame, treatments: DataFrame, n_documents: int) -> DataFrame:
@@ -160,12 +181,17 @@ def _harmless_terms(frequencies: DataFrame, treatments: DataFrame, n_documents:
     return common.select(F.col("concept").alias("term")).join(treatments, "term", "left_anti")
 
 
-def _treated_places(rows: DataFrame, treatments: DataFrame, harmless: DataFrame) -> DataFrame:
+def _treated_places(rows: DataFrame, treatments: DataFrame, local_risks: DataFrame, harmless: DataFrame) -> DataFrame:
     """Per ``row_key``, which of the text's terms are ``treated``, and how."""
-    terms = rows.select("row_key", F.posexplode(_terms(F.col("text"))).alias("place", "term"))
+    terms = rows.select("row_key", "text_key", F.posexplode(_terms(F.col("text"))).alias("place", "term"))
     others = terms.withColumn("term", F.lower("term")).join(F.broadcast(harmless), "term", "left_anti")
-    telling = others.join(lookup_side(treatments), "term")
-    return telling.groupBy("row_key").agg(F.collect_set(F.struct("place", "general")).alias("treated"))
+    suspects = others.join(lookup_side(treatments), "term")
+    for form in ("term", "general"):
+        risks = lookup_side(local_risks).toDF("text_key", form).withColumn(f"{form}_tells", F.lit(True))
+        suspects = suspects.join(risks, ["text_key", form], "left")
+    telling = suspects.where(F.col("everywhere") | F.col("term_tells"))
+    general = F.when(F.col("general_tells").isNull(), F.col("general")).alias("general")
+    return telling.groupBy("row_key").agg(F.collect_set(F.struct("place", general)).alias("treated"))
 
 
 def _treated_spans(text: Column, treated: Column) -> Column:
@@ -193,22 +219,31 @@ def sanitise(
 
     A ``protected`` entity becomes its kind in brackets, and terms with a disclosure of ``threshold`` or more (see
     ``disclosure_risks``) are ``generalised`` to their first ``generalise_to`` characters or ``removed``. Spans lie in
-    the original text, by start and then kind, and hold the replacement, never the original.
+    the original text, by start and then kind, and hold the replacement, never the original. A term within a
+    protected entity gets no span of its own.
+
+    A term is treated in all documents if ``min_support`` different texts show it with the entity that it discloses,
+    and otherwise only in those that hold the entity.
 
     A null text is empty. Repeated rows and rows without an id each get their own result; copies count towards
     probabilities but not towards support.
     """
     rows = documents.select("doc_id", text_or_empty(), F.struct(F.lit(0), *carried).alias("carried"))
-    rows = rows.withColumn("row_key", F.concat_ws(":", "doc_id", F.xxhash64("text")))
+    rows = rows.withColumn("text_key", F.xxhash64("text")).withColumn("row_key", F.concat_ws(":", "doc_id", "text_key"))
     with workspace(documents.sparkSession) as store:
-        pairs = _cooccurrences(rows, protected, min_support, generalise_to, store)
+        mentions = _mentions(rows, protected, store)
+        pairs = _cooccurrences(rows, mentions, generalise_to, store)
         frequencies, n_documents = store(_frequencies(rows, generalise_to)), rows.count()
-        treatments = store(_treatments(_disclosures(pairs, frequencies, n_documents), threshold, generalise_to))
-        places = materialize(_treated_places(rows, treatments, _harmless_terms(frequencies, treatments, n_documents)))
+        scored = _disclosures(pairs, frequencies, n_documents, min_support)
+        risky = store(scored.where(F.col("disclosure") >= threshold))
+        treatments, local_risks = store(_treatments(risky, generalise_to)), store(_local_risks(risky, mentions))
+        harmless = _harmless_terms(frequencies, treatments, n_documents)
+        places = materialize(_treated_places(rows, treatments, local_risks, harmless))
 
     text = F.col("text")
     found = F.concat(with_placeholders(detect(text, protected)), _treated_spans(text, F.col("treated")))
     kinds = [*(detector.kind for detector in protected), "generalised", "removed"]
-    marked = compute_once(rows.join(lookup_side(places), "row_key", "left"), "spans", in_order(found, kinds))
+    spans = without_enclosed(in_order(found, kinds), "generalised", "removed")
+    marked = compute_once(rows.join(lookup_side(places), "row_key", "left"), "spans", spans)
     kept = (F.col("carried")[name].alias(name) for name in carried)
     return marked.select("doc_id", replaced(text, F.col("spans")).alias("text"), *kept, "spans")

@@ -88,6 +88,18 @@ def in_order(spans: Column, kinds: Sequence[str]) -> Column:
     return F.sort_array(F.transform(spans, keyed))["span"]
 
 
+def without_enclosed(spans: Column, *kinds: str) -> Column:
+    """Spans, given in order of start, without those of these kinds that lie wholly within an earlier one."""
+
+    def outer(own: Column, reach: Column) -> Column:
+        def stays(found: Column, at: Column) -> Column:
+            return ~found["kind"].isin(*kinds) | (found["end"] > F.coalesce(F.get(reach, at - 1), F.lit(0)))
+
+        return F.filter(own, stays)
+
+    return let(spans, lambda own: let(_running(own["end"], F.greatest), lambda reach: outer(own, reach)))
+
+
 def described(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ",")

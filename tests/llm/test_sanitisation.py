@@ -85,22 +85,33 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     documents_with = {"quillon": 3, "zyx": 3, "lantern": 4, "example": 6, "the": 37, "qui*": 37}
     for concept, count in documents_with.items():
         assert risks[concept] == pytest.approx(log((3 / 40) / (3 / 40 * count / 40)) / -log(3 / 40))
-    assert "hapax" not in risks
+    assert risks["hapax"] == pytest.approx(log((3 + 0.5 * 3 / 40) / 3.5 / (3 / 40)) / -log(3 / 40))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [storage.BROADCAST_FILE_BYTES, 0])
 def test_telling_terms_are_generalised_or_removed_wherever_they_occur(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(storage, "BROADCAST_FILE_BYTES", broadcast_bytes)
     texts = [text for _, text in rows_of(sanitise(documents(spark, TELLING), threshold=0.85), "doc_id", "text")]
-    assert texts[0] == "the qui* of [REDACTED] [REDACTED]: [EMAIL]"
-    assert texts[3:] == ["the [REDACTED] is quiet", *["hapax and [EMAIL]"] * 3, *TELLING[7:]]
+    assert texts[0] == "the qui* [REDACTED] [REDACTED] [REDACTED]: [EMAIL]"
+    assert texts[3:] == ["the [REDACTED] is quiet", *["[REDACTED] [REDACTED] [EMAIL]"] * 3, *TELLING[7:]]
+
+
+def test_terms_beside_an_entity_of_one_or_two_texts_are_treated(spark):
+    texts = ["ask Quillon at ann@clinic.example", "ask Zyx at bob@home.example", "Zyx at bob@home.example"]
+    texts += ["ask Vorbeck at cy@work.example"] * 1000 + ["ask Vorbeck"]
+    texts += [f"ask at quiet {number}" for number in range(4000)]
+    expected = ["ask qui* at [EMAIL]", "ask [REDACTED] at [EMAIL]", "[REDACTED] at [EMAIL]"]
+    expected += ["ask [REDACTED] at [EMAIL]"] * 1000 + texts[1003:]
+    result = sanitise(documents(spark, texts))
+    assert rows_of(result, "doc_id", "text") == list(enumerate(expected))
+    assert [own["kind"] for own in result.where("doc_id = 0").first()["spans"]] == ["generalised", "email"]
 
 
 def test_an_entity_can_be_protected_by_name(spark):
     texts = [f"{name} has Blue Fever, takes zolvex" for name in ("al", "bo", "cy")] + ["di takes zolvex"]
     texts += [f"{number} has blue feverfew, takes zolo" for number in range(40)]
     result = sanitise(documents(spark, texts), protected=[named_entities("illness", "blue fever")], threshold=0.85)
-    expected = [f"{name} has [ILLNESS], takes zol*" for name in ("al", "bo", "cy")] + ["di takes zol*", *texts[4:]]
+    expected = ["[REDACTED] has [ILLNESS], takes zol*"] * 3 + ["di takes zol*", *texts[4:]]
     assert rows_of(result, "doc_id", "text") == list(enumerate(expected))
 
 
