@@ -82,13 +82,13 @@ class PassageMatcher:
     """Matches passages of ``passage_words`` words whose shingle sets have a Jaccard similarity of ``threshold``.
 
     Passages are candidates if their min-hashes agree under all ``hashes_per_band`` functions of one of the
-    ``bands``. With the defaults that holds for 98 in 100 pairs exactly at the threshold.
+    ``bands``. With the defaults that fails for 3 in 10,000 pairs exactly at the threshold.
     """
 
     passage_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 4
+    bands: int = 8
     hashes_per_band: int = 2
 
     def __post_init__(self) -> None:

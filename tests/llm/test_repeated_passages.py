@@ -128,6 +128,14 @@ def test_no_near_repeat_is_lost_to_shared_lines_or_chained_edits(spark):
     assert len({row[0] for row in passages}) == 200
 
 
+def test_lone_passages_just_above_the_threshold_are_found(spark):
+    originals = [words(seed, 50) for seed in range(1, 2001)]
+    texts = [" ".join(text) for own in originals for text in (own, with_word(own, 25, "other"))]
+    passages = rows_of(find_repeated_passages(documents(spark, texts)))
+    assert_verified(passages, texts)
+    assert len({row[0] for row in passages}) >= 0.998 * len(originals)
+
+
 def test_null_ids_take_no_part_and_a_repeated_id_does_not_repeat_itself(spark):
     rows = documents(spark, [prose(1, 60)] * 4, ids=[None, -3, -3, 2**40])
     assert rows_of(find_repeated_passages(rows)) == [(2**40, -3, 0, 60, 0, 1.0)]
