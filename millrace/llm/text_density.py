@@ -98,6 +98,29 @@ def _candidates(nodes: list[Node]) -> list[Node]:
     return [node for node in nodes if node.tag]
 
 
+def _beyond_lead(nodes: list[Node], core: Node) -> list[Node]:
+    """The elements that may hold the body if the ``article`` or ``main`` around the core has no more than a lead.
+
+    They follow it, lie in no other article, and have a long block of text.
+    """
+    lead = next((node for node in _path_to_body(core) if node.tag in ("article", "main")), None)
+    if not lead:
+        return []
+    following, inside, in_others = nodes[nodes.index(lead) + 1 :], {lead}, set()
+    for node in following:
+        if node.parent in inside:
+            inside.add(node)
+        elif node.tag == "article" or node.parent in in_others:
+            in_others.add(node)
+    long = {node for node in following if node.text and node.characters >= _LONG_PARAGRAPH} - in_others
+    if sum(node.tag not in HEADINGS for node in long & inside) > 1:
+        return []
+    for node in reversed(following):
+        if node in long:
+            long.add(node.parent)
+    return [node for node in following if node.tag and node in long and node not in inside]
+
+
 def _article_parts(nodes: list[Node], core: Node, dense: set[Node]) -> set[Node]:
     """The roots of the article: the declared article around the core, or else the core and what continues it.
 
@@ -133,13 +156,13 @@ def main_blocks(html: str) -> list[str]:
         if node.text or node in density_sum:
             is_framed = node.parent in frames and node.tag not in ("", "p")
             density_sum[node.parent] += 0.0 if is_framed else density[node]
-    core = max(_candidates(nodes), key=lambda node: density_sum.get(node, 0.0))
-    if core.tag == "p" or core.tag in HEADINGS:
-        core = core.parent
+    declared = max(_candidates(nodes), key=lambda node: density_sum.get(node, 0.0))
+    core = max([declared, *_beyond_lead(nodes, declared)], key=lambda node: density_sum.get(node, 0.0))
+    declared, core = (node.parent if node.tag == "p" or node.tag in HEADINGS else node for node in (declared, core))
     threshold = min(density[node] for node in _path_to_body(core))
     dense = {node for node in nodes if density[node] >= threshold and density[node] > 0}
 
-    kept = _article_parts(nodes, core, dense)
+    kept = {part for own in {declared, core} for part in _article_parts(nodes, own, dense)}
     if _is_mostly_links(core) and core not in dense:
         return []
     for node in nodes[1:]:

@@ -31,6 +31,9 @@ LAYOUTS = {
     "hidden": f"""<title>{NOISE}</title><style>p {{}}</style><script>a = "</p><p>{NOISE}"</script><!-- <p>{NOISE} -->
         <div><h1>{TITLE}</h1><p hidden>{NOISE}</p><div style="display: none">{CHATTER}</div>{STORY}<![x]></div>""",
     "bare comments": f"{LINKS}<div><h1>{TITLE}</h1>{STORY}</div><div>{CHATTER}</div>",
+    "body beside the article": f"""{LINKS}<article><h1>{TITLE}</h1><p>{FIRST}</p></article>
+        <div><p>{SECOND}</p><p>{THIRD}</p></div><div>{NOISE}</div>""",
+    "body beside main": f"{LINKS}<main><article><h1>{TITLE}</h1></article></main><div>{STORY}</div>{LINKS}",
     "teasers": f"""<article><h1>{TITLE}</h1><div>{STORY}</div></article>
         <div><article><h2><a href="/a">{NOISE}</a></h2>{CHATTER}</article></div>""",
 }
