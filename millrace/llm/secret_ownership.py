@@ -34,7 +34,7 @@ KNOWN_SHAPES = (
     Detector("access", "AKIA[A-Z0-9]{12,}+"),
     Detector("hex", "[0-9a-f]{32,}+"),
 )
-# Shapes that are too loose to report unless their verdict is ``live``.
+# Further shapes. An issuer's prefix is always reported; an opaque token is too loose unless its verdict is ``live``.
 LOOSE_SHAPES = (
     Detector("issued", rf"(?<![A-Za-z0-9])(?:{_ISSUED})[A-Za-z0-9_-]{{16,}}+(?:\.[A-Za-z0-9_-]{{16,}}+)*+"),
     Detector("opaque", "[A-Za-z0-9+/_-]{24,}+={0,2}", _mixes_letters_and_digits),
@@ -107,7 +107,7 @@ def scan_secrets(
     with workspace(documents.sparkSession) as store:
         candidates = store(_candidates(rows, min_entropy))
         judged = lookup_join(candidates, _ownership(candidates), ["secret_sha256"]).withColumn("verdict", verdict)
-        reported = judged.where(F.col("kind").isin(*KNOWN_KINDS) | (F.col("verdict") == "live"))
+        reported = judged.where((F.col("kind") != "opaque") | (F.col("verdict") == "live"))
         by_row = materialize(reported.groupBy("row_key").agg(in_order(F.collect_set(finding), _KINDS).alias("found")))
     joined = rows.select("doc_id", "row_key").join(lookup_side(by_row), "row_key", "left")
     return joined.select("doc_id", F.coalesce("found", F.array()).alias("findings"))

@@ -59,13 +59,24 @@ def test_owners_and_not_occurrences_decide_the_verdict(spark):
     assert scanned(spark, rows[23:25], example_repositories=2) == [[("assign", "example", 2, 2)]] * 2
 
 
-def test_loose_shapes_are_reported_only_when_live(spark):
+def test_opaque_tokens_are_reported_only_when_live(spark):
     own, common = "Mq7Lx2Vz9Kd4Rb8Tn3Wc6Yh1Pf", "Hj5Gs8Nw2Qe7Ua4Zi9Xo3Cl6Bt"
     rows = [(1, "ann", "app", f"{own} {common} glpat-x7k2m9q4w8e1r5t3")]
     rows += [(2, "bob", "app", common), (3, "cy", "app", common)]
     assert scanned(spark, rows) == [[("opaque", "live", 1, 1), ("issued", "live", 1, 1)], [], []]
 
 
+def test_issued_tokens_are_reported_whatever_their_verdict(spark):
+    # These tokens are made up for the test.
+    forked, copied, blank = "glpat-x7k2m9q4w8e1r5t3", "sk_live_b4n8v2c6z1l5j9h3", "ghp_" + "x" * 20
+    texts = [forked] * 2 + [copied] * 3 + [blank]
+    assert scanned(spark, [(number, f"user{number}", "app", text) for number, text in enumerate(texts)]) == [
+        *[[("issued", "shared", 2, 2)]] * 2,
+        *[[("issued", "example", 3, 3)]] * 3,
+        [("issued", "placeholder", 1, 1)],
+    ]
+
+
 def test_nulls_count_as_one_holder_and_repeats_as_none(spark):
     text = "token=k3Jx9Qw7Lp2z"
     rows = [(None, None, None, text), (1, None, None, text), (1, None, None, text), (1, "ann", "app", None)]
