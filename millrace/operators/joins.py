@@ -130,7 +130,8 @@ def either_key_join(
     theirs = theirs.withColumns(earlier)
     if totals:
         theirs = theirs.groupBy("_key", "_turn", *keys, *earlier, *by).agg(*totals)
-    pairs = ours.join(theirs, ["_key", "_turn", *keys])
+    # Spark sizes a side by its rows before they are repeated, and would broadcast one that is many times too large.
+    pairs = ours.join(theirs.hint("merge"), ["_key", "_turn", *keys])
     for _, name in turns[:-1]:
         pairs = pairs.where(~F.col(f"_earlier_{name}").isin(*partners[name]).eqNullSafe(True))
     return pairs.drop("_key", "_turn", *earlier)

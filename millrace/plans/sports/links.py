@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import pooled_mean
-from millrace.operators.joins import either_key_join, with_days_around
+from millrace.operators.joins import either_key_join
 from millrace.operators.reshape import project, union_all
 from millrace.operators.substrings import match_patterns, pattern_of
 from millrace.storage import materialize
@@ -75,11 +75,17 @@ def daily_scores(
         F.max("peak_score").alias("peak_score"),
     ]
     scores = project(trends, "*", score_total="interest_score", score_count=F.lit(1), peak_score="interest_score")
-    event_days = with_days_around(events, "event_date", days, "date")
-    matched = either_key_join(event_days, scores, _SCORE_MATCHES, ["date"], totals, by)
+
+    # An event's days lie in at most two periods of their length, so it is repeated twice and not once per day.
+    def period(date: str, offset: int = 0) -> Column:
+        return F.floor((F.unix_date(F.to_date(date)) + offset) / (days[1] - days[0] + 1))
+
+    periods = events.withColumn("_period", F.explode(F.sequence(*[period("event_date", offset) for offset in days])))
+    scores = scores.withColumn("_period", period("date"))
     day = F.datediff("date", "event_date").cast("bigint").alias("day")
+    matched = either_key_join(periods, scores, _SCORE_MATCHES, ["_period"], totals, ["date", *by])
     interest = pooled_mean("score_total", "score_count").alias("interest")
-    return matched.groupBy("event_id", *carried, *by, "date", day).agg(*totals, interest)
+    return matched.where(day.between(*days)).groupBy("event_id", *carried, *by, "date", day).agg(*totals, interest)
 
 
 def mean_score(days: Column) -> Column:
