@@ -50,6 +50,19 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def recurs(ordered: np.ndarray) -> np.ndarray:
+    """Which of these sorted values are there more than once."""
+    opens = changes(ordered)
+    return ~(opens & np.roll(opens, -1))
+
+
+def least_pairs(opens: np.ndarray, major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the least pair of integers in its group. Groups lie end to end, and ``opens`` marks their starts."""
+    starts, groups = np.flatnonzero(opens), np.cumsum(opens) - 1
+    least = np.minimum.reduceat(major, starts)[groups]
+    return least, np.minimum.reduceat(np.where(major == least, minor, np.iinfo(minor.dtype).max), starts)[groups]
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For every position the eight bytes from it on as a little-endian integer, with zeros beyond the end."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])

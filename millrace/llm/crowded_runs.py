@@ -144,12 +144,13 @@ class _Crowds:
         similarity, pairs = np.zeros(len(rows)), np.flatnonzero(np.all(is_shared, axis=0))
         rows, starts, sources = rows[pairs], starts[pairs], sources[pairs]
         own, other = passages[rows, starts], passages[sources, starts]
-        union = _set_sizes(np.hstack([own, other]))
         # Two runs can share an anchor, and a passage is not its own source.
         distance = self._anchors[rows] - self._anchors[sources]
         is_apart = (self._ids[rows] != self._ids[sources]) | (distance >= self._matcher.passage_words)
         is_allowed = is_apart | ((distance > 0) & (own == other).all(axis=1))
-        similarity[pairs] = is_allowed * (_set_sizes(own) + _set_sizes(other) - union) / union
+        own, other = own[is_allowed], other[is_allowed]
+        union = _set_sizes(np.hstack([own, other]))
+        similarity[pairs[is_allowed]] = (_set_sizes(own) + _set_sizes(other) - union) / union
         return similarity
 
     def _found(self, rows: np.ndarray, starts: np.ndarray, sources: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:

@@ -5,6 +5,7 @@ share makes a million candidates and not a million squared. Candidates are verif
 passages meet the same source, and so match or fail together; those that fail are compared with each other by content,
 so that no exact repeat is lost to an earlier passage that merely has its signature. Passages that are still not
 covered then meet all other earlier runs of their signatures (see ``crowded_runs``), so that no near repeat is either.
+Shingles are fetched only for candidates and runs that reach into ``shared_stretches``, as no others can match.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,18 +17,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import as_lists, offsets_of, portions, ranges, text_slices
+from millrace.llm.arrays import as_lists, changes, least_pairs, offsets_of, portions, ranges, recurs, text_slices
+from millrace.llm.buckets import BLOCKS, bucket_count, gathered, pack, unpack
 from millrace.llm.compact_windows import NO_SHINGLE, SLACK, PassageMatcher
 from millrace.llm.corpus import unique_documents
 from millrace.llm.crowded_runs import cut_surroundings, match_open_passages
+from millrace.llm.shared_stretches import shared_stretches
 from millrace.llm.shingles import shingle_sequences
 from millrace.llm.spans import let, matches, replaced, span
 from millrace.operators.joins import lookup_join
-from millrace.storage import Store, lookup_side, materialize, workspace
+from millrace.storage import Store, is_small, lookup_side, materialize, workspace
 
 # Runs in one alignment that begin within a block of so many words are verified together.
 _BLOCK_WORDS = 512
 _SHINGLES_PER_BATCH = 500_000
+_SURROUNDING_SHINGLES_PER_TASK = 4_000_000
 # A document, its source, and the words by which the source's passage starts later.
 _ALIGNMENT = ["doc_id", "source_doc_id", "shift"]
 
@@ -40,37 +44,99 @@ def _aligned_with_earliest(rows: DataFrame, key: str, place: str) -> DataFrame:
     return joined.where(F.struct("doc_id", place) != F.col("source")).withColumns(alignment).drop("source")
 
 
-def _recurring(runs: DataFrame, store: Store) -> DataFrame:
-    """The runs whose signature another run has too, with the number of its ``holders``."""
-    signatures = store(runs.groupBy("signature").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
-    return runs.join(signatures.hint("shuffle_hash"), "signature")
+def _run_kinds(matcher: PassageMatcher) -> tuple[type, ...]:
+    """A run's signature, document and anchor, the words before that, its count and period, and whether it settles."""
+    return np.int64, np.int64, np.int32, *[np.min_scalar_type(matcher.width).type] * 3, np.bool_
+
+
+def _keyed_runs(batches: Iterable[pa.RecordBatch], matcher: PassageMatcher) -> Iterator[list[np.ndarray]]:
+    """The runs of texts, keyed by signature. Loops need to meet no other run, so they are scattered."""
+    for runs in matcher.runs(batches):
+        signatures, ids, bands, anchors, firsts, counts, periods = (own.to_numpy() for own in runs.columns)
+        # Every passage is in a run of the first band, so that band alone follows loops and settles passages that fail.
+        settles, keys = bands == 0, np.where(periods > 0, (ids << 32) + anchors, signatures)
+        kept = settles | (periods == 0)
+        yield [own[kept] for own in (keys, signatures, ids, anchors, anchors - firsts, counts, periods, settles)]
+
+
+def _align_runs(batches: Iterable[pa.RecordBatch], matcher: PassageMatcher) -> Iterator[pa.RecordBatch]:
+    """Of a bucket of runs, those that have a source or are crowded. The earliest of a signature is its own source."""
+    signatures, ids, anchors, leads, counts, periods, settles = unpack(batches, _run_kinds(matcher))
+    order, loops = np.argsort(signatures), np.flatnonzero(periods)
+    order = order[(periods == 0)[order]]
+    shared = order[recurs(signatures[order])]
+    opens = changes(signatures[shared])
+    source_ids, source_anchors = least_pairs(opens, ids[shared], anchors[shared])
+    groups = np.cumsum(opens)
+    is_crowded = np.bincount(groups)[groups] > 2
+
+    rows = np.append(shared, loops)
+    runs = {
+        "signature": signatures[rows],
+        "doc_id": ids[rows],
+        "anchor": anchors[rows],
+        "first": (anchors[rows] - leads[rows]).astype(np.int32),
+        "count": counts[rows].astype(np.int32),
+        "source_doc_id": np.append(source_ids, ids[loops]),
+        "shift": np.append(source_anchors - anchors[shared], -periods[loops].astype(np.int32)),
+        "settles": settles[rows],
+        "crowded": np.pad(is_crowded, (0, len(loops))),
+    }
+    yield pa.record_batch(runs).filter(runs["crowded"] | (runs["source_doc_id"] != ids[rows]) | (runs["shift"] != 0))
+
+
+def _recurring_runs(texts: DataFrame, matcher: PassageMatcher, buckets: int) -> DataFrame:
+    """Runs aligned with the earliest run of their signature, and loops aligned with their previous turn.
+
+    A run is ``crowded`` if its signature has more possible sources than the earliest run.
+    """
+    blocks = texts.mapInArrow(lambda batches: pack(_keyed_runs(batches, matcher), _run_kinds(matcher), buckets), BLOCKS)
+    schema = (
+        "signature long, doc_id long, anchor int, first int, count int, "
+        "source_doc_id long, shift int, settles boolean, crowded boolean"
+    )
+    return gathered(blocks, buckets).mapInArrow(partial(_align_runs, matcher=matcher), schema)
+
+
+def _block(word: Column) -> Column:
+    return F.floor(word / _BLOCK_WORDS)
 
 
-def _candidates(texts: DataFrame, matcher: PassageMatcher, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Aligned ranges of passages, from the one at word ``first`` to the one at ``last``, and the crowded runs.
+def _meeting(rows: DataFrame, first: Column, last: Column, stretches: DataFrame, reach: int, how: str) -> DataFrame:
+    """Join rows with the stored ``stretches`` that have a passage from ``first`` to ``last``, at most ``reach`` on.
 
-    A run is crowded if its signature has more possible sources than the earliest run.
+    A block of words is part of the key, so a long document does not cost its rows times its stretches.
     """
-    schema = "signature long, doc_id long, band int, anchor int, first int, count int, period int"
-    runs = store(texts.mapInArrow(matcher.runs, schema))
-    # Bands share no signature, so only one at a time needs room for its shuffle.
-    bands = (runs.where((F.col("band") == band) & (F.col("period") == 0)) for band in range(matcher.bands))
-    recurring = reduce(DataFrame.union, [store(_recurring(band, store)) for band in bands])
-
-    # Every passage is in a run of the first band, so that band alone follows loops and settles passages that fail.
-    settles = F.col("band") == 0
-    own_source = {"source_doc_id": F.col("doc_id"), "shift": -F.col("period")}
-    loops = runs.where(settles & (F.col("period") > 0)).withColumns(own_source)
-    aligned = _aligned_with_earliest(recurring.drop("holders"), "signature", "anchor").unionByName(loops)
-    first, last = F.col("first"), F.col("first") + F.col("count") - 1
-    blocks = aligned.groupBy(*_ALIGNMENT, F.floor(first / _BLOCK_WORDS).alias("block")).agg(
+    blocks = F.explode(F.sequence(_block(F.col("from_word") - reach), _block(F.col("to_word"))))
+    filed = stretches.withColumnRenamed("doc_id", "holder").withColumn("near_block", blocks)
+    is_near = (F.col("doc_id") == F.col("holder")) & (_block(first) == F.col("near_block"))
+    meets = is_near & (first <= F.col("to_word")) & (last >= F.col("from_word"))
+    return rows.join(filed.hint("broadcast" if is_small(stretches) else "shuffle_hash"), meets, how)
+
+
+def _candidates(runs: DataFrame, stretches: DataFrame, matcher: PassageMatcher) -> DataFrame:
+    """Aligned ranges of passages, from the one at word ``first`` to the one at ``last``, which both may match."""
+    is_own = F.col("doc_id") == F.col("source_doc_id")
+    first, last, settles = F.col("first"), F.col("first") + F.col("count") - 1, F.col("settles")
+    aligned = runs.where(~is_own | (F.col("shift") != 0))
+    blocks = aligned.groupBy(*_ALIGNMENT, _block(first).alias("block")).agg(
         F.min(first).alias("first"),
         F.max(last).alias("last"),
         F.coalesce(F.min(F.when(settles, first)), F.lit(0)).alias("settle_first"),
         F.coalesce(F.max(F.when(settles, last)), F.lit(-1)).alias("settle_last"),
     )
-    crowded = recurring.where(F.col("holders") > 2).select("signature", "doc_id", "anchor", "first", "count")
-    return blocks.drop("block"), crowded
+    met = _meeting(blocks, first, F.col("last"), stretches, _BLOCK_WORDS + matcher.width, "inner")
+    trimmed = met.groupBy(*_ALIGNMENT, "block", "settle_first", "settle_last").agg(
+        F.min(F.greatest("first", "from_word")).alias("first"), F.max(F.least("last", "to_word")).alias("last")
+    )
+    return trimmed.drop("block").withColumn("overlaps", is_own & (F.col("shift") > -matcher.passage_words))
+
+
+def _crowded(runs: DataFrame, stretches: DataFrame, matcher: PassageMatcher) -> DataFrame:
+    """The crowded runs whose anchor lies in a passage that may match."""
+    crowded = runs.where("crowded").select("signature", "doc_id", "anchor", "first", "count")
+    anchor = F.col("anchor")
+    return _meeting(crowded, anchor - matcher.width + 1, anchor, stretches, matcher.width, "left_semi")
 
 
 def _cut_stretches(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -142,28 +208,43 @@ def _covered(ranges_found: DataFrame, words: int) -> DataFrame:
     return stretches.agg(F.min("first").alias("start_word"), F.max("end").alias("end_word")).drop("stretch")
 
 
-def _with_later_sources(
-    found: DataFrame, crowded: DataFrame, texts: DataFrame, matcher: PassageMatcher, store: Store
+def _unsettled_texts(
+    found: DataFrame, crowded: DataFrame, stretches: DataFrame, texts: DataFrame, matcher: PassageMatcher, store: Store
 ) -> DataFrame:
-    """Add the passages of ``crowded`` runs that ``found`` does not cover and that match any earlier run."""
+    """The texts with ``crowded`` ``runs`` of signatures that are not settled, and the ``extents`` ``found`` in them."""
     covered = store(_covered(found, matcher.passage_words))
-    end = F.col("first") + F.col("count") - 1 + matcher.passage_words
-    within = (F.col("doc_id") == F.col("owner")) & (F.col("first") >= F.col("start_word")) & (end <= F.col("end_word"))
-    marked = crowded.join(lookup_side(covered).withColumnRenamed("doc_id", "owner"), within, "left")
-    # A signature is settled if all its runs are covered but the earliest, which has no source.
-    open_doc = F.when(F.col("owner").isNull(), F.col("doc_id"))
-    is_unsettled = (F.count(open_doc) > 1) | (F.max(open_doc) > F.min("doc_id")) | (F.min("owner") == F.min(open_doc))
-    unsettled = store(marked.groupBy("signature").agg(is_unsettled.alias("open")).where("open").drop("open"))
+    first, last = F.col("first"), F.col("first") + F.col("count") - 1
+    repeats = _meeting(crowded, first, last, stretches.where("is_repeat"), matcher.width, "inner")
+    # A signature is settled if those passages of its runs that may be repeats are all covered.
+    start, end = F.greatest(first, "from_word"), F.least(last, "to_word") + matcher.passage_words
+    within = (F.col("doc_id") == F.col("owner")) & (start >= F.col("start_word")) & (end <= F.col("end_word"))
+    uncovered = repeats.join(lookup_side(covered).withColumnRenamed("doc_id", "owner"), within, "left_anti")
+    unsettled = store(uncovered.select("signature").distinct())
     runs = crowded.join(lookup_side(unsettled), "signature", "left_semi").groupBy("doc_id")
     wanted = runs.agg(F.collect_list(F.struct("signature", "anchor", "first", "count")).alias("runs"))
     extents = covered.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("extents"))
+    return texts.join(wanted.join(extents, "doc_id", "left").hint("shuffle_hash"), "doc_id")
 
-    requests = texts.join(wanted.join(extents, "doc_id", "left").hint("shuffle_hash"), "doc_id")
-    schema = "signature long, doc_id long, anchor int, open binary, surroundings binary"
-    cut = requests.mapInArrow(partial(cut_surroundings, matcher=matcher), schema)
-    in_order = cut.repartition("signature").sortWithinPartitions("signature", "doc_id", "anchor")
-    schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double"
-    later = store(in_order.mapInArrow(partial(match_open_passages, matcher=matcher), schema))
+
+def _with_later_sources(
+    found: DataFrame, unsettled: DataFrame, matcher: PassageMatcher, buckets: int, store: Store
+) -> DataFrame:
+    """Add the passages of ``unsettled`` runs that ``found`` does not cover and that match any earlier run.
+
+    The surroundings of runs are larger than their texts, so signatures take turns, and only one turn needs disk.
+    """
+    shingles = (unsettled.agg(F.sum(F.size("runs"))).first()[0] or 0) * 2 * (matcher.width + SLACK)
+    turns = shingles // (buckets * _SURROUNDING_SHINGLES_PER_TASK) + 1
+
+    def matched(turn: int) -> DataFrame:
+        runs = F.filter("runs", lambda run: F.pmod(run["signature"], F.lit(turns)) == turn)
+        schema = "signature long, doc_id long, anchor int, open binary, surroundings binary"
+        cut = unsettled.withColumn("runs", runs).mapInArrow(partial(cut_surroundings, matcher=matcher), schema)
+        in_order = cut.repartition(buckets, "signature").sortWithinPartitions("signature", "doc_id", "anchor")
+        schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double"
+        return store(in_order.mapInArrow(partial(match_open_passages, matcher=matcher), schema))
+
+    later = reduce(DataFrame.union, map(matched, range(turns)))
     return found.select(later.columns).union(later)
 
 
@@ -180,17 +261,20 @@ def find_repeated_passages(documents: DataFrame, matcher: PassageMatcher | None
     ``unique_documents``.
     """
     matcher, texts = matcher or PassageMatcher(), unique_documents(documents)
-    overlaps = (F.col("doc_id") == F.col("source_doc_id")) & (F.col("shift") > -matcher.passage_words)
+    buckets = bucket_count(texts)
     schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double, content long"
     with workspace(documents.sparkSession) as store:
+        stretches = store(shared_stretches(texts, matcher, buckets))
         with workspace(documents.sparkSession) as briefly:
-            candidates, crowded = _candidates(texts, matcher, briefly)
-            candidates, crowded = store(candidates.withColumn("overlaps", overlaps)), store(crowded)
+            runs = briefly(_recurring_runs(texts, matcher, buckets))
+            candidates = store(_candidates(runs, stretches, matcher))
+            crowded = store(_crowded(runs, stretches, matcher))
         with workspace(documents.sparkSession) as briefly:
             outcomes = store(_with_shingles(candidates, texts, matcher, briefly).mapInArrow(matcher.verify, schema))
         equal = _aligned_with_earliest(outcomes.dropna(subset="content"), "content", "first")
-        found = outcomes.dropna(subset="similarity").unionByName(equal.withColumn("similarity", F.lit(1.0)))
-        found = _with_later_sources(store(found), crowded, texts, matcher, store)
+        found = store(outcomes.dropna(subset="similarity").unionByName(equal.withColumn("similarity", F.lit(1.0))))
+        unsettled = store(_unsettled_texts(found, crowded, stretches, texts, matcher, store))
+        found = _with_later_sources(found, unsettled, matcher, buckets, store)
         return materialize(_merged(found, matcher.passage_words))
 
 

@@ -1,13 +1,19 @@
 """Compact windows against the minima of all passages, and repeated passages against all exact repeats."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from millrace import storage
+from millrace.llm import repeated_passages
 from millrace.llm.arrays import mix, offsets_of
-from millrace.llm.compact_windows import TokenTrees
+from millrace.llm.buckets import pack, unpack
+from millrace.llm.compact_windows import PassageMatcher, TokenTrees
 from millrace.llm.repeated_passages import find_repeated_passages, remove_passages
+from millrace.llm.shared_stretches import shared_stretches
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, shingles, split, words
 
@@ -136,6 +142,64 @@ def test_lone_passages_just_above_the_threshold_are_found(spark):
     assert len({row[0] for row in passages}) >= 0.998 * len(originals)
 
 
+def test_passages_that_cannot_match_are_not_stored(spark):
+    line = prose(1, 25)
+    texts = [f"{prose(seed, 100)} {line} {prose(seed + 100, 100)}" for seed in range(100, 160)]
+    texts += [" ".join(word for word in words(seed, 6) for _ in range(40)) for seed in range(300, 320)]
+    rows, stored, counts = documents(spark, [*texts, prose(2, 50), prose(2, 50)]), storage._stored, []
+
+    def counted(*arguments):
+        table = stored(*arguments)
+        counts.append(table.count())
+        return table
+
+    with mock.patch.object(storage, "_stored", counted):
+        assert rows_of(find_repeated_passages(rows)) == [(81, 80, 0, 50, 0, 1.0)]
+    # One table has the runs whose signature recurs. No other grows with the texts that repeat nothing.
+    assert sum(counts) - max(counts) < len(texts)
+
+
+def test_shared_stretches_hold_both_sides_of_every_match(spark):
+    chance, matcher = np.random.default_rng(1), PassageMatcher(passage_words=20, shingle_words=3)
+    texts = [list(np.repeat(chance.choice(words(1, 7), 6), chance.integers(4, 14, 6))) for _ in range(25)]
+    texts += [words(2, 40), words(3, 5) + words(2, 40)[3:], words(4, 60)]
+    found = rows_of(shared_stretches(documents(spark, list(map(" ".join, texts))), matcher, 3))
+    held = {(doc_id, start, is_repeat) for doc_id, first, last, is_repeat in found for start in range(first, last + 1)}
+    seen, needed = {}, set()
+    for doc_id, own in enumerate(texts):
+        for start in range(len(own) - 19):
+            passage = own[start : start + 20]
+            mine, others = shingles(passage, 3), seen.setdefault((*passage[:3], *passage[-3:]), [])
+            for source, at, other in others:
+                is_allowed = source != doc_id or at + 20 <= start or own[at : at + 20] == passage
+                if is_allowed and len(mine & other) / len(mine | other) >= 0.8:
+                    needed |= {(doc_id, start, True), (source, at, False)}
+            others.append((doc_id, start, mine))
+    assert len(needed) > 100 and needed <= held
+    assert not any(doc_id == len(texts) - 1 for doc_id, *_ in held)
+
+
+def test_signatures_that_take_turns_lose_no_near_repeat(spark, monkeypatch):
+    texts = []
+    for seed in range(400, 420):
+        texts.append(words(seed, 56))
+        for place in (12, 20, 28, 36):
+            texts.append(with_word(texts[-1], place, "other"))
+    texts = list(map(" ".join, texts))
+    monkeypatch.setattr(repeated_passages, "bucket_count", lambda _: 2)
+    monkeypatch.setattr(repeated_passages, "_SURROUNDING_SHINGLES_PER_TASK", 10_000)
+    assert covered_words(rows_of(find_repeated_passages(documents(spark, texts)))) == nearly_repeated_words(texts)
+
+
+def test_packed_rows_come_back_whole_with_equal_keys_in_one_bucket():
+    keys, kinds = np.arange(-500, 500) // 7 * 2**40, (np.int64, np.int32, np.bool_)
+    columns = [keys, np.arange(-500, 500), keys > 0]
+    (blocks,) = pack([[keys, *columns]], kinds, 300)
+    buckets = [unpack([blocks[row : row + 1]], kinds) for row in range(len(blocks))]
+    assert sorted(row for own in buckets for row in zip(*own, strict=True)) == list(zip(*columns, strict=True))
+    assert sum(len(set(own[0])) for own in buckets) == len(set(keys))
+
+
 def test_null_ids_take_no_part_and_a_repeated_id_does_not_repeat_itself(spark):
     rows = documents(spark, [prose(1, 60)] * 4, ids=[None, -3, -3, 2**40])
     assert rows_of(find_repeated_passages(rows)) == [(2**40, -3, 0, 60, 0, 1.0)]
