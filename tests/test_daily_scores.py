@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from millrace.plans.sports import timelines
+from millrace.plans.sports import reports, timelines
 from millrace.storage import materialize
 from tests.compare import plan_of, rows_of
 
@@ -37,3 +37,11 @@ def test_daily_activity_has_every_day_of_the_month_without_broadcasting_events(s
     activity = timelines.daily_activity(*season)
     assert_events_are_partitioned(activity)
     assert rows_of(activity) == [(f"e{n:02}", day, n + day + 10, 0, n + day, 1) for n in EVENTS for day in range(31)]
+
+
+def test_interest_decay_has_every_day_of_the_month_without_broadcasting_events(season):
+    decay = reports.interest_decay(*season)
+    assert_events_are_partitioned(decay)
+    assert rows_of(decay, "event_id", "daily_metrics") == [
+        (f"e{n:02}", [{"day": day, "interest": n + day + 10, "views": n + day} for day in range(31)]) for n in EVENTS
+    ]
