@@ -56,6 +56,24 @@ def recurs(ordered: np.ndarray) -> np.ndarray:
     return ~(opens & np.roll(opens, -1))
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signed 64-bit hashes in ascending order, and the rows they come from. Equal ones keep their order.
+
+    Sorting values is far faster than sorting rows by value, so each row rides in the low bits of its hash.
+    """
+    row_bits = (1 << len(hashes).bit_length()) - 1
+    rows = hashes & ~row_bits
+    rows |= np.arange(len(hashes))
+    rows.sort()
+    rows &= row_bits
+    ordered = hashes.take(rows)
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, rows
+    # Some hashes differ only in the bits that made room for the rows.
+    order = np.argsort(ordered, kind="stable")
+    return ordered[order], rows[order]
+
+
 def least_pairs(opens: np.ndarray, major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row the least pair of integers in its group. Groups lie end to end, and ``opens`` marks their starts."""
     starts, groups = np.flatnonzero(opens), np.cumsum(opens) - 1

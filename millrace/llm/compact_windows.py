@@ -26,37 +26,60 @@ _LOW_HALF = 2**32 - 1
 _SHINGLES_AT_ONCE = 50_000
 
 
+def _nearest_lesser(hashes: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash the last place before it with no greater one, and the first place after it with a smaller one.
+
+    Where there is none within ``reach``, the place is farther away than that, and may be beyond either end.
+    """
+    steps = [1 << level for level in range(max(reach, 1).bit_length())]
+    margin = np.full(2 * steps[-1], _LOW_HALF, dtype=hashes.dtype)
+    minima = [np.concatenate([margin, hashes, margin])]
+    for step in steps[:-1]:
+        minima.append(np.minimum(minima[-1][:-step], minima[-1][step:]))
+    starts = np.arange(len(margin), len(margin) + len(hashes))
+    ends = starts + 1
+    for step, least in zip(steps[::-1], minima[::-1], strict=True):
+        starts -= (least.take(starts - step) > hashes) * step
+        ends += (least.take(ends) >= hashes) * step
+    return starts - (len(margin) + 1), ends - len(margin)
+
+
 class TokenTrees:
     """The Cartesian trees of texts, whose shingles lie end to end, under any number of hash functions."""
 
     def __init__(self, shingles: np.ndarray, offsets: np.ndarray) -> None:
-        self._offsets = offsets
-        self._tokens = np.append(shingles >> 32, np.uint64(0)).astype(np.uint32)
-        self._occurrences = np.sort(shingles >> 32 << 32 | np.arange(len(shingles), dtype=np.uint64))
+        self._offsets, self._tokens = offsets, shingles >> 32 << 32
+        self._places = np.arange(len(shingles), dtype=np.uint64)
+        self._remaining = (np.repeat(offsets[1:], np.diff(offsets)) - self._places.view(np.int64)).astype(np.int32)
+        self._buffers = np.empty((2, len(shingles)), dtype=np.uint64)
 
     def windows(self, multiplier: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, centre and end of the nodes that span ``width`` tokens or more, in order of centre.
 
-        The hash of a token is its product with the odd ``multiplier``. Trees grow level by level. Of equal tokens
-        the leftmost ranks first; a chain of them is taken in one step, so periodic text does not deepen the loop.
+        The hash of a token is its product with the odd ``multiplier``. Of equal tokens the leftmost ranks first.
+        A node's stretch ends at its ancestors, which are wide nodes too, so the cost does not depend on a tree's depth.
         """
-        hashes, inverse = self._tokens * np.uint32(multiplier), np.uint32(pow(multiplier, -1, 2**32))
-        starts, ends, nodes = self._offsets[:-1], self._offsets[1:], [np.empty((3, 0), dtype=np.int64)]
-        while (wide := ends - starts >= width).any():
-            starts, ends = starts[wide], ends[wide]
-            # From right to left, the gaps between the stretches cost nothing to reduce.
-            least = np.minimum.reduceat(hashes, np.column_stack([starts, ends])[::-1].ravel())[-2::-2]
-            token = (least * inverse).astype(np.uint64) << 32
-            first, after = (np.searchsorted(self._occurrences, token | at.astype(np.uint64)) for at in (starts, ends))
-            ties = after - first
-            centres = (self._occurrences[ranges(first, ties)] & _LOW_HALF).astype(np.int64)
-            starts, ends = np.maximum(np.repeat(starts, ties), np.append(0, centres[:-1] + 1)), np.repeat(ends, ties)
-            nodes.append(np.stack([starts, centres, ends])[:, ends - starts >= width])
-            is_last_tie = np.append(centres[1:] >= ends[:-1], True)
-            right_ends = np.where(is_last_tie, ends, centres + 1)
-            starts, ends = np.ravel([starts, centres + 1], "F"), np.ravel([centres, right_ends], "F")
-        found = np.concatenate(nodes, axis=1)
-        return tuple(found[:, np.argsort(found[1])])
+        ranks = self._passage_minima(multiplier, width)
+        centres = (ranks & _LOW_HALF).view(np.int64)
+        counts = np.diff(np.searchsorted(centres, self._offsets))
+        before, after = _nearest_lesser((ranks >> 32).astype(np.uint32), int(counts.max(initial=0)))
+        bounds = np.concatenate([[-1], centres, self._offsets[-1:]])
+        starts = np.maximum(bounds.take(before + 1, mode="clip") + 1, np.repeat(self._offsets[:-1], counts))
+        return starts, centres, np.minimum(bounds.take(after + 1, mode="clip"), np.repeat(self._offsets[1:], counts))
+
+    def _passage_minima(self, multiplier: int, width: int) -> np.ndarray:
+        """The tokens that are least among some ``width`` in a row of one text, each as its hash above its place."""
+        least, spare = self._buffers
+        np.multiply(self._tokens, np.uint64(multiplier), out=least)
+        least |= self._places
+        covered = 1
+        while covered < width:
+            step = min(covered, width - covered)
+            least, spare = np.minimum(least[:-step], least[step:], out=spare[: max(len(least) - step, 0)]), least
+            covered += step
+        is_passage, opens = self._remaining[: len(least)] >= width, changes(least)
+        opens[1:] |= ~is_passage[:-1]
+        return least[np.flatnonzero(opens & is_passage)]
 
 
 def _content_hashes(shingles: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -122,9 +145,12 @@ class PassageMatcher:
 
     def _join_intervals(self, shingles: np.ndarray, windows: list[tuple], band: int) -> tuple[np.ndarray, ...]:
         """Intersect the ranges of passage starts that the compact windows of each hash function stand for."""
-        intervals = [(np.maximum(starts, centres - self.width + 1), centres) for starts, centres, _ in windows]
-        firsts = np.sort(np.concatenate([own_firsts for own_firsts, _ in intervals]))
-        minima = [centres[np.searchsorted(own, firsts, side="right") - 1] for own, centres in intervals]
+        begins = [np.maximum(starts, centres - self.width + 1) for starts, centres, _ in windows]
+        merged = np.sort(np.concatenate([own << 32 | function for function, own in enumerate(begins)]))
+        firsts, functions = merged >> 32, merged & _LOW_HALF
+        closes = np.flatnonzero(np.roll(changes(firsts), -1))
+        firsts = firsts[closes]
+        minima = [centres[np.cumsum(functions == own)[closes] - 1] for own, (_, centres, _) in enumerate(windows)]
         signatures = np.full(len(firsts), band, dtype=np.uint64)
         for places in minima:
             signatures = mix(signatures + shingles[places])

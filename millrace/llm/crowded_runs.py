@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from millrace.llm.arrays import changes, flat_bytes, offsets_of, portions, ranges, text_slices
+from millrace.llm.arrays import changes, flat_bytes, offsets_of, portions, ranges, sort_hashes, text_slices
 from millrace.llm.compact_windows import NO_SHINGLE, SLACK, PassageMatcher
 from millrace.llm.shingles import shingle_sequences
 
@@ -70,6 +70,18 @@ def _whole_signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.concat_batches(held)
 
 
+def _without_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Leave out runs that have no open passage and the same signature and surroundings as an earlier run.
+
+    Whatever matches such a run matches the earlier one first.
+    """
+    crowds = np.cumsum(changes(batch["signature"].to_numpy()))
+    contents = batch["surroundings"].dictionary_encode().indices.to_numpy()
+    is_needed = _unpacked(batch["open"], np.bool_).any(axis=1)
+    is_needed[np.unique(crowds << 32 | contents, return_index=True)[1]] = True
+    return batch.filter(is_needed)
+
+
 def _per_passage(flags: np.ndarray, width: int) -> np.ndarray:
     """How many shingles are flagged in each passage of the surroundings."""
     totals = np.cumsum(flags, axis=1, dtype=np.int32)
@@ -111,9 +123,8 @@ class _Crowds:
     def _possible_sources(self) -> tuple[np.ndarray, np.ndarray]:
         """The runs that hold each shingle, and per open passage its run, its start and its range of those holders."""
         width, shape = self._matcher.width, self._shingles.shape
-        keys = (self._shingles ^ self._signatures[:, None]).ravel()
-        order = np.argsort(keys, kind="stable")
-        keys, holders, ranks = keys[order], order // shape[1], np.arange(len(order))
+        keys, order = sort_hashes((self._shingles ^ self._signatures[:, None]).ravel())
+        holders, ranks = order // shape[1], np.arange(len(order))
         begins, ends, is_repeat = np.empty(shape, np.int64), np.empty(shape, np.int64), np.empty(shape, bool)
         begins.ravel()[order] = np.maximum.accumulate(ranks * changes(keys))
         ends.ravel()[order] = np.maximum.accumulate(ranks * (is_first := changes(keys, holders)))
@@ -137,11 +148,15 @@ class _Crowds:
         """The Jaccard similarities of passages to sources, or 0 if an end is not shared or they overlap unequal."""
         width = self._matcher.width
         passages, near = (sliding_window_view(self._shingles, size, axis=1) for size in (width, 2 * SLACK + 1))
-        is_shared = [
-            (near[sources, at - SLACK] == self._shingles[rows, at, None]).any(axis=1)
-            for at in (starts, starts + width - 1)
-        ]
-        similarity, pairs = np.zeros(len(rows)), np.flatnonzero(np.all(is_shared, axis=0))
+        similarity, pairs = np.zeros(len(rows)), np.arange(len(rows))
+        for end in (0, width - 1):
+            at, holders = starts[pairs] + end, sources[pairs]
+            wanted = self._shingles[rows[pairs], at]
+            is_shared = self._shingles[holders, at] == wanted
+            moved = np.flatnonzero(~is_shared)
+            hits = np.flatnonzero(near[holders[moved], at[moved] - SLACK] == wanted[moved, None])
+            is_shared[moved[hits // near.shape[2]]] = True
+            pairs = pairs[is_shared]
         rows, starts, sources = rows[pairs], starts[pairs], sources[pairs]
         own, other = passages[rows, starts], passages[sources, starts]
         # Two runs can share an anchor, and a passage is not its own source.
@@ -163,4 +178,4 @@ class _Crowds:
 def match_open_passages(batches: Iterable[pa.RecordBatch], matcher: PassageMatcher) -> Iterator[pa.RecordBatch]:
     """The open passages that match an earlier run, from surroundings in order of signature, document and anchor."""
     for batch in _whole_signatures(batches):
-        yield from _Crowds(batch, matcher).matches()
+        yield from _Crowds(_without_copies(batch), matcher).matches()

@@ -17,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import as_lists, changes, least_pairs, offsets_of, portions, ranges, recurs, text_slices
+from millrace.llm.arrays import (
+    as_lists,
+    changes,
+    least_pairs,
+    offsets_of,
+    portions,
+    ranges,
+    recurs,
+    sort_hashes,
+    text_slices,
+)
 from millrace.llm.buckets import BLOCKS, bucket_count, gathered, pack, unpack
 from millrace.llm.compact_windows import NO_SHINGLE, SLACK, PassageMatcher
 from millrace.llm.corpus import unique_documents
@@ -62,9 +72,9 @@ def _keyed_runs(batches: Iterable[pa.RecordBatch], matcher: PassageMatcher) -> I
 def _align_runs(batches: Iterable[pa.RecordBatch], matcher: PassageMatcher) -> Iterator[pa.RecordBatch]:
     """Of a bucket of runs, those that have a source or are crowded. The earliest of a signature is its own source."""
     signatures, ids, anchors, leads, counts, periods, settles = unpack(batches, _run_kinds(matcher))
-    order, loops = np.argsort(signatures), np.flatnonzero(periods)
-    order = order[(periods == 0)[order]]
-    shared = order[recurs(signatures[order])]
+    plain, loops = np.flatnonzero(periods == 0), np.flatnonzero(periods)
+    ordered, order = sort_hashes(signatures[plain])
+    shared = plain[order[recurs(ordered)]]
     opens = changes(signatures[shared])
     source_ids, source_anchors = least_pairs(opens, ids[shared], anchors[shared])
     groups = np.cumsum(opens)

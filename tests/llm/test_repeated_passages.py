@@ -1,17 +1,19 @@
 """Compact windows against the minima of all passages, and repeated passages against all exact repeats."""
 
+import cProfile
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace import storage
-from millrace.llm import repeated_passages
+from millrace.llm import arrays, crowded_runs, repeated_passages
 from millrace.llm.arrays import mix, offsets_of
 from millrace.llm.buckets import pack, unpack
-from millrace.llm.compact_windows import PassageMatcher, TokenTrees
+from millrace.llm.compact_windows import SLACK, PassageMatcher, TokenTrees
 from millrace.llm.repeated_passages import find_repeated_passages, remove_passages
 from millrace.llm.shared_stretches import shared_stretches
 from tests.compare import rows_of
@@ -57,6 +59,40 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(texts, width):
     assert list(zip(*TokenTrees(tokens, offsets).windows(12345, width), strict=True)) == expected
 
 
+def test_a_deep_tree_is_not_built_level_by_level():
+    size = 3000
+    trees = TokenTrees(np.arange(size, dtype=np.uint64) << 32, offsets_of([size]))
+    with cProfile.Profile() as profile:
+        windows = trees.windows(1, 46)
+    assert list(zip(*windows, strict=True)) == [(centre, centre, size) for centre in range(size - 45)]
+    assert sum(function.callcount for function in profile.getstats()) < size / 10
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1)))
+def test_hashes_are_sorted_stably_even_if_only_their_low_bits_differ(hashes):
+    ordered, rows = arrays.sort_hashes(np.array(hashes, dtype=np.int64))
+    assert list(zip(ordered, rows, strict=True)) == sorted((own, row) for row, own in enumerate(hashes))
+
+
+def test_copies_of_a_source_are_compared_once_and_hide_no_later_source():
+    matcher, copies = PassageMatcher(), 200
+    size = 2 * (matcher.width + SLACK) - 1
+    surroundings = np.tile(np.arange(1, size + 1), (copies + 3, 1))
+    surroundings[:copies, SLACK + 5 : SLACK + 20] += size
+    is_open = np.zeros((len(surroundings), matcher.width), dtype=bool)
+    is_open[-2:, 0] = True
+    runs = [
+        {"signature": 7, "doc_id": doc_id, "anchor": 100, "open": flags.tobytes(), "surroundings": own.tobytes()}
+        for doc_id, (flags, own) in enumerate(zip(is_open, surroundings, strict=True))
+    ]
+    crowds = crowded_runs._Crowds
+    with mock.patch.object(crowds, "_similarities", autospec=True, side_effect=crowds._similarities) as compared:
+        found = pa.Table.from_batches(crowded_runs.match_open_passages([pa.RecordBatch.from_pylist(runs)], matcher))
+    assert [tuple(row.values()) for row in found.to_pylist()] == [(copies + n, copies, 0, 55, 55, 1.0) for n in (1, 2)]
+    assert sum(len(call.args[1]) for call in compared.call_args_list) < 10
+
+
 def test_passages_are_located_and_removed(spark):
     shared, short = prose(1, 50), prose(2, 49)
     texts = [
