@@ -20,9 +20,12 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, so that every bit depends on all others."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= _MIXERS[0]
+    values ^= values >> 27
+    values *= _MIXERS[1]
+    values ^= values >> 31
+    return values
 
 
 def odd_multipliers(count: int) -> np.ndarray:
@@ -105,6 +108,18 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list of numbers as one string of bytes, which Spark copies whole instead of number by number."""
+    buffers = [None, pa.array(offsets * values.itemsize, pa.int32()).buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def flat_binary(lists: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``as_binary``."""
+    data, offsets = flat_bytes(lists)
+    return data.view(kind), offsets // np.dtype(kind).itemsize
+
+
 def matrix_of(lists: pa.Array) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)

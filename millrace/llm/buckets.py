@@ -1,8 +1,10 @@
 """Shuffle very many rows of a few integers as blocks, which costs Spark far less than one row at a time.
 
 Tasks ``pack`` their rows by the bucket of a key, ``gathered`` gives each bucket a task, and that task ``unpack``s it.
+A block begins with the number of bytes that each of its columns needs. Higher bytes are zero, and are left out.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,6 +16,7 @@ from millrace.llm.arrays import mix, offsets_of
 from millrace.session import core_count
 
 BLOCKS = "bucket int, block binary"
+BLOCK_SCHEMA = pa.schema({"bucket": pa.int32(), "block": pa.binary()})
 
 _TEXT_BYTES_PER_BUCKET = 12 * 1024 * 1024
 _ROWS_AT_ONCE = 400_000
@@ -46,23 +49,30 @@ def pack(parts: Iterable[Sequence[np.ndarray]], kinds: Sequence[type], buckets:
 
 def unpack(batches: Iterable[pa.RecordBatch], kinds: Sequence[type]) -> list[np.ndarray]:
     """The columns of all rows in these blocks."""
-    row_bytes = sum(np.dtype(kind).itemsize for kind in kinds)
     parts = [[np.empty(0, kind) for kind in kinds]]
-    for batch in filter(len, batches):
-        planes = np.hstack([np.frombuffer(own.as_buffer(), np.uint8).reshape(row_bytes, -1) for own in batch["block"]])
-        parts.append([np.empty(planes.shape[1], kind) for kind in kinds])
-        for target, plane in zip(_planes(parts[-1]), planes, strict=True):
-            target[:] = plane
+    for batch in batches:
+        by_widths = defaultdict(list)
+        for block in (np.frombuffer(own.as_buffer(), np.uint8) for own in batch["block"]):
+            widths = block[: len(kinds)].tobytes()
+            by_widths[widths].append(block[len(kinds) :].reshape(sum(widths), -1))
+        for widths, blocks in by_widths.items():
+            planes = np.hstack(blocks)
+            parts.append([np.zeros(planes.shape[1], kind) for kind in kinds])
+            for target, plane in zip(_planes(parts[-1], widths), planes, strict=True):
+                target[:] = plane
     return [np.concatenate(own) for own in zip(*parts, strict=True)]
 
 
-def _planes(columns: Iterable[np.ndarray]) -> list[np.ndarray]:
+def _planes(columns: Iterable[np.ndarray], widths: bytes) -> list[np.ndarray]:
     """Views of each column's first bytes, second bytes and so on. Laid out so, small numbers compress well."""
-    return [own.view(np.uint8)[byte :: own.itemsize] for own in columns for byte in range(own.itemsize)]
+    sized = zip(columns, widths, strict=True)
+    return [own.view(np.uint8)[byte :: own.itemsize] for own, width in sized for byte in range(width)]
 
 
 def _blocks(bucket: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    widths = bytes(max(int(own.view(f"u{own.itemsize}").max()).bit_length() + 7, 8) // 8 for own in columns)
     order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
-    planes, offsets, filled = np.stack(_planes(own[order] for own in columns)), offsets_of(sizes), np.flatnonzero(sizes)
-    blocks = [planes[:, offsets[own] : offsets[own + 1]].copy().tobytes() for own in filled]
-    return pa.record_batch([pa.array(filled, pa.int32()), pa.array(blocks, pa.binary())], ["bucket", "block"])
+    planes = np.stack(_planes((own.take(order) for own in columns), widths))
+    offsets, filled = offsets_of(sizes), np.flatnonzero(sizes)
+    blocks = [widths + planes[:, offsets[own] : offsets[own + 1]].copy().data for own in filled]
+    return pa.record_batch([filled, blocks], schema=BLOCK_SCHEMA)

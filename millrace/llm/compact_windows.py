@@ -14,7 +14,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from millrace.llm.arrays import GOLDEN, changes, flat_lists, mix, odd_multipliers, portions, ranges, text_slices
+from millrace.llm.arrays import (
+    GOLDEN,
+    changes,
+    flat_binary,
+    mix,
+    odd_multipliers,
+    portions,
+    ranges,
+    sort_hashes,
+    text_slices,
+)
 from millrace.llm.shingles import shingle_sequences
 
 # By how many words insertions and deletions may put the end of a passage out of step with its source.
@@ -26,6 +36,14 @@ _LOW_HALF = 2**32 - 1
 _SHINGLES_AT_ONCE = 50_000
 
 
+def with_margins(shingles: np.ndarray, offsets: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signed shingles with ``margin`` times ``NO_SHINGLE`` before and after each text, and where the texts start."""
+    origins = offsets + margin * np.arange(1, len(offsets) + 1)
+    spaced = np.full(origins[-1], NO_SHINGLE, dtype=np.int64)
+    spaced[ranges(origins[:-1], np.diff(offsets))] = shingles.view(np.int64)
+    return spaced, origins[:-1]
+
+
 def _nearest_lesser(hashes: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """For each hash the last place before it with no greater one, and the first place after it with a smaller one.
 
@@ -48,10 +66,8 @@ class TokenTrees:
     """The Cartesian trees of texts, whose shingles lie end to end, under any number of hash functions."""
 
     def __init__(self, shingles: np.ndarray, offsets: np.ndarray) -> None:
-        self._offsets, self._tokens = offsets, shingles >> 32 << 32
-        self._places = np.arange(len(shingles), dtype=np.uint64)
-        self._remaining = (np.repeat(offsets[1:], np.diff(offsets)) - self._places.view(np.int64)).astype(np.int32)
-        self._buffers = np.empty((2, len(shingles)), dtype=np.uint64)
+        self._offsets, self._tokens = offsets, (shingles >> 32).astype(np.uint32)
+        self._remaining = (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(shingles))).astype(np.int32)
 
     def windows(self, multiplier: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, centre and end of the nodes that span ``width`` tokens or more, in order of centre.
@@ -59,27 +75,30 @@ class TokenTrees:
         The hash of a token is its product with the odd ``multiplier``. Of equal tokens the leftmost ranks first.
         A node's stretch ends at its ancestors, which are wide nodes too, so the cost does not depend on a tree's depth.
         """
-        ranks = self._passage_minima(multiplier, width)
-        centres = (ranks & _LOW_HALF).view(np.int64)
+        centres, hashes = self._passage_minima(multiplier, width)
         counts = np.diff(np.searchsorted(centres, self._offsets))
-        before, after = _nearest_lesser((ranks >> 32).astype(np.uint32), int(counts.max(initial=0)))
+        before, after = _nearest_lesser(hashes, int(counts.max(initial=0)))
         bounds = np.concatenate([[-1], centres, self._offsets[-1:]])
         starts = np.maximum(bounds.take(before + 1, mode="clip") + 1, np.repeat(self._offsets[:-1], counts))
         return starts, centres, np.minimum(bounds.take(after + 1, mode="clip"), np.repeat(self._offsets[1:], counts))
 
-    def _passage_minima(self, multiplier: int, width: int) -> np.ndarray:
-        """The tokens that are least among some ``width`` in a row of one text, each as its hash above its place."""
-        least, spare = self._buffers
-        np.multiply(self._tokens, np.uint64(multiplier), out=least)
-        least |= self._places
-        covered = 1
+    def _passage_minima(self, multiplier: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places and hashes of the tokens that are least among some ``width`` in a row of one text."""
+        least = hashes = self._tokens * np.uint32(multiplier & _LOW_HALF)
+        levels, covered = [], 1
         while covered < width:
             step = min(covered, width - covered)
-            least, spare = np.minimum(least[:-step], least[step:], out=spare[: max(len(least) - step, 0)]), least
+            levels.append((least, step))
+            least = np.minimum(least[:-step], least[step:])
             covered += step
         is_passage, opens = self._remaining[: len(least)] >= width, changes(least)
-        opens[1:] |= ~is_passage[:-1]
-        return least[np.flatnonzero(opens & is_passage)]
+        # An equal token can take over from one that the passage has just left behind.
+        opens[1:] |= (~is_passage | (hashes[: len(least)] == least))[:-1]
+        places = np.flatnonzero(opens & is_passage)
+        least = least.take(places)
+        for halves, step in reversed(levels):
+            places += (halves.take(places) != least) * step
+        return places, least
 
 
 def _content_hashes(shingles: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -90,9 +109,11 @@ def _content_hashes(shingles: np.ndarray, starts: np.ndarray, width: int) -> np.
     return content.view(np.int64)
 
 
-def _distinct_counts(codes: np.ndarray, places: np.ndarray, size: int, width: int) -> np.ndarray:
-    """For each start below ``size``, how many distinct codes lie at the ``width`` places from it."""
-    occurrences = np.sort(codes << 32 | places)
+def _distinct_counts(occurrences: np.ndarray, size: int, width: int) -> np.ndarray:
+    """For each start below ``size``, how many distinct codes lie at the ``width`` places from it.
+
+    The ``occurrences`` are sorted, and each is a code above its place.
+    """
     at = occurrences & _LOW_HALF
     # An occurrence counts for the starts that reach it, but not the one before it.
     reach = np.minimum(np.diff(occurrences, prepend=-width), width)
@@ -163,35 +184,41 @@ class PassageMatcher:
         steps = np.diff(anchors)
         follows = (signatures[1:] == signatures[:-1]) & (np.diff(firsts) == counts[:-1]) & (steps <= counts[:-1])
         runs = np.flatnonzero(follows) + 1
-        spans = counts[runs] + self.width - 1
-        compared, owners = ranges(firsts[runs], spans), np.repeat(runs, spans)
-        periods[runs] = steps[runs - 1]
-        periods[owners[shingles[compared] != shingles[compared - periods[owners]]]] = 0
+        steps, spans = steps[runs - 1], counts[runs] + self.width - 1
+        # The turns of a loop overlap, so each compares only the shingles before the next one.
+        goes_on = ~np.roll(changes(runs - np.arange(len(runs)), steps), -1)
+        sizes = np.where(goes_on, counts[runs], spans)
+        compared, starts = ranges(firsts[runs], sizes), np.cumsum(sizes) - sizes
+        differences = np.append(0, np.cumsum(shingles[compared] != shingles[compared - np.repeat(steps, sizes)]))
+        periods[runs] = steps * (differences[starts + spans] == differences[starts])
         return periods
 
     def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare each passage in the ``shingles`` of a candidate with the one in step with it in ``source_shingles``.
 
-        Ranges of passages that match come with their least ``similarity``. Those between ``settle_first`` and
-        ``settle_last`` that do not match come one by one, with the hash of their ``content`` instead.
+        Both are given ``as_binary``. Ranges of passages that match come with their least ``similarity``. Those between
+        ``settle_first`` and ``settle_last`` that do not match come one by one, with the hash of their ``content``.
         """
         for batch in batches:
-            for own in portions(pc.list_value_length(batch["shingles"]).to_numpy(), _SHINGLES_AT_ONCE):
+            for own in portions(pc.binary_length(batch["shingles"]).to_numpy() // 8, _SHINGLES_AT_ONCE):
                 yield from self._verify_candidates(batch[own])
 
     def _verify_candidates(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        shingles, offsets = flat_lists(batch["shingles"])
-        padded_source, source_offsets = flat_lists(batch["source_shingles"])
+        shingles, offsets = flat_binary(batch["shingles"], np.int64)
+        padded_source, source_offsets = flat_binary(batch["source_shingles"], np.int64)
         in_step = ranges(source_offsets[:-1] + SLACK, np.diff(offsets))
         source, counts = padded_source[in_step], np.diff(offsets) - self.width + 1
         starts, rows = ranges(offsets[:-1], counts), np.repeat(np.arange(len(batch)), counts)
 
-        similarity = self._similarities(shingles, source)[starts]
-        is_shared = np.any([shingles == padded_source[in_step + step] for step in range(-SLACK, SLACK + 1)], axis=0)
+        is_shared = shingles == source
+        differences, moved = np.append(0, np.cumsum(~is_shared)), np.flatnonzero(~is_shared)
+        is_equal = differences[starts + self.width] == differences[starts]
+        similarity, unequal = np.ones(len(starts)), np.flatnonzero(~is_equal)
+        similarity[unequal] = self._similarities(shingles, source, starts[unequal])
+        wanted, at = shingles[moved], in_step[moved] - SLACK
+        is_shared[moved] = np.any([wanted == padded_source[step:].take(at) for step in range(2 * SLACK + 1)], axis=0)
         matched = (similarity >= self.threshold) & is_shared[starts] & is_shared[starts + self.width - 1]
         # Overlapping passages are similar by their overlap alone, so these must be equal.
-        differences = np.append(0, np.cumsum(shingles != source))
-        is_equal = differences[starts + self.width] == differences[starts]
         matched &= is_equal | ~batch["overlaps"].to_numpy(zero_copy_only=False)[rows]
 
         words = (batch["first"].to_numpy()[rows] + starts - offsets[rows]).astype(np.int32)
@@ -204,13 +231,16 @@ class PassageMatcher:
         content = _content_hashes(shingles.view(np.uint64), starts[left], self.width)
         yield _outcomes(batch, rows[left], words[left], words[left], None, content)
 
-    def _similarities(self, shingles: np.ndarray, source: np.ndarray) -> np.ndarray:
-        """From each place on, the exact Jaccard similarity of the two sequences' next ``width`` shingles."""
-        size = len(shingles)
-        present = np.flatnonzero(np.append(np.ones(size, dtype=bool), source != NO_SHINGLE))
-        codes, places = np.unique(np.append(shingles, source)[present], return_inverse=True)[1], present % size
-        parts = (slice(size), slice(size, None), slice(None))
-        own, other, union = (_distinct_counts(codes[part], places[part], size, self.width) for part in parts)
+    def _similarities(self, shingles: np.ndarray, source: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """From each of the ascending ``starts``, the exact Jaccard similarity of the next ``width`` shingles."""
+        # Only the shingles of these passages are sorted. Each passage brings those before the next one's start.
+        brought = np.minimum(np.diff(starts, append=len(shingles)), self.width)
+        places, starts = ranges(starts, brought), np.cumsum(brought) - brought
+        ordered, order = sort_hashes(np.column_stack([shingles[places], source[places]]).ravel())
+        occurrences, is_own = np.cumsum(changes(ordered)) << 32 | order >> 1, order & 1 == 0
+        is_present = is_own | (ordered != NO_SHINGLE)
+        parts = (occurrences.compress(part) for part in (is_own, is_present & ~is_own, is_present))
+        own, other, union = (_distinct_counts(part, len(places), self.width)[starts] for part in parts)
         return (own + other - union) / union
 
 

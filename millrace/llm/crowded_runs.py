@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from millrace.llm.arrays import changes, flat_bytes, offsets_of, portions, ranges, sort_hashes, text_slices
-from millrace.llm.compact_windows import NO_SHINGLE, SLACK, PassageMatcher
+from millrace.llm.arrays import as_binary, changes, flat_bytes, offsets_of, portions, ranges, sort_hashes, text_slices
+from millrace.llm.compact_windows import NO_SHINGLE, SLACK, PassageMatcher, with_margins
 from millrace.llm.shingles import shingle_sequences
 
 _RUNS_AT_ONCE = 2_000
@@ -21,8 +21,7 @@ _PAIRS_AT_ONCE = 20_000
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(matrix.tobytes())]
-    return pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), buffers).cast(pa.binary())
+    return as_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def _unpacked(rows: pa.Array, kind: type) -> np.ndarray:
@@ -37,21 +36,19 @@ def _fields(lists: pa.Array, *names: str) -> list[np.ndarray]:
 
 def cut_surroundings(batches: Iterable[pa.RecordBatch], matcher: PassageMatcher) -> Iterator[pa.RecordBatch]:
     """The surroundings of a text's ``runs``. A run's passage is ``open`` if it has a word outside the ``extents``."""
-    width = matcher.width
-    for batch in text_slices(batches):
-        shingles, offsets = shingle_sequences(batch["text"], matcher.shingle_words)
+    width, reach = matcher.width, matcher.width + SLACK - 1
+    for batch in text_slices(own.filter(pc.list_value_length(own["runs"]).to_numpy() > 0) for own in batches):
+        shingles, origins = with_margins(*shingle_sequences(batch["text"], matcher.shingle_words), reach)
         rows, starts, ends = _fields(batch["extents"], "start_word", "end_word")
-        is_covered = np.zeros(len(shingles), dtype=bool)
-        is_covered[ranges(offsets[rows] + starts, ends - starts - matcher.passage_words + 1)] = True
+        is_uncovered = np.ones(len(shingles), dtype=bool)
+        is_uncovered[ranges(origins[rows] + starts, ends - starts - matcher.passage_words + 1)] = False
         runs = _fields(batch["runs"], "signature", "anchor", "first", "count")
         for at in range(0, len(runs[0]), _RUNS_AT_ONCE):
             rows, signatures, anchors, firsts, counts = (own[at : at + _RUNS_AT_ONCE] for own in runs)
-            words = anchors[:, None] + np.arange(1 - width - SLACK, width + SLACK)
-            places = offsets[rows, None] + words
-            is_inside = (words >= 0) & (places < offsets[rows + 1, None])
-            values = np.where(is_inside, shingles.view(np.int64).take(places, mode="clip"), NO_SHINGLE)
+            places, words = origins[rows] + anchors, anchors[:, None] + np.arange(1 - width, 1, dtype=np.int32)
+            values = sliding_window_view(shingles, 2 * reach + 1)[places - reach]
             in_run = (words >= firsts[:, None]) & (words < (firsts + counts)[:, None])
-            is_open = (in_run & ~is_covered.take(places, mode="clip"))[:, SLACK : SLACK + width]
+            is_open = in_run & sliding_window_view(is_uncovered, width)[places - width + 1]
             columns = [signatures, batch["doc_id"].take(rows), anchors, _packed(is_open), _packed(values)]
             yield pa.record_batch(columns, ["signature", "doc_id", "anchor", "open", "surroundings"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import (
-    as_lists,
+    as_binary,
     changes,
     least_pairs,
     offsets_of,
@@ -28,30 +28,24 @@ from millrace.llm.arrays import (
     sort_hashes,
     text_slices,
 )
-from millrace.llm.buckets import BLOCKS, bucket_count, gathered, pack, unpack
-from millrace.llm.compact_windows import NO_SHINGLE, SLACK, PassageMatcher
+from millrace.llm.buckets import BLOCK_SCHEMA, BLOCKS, bucket_count, gathered, pack, unpack
+from millrace.llm.candidate_ranges import BLOCK_WORDS, AlignedRuns, aligned_kinds, candidates_and_crowded
+from millrace.llm.compact_windows import SLACK, PassageMatcher, with_margins
 from millrace.llm.corpus import unique_documents
 from millrace.llm.crowded_runs import cut_surroundings, match_open_passages
 from millrace.llm.shared_stretches import shared_stretches
 from millrace.llm.shingles import shingle_sequences
 from millrace.llm.spans import let, matches, replaced, span
-from millrace.operators.joins import lookup_join
 from millrace.storage import Store, is_small, lookup_side, materialize, workspace
 
-# Runs in one alignment that begin within a block of so many words are verified together.
-_BLOCK_WORDS = 512
 _SHINGLES_PER_BATCH = 500_000
+_OUTCOMES_AT_ONCE = 400_000
 _SURROUNDING_SHINGLES_PER_TASK = 4_000_000
 # A document, its source, and the words by which the source's passage starts later.
 _ALIGNMENT = ["doc_id", "source_doc_id", "shift"]
-
-
-def _aligned_with_earliest(rows: DataFrame, key: str, place: str) -> DataFrame:
-    """All but the earliest of the rows that share a ``key``, each with its alignment to that one."""
-    groups = rows.groupBy(key).agg(F.min(F.struct("doc_id", place)).alias("source"), F.count("*").alias("members"))
-    joined = lookup_join(rows, groups.where(F.col("members") > 1).drop("members"), [key])
-    alignment = {"source_doc_id": F.col("source.doc_id"), "shift": F.col(f"source.{place}") - F.col(place)}
-    return joined.where(F.struct("doc_id", place) != F.col("source")).withColumns(alignment).drop("source")
+_FOUND = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double"
+# The hash of a passage's content, its document and its first word.
+_CONTENT = (np.int64, np.int64, np.int32)
 
 
 def _run_kinds(matcher: PassageMatcher) -> tuple[type, ...]:
@@ -69,50 +63,43 @@ def _keyed_runs(batches: Iterable[pa.RecordBatch], matcher: PassageMatcher) -> I
         yield [own[kept] for own in (keys, signatures, ids, anchors, anchors - firsts, counts, periods, settles)]
 
 
-def _align_runs(batches: Iterable[pa.RecordBatch], matcher: PassageMatcher) -> Iterator[pa.RecordBatch]:
-    """Of a bucket of runs, those that have a source or are crowded. The earliest of a signature is its own source."""
+def _with_earliest(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows whose key recurs, in order of key, which of them open a key, and its earliest document and place."""
+    ordered, order = sort_hashes(keys)
+    shared = np.flatnonzero(recurs(ordered))
+    rows, opens = order[shared], changes(ordered[shared])
+    return rows, opens, *least_pairs(opens, ids[rows], places[rows])
+
+
+def _align_runs(batches: Iterable[pa.RecordBatch], matcher: PassageMatcher) -> Iterator[list[np.ndarray]]:
+    """A bucket's runs that have a source or are crowded, keyed by document. The earliest is its own source."""
     signatures, ids, anchors, leads, counts, periods, settles = unpack(batches, _run_kinds(matcher))
-    plain, loops = np.flatnonzero(periods == 0), np.flatnonzero(periods)
-    ordered, order = sort_hashes(signatures[plain])
-    shared = plain[order[recurs(ordered)]]
-    opens = changes(signatures[shared])
-    source_ids, source_anchors = least_pairs(opens, ids[shared], anchors[shared])
-    groups = np.cumsum(opens)
-    is_crowded = np.bincount(groups)[groups] > 2
-
-    rows = np.append(shared, loops)
-    runs = {
-        "signature": signatures[rows],
-        "doc_id": ids[rows],
-        "anchor": anchors[rows],
-        "first": (anchors[rows] - leads[rows]).astype(np.int32),
-        "count": counts[rows].astype(np.int32),
-        "source_doc_id": np.append(source_ids, ids[loops]),
-        "shift": np.append(source_anchors - anchors[shared], -periods[loops].astype(np.int32)),
-        "settles": settles[rows],
-        "crowded": np.pad(is_crowded, (0, len(loops))),
-    }
-    yield pa.record_batch(runs).filter(runs["crowded"] | (runs["source_doc_id"] != ids[rows]) | (runs["shift"] != 0))
+    plain, loops = np.flatnonzero(periods == 0), np.flatnonzero(periods > 0)
+    shared, opens, source_ids, source_anchors = _with_earliest(signatures[plain], ids[plain], anchors[plain])
+    rows, groups = np.append(plain[shared], loops), np.cumsum(opens)
+    runs = AlignedRuns(
+        *(own[rows] for own in (signatures, ids, anchors, leads, counts, settles)),
+        source_ids=np.append(source_ids, ids[loops]),
+        shifts=np.append(source_anchors, anchors[loops] - periods[loops]) - anchors[rows],
+        crowded=np.pad(np.bincount(groups)[groups] > 2, (0, len(loops))),
+    )
+    kept = np.flatnonzero(runs.crowded | (runs.source_ids != runs.ids) | (runs.shifts != 0))
+    yield [own[kept] for own in (runs.ids, *runs)]
 
 
 def _recurring_runs(texts: DataFrame, matcher: PassageMatcher, buckets: int) -> DataFrame:
-    """Runs aligned with the earliest run of their signature, and loops aligned with their previous turn.
-
-    A run is ``crowded`` if its signature has more possible sources than the earliest run.
-    """
+    """Blocks of runs aligned with the earliest run of their signature, and loops aligned with their previous turn."""
     blocks = texts.mapInArrow(lambda batches: pack(_keyed_runs(batches, matcher), _run_kinds(matcher), buckets), BLOCKS)
-    schema = (
-        "signature long, doc_id long, anchor int, first int, count int, "
-        "source_doc_id long, shift int, settles boolean, crowded boolean"
+    return gathered(blocks, buckets).mapInArrow(
+        lambda batches: pack(_align_runs(batches, matcher), aligned_kinds(matcher), buckets), BLOCKS
     )
-    return gathered(blocks, buckets).mapInArrow(partial(_align_runs, matcher=matcher), schema)
 
 
 def _block(word: Column) -> Column:
-    return F.floor(word / _BLOCK_WORDS)
+    return F.floor(word / BLOCK_WORDS)
 
 
-def _meeting(rows: DataFrame, first: Column, last: Column, stretches: DataFrame, reach: int, how: str) -> DataFrame:
+def _meeting(rows: DataFrame, first: Column, last: Column, stretches: DataFrame, reach: int) -> DataFrame:
     """Join rows with the stored ``stretches`` that have a passage from ``first`` to ``last``, at most ``reach`` on.
 
     A block of words is part of the key, so a long document does not cost its rows times its stretches.
@@ -121,32 +108,7 @@ def _meeting(rows: DataFrame, first: Column, last: Column, stretches: DataFrame,
     filed = stretches.withColumnRenamed("doc_id", "holder").withColumn("near_block", blocks)
     is_near = (F.col("doc_id") == F.col("holder")) & (_block(first) == F.col("near_block"))
     meets = is_near & (first <= F.col("to_word")) & (last >= F.col("from_word"))
-    return rows.join(filed.hint("broadcast" if is_small(stretches) else "shuffle_hash"), meets, how)
-
-
-def _candidates(runs: DataFrame, stretches: DataFrame, matcher: PassageMatcher) -> DataFrame:
-    """Aligned ranges of passages, from the one at word ``first`` to the one at ``last``, which both may match."""
-    is_own = F.col("doc_id") == F.col("source_doc_id")
-    first, last, settles = F.col("first"), F.col("first") + F.col("count") - 1, F.col("settles")
-    aligned = runs.where(~is_own | (F.col("shift") != 0))
-    blocks = aligned.groupBy(*_ALIGNMENT, _block(first).alias("block")).agg(
-        F.min(first).alias("first"),
-        F.max(last).alias("last"),
-        F.coalesce(F.min(F.when(settles, first)), F.lit(0)).alias("settle_first"),
-        F.coalesce(F.max(F.when(settles, last)), F.lit(-1)).alias("settle_last"),
-    )
-    met = _meeting(blocks, first, F.col("last"), stretches, _BLOCK_WORDS + matcher.width, "inner")
-    trimmed = met.groupBy(*_ALIGNMENT, "block", "settle_first", "settle_last").agg(
-        F.min(F.greatest("first", "from_word")).alias("first"), F.max(F.least("last", "to_word")).alias("last")
-    )
-    return trimmed.drop("block").withColumn("overlaps", is_own & (F.col("shift") > -matcher.passage_words))
-
-
-def _crowded(runs: DataFrame, stretches: DataFrame, matcher: PassageMatcher) -> DataFrame:
-    """The crowded runs whose anchor lies in a passage that may match."""
-    crowded = runs.where("crowded").select("signature", "doc_id", "anchor", "first", "count")
-    anchor = F.col("anchor")
-    return _meeting(crowded, anchor - matcher.width + 1, anchor, stretches, matcher.width, "left_semi")
+    return rows.join(filed.hint("broadcast" if is_small(stretches) else "shuffle_hash"), meets)
 
 
 def _cut_stretches(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -156,12 +118,11 @@ def _cut_stretches(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Ite
         wanted = batch["wanted"].flatten()
         rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["wanted"]).to_numpy())
         starts, sizes = (wanted.field("stretch").field(name).to_numpy() for name in ("start", "size"))
+        beyond = np.maximum(-starts, starts + sizes - np.diff(offsets)[rows]).max(initial=0)
+        shingles, origins = with_margins(shingles, offsets, beyond)
         for own in portions(sizes, _SHINGLES_PER_BATCH):
-            owners = np.repeat(rows[own], sizes[own])
-            places = offsets[owners] + ranges(starts[own], sizes[own])
-            is_inside = (places >= offsets[owners]) & (places < offsets[owners + 1])
-            values = np.where(is_inside, shingles.view(np.int64).take(places, mode="clip"), NO_SHINGLE)
-            yield pa.record_batch([wanted[own], as_lists(values, offsets_of(sizes[own]))], ["request", "shingles"])
+            values = shingles.take(ranges(origins[rows[own]] + starts[own], sizes[own]))
+            yield pa.record_batch([wanted[own], as_binary(values, offsets_of(sizes[own]))], ["request", "shingles"])
 
 
 def _with_shingles(candidates: DataFrame, texts: DataFrame, matcher: PassageMatcher, store: Store) -> DataFrame:
@@ -176,7 +137,7 @@ def _with_shingles(candidates: DataFrame, texts: DataFrame, matcher: PassageMatc
     both = [F.struct(a.alias("stretch"), b.alias("candidate")) for a, b in [(own, candidate), (source, F.lit(None))]]
     requests = candidates.select(F.explode(F.array(*both)).alias("request"))
     wanted = requests.groupBy(F.col("request.stretch.doc_id")).agg(F.collect_set("request").alias("wanted"))
-    schema = f"request {requests.dtypes[0][1]}, shingles array<long>"
+    schema = f"request {requests.dtypes[0][1]}, shingles binary"
     cut = partial(_cut_stretches, shingle_words=matcher.shingle_words)
     answers = store(texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(cut, schema))
 
@@ -185,6 +146,44 @@ def _with_shingles(candidates: DataFrame, texts: DataFrame, matcher: PassageMatc
     return answers.where(~is_source).select("request.candidate.*", "shingles").join(sources, "source_stretch")
 
 
+def _outcomes(batches: Iterable[pa.RecordBatch], matcher: PassageMatcher, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Rows with either a range that matches or a block of passages to settle, keyed by content."""
+
+    def stacked(outcomes: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(outcomes)
+        found, failed = rows.filter(rows["content"].is_null()), rows.filter(rows["content"].is_valid())
+        keyed = [failed[name].to_numpy() for name in ("content", "content", "doc_id", "first")]
+        blocks = pa.Table.from_batches(pack([keyed], _CONTENT, buckets), BLOCK_SCHEMA)
+        both = pa.concat_tables([found.drop_columns("content").combine_chunks(), blocks], promote_options="default")
+        return both.to_batches()
+
+    held, size = [], 0
+    for outcomes in matcher.verify(batches):
+        held.append(outcomes)
+        size += len(outcomes)
+        if size >= _OUTCOMES_AT_ONCE:
+            yield from stacked(held)
+            held, size = [], 0
+    if size:
+        yield from stacked(held)
+
+
+def _equal_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a bucket of passages, all but the earliest of those with equal content, each aligned with that one."""
+    contents, ids, words = unpack(batches, _CONTENT)
+    rows, _, source_ids, source_words = _with_earliest(contents, ids, words)
+    ids, words = ids[rows], words[rows]
+    columns = [ids, source_ids, source_words - words, words, words, np.ones(len(rows))]
+    found = pa.record_batch(columns, [*_ALIGNMENT, "first", "last", "similarity"])
+    yield found.filter((source_ids != ids) | (source_words != words))
+
+
+def _matching(outcomes: DataFrame, buckets: int) -> DataFrame:
+    """The ranges that matched their sources, and the passages that did not but equal an earlier such passage."""
+    equal = gathered(outcomes.select("bucket", "block").dropna(), buckets).mapInArrow(_equal_passages, _FOUND)
+    return outcomes.select(equal.columns).dropna().union(equal)
+
+
 def _merged(ranges_found: DataFrame, words: int) -> DataFrame:
     """Join the passages of one alignment that overlap or touch."""
     # Ranges that begin less than a passage apart overlap, and are joined before the shuffle.
@@ -224,7 +223,7 @@ def _unsettled_texts(
     """The texts with ``crowded`` ``runs`` of signatures that are not settled, and the ``extents`` ``found`` in them."""
     covered = store(_covered(found, matcher.passage_words))
     first, last = F.col("first"), F.col("first") + F.col("count") - 1
-    repeats = _meeting(crowded, first, last, stretches.where("is_repeat"), matcher.width, "inner")
+    repeats = _meeting(crowded, first, last, stretches.where("is_repeat"), matcher.width)
     # A signature is settled if those passages of its runs that may be repeats are all covered.
     start, end = F.greatest(first, "from_word"), F.least(last, "to_word") + matcher.passage_words
     within = (F.col("doc_id") == F.col("owner")) & (start >= F.col("start_word")) & (end <= F.col("end_word"))
@@ -251,8 +250,7 @@ def _with_later_sources(
         schema = "signature long, doc_id long, anchor int, open binary, surroundings binary"
         cut = unsettled.withColumn("runs", runs).mapInArrow(partial(cut_surroundings, matcher=matcher), schema)
         in_order = cut.repartition(buckets, "signature").sortWithinPartitions("signature", "doc_id", "anchor")
-        schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double"
-        return store(in_order.mapInArrow(partial(match_open_passages, matcher=matcher), schema))
+        return store(in_order.mapInArrow(partial(match_open_passages, matcher=matcher), _FOUND))
 
     later = reduce(DataFrame.union, map(matched, range(turns)))
     return found.select(later.columns).union(later)
@@ -272,17 +270,14 @@ def find_repeated_passages(documents: DataFrame, matcher: PassageMatcher | None
     """
     matcher, texts = matcher or PassageMatcher(), unique_documents(documents)
     buckets = bucket_count(texts)
-    schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double, content long"
     with workspace(documents.sparkSession) as store:
         stretches = store(shared_stretches(texts, matcher, buckets))
+        runs = _recurring_runs(texts, matcher, buckets)
+        candidates, crowded = candidates_and_crowded(runs, stretches, matcher, buckets, store)
         with workspace(documents.sparkSession) as briefly:
-            runs = briefly(_recurring_runs(texts, matcher, buckets))
-            candidates = store(_candidates(runs, stretches, matcher))
-            crowded = store(_crowded(runs, stretches, matcher))
-        with workspace(documents.sparkSession) as briefly:
-            outcomes = store(_with_shingles(candidates, texts, matcher, briefly).mapInArrow(matcher.verify, schema))
-        equal = _aligned_with_earliest(outcomes.dropna(subset="content"), "content", "first")
-        found = store(outcomes.dropna(subset="similarity").unionByName(equal.withColumn("similarity", F.lit(1.0))))
+            compared = _with_shingles(candidates, texts, matcher, briefly)
+            outcomes = compared.mapInArrow(partial(_outcomes, matcher=matcher, buckets=buckets), f"{_FOUND}, {BLOCKS}")
+            found = store(_matching(briefly(outcomes), buckets))
         unsettled = store(_unsettled_texts(found, crowded, stretches, texts, matcher, store))
         found = _with_later_sources(found, unsettled, matcher, buckets, store)
         return materialize(_merged(found, matcher.passage_words))

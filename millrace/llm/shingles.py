@@ -32,13 +32,19 @@ def split_words(texts: pa.Array) -> Words:
 
 def hash_words(words: Words) -> np.ndarray:
     """A hash of each whole word, summed over its chunks of eight bytes."""
-    is_capital = (words.data >= ord("A")) & (words.data <= ord("Z"))
-    chunk_at = eight_bytes_at(words.data + is_capital * np.uint8(ord("a") - ord("A")))
-    chunks = (words.ends - words.starts + 7) >> 3
-    places = np.repeat(words.starts, chunks) + 8 * ranges(0, chunks)
-    remaining = (np.repeat(words.ends, chunks) - places).astype(np.uint64)
-    own_bytes = chunk_at[places] << (64 - 8 * np.minimum(remaining, 8))
-    return np.add.reduceat(mix(own_bytes ^ (remaining * GOLDEN)), offsets_of(chunks)[:-1])
+    is_capital = words.data - np.uint8(ord("A")) <= ord("Z") - ord("A")
+    chunk_at = eight_bytes_at(words.data + is_capital.view(np.uint8) * np.uint8(ord("a") - ord("A")))
+
+    def hash_chunks(places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        remaining = (ends - places).view(np.uint64)
+        return mix((chunk_at[places] << (64 - 8 * np.minimum(remaining, 8))) ^ (remaining * GOLDEN))
+
+    hashes, long = hash_chunks(words.starts, words.ends), np.flatnonzero(words.ends - words.starts > 8)
+    starts, ends = words.starts[long] + 8, words.ends[long]
+    chunks = (ends - starts + 7) >> 3
+    further = hash_chunks(np.repeat(starts, chunks) + 8 * ranges(0, chunks), np.repeat(ends, chunks))
+    hashes[long] += np.diff(np.append(np.uint64(0), np.cumsum(further))[offsets_of(chunks)])
+    return hashes
 
 
 def shingle_sequences(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,9 +55,10 @@ def shingle_sequences(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarr
     padded_offsets = offsets_of(counts + width)
     padded = np.zeros(padded_offsets[-1] + width, dtype=np.uint64)
     padded[ranges(padded_offsets[:-1], counts)] = hash_words(words)
-    combined = padded[:-width]
+    combined = padded[:-width].copy()
     for place in range(1, width):
-        combined = combined * GOLDEN + padded[place : place - width]
+        combined *= GOLDEN
+        combined += padded[place : place - width]
     sizes = np.maximum(counts - width + 1, np.minimum(counts, 1))
     return mix(combined[ranges(padded_offsets[:-1], sizes)]), offsets_of(sizes)
 

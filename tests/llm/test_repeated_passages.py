@@ -195,6 +195,36 @@ def test_passages_that_cannot_match_are_not_stored(spark):
     assert sum(counts) - max(counts) < len(texts)
 
 
+def test_a_long_repeat_is_stored_as_a_few_ranges_and_not_run_by_run(spark):
+    # Two edits in a row leave passages that fail, and these are not stored one by one either.
+    own = words(1, 4000)
+    changed = [f"other{place}" if place % 400 in (200, 210) else word for place, word in enumerate(own)]
+    texts, stored, counts = [" ".join(own), " ".join(changed)], storage._stored, []
+
+    def counted(*arguments):
+        table = stored(*arguments)
+        counts.append(table.count())
+        return table
+
+    with mock.patch.object(storage, "_stored", counted):
+        passages = rows_of(find_repeated_passages(documents(spark, texts)))
+    assert_verified(passages, texts)
+    assert covered_words(passages) == nearly_repeated_words(texts)
+    assert max(counts) < 200
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.text("abc", min_size=1, max_size=3), st.integers(1, 15)), min_size=1, max_size=8))
+def test_a_run_has_a_period_only_if_all_its_words_repeat_the_run_before(loops):
+    own, matcher = "".join(turn * count for turn, count in loops), PassageMatcher(passage_words=8, shingle_words=2)
+    for batch in matcher.runs([pa.record_batch({"doc_id": [0], "text": [" ".join(own)]})]):
+        runs = batch.to_pylist()
+        for before, run in zip(runs, runs[1:], strict=False):
+            step, start, end = run["anchor"] - before["anchor"], run["first"], run["first"] + run["count"] + 7
+            follows = run["signature"] == before["signature"] and step <= before["count"]
+            assert run["period"] == step * (follows and own[start:end] == own[start - step : end - step])
+
+
 def test_shared_stretches_hold_both_sides_of_every_match(spark):
     chance, matcher = np.random.default_rng(1), PassageMatcher(passage_words=20, shingle_words=3)
     texts = [list(np.repeat(chance.choice(words(1, 7), 6), chance.integers(4, 14, 6))) for _ in range(25)]
@@ -236,6 +266,13 @@ def test_packed_rows_come_back_whole_with_equal_keys_in_one_bucket():
     assert sum(len(set(own[0])) for own in buckets) == len(set(keys))
 
 
+def test_blocks_take_only_the_bytes_that_their_numbers_need():
+    keys, columns = np.zeros(100, dtype=np.int64), [np.arange(100) * factor for factor in (0, 1, 300, -1)]
+    blocks = pa.concat_batches([block for own in columns for block in pack([[keys, own]], [np.int64], 1)])
+    assert [len(block) // 100 for block in blocks["block"].to_pylist()] == [1, 1, 2, 8]
+    assert sorted(unpack([blocks], [np.int64])[0]) == sorted(np.concatenate(columns))
+
+
 def test_null_ids_take_no_part_and_a_repeated_id_does_not_repeat_itself(spark):
     rows = documents(spark, [prose(1, 60)] * 4, ids=[None, -3, -3, 2**40])
     assert rows_of(find_repeated_passages(rows)) == [(2**40, -3, 0, 60, 0, 1.0)]
